@@ -6,8 +6,6 @@ and tells an absent key from a JSON null. The variant tells a list from a string
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,11 +40,6 @@ def _last_cell_per_key(record: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) < n_keys, F.map_from_entries(last_entries)).otherwise(record)
 
 
-def first_present(record: Column, keys: Sequence[str]) -> Column:
-    """The cell under the first of ``keys`` that the record has, even if that cell is JSON null."""
-    return F.coalesce(*[F.try_element_at(record, F.lit(key)) for key in keys])
-
-
 def has_value(cell: Column) -> Column:
     """Whether the cell is neither absent nor JSON null."""
     return F.isnotnull(cell) & ~F.is_variant_null(cell)

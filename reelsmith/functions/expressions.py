@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def backticked(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+@lru_cache(maxsize=4096)
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(backticked(name))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,8 +30,9 @@ def literal_array(values: Iterable) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def literal_map(mapping: Mapping) -> Column:
-    return F.map_from_arrays(literal_array(mapping), literal_array(mapping.values()))
+def literal_map(mapping: Mapping[str, object], value_type: str = "string") -> Column:
+    """A constant map with text keys. It is handed over as one JSON text, which Catalyst folds."""
+    return F.parse_json(F.lit(json.dumps(mapping))).cast(f"map<string,{value_type}>")
 
 
 def holds(condition: Column) -> Column:

@@ -27,8 +27,8 @@ def matches_pattern(text: Column, pattern: str) -> Column:
 
 
 def first_match(text: Column, pattern: str, ignore_case: bool = False) -> Column:
-    """The leftmost match of ``pattern``, or null."""
-    return F.regexp_substr(text, F.lit(java_regex(pattern, ignore_case)))
+    """The leftmost match of ``pattern``, or null. ``regexp_substr`` would evaluate ``text`` twice."""
+    return F.get(F.regexp_extract_all(text, F.lit(java_regex(pattern, ignore_case)), 0), 0)
 
 
 def extract_id(link: Column, pattern: str) -> Column:

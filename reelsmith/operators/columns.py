@@ -51,7 +51,8 @@ def fill_nulls(df: DataFrame, columns: Sequence[str], value: object) -> DataFram
 def evaluate_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will use.
 
-    Catalyst pushes a filter below a projection by copying the projected expression into every mention of it.
-    It cannot do that to a generator's output.
+    Catalyst pushes a filter below a projection by copying the projected expression into every mention of it,
+    but cannot do that to a generator's output. The value is still computed in a projection of its own, since
+    only there does its width enter the size estimates that decide on broadcasts.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

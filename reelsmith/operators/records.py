@@ -1,16 +1,21 @@
-"""Tables of ragged records. The records are in a column named ``record``; see :func:`parse_records`."""
+"""Tables of ragged records.
+
+The operators work on the map column ``record`` that :func:`parse_records` adds. A job that knows which keys
+it wants uses :class:`KnownKeys` instead, and never builds the map.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.cells import first_present, parse_record, render_cell
-from reelsmith.functions.expressions import let, literal_array, literal_map
+from reelsmith.functions.cells import parse_record, parse_whole_json, render_cell
+from reelsmith.functions.expressions import backticked, literal_array, literal_map
 from reelsmith.operators.columns import evaluate_once
 
 # For each field, its other names from the strongest to the weakest. The field's own name ranks last.
@@ -20,14 +25,47 @@ MAX_KEY_COLUMNS = 2_000
 OVERFLOW_COLUMN = "other_cells"
 
 
+class KnownKeys:
+    """Reads a fixed set of keys straight into one variant column each, skipping all other cells.
+
+    A column is SQL null where its key is absent, and a variant null where the key holds JSON null.
+    """
+
+    def __init__(self, keys: Iterable[str]):
+        self._columns = {key: f"key_{name}" for key, name in column_names(dict.fromkeys(keys)).items()}
+
+    def parse(self, df: DataFrame, column: str = "record_json") -> DataFrame:
+        """Add the keys' columns. As in ``evaluate_once``, a generator keeps filters from parsing again."""
+        fields = ",".join(f"{backticked(key)}:variant" for key in self._columns)
+        parsed = df.withColumn("_cells", parse_whole_json(F.col(column), f"struct<{fields}>"))
+        return parsed.select(*df.columns, F.inline(F.array("_cells")).alias(*self._columns.values()))
+
+    def first_present(self, keys: Iterable[str]) -> Column:
+        """The cell under the first of ``keys`` that the record has, even if that cell is JSON null."""
+        return F.coalesce(*[self._columns[key] for key in keys])
+
+    def has_any(self, keys: Iterable[str]) -> Column:
+        return F.isnotnull(self.first_present(keys))
+
+    def fold(self, keys: Sequence[str]) -> Column:
+        """The cells under ``keys`` as one map, which is null where the record has none of them."""
+        cells = F.map_from_arrays(literal_array(keys), F.array(*[self._columns[key] for key in keys]))
+        return F.when(self.has_any(keys), F.map_filter(cells, lambda _, cell: F.isnotnull(cell)))
+
+
+@cache
+def _record_in(column: str) -> Column:
+    return parse_record(F.col(column))
+
+
 def parse_records(df: DataFrame, column: str = "record_json") -> DataFrame:
     """Add ``record``, parsed once from a column of JSON text."""
-    return evaluate_once(df, "record", parse_record(F.col(column)))
+    return evaluate_once(df, "record", _record_in(column))
 
 
 def has_any_key(keys: Iterable[str]) -> Column:
     """Whether the record has one of the keys, even if it holds JSON null."""
-    return F.arrays_overlap(F.map_keys("record"), literal_array(keys))
+    return F.exists(F.map_keys("record"), lambda key: key.isin(*keys))
 
 
 def filter_by_keys(
@@ -43,63 +81,55 @@ def filter_by_keys(
 
 def fold_keys_to_map(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move ``keys`` out of the record into a map column, which is null where the record had none of them."""
-    wanted = literal_array(keys)
-    moved = F.map_filter("record", lambda key, _: F.array_contains(wanted, key))
-    remaining = F.map_filter("record", lambda key, _: ~F.array_contains(wanted, key))
-    return df.withColumns({into: let(moved, lambda cells: F.when(F.size(cells) > 0, cells)), "record": remaining})
+    moved = F.map_filter("record", lambda key, _: key.isin(*keys))
+    remaining = F.map_filter("record", lambda key, _: ~key.isin(*keys))
+    return df.withColumns({into: F.when(has_any_key(keys), moved), "record": remaining})
 
 
 def ranked_keys(field: str, synonyms: Synonyms) -> list[str]:
+    """All keys that can supply a field, the strongest first."""
     return [*synonyms.get(field, ()), field]
 
 
-def field_cell(field: str, synonyms: Synonyms) -> Column:
-    """A field's winning cell. For a few known fields this is cheaper than :func:`merge_synonym_keys`."""
-    return first_present(F.col("record"), ranked_keys(field, synonyms))
-
-
 def field_of(key: Column, synonyms: Synonyms) -> Column:
     """The field that a key stands for, which is the key itself unless it is a synonym."""
     fields = {synonym: field for field, names in synonyms.items() for synonym in names}
-    return F.coalesce(F.try_element_at(literal_map(fields), key), key) if fields else key
+    return F.when(key.isin(*fields), F.try_element_at(literal_map(fields), key)).otherwise(key)
 
 
-def _rivals(key: Column, synonyms: Synonyms) -> Column:
-    """The record's keys that stand for the same field as ``key``, the strongest first."""
-    if not synonyms:
-        return F.array(key)
-    rankings = F.array(*[literal_array(ranked_keys(field, synonyms)) for field in synonyms])
-    ranking = F.try_element_at(F.map_from_arrays(literal_array(synonyms), rankings), field_of(key, synonyms))
-    return F.coalesce(F.filter(ranking, lambda name: F.array_contains(F.map_keys("record"), name)), F.array(key))
+def _rivals(key: Column, synonyms: Synonyms, stronger: bool) -> Column:
+    """The record's stronger, or weaker, keys for the same field as ``key``, by rank."""
+    rankings = [ranked_keys(field, synonyms) for field in synonyms]
+    rivals = {name: keys[:rank] if stronger else keys[rank + 1 :] for keys in rankings for rank, name in enumerate(keys)}
+    rivals = {name: others for name, others in rivals.items() if others}
+    present = F.filter(
+        F.try_element_at(literal_map(rivals, "array<string>"), key),
+        lambda rival: F.array_contains(F.map_keys("record"), rival),
+    )
+    return F.when(key.isin(*rivals), present).otherwise(F.array())
+
+
+def _winning_cells(synonyms: Synonyms) -> Column:
+    return F.map_filter("record", lambda key, _: F.size(_rivals(key, synonyms, stronger=True)) == 0)
 
 
 def merge_synonym_keys(df: DataFrame, synonyms: Synonyms) -> DataFrame:
     """Bring synonyms under their field's name. The strongest key present wins, even holding JSON null."""
-    winners = F.map_filter("record", lambda key, _: key == F.get(_rivals(key, synonyms), 0))
-    return df.withColumn("record", F.transform_keys(winners, lambda key, _: field_of(key, synonyms)))
+    return df.withColumn("record", F.transform_keys(_winning_cells(synonyms), lambda key, _: field_of(key, synonyms)))
 
 
 def trace_synonyms(df: DataFrame, synonyms: Synonyms, identity: Sequence[str]) -> DataFrame:
     """One row per record and ``field_name``: the winning ``source_key``, its ``cell``, the ``lost_keys``."""
-    contests = F.transform(
-        F.map_entries("record"),
-        lambda entry: F.struct(
-            entry["key"].alias("source_key"),
-            entry["value"].alias("cell"),
-            _rivals(entry["key"], synonyms).alias("rivals"),
+    traced = F.transform_values(
+        _winning_cells(synonyms),
+        lambda key, cell: F.struct(
+            field_of(key, synonyms).alias("field_name"),
+            key.alias("source_key"),
+            cell.alias("cell"),
+            _rivals(key, synonyms, stronger=False).alias("lost_keys"),
         ),
     )
-    return (
-        df.select(*identity, F.inline(contests))
-        .where(F.col("source_key") == F.get("rivals", 0))
-        .select(
-            *identity,
-            field_of(F.col("source_key"), synonyms).alias("field_name"),
-            "source_key",
-            "cell",
-            F.slice("rivals", 2, F.size("rivals")).alias("lost_keys"),
-        )
-    )
+    return df.select(*identity, F.inline(F.map_values(traced)))
 
 
 def key_catalog(df: DataFrame, keys: Column | None = None, by: Sequence[str] = ()) -> DataFrame:

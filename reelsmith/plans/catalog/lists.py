@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.entries import entry_value, list_entries
+from reelsmith.workspace import spread
 
 LIST_COLUMNS = ("genres", "production_companies", "production_countries", "spoken_languages")
 CODE_KEYS = ("id", "iso_3166_1", "iso_639_1")
@@ -23,7 +24,7 @@ def list_items(catalog: DataFrame, columns: Sequence[str] = LIST_COLUMNS) -> Dat
     """One row per ``pos``, ``column_name`` and entry: its ``item_no`` from 1, ``item_code`` and ``item_name``."""
     entry = F.col("entry")
     return (
-        catalog.unpivot("pos", list(columns), "column_name", "text")
+        spread(catalog).unpivot("pos", list(columns), "column_name", "text")
         .select("pos", "column_name", F.posexplode(list_entries(F.col("text"))).alias("index", "entry"))
         .select(
             "pos",

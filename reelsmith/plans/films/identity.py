@@ -15,7 +15,7 @@ from reelsmith.operators.profiling import stack_tables
 from reelsmith.operators.similarity import similar_pairs
 from reelsmith.plans.catalog.cleaning import kept_rows
 from reelsmith.plans.catalog.updates import film_id
-from reelsmith.plans.infoboxes.cleaning import film_records, winning_cell
+from reelsmith.plans.infoboxes.cleaning import film_records, raw_cell
 from reelsmith.workspace import materialize
 
 
@@ -31,8 +31,8 @@ def match_by_title(opened: DataFrame, catalog: DataFrame, max_year_gap: int = 1)
         .where(F.isnull("imdb_id"))
         .select(
             F.col("pos").alias("infobox_pos"),
-            normalise_title(flatten_text(winning_cell("title"))).alias("title"),
-            F.year(date_in(flatten_text(winning_cell("Release date")))).alias("year"),
+            normalise_title(flatten_text(raw_cell("title"))).alias("title"),
+            F.year(date_in(flatten_text(raw_cell("release_date")))).alias("year"),
         )
     ).where(is_comparable)
     near_years = F.sequence(F.col("year") - max_year_gap, F.col("year") + max_year_gap)
@@ -60,7 +60,7 @@ def identity_clusters(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     Each row gets the ``root_side`` and ``root_pos`` of its cluster's least member, and ``n_members``.
     """
     title_id = F.regexp_substr("imdb_id", F.lit(r"\Att\d+\z")).alias("title_id")
-    page = F.concat(F.lit("page "), F.nullif(flatten_text(winning_cell("url")), F.lit("")))
+    page = F.concat(F.lit("page "), F.nullif(flatten_text(raw_cell("url")), F.lit("")))
     number = F.concat(F.lit("number "), film_id().cast("string"))
     sides = {
         "infobox": film_records(opened).select("pos", title_id, page.alias("own_id")),

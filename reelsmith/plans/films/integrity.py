@@ -11,7 +11,7 @@ from reelsmith.operators.joins import lookup
 from reelsmith.operators.profiling import labelled_rows, stack_tables, union_all
 from reelsmith.plans.catalog.cleaning import is_kept
 from reelsmith.plans.catalog.updates import film_id
-from reelsmith.plans.infoboxes.cleaning import film_records, rejection, winning_cell
+from reelsmith.plans.infoboxes.cleaning import film_records, raw_cell, rejection
 from reelsmith.sources.tables import CATALOG_COLUMNS
 from reelsmith.workspace import checkpoint
 
@@ -39,7 +39,7 @@ def unmatched_films(opened: DataFrame, catalog: DataFrame) -> DataFrame:
 
     That is 'no_id', 'partner_dropped' if cleaning removed the other source's row, or 'no_partner'.
     """
-    title = flatten_text(winning_cell("title")).alias("title")
+    title = flatten_text(raw_cell("title")).alias("title")
     sides = {
         "infobox": opened.select("pos", "imdb_id", title, rejection().isNull().alias("is_film")),
         "catalog": catalog.select("pos", "imdb_id", "title", is_kept().alias("is_film")),

@@ -12,7 +12,7 @@ from reelsmith.operators.filters import drop_where, within_bounds
 from reelsmith.operators.joins import join_with_suffixes
 from reelsmith.operators.reconcile import fill_from_fallback
 from reelsmith.plans.catalog.cleaning import clean_catalog
-from reelsmith.plans.infoboxes.cleaning import kept_records, type_fields
+from reelsmith.plans.infoboxes.cleaning import open_infoboxes, typed_films
 
 # The columns of the film table, in order.
 FILM_COLUMNS = (
@@ -74,7 +74,7 @@ def join_sources(infoboxes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def pair_sources(infoboxes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean and pair the two raw sources. Unreadable catalog values become null."""
-    return join_sources(type_fields(kept_records(infoboxes)), clean_catalog(catalog, on_error="null"))
+    return join_sources(typed_films(open_infoboxes(infoboxes)), clean_catalog(catalog, on_error="null"))
 
 
 def true_matches(pairs: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """From raw infobox records to one typed row per film.
 
-The steps are ``open_infoboxes``, ``film_records``, ``first_per_film`` and ``type_fields``. Each keeps the
+The steps are ``open_infoboxes``, ``film_records``, ``type_fields`` and ``first_per_film``. Each keeps the
 columns of the one before, for the checks that look at them; Catalyst prunes whatever a job leaves unused.
+The two wide projections are the same for every job, so their expressions are built once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,58 +20,58 @@ from reelsmith.functions.money import collapse_range, dollars_in, strip_citation
 from reelsmith.functions.patterns import extract_id
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
-from reelsmith.operators.records import field_cell, filter_by_keys, fold_keys_to_map, has_any_key, parse_records
+from reelsmith.operators.records import KnownKeys, ranked_keys
 from reelsmith.plans.infoboxes import rules
-from reelsmith.workspace import checkpoint
+from reelsmith.workspace import checkpoint, spread
 
 CLEAN_COLUMNS = ("imdb_id", *rules.TEXT_FIELDS, rules.ALT_TITLES, *rules.PARSED_FIELDS, *rules.LIST_FIELDS)
 
+_FIELD_KEYS = {column: ranked_keys(field, rules.SYNONYMS) for column, field in rules.FIELDS.items()}
+_KEYS = KnownKeys([*(key for keys in _FIELD_KEYS.values() for key in keys), *rules.ALT_TITLE_KEYS, rules.SERIES_KEY])
 
-def open_infoboxes(infoboxes: DataFrame) -> DataFrame:
-    """Add the parsed ``record`` and the ``imdb_id`` in its link to rows that have a ``record_json``."""
-    link = cell_string(F.col("record")[rules.LINK_KEY])
-    return parse_records(infoboxes).withColumn("imdb_id", extract_id(link, rules.TITLE_ID))
 
+@cache
+def _opened_columns() -> dict[str, Column]:
+    return {
+        "imdb_id": extract_id(cell_string(_KEYS.first_present([rules.LINK_KEY])), rules.TITLE_ID),
+        "has_director": _KEYS.has_any(rules.DIRECTOR_KEYS),
+        "has_link": _KEYS.has_any([rules.LINK_KEY]),
+        "is_series": _KEYS.has_any([rules.SERIES_KEY]),
+        "alt_title_cells": _KEYS.fold(rules.ALT_TITLE_KEYS),
+        **{f"{column}_cell": _KEYS.first_present(keys) for column, keys in _FIELD_KEYS.items()},
+    }
 
-def winning_cell(field: str) -> Column:
-    """The cell that holds a field in an opened record, once synonyms have been weighed."""
-    return field_cell(field, rules.SYNONYMS)
+
+def open_infoboxes(infoboxes: DataFrame) -> DataFrame:
+    """Parse ``record_json``: add the ``imdb_id``, the flags that screening needs and each field's raw cell."""
+    columns = _opened_columns()
+    return _KEYS.parse(spread(infoboxes)).withColumns(columns).selectExpr(*infoboxes.columns, *columns)
 
 
 def rejection() -> Column:
     """Why an opened record is no film: 'no_director', 'no_link' or 'series'. Null for a film."""
-    return (
-        F.when(~has_any_key(rules.DIRECTOR_KEYS), "no_director")
-        .when(~has_any_key([rules.LINK_KEY]), "no_link")
-        .when(has_any_key([rules.SERIES_KEY]), "series")
-    )
+    return F.when(~F.col("has_director"), "no_director").when(~F.col("has_link"), "no_link").when(F.col("is_series"), "series")
 
 
 def film_records(opened: DataFrame, require_link: bool = True) -> DataFrame:
     """The opened records that describe a film, repeated pages included."""
-    required = [rules.LINK_KEY] if require_link else []
-    return filter_by_keys(opened, any_of=rules.DIRECTOR_KEYS, all_of=required, none_of=[rules.SERIES_KEY])
-
-
-def with_raw_cells(opened: DataFrame) -> DataFrame:
-    """Give each known field's cell a column of its own, so that a shuffle can leave the record behind."""
-    cells = {f"{column}_cell": winning_cell(field) for column, field in rules.FIELDS.items()}
-    return fold_keys_to_map(opened.withColumns(cells), rules.ALT_TITLE_KEYS, into="alt_title_cells")
+    films = opened.where(F.col("has_director") & ~F.col("is_series"))
+    return films.where("has_link") if require_link else films
 
 
 def raw_cell(column: str) -> Column:
-    """After :func:`with_raw_cells`, the unparsed cell behind one of the clean table's columns."""
+    """In an opened record, the unparsed cell behind a column, once synonyms have been weighed."""
     return F.col(f"{column}_cell")
 
 
 def first_per_film(films: DataFrame, order_by: Sequence[str] = ("pos",)) -> DataFrame:
-    """The first record of each title id, with its raw cells. All null ids count as one."""
-    return dedup_keep_first(with_raw_cells(films), ["imdb_id"], order_by)
+    """The first record of each title id. All null ids count as one."""
+    return dedup_keep_first(films, ["imdb_id"], order_by)
 
 
-def kept_records(infoboxes: DataFrame, order_by: Sequence[str] = ("pos",)) -> DataFrame:
-    """One record per film, not yet typed."""
-    return first_per_film(film_records(open_infoboxes(infoboxes)), order_by)
+def kept_records(opened: DataFrame) -> DataFrame:
+    """One opened record per film, not typed."""
+    return first_per_film(film_records(opened))
 
 
 def alt_title_list(cells: Column) -> Column:
@@ -99,21 +101,33 @@ def parsed_fields(box_office_ranges: bool = False) -> dict[str, Column]:
     }
 
 
-def type_fields(kept: DataFrame) -> DataFrame:
-    """Add the clean table's columns to records that have their raw cells."""
-    return kept.withColumns(
-        {
-            **{column: flatten_text(raw_cell(column)) for column in rules.TEXT_FIELDS},
-            rules.ALT_TITLES: alt_title_list(F.col("alt_title_cells")),
-            **parsed_fields(),
-            **{column: cell_items(raw_cell(column)) for column in rules.LIST_FIELDS},
-        }
-    )
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {
+        **{column: flatten_text(raw_cell(column)) for column in rules.TEXT_FIELDS},
+        rules.ALT_TITLES: alt_title_list(F.col("alt_title_cells")),
+        **parsed_fields(),
+        **{column: cell_items(raw_cell(column)) for column in rules.LIST_FIELDS},
+    }
+
+
+def type_fields(opened: DataFrame) -> DataFrame:
+    """Add the clean table's columns to opened records."""
+    return opened.withColumns(_typed_columns())
+
+
+def typed_films(opened: DataFrame, order_by: Sequence[str] = ("pos",)) -> DataFrame:
+    """One typed record per film, from opened records.
+
+    Typing comes before the shuffle. After it, Spark would take the step from variants to plain columns for a
+    hundredfold shrinking, and might broadcast a table that is far too large.
+    """
+    return first_per_film(type_fields(film_records(opened)), order_by)
 
 
 def clean_infoboxes(infoboxes: DataFrame, order_by: Sequence[str] = ("pos",)) -> DataFrame:
     """One typed row per film. Of the records with one title id, the first by ``order_by`` wins whole."""
-    return type_fields(kept_records(infoboxes, order_by)).select(*order_by, *CLEAN_COLUMNS)
+    return typed_films(open_infoboxes(infoboxes), order_by).select(*order_by, *CLEAN_COLUMNS)
 
 
 def screen_records(opened: DataFrame) -> DataFrame:

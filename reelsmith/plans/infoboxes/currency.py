@@ -11,10 +11,11 @@ from reelsmith.functions.money import money_in
 from reelsmith.operators.columns import evaluate_once
 from reelsmith.operators.joins import as_of_join
 from reelsmith.operators.profiling import labelled_rows
-from reelsmith.plans.infoboxes.cleaning import winning_cell
+from reelsmith.plans.infoboxes.cleaning import raw_cell
+from reelsmith.plans.infoboxes.rules import PARSED_FIELDS
 
 DOLLAR = "$"
-MONEY_FIELDS = ("Box office", "Budget")
+MONEY_COLUMNS = ("box_office", "budget")
 MAX_CURRENCIES = 5_000
 
 
@@ -31,8 +32,8 @@ def money_in_dollars(opened: DataFrame, fx_rates: DataFrame) -> DataFrame:
     The rate is the currency's last known one on the film's release date. Without a date or such a rate,
     ``usd_per_unit`` and ``usd`` are null.
     """
-    texts = {field: [flatten_text(winning_cell(field)).alias("text")] for field in MONEY_FIELDS}
-    cells = opened.withColumn("released", date_in(flatten_text(winning_cell("Release date")))).select(
+    texts = {PARSED_FIELDS[column]: [flatten_text(raw_cell(column)).alias("text")] for column in MONEY_COLUMNS}
+    cells = opened.withColumn("released", date_in(flatten_text(raw_cell("release_date")))).select(
         "pos", "released", labelled_rows("field_name", texts)
     )
     amounts = (

@@ -41,10 +41,17 @@ def keys_by_stage(opened: DataFrame) -> DataFrame:
     raw = F.map_keys("record")
     harmonised = F.array_distinct(F.transform(raw, lambda key: records.field_of(key, merged)))
     stages = {"raw": [raw.alias("keys")], "harmonised": [F.when(rejection().isNull(), harmonised).alias("keys")]}
-    counts = records.key_catalog(opened.select(profiling.labelled_rows("stage", stages)), F.col("keys"), ["stage"])
+    staged = records.parse_records(opened).select(profiling.labelled_rows("stage", stages))
+    counts = records.key_catalog(staged, F.col("keys"), ["stage"])
     return number_rows(counts, "sort_no", ["key_name"], within=["stage"])
 
 
+def harmonise(kept: DataFrame) -> DataFrame:
+    """Add the whole ``record``, with synonyms merged and alternate titles moved to ``alt_title_cells``."""
+    folded = records.fold_keys_to_map(records.parse_records(kept), rules.ALT_TITLE_KEYS, into="alt_title_cells")
+    return records.merge_synonym_keys(folded, rules.SYNONYMS)
+
+
 def _and_total(keys: Column) -> Column:
     """Add a null key that every record has, so that the pass which counts keys also counts the records."""
     return F.array_append(keys, F.lit(None).cast("string"))
@@ -64,7 +71,7 @@ def field_null_profile(kept: DataFrame, max_null_fraction: float = MAX_NULL_FRAC
     own = F.map_filter(filled, lambda key, _: ~key.isin(*derived))
     cells = F.map_concat(own, F.map_from_arrays(F.lit(list(derived)), F.array(*derived.values())))
     counts = checkpoint(
-        records.merge_synonym_keys(kept, rules.SYNONYMS)
+        harmonise(kept)
         .select(F.explode(cells).alias("column_name", "is_filled"))
         .dropna()
         .groupBy("column_name")
@@ -120,7 +127,7 @@ def pattern_misses(kept: DataFrame) -> DataFrame:
 
 
 def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """How often each key occurs in two deliveries of opened records, and whether it was 'added' or is 'gone'."""
+    """How often each key occurs in two deliveries of parsed records, and whether it was 'added' or is 'gone'."""
     both = profiling.stack_tables("delivery", {"old": old.select("record"), "new": new.select("record")})
     counts = checkpoint(
         both.select("delivery", F.explode(_and_total(F.map_keys("record"))).alias("key_name"))

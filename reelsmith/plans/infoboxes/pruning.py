@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.expressions import names_where
-from reelsmith.operators.records import MAX_KEY_COLUMNS, key_columns, merge_synonym_keys, records_to_table
+from reelsmith.operators.records import MAX_KEY_COLUMNS, key_columns, records_to_table
 from reelsmith.plans.infoboxes import rules
-from reelsmith.plans.infoboxes.cleaning import alt_title_list, kept_records, parsed_fields
-from reelsmith.plans.infoboxes.profile import MAX_NULL_FRACTION, field_null_profile
+from reelsmith.plans.infoboxes.cleaning import alt_title_list, kept_records, open_infoboxes, parsed_fields
+from reelsmith.plans.infoboxes.profile import MAX_NULL_FRACTION, field_null_profile, harmonise
 
 
 def prune_infoboxes(infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION) -> DataFrame:
@@ -18,7 +18,7 @@ def prune_infoboxes(infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FR
     The struct ``parsed`` holds the typed money, date and running time, with box-office ranges read by their
     upper end. A value in it is null throughout if its field was too sparse to keep.
     """
-    kept = kept_records(infoboxes)
+    kept = kept_records(open_infoboxes(infoboxes))
     survivors = field_null_profile(kept, max_null_fraction).where("survives").take(MAX_KEY_COLUMNS + 1)
     if len(survivors) > MAX_KEY_COLUMNS:
         raise ValueError(f"more than {MAX_KEY_COLUMNS} columns would survive; lower max_null_fraction")
@@ -29,7 +29,7 @@ def prune_infoboxes(infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FR
         F.when(F.lit(rules.PARSED_FIELDS[column] in dense), value).alias(column)
         for column, value in parsed_fields(box_office_ranges=True).items()
     ]
-    films = merge_synonym_keys(kept, rules.SYNONYMS).select(
+    films = harmonise(kept).select(
         "pos",
         *([] if "imdb_id" in dense else ["imdb_id"]),
         *[value.alias(name, metadata={"key": name}) for name, value in derived.items() if name in dense],

@@ -10,14 +10,19 @@ from reelsmith.sources.deliveries import unpack_delivery
 from reelsmith.sources.json_files import read_json_records
 from reelsmith.sources.tables import read_table
 from reelsmith.sources.targets import scratch_target, write_table
+from reelsmith.workspace import spread
 
 
 def _opened(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.open_infoboxes(read_table(spark, data_dir, "infoboxes"))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_records(spread(read_table(spark, data_dir, "infoboxes")))
+
+
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.kept_records(read_table(spark, data_dir, "infoboxes"))
+    return cleaning.kept_records(_opened(spark, data_dir))
 
 
 def clean_infoboxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +45,17 @@ def screen_infoboxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widen_infoboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records as a wide table with a text column for every key found."""
-    return records_to_table(parse_records(read_table(spark, data_dir, "infoboxes")).select("pos", "record"))
+    return records_to_table(_records(spark, data_dir).select("pos", "record"))
 
 
 def fold_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's titles in other languages and scripts, gathered into one nested column."""
-    return tracing.alt_titles(_opened(spark, data_dir))
+    return tracing.alt_titles(_records(spark, data_dir))
 
 
 def merge_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which key supplies each field of each record, and which keys it overrides."""
-    return tracing.synonyms(_opened(spark, data_dir))
+    return tracing.synonyms(_records(spark, data_dir))
 
 
 def parse_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +123,4 @@ def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def infobox_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the delivered JSON files against those seen so far, to catch renamed fields."""
     delivered = read_json_records(spark, unpack_delivery(spark, data_dir, "infobox_files"))
-    return profile.key_drift(_opened(spark, data_dir), parse_records(delivered))
+    return profile.key_drift(_records(spark, data_dir), parse_records(delivered))

@@ -69,4 +69,6 @@ LIST_FIELDS = {
     "composers": "Composer(s)",
     "based_on": "Based on",
 }
-FIELDS = {**TEXT_FIELDS, **PARSED_FIELDS, **LIST_FIELDS}
+
+# Every field that is read. The page's own year only helps to match records by content.
+FIELDS = {**TEXT_FIELDS, **PARSED_FIELDS, **LIST_FIELDS, "year": "year"}

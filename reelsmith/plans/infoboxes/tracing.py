@@ -1,4 +1,4 @@
-"""Each cleaning rule applied by itself to opened records, with its intermediate values.
+"""Each cleaning rule applied by itself to every record, with its intermediate values.
 
 These tables answer the question "why did this film get that value?".
 """
@@ -15,50 +15,50 @@ from reelsmith.functions.money import dollars_in, extract_money, parse_money
 from reelsmith.operators.columns import derive_column
 from reelsmith.operators.records import fold_keys_to_map, trace_synonyms
 from reelsmith.plans.infoboxes import rules
-from reelsmith.plans.infoboxes.cleaning import alt_title_list, budget_text, duration_text, winning_cell
+from reelsmith.plans.infoboxes.cleaning import alt_title_list, budget_text, duration_text, raw_cell
 
 
-def alt_titles(opened: DataFrame) -> DataFrame:
+def alt_titles(records: DataFrame) -> DataFrame:
     """Each record's ``alt_titles``, and the ``other_keys`` that remain."""
-    return fold_keys_to_map(opened, rules.ALT_TITLE_KEYS, into="folded").select(
+    return fold_keys_to_map(records, rules.ALT_TITLE_KEYS, into="folded").select(
         "pos",
         alt_title_list(F.col("folded")).alias(rules.ALT_TITLES),
         F.sort_array(F.map_keys("record")).alias("other_keys"),
     )
 
 
-def synonyms(opened: DataFrame) -> DataFrame:
+def synonyms(records: DataFrame) -> DataFrame:
     """For each record and field, the key that wins, its ``cell_items`` and the keys that it overrides."""
-    return trace_synonyms(opened, rules.SYNONYMS, ["pos"]).select(
+    return trace_synonyms(records, rules.SYNONYMS, ["pos"]).select(
         "pos", "field_name", "source_key", cell_items(F.col("cell")).alias("cell_items"), "lost_keys"
     )
 
 
-def _raw_text(opened: DataFrame, field: str) -> DataFrame:
-    return opened.select("pos", flatten_text(winning_cell(field)).alias("raw_text"))
+def _raw_text(opened: DataFrame, column: str) -> DataFrame:
+    return opened.select("pos", flatten_text(raw_cell(column)).alias("raw_text"))
 
 
 def box_office(opened: DataFrame) -> DataFrame:
     """The ``raw_text``, the amount found in it as ``token``, and its value."""
-    tokens = derive_column(_raw_text(opened, "Box office"), "raw_text", "token", extract_money)
+    tokens = derive_column(_raw_text(opened, "box_office"), "raw_text", "token", extract_money)
     return derive_column(tokens, "token", "box_office", parse_money)
 
 
 def budget(opened: DataFrame) -> DataFrame:
     """The ``raw_text``, the ``cleaned_text`` without ranges and footnotes, and the amount in that."""
-    cleaned = derive_column(_raw_text(opened, "Budget"), "raw_text", "cleaned_text", budget_text)
+    cleaned = derive_column(_raw_text(opened, "budget"), "raw_text", "cleaned_text", budget_text)
     return derive_column(cleaned, "cleaned_text", "budget", dollars_in)
 
 
 def release_date(opened: DataFrame) -> DataFrame:
     """The ``raw_text``, the date found in it as ``token``, and the day that it names."""
-    tokens = derive_column(_raw_text(opened, "Release date"), "raw_text", "token", extract_date_text)
+    tokens = derive_column(_raw_text(opened, "release_date"), "raw_text", "token", extract_date_text)
     return derive_column(tokens, "token", "release_date", parse_mixed_date)
 
 
 def running_time(opened: DataFrame) -> DataFrame:
     """The ``raw_text``, the hours and minutes found in it, and their total."""
-    cell = winning_cell("Running time")
+    cell = raw_cell("running_time")
     return (
         opened.select("pos", flatten_text(cell).alias("raw_text"), duration_text(cell).alias("text"))
         .withColumn("parts", extract_duration_parts(F.col("text")))

@@ -17,8 +17,8 @@ from reelsmith.operators.similarity import similar_pairs
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.lists import entry_names
 from reelsmith.plans.films.reconcile import true_matches
-from reelsmith.plans.infoboxes.cleaning import film_records, type_fields, winning_cell, with_raw_cells
-from reelsmith.workspace import materialize, run_concurrently
+from reelsmith.plans.infoboxes.cleaning import film_records, raw_cell, type_fields
+from reelsmith.workspace import materialize, run_concurrently, spread
 
 N_FOLDS = 2
 MIN_CONFIDENCE = 0.5
@@ -94,9 +94,9 @@ def _described(rows: DataFrame, titles: list[str], year: Column, figures: dict[s
 
 
 def _records(opened: DataFrame) -> DataFrame:
-    stated_year = read_as(render_cell(winning_cell("year")), "bigint")
+    stated_year = read_as(render_cell(raw_cell("year")), "bigint")
     return _described(
-        type_fields(with_raw_cells(film_records(opened, require_link=False))),
+        type_fields(film_records(opened, require_link=False)),
         titles=["title"],
         year=F.coalesce(F.year("release_date"), F.when(stated_year.between(1, 9999), stated_year)),
         figures={"minutes": "running_time", "budget": "budget", "revenue": "box_office"},
@@ -107,7 +107,7 @@ def _records(opened: DataFrame) -> DataFrame:
 def _entries(catalog: DataFrame) -> DataFrame:
     lists = {"companies": "production_companies", "countries": "production_countries", "languages": "spoken_languages"}
     return _described(
-        clean_catalog(catalog, on_error="null"),
+        clean_catalog(spread(catalog), on_error="null"),
         titles=["title", "original_title"],
         year=F.year("release_date"),
         figures={"minutes": "runtime", "budget": "budget", "revenue": "revenue"},

@@ -8,7 +8,7 @@ from reelsmith.operators.joins import lookup
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.updates import UpdatedTable
 from reelsmith.plans.films.reconcile import reconcile_movies
-from reelsmith.plans.infoboxes.cleaning import film_records, first_per_film, open_infoboxes, type_fields
+from reelsmith.plans.infoboxes.cleaning import open_infoboxes, typed_films
 from reelsmith.sources.snapshots import Snapshots
 
 
@@ -17,8 +17,7 @@ def stored_films(store: Snapshots, infoboxes: DataFrame) -> UpdatedTable:
 
     def reconcile_changed(changed: DataFrame) -> DataFrame:
         catalog = clean_catalog(changed, on_error="null")
-        records = film_records(open_infoboxes(infoboxes))
-        needed = lookup(records, catalog.select("imdb_id").distinct(), "imdb_id", "left_semi")
-        return reconcile_movies(type_fields(first_per_film(needed)), catalog, extra=["update_no"])
+        needed = lookup(open_infoboxes(infoboxes), catalog.select("imdb_id").distinct(), "imdb_id", "left_semi")
+        return reconcile_movies(typed_films(needed), catalog, extra=["update_no"])
 
     return UpdatedTable(store, "kaggle_id", reconcile_changed)

@@ -11,9 +11,11 @@ from reelsmith.operators import profiling, sketches, statistics
 from reelsmith.operators.casting import cast_lenient
 from reelsmith.operators.filters import filter_nulls, within_bounds
 from reelsmith.operators.grouping import value_counts
+from reelsmith.operators.records import parse_records
 from reelsmith.plans.catalog.cleaning import is_kept, kept_rows
 from reelsmith.plans.films.reconcile import FALSE_MATCH, true_matches
 from reelsmith.plans.infoboxes.cleaning import rejection
+from reelsmith.workspace import spread
 
 CATALOG_FIGURES = ("budget", "revenue", "runtime", "popularity", "vote_average", "vote_count")
 
@@ -84,9 +86,10 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
     return statistics.histogram(ratings, "rating").withColumnRenamed("n_values", "n_ratings")
 
 
-def estimate_cardinalities(opened: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+def estimate_cardinalities(infoboxes: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """The approximate number of distinct values in every column and under every record key."""
-    texts = opened.select(F.explode("record").alias("column_name", "cell")).withColumn("text", flatten_text(F.col("cell")))
+    cells = parse_records(spread(infoboxes)).select(F.explode("record").alias("column_name", "cell"))
+    texts = cells.withColumn("text", flatten_text(F.col("cell")))
     tables = {
         "infoboxes": texts.groupBy("column_name").agg(*sketches.cardinality(F.col("text"))),
         "film_catalog": sketches.column_cardinality(catalog),

@@ -54,4 +54,4 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts for all three sources, to tell constants, categories and keys apart."""
     infoboxes, catalog, ratings = read_tables(spark, data_dir, *_SOURCES)
-    return profiles.estimate_cardinalities(open_infoboxes(infoboxes), catalog, ratings)
+    return profiles.estimate_cardinalities(infoboxes, catalog, ratings)

@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.operators.profiling import stack_tables
-from reelsmith.plans.catalog.cleaning import clean_catalog, corrupt_rows
+from reelsmith.plans.catalog.cleaning import corrupt_rows
 from reelsmith.plans.films import comparison
-from reelsmith.plans.films.reconcile import join_sources
+from reelsmith.plans.films.reconcile import pair_sources
 from reelsmith.plans.infoboxes import profile
-from reelsmith.plans.infoboxes.cleaning import film_records, first_per_film, open_infoboxes, type_fields
+from reelsmith.plans.infoboxes.cleaning import kept_records, open_infoboxes
 from reelsmith.plans.review import profiles
 from reelsmith.sources.targets import FolderTarget
 from reelsmith.workspace import checkpoint, run_concurrently
 
 
 def _sections(infoboxes: DataFrame, catalog: DataFrame, ratings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """What makes each section. The records are parsed, deduplicated and paired once for all of them."""
-    opened = checkpoint(open_infoboxes(infoboxes).drop("record_json"))
-    kept = checkpoint(first_per_film(film_records(opened)))
-    pairs = checkpoint(join_sources(type_fields(kept).drop("record"), clean_catalog(catalog, on_error="null")))
+    """What makes each section. The records are deduplicated and paired once for all of them."""
+    opened = open_infoboxes(infoboxes)
+    shared = [kept_records(opened), pair_sources(infoboxes, catalog).drop("record_json")]
+    kept, pairs = run_concurrently(infoboxes.sparkSession, checkpoint, shared)
     return {
         "key_catalog": lambda: profile.keys_by_stage(opened),
         "stage_row_counts": lambda: profiles.stage_counts(opened, catalog, pairs, ratings),

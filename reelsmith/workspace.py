@@ -20,6 +20,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 256 * 1024
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -64,6 +67,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly work per row. A large one is left as it is.
+
+    A scan never splits a Parquet row group, so a table of a few row groups would keep only a few cores busy.
+    """
+    if df.isStreaming:
+        return df
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = min(n_cores, n_bytes // _LEAST_BYTES_PER_TASK)
+    return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * _ROW_GROUP_BYTES / 2 else df
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from reelsmith.session import build_session
+from tests.samples import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
