@@ -65,7 +65,7 @@ def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
             "kaggle.imdb_id",
             feature_array(_agreement(F.col("wiki.facts"), F.col("kaggle.facts"))),
             F.coalesce("label", "default_label").alias("label"),
-            fold_of(F.col("wiki.facts.names"), N_FOLDS),
+            fold_of(F.col("wiki_profile"), N_FOLDS),
         )
     )
     log_odds = out_of_fold_score(examples, lambda: LogisticRegression(regParam=0.001, maxIter=20), N_FOLDS)

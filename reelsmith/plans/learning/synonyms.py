@@ -13,47 +13,56 @@ from reelsmith.operators.records import Synonyms, field_of, key_catalog
 from reelsmith.plans.infoboxes import rules
 from reelsmith.workspace import materialize
 
+KNOWN_FIELDS = {**dict.fromkeys(rules.FIELDS.values(), ()), **rules.SYNONYMS, rules.ALT_TITLES: rules.ALT_TITLE_KEYS}
+
 N_ESTABLISHED_KEYS = 100
 N_VALUE_BUCKETS = 1024
 
-MIN_VALUE_SIMILARITY = 0.7
-MIN_NAME_SIMILARITY = 0.85
+# Keys with nearly the same name need only be alike in their values. Other keys must be very much alike.
+NEARLY_SAME_NAME = 0.85
+ALIKE, VERY_ALIKE = 0.7, 0.9
 # Two keys exclude each other if this share of their expected meetings fails to happen, and the shortfall is
 # this many standard deviations.
 MIN_EXCLUSIVITY, MIN_DEVIATIONS = 0.5, 4.0
 
 
-def suggest_synonyms(records: DataFrame, known: Synonyms = rules.SYNONYMS) -> DataFrame:
-    """For each ``key_name`` that seems to be another name for a more frequent key, that ``similar_key``.
+def suggest_synonyms(records: DataFrame, known: Synonyms = KNOWN_FIELDS) -> DataFrame:
+    """For each ``key_name`` that seems to be another name for a better established key, that ``similar_key``.
+
+    Keys that differ only in case, spaces or punctuation are always proposed. Others must hold similar values,
+    and either have nearly the same name or stand in for each other, rarely sharing a record. ``field_name`` is
+    the field to file the key under, and ``is_known`` says whether the ``known`` rules do so already.
 
-    The two must hold similar values, and either have nearly the same name or stand in for each other, rarely
-    sharing a record. ``field_name`` is the field to file the key under, and ``is_known`` says whether the
-    ``known`` rules do so already. Each key is compared only with the most frequent keys, never with all.
+    The best established keys are the known ones, then the most frequent. Each key is compared with a fixed
+    number of those, never with all other keys.
     """
     texts = F.transform_values("record", lambda _, cell: F.coalesce(flatten_text(cell), render_cell(cell)))
     records = materialize(records.select(texts.alias("record")))
-    keys = materialize(key_catalog(records))
-    candidates = materialize(_similar_in_value(records, keys))
+    key, similar_key = F.col("key_name"), F.col("similar_key")
+    standing = F.struct(field_of(key, known).isin(*known).alias("is_known"), "n_records")
+    keys = materialize(key_catalog(records).select(key, standing.alias("standing")))
+
+    is_respelling = normalise_name(key) == normalise_name(similar_key)
+    by_value, by_name, exclusivity = F.col("value_similarity"), F.col("name_similarity"), F.col("exclusivity")
+    candidates = materialize(_compare_values(records, keys).where(is_respelling | (by_value >= ALIKE)))
 
     expected = F.col("n_records") * (F.col("n_similar") / records.count())
     shortfall = expected - F.col("n_together")
-    weighed = (
+    is_significant = shortfall >= MIN_DEVIATIONS * F.sqrt(expected)
+    proposals = (
         candidates.join(_meetings(records, candidates), ["key_name", "similar_key"], "left")
         .fillna(0, ["n_together"])
-        .withColumns(
-            {
-                "name_similarity": _name_similarity(F.col("key_name"), F.col("similar_key")),
-                "exclusivity": F.when(shortfall >= MIN_DEVIATIONS * F.sqrt(expected), shortfall / expected).otherwise(0.0),
-                "field_name": field_of(F.col("similar_key"), known),
-            }
-        )
-        .where((F.col("name_similarity") >= MIN_NAME_SIMILARITY) | (F.col("exclusivity") >= MIN_EXCLUSIVITY))
-        .withColumn("score", (2 * F.col("name_similarity") + F.col("value_similarity") + F.col("exclusivity")) / 4)
+        .withColumn("name_similarity", _name_similarity(key, similar_key))
+        .withColumn("exclusivity", F.when(is_significant, shortfall / expected).otherwise(0.0))
+        .where(is_respelling | (by_name >= NEARLY_SAME_NAME) | ((exclusivity >= MIN_EXCLUSIVITY) & (by_value >= VERY_ALIKE)))
+        .withColumn("score", (2 * by_name + by_value + exclusivity) / 4)
     )
-    return dedup_keep_first(weighed, ["key_name"], [F.desc("score"), "similar_key"]).select(
-        *("key_name", "similar_key", "field_name"),
-        (field_of(F.col("key_name"), known) == F.col("field_name")).alias("is_known"),
-        *("n_records", "n_together", "name_similarity", "value_similarity", "exclusivity", "score"),
+    return dedup_keep_first(proposals, ["key_name"], [F.desc("score"), similar_key]).select(
+        key,
+        similar_key,
+        field_of(similar_key, known).alias("field_name"),
+        (field_of(key, known) == field_of(similar_key, known)).alias("is_known"),
+        *("n_records", "n_together", by_name, by_value, exclusivity, "score"),
     )
 
 
@@ -68,32 +77,43 @@ def _name_similarity(one: Column, other: Column) -> Column:
     return F.zeroifnull(1 - F.try_divide(F.levenshtein(stem(one), stem(other)), longer))
 
 
-def _similar_in_value(records: DataFrame, keys: DataFrame) -> DataFrame:
-    """Pairs of a key and a more frequent one, with the cosine of their words and word shapes."""
-    text = F.regexp_replace("text", r"\d+", "9")
-    shapes = F.regexp_replace(F.regexp_replace(text, r"\p{Ll}+", "a"), r"\p{Lu}+", "A")
-    tokens = F.regexp_extract_all(F.concat_ws(" ", F.lower(text), shapes), F.lit(r"\P{IsWhite_Space}+"), 0)
+def _compare_values(records: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each key with each better established one, and the cosine of the words and word shapes they hold."""
+    words = F.regexp_replace("text", r"\d+", "9")
+    shapes = F.regexp_replace(F.regexp_replace(words, r"\p{Ll}+", "a"), r"\p{Lu}+", "A")
+    tokens = F.regexp_extract_all(F.concat_ws(" ", F.lower(words), shapes), F.lit(r"\P{IsWhite_Space}+"), 0)
     length = F.sqrt(F.sum(F.pow("count", 2)).over(Window.partitionBy("key_name")))
-    vectors = materialize(
+    weights = (
         records.select(F.explode("record").alias("key_name", "text"))
         .select("key_name", F.explode(tokens).alias("token"))
-        .groupBy("key_name", F.pmod(F.hash("token"), N_VALUE_BUCKETS).alias("bucket"))
+        .groupBy("key_name", _bucket(F.col("token")))
         .count()
         .select("key_name", "bucket", (F.col("count") / length).alias("weight"))
-        .join(keys, "key_name")
     )
-    established = keys.orderBy(F.desc("n_records"), "key_name").limit(N_ESTABLISHED_KEYS).select("key_name")
-    # At most one row per established key and bucket.
-    anchors = vectors.join(F.broadcast(established), "key_name").toDF("similar_key", "bucket", "similar_weight", "n_similar")
+    # A weightless entry for the name lets respellings meet even if their values share nothing.
+    names = keys.select("key_name", _bucket(normalise_name(F.col("key_name"))), F.lit(0.0).alias("weight"))
+    vectors = materialize(weights.unionByName(names).join(keys, "key_name"))
+
+    # Both broadcasts are bounded by the numbers of established keys and of buckets.
+    established = keys.orderBy(F.desc("standing"), "key_name").limit(N_ESTABLISHED_KEYS).select("key_name")
+    anchors = vectors.join(F.broadcast(established), "key_name").select("bucket", F.struct("*").alias("similar"))
     return (
         vectors.join(F.broadcast(anchors), "bucket")
-        .where(F.struct("n_similar", "key_name") > F.struct("n_records", "similar_key"))
-        .groupBy("key_name", "n_records", "similar_key", "n_similar")
-        .agg(F.round(F.sum(F.col("weight") * F.col("similar_weight")), 6).alias("value_similarity"))
-        .where(F.col("value_similarity") >= MIN_VALUE_SIMILARITY)
+        .where(F.struct("similar.standing", "key_name") > F.struct("standing", "similar.key_name"))
+        .groupBy(
+            "key_name",
+            F.col("standing.n_records").alias("n_records"),
+            F.col("similar.key_name").alias("similar_key"),
+            F.col("similar.standing.n_records").alias("n_similar"),
+        )
+        .agg(F.round(F.sum(F.col("weight") * F.col("similar.weight")), 6).alias("value_similarity"))
     )
 
 
+def _bucket(token: Column) -> Column:
+    return F.pmod(F.hash(token), N_VALUE_BUCKETS).alias("bucket")
+
+
 def _meetings(records: DataFrame, candidates: DataFrame) -> DataFrame:
     """The number of records that have both keys of a candidate pair."""
     partners = candidates.groupBy("key_name").agg(F.collect_list("similar_key").alias("partners"))

@@ -8,20 +8,18 @@ from reelsmith.plans.films.reconcile import pair_sources
 from reelsmith.plans.infoboxes.cleaning import open_infoboxes
 from reelsmith.plans.review import profiles
 from reelsmith.plans.review.report import write_review
-from reelsmith.sources.tables import read_table, read_tables
+from reelsmith.sources.tables import MAIN_SOURCES, read_table, read_tables
 from reelsmith.workspace import scratch_folder
 
-_SOURCES = ("infoboxes", "film_catalog", "ratings")
-
 
 def source_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every profile and comparison of the three sources, and count each section's findings."""
-    return write_review(*read_tables(spark, data_dir, *_SOURCES), scratch_folder(spark, "review"))
+    return write_review(*read_tables(spark, data_dir, *MAIN_SOURCES), scratch_folder(spark, "review"))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are left after each step of the film job."""
-    infoboxes, catalog, ratings = read_tables(spark, data_dir, *_SOURCES)
+    infoboxes, catalog, ratings = read_tables(spark, data_dir, *MAIN_SOURCES)
     return profiles.stage_counts(open_infoboxes(infoboxes), catalog, pair_sources(infoboxes, catalog), ratings)
 
 
@@ -53,5 +51,5 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts for all three sources, to tell constants, categories and keys apart."""
-    infoboxes, catalog, ratings = read_tables(spark, data_dir, *_SOURCES)
+    infoboxes, catalog, ratings = read_tables(spark, data_dir, *MAIN_SOURCES)
     return profiles.estimate_cardinalities(infoboxes, catalog, ratings)

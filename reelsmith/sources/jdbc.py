@@ -48,41 +48,43 @@ class JdbcTarget(Target):
     def count(self, table: str) -> int:
         return self._number(f"SELECT COUNT(*) FROM {table}") if self.exists(table) else 0
 
-    def create(self, table: str, rows: DataFrame) -> None:
+    def create(self, table: str, rows: DataFrame) -> int:
         if self.exists(table):
             raise TableExistsError(table)
-        self._load(table, rows, is_new=True)
+        return self._load(table, rows, is_new=True)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        self._load(table, rows, is_new=not self.exists(table))
+    def append(self, table: str, rows: DataFrame) -> int:
+        return self._load(table, rows, is_new=not self.exists(table))
 
     def has_part(self, table: str, part: str) -> bool:
         lookup = f"SELECT COUNT(*) FROM {PARTS_TABLE} WHERE part_name = ?"
         return self.exists(PARTS_TABLE) and self._number(lookup, f"{table}/{part}") > 0
 
-    def append_part(self, table: str, rows: DataFrame, part: str) -> None:
+    def append_part(self, table: str, rows: DataFrame, part: str) -> int:
         if not self.exists(PARTS_TABLE):
             with self._transaction() as connection:
                 _prepare(connection, f"CREATE TABLE {PARTS_TABLE} (part_name VARCHAR(255) PRIMARY KEY)").execute()
-        self._load(table, rows, is_new=not self.exists(table), part=part)
+        return self._load(table, rows, is_new=not self.exists(table), part=part)
 
-    def _load(self, table: str, rows: DataFrame, is_new: bool, part: str | None = None) -> None:
+    def _load(self, table: str, rows: DataFrame, is_new: bool, part: str | None = None) -> int:
         columns = ", ".join(self._dialect.quoteIdentifier(name) for name in rows.columns)
-        with self._draft(rows) as draft, self._transaction() as connection:
-            if part is not None:
-                _prepare(connection, f"INSERT INTO {PARTS_TABLE} VALUES (?)", f"{table}/{part}").execute()
-            if is_new:
-                _prepare(connection, f"CREATE TABLE {table} AS SELECT * FROM {draft} WITH NO DATA").execute()
-            _prepare(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {draft}").execute()
+        with self._draft(rows) as draft:
+            n_sent, n_stored = rows.count(), self.count(draft)
+            if n_sent != n_stored:
+                raise RuntimeError(f"sent {n_sent} rows but the database holds {n_stored}; nothing was loaded")
+            with self._transaction() as connection:
+                if part is not None:
+                    _prepare(connection, f"INSERT INTO {PARTS_TABLE} VALUES (?)", f"{table}/{part}").execute()
+                if is_new:
+                    _prepare(connection, f"CREATE TABLE {table} AS SELECT * FROM {draft} WITH NO DATA").execute()
+                _prepare(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {draft}").execute()
+        return n_stored
 
     @contextmanager
     def _draft(self, rows: DataFrame) -> Iterator[str]:
         draft = f"draft_{uuid.uuid4().hex}"
         try:
             nested_to_json(rows).write.format("jdbc").options(**self._options, dbtable=draft).save()
-            n_sent, n_stored = rows.count(), self.count(draft)
-            if n_sent != n_stored:
-                raise RuntimeError(f"sent {n_sent} rows but the database holds {n_stored}; nothing was loaded")
             yield draft
         finally:
             if self.exists(draft):

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 4 * 1024 * 1024
 
 
 def read_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per line: ``file_no``, ``file_name``, ``line_no`` from 1, ``line_text`` and ``first_line``.
 
-    Lines end with LF or CRLF, and empty ones are kept. Files up to ``whole_file_bytes`` are numbered inside
-    the task that reads them, with no shuffle. Larger ones are read in splits by many tasks.
+    Lines end with LF or CRLF, and empty ones are kept. Files up to ``whole_file_bytes`` are read whole and
+    packed into partitions of a sensible size, so that a great many small files do not become as many small
+    outputs. Larger ones are read in splits by many tasks.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     lines = _lines_of_whole_files(spark.read.text(path, wholetext=True).where(is_small))
@@ -25,7 +26,9 @@ def read_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FIL
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     return (
-        files.select(*file_identity(), lines.alias("lines"))
+        files.select(*file_identity(), "value")
+        .hint("rebalance")
+        .withColumn("lines", lines)
         .withColumn("first_line", F.get("lines", 0))
         .select(*FILE_IDENTITY, "first_line", F.posexplode_outer("lines").alias("index", "line_text"))
         .select(*FILE_IDENTITY, (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text", "first_line")

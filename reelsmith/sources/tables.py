@@ -32,6 +32,8 @@ CATALOG_COLUMNS = (
 # The ratings' columns and types, in the order of their CSV files.
 RATING_TYPES = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "epoch_s": "bigint"}
 
+MAIN_SOURCES = ("infoboxes", "film_catalog", "ratings")
+
 _CATALOG_TEXT = ", ".join(f"{name} string" for name in CATALOG_COLUMNS)
 _PACKED_FILES = "file_no bigint, file_name string, file_text string"
 

@@ -7,6 +7,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class TableExistsError(RuntimeError):
 
 
 class Target(ABC):
-    """What the load jobs need from a folder or a database."""
+    """What the load jobs need from a folder or a database. Each write returns the number of rows it stored."""
 
     # Whether many tasks can read one table, which makes reading it back cheaper than computing it again.
     reads_in_parallel = False
@@ -43,11 +44,11 @@ class Target(ABC):
         """The table's rows. Given the ``schema`` they were written with, they get those types back."""
 
     @abstractmethod
-    def create(self, table: str, rows: DataFrame) -> None:
+    def create(self, table: str, rows: DataFrame) -> int:
         """Create and fill a table, all or nothing. Raises :class:`TableExistsError` if it is there."""
 
     @abstractmethod
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame) -> int:
         """Add rows to a table, creating it if need be."""
 
     @abstractmethod
@@ -55,7 +56,7 @@ class Target(ABC):
         """Whether :meth:`append_part` has stored this part, in this process or an earlier one."""
 
     @abstractmethod
-    def append_part(self, table: str, rows: DataFrame, part: str) -> None:
+    def append_part(self, table: str, rows: DataFrame, part: str) -> int:
         """Add rows under a name that the table does not have yet, all or nothing."""
 
     def count(self, table: str) -> int:
@@ -82,27 +83,34 @@ class FolderTarget(Target):
     def read_part(self, table: str, part: str, schema: StructType | None = None) -> DataFrame:
         return self.read(_part_path(table, part), schema)
 
-    def create(self, table: str, rows: DataFrame) -> None:
+    def create(self, table: str, rows: DataFrame) -> int:
         try:
             with (self._root / table).publishing() as draft:
-                rows.write.parquet(draft)
+                return _write_counted(rows, draft, "errorifexists")
         except FileExistsError as error:
             raise TableExistsError(table) from error
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self._root.path}/{table}")
+    def append(self, table: str, rows: DataFrame) -> int:
+        return _write_counted(rows, f"{self._root.path}/{table}", "append")
 
     def has_part(self, table: str, part: str) -> bool:
         return self.exists(_part_path(table, part))
 
-    def append_part(self, table: str, rows: DataFrame, part: str) -> None:
-        self.create(_part_path(table, part), rows)
+    def append_part(self, table: str, rows: DataFrame, part: str) -> int:
+        return self.create(_part_path(table, part), rows)
 
 
 def _part_path(table: str, part: str) -> str:
     return f"{table}/part={part}"
 
 
+def _write_counted(rows: DataFrame, path: str, mode: str) -> int:
+    """Write rows and count them as they pass, with no second scan."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n_rows")).write.mode(mode).parquet(path)
+    return written.get["n_rows"]
+
+
 def scratch_target(spark: SparkSession) -> FolderTarget:
     """A new, empty target that lasts as long as the application."""
     return FolderTarget(spark, scratch_folder(spark, "target"))
@@ -135,12 +143,10 @@ class LoadReport:
     elapsed_s: float
 
 
-def load_audit(df: DataFrame, table: str, write: Callable[[str, DataFrame], None]) -> LoadReport:
-    """Call ``write(table, df)`` and log the outcome. Rows are counted as they pass, with no second scan."""
-    written = Observation()
+def load_audit(df: DataFrame, table: str, write: Callable[[str, DataFrame], int]) -> LoadReport:
+    """Run one of a target's writes, and log how many rows it loaded and how long it took."""
     started = time.monotonic()
-    write(table, df.observe(written, F.count("*").alias("rows")))
-    report = LoadReport(table, written.get["rows"], time.monotonic() - started)
+    report = LoadReport(table, write(table, df), time.monotonic() - started)
     log.info("loaded %d rows into %s in %.1f s", report.rows_loaded, table, report.elapsed_s)
     return report
 
@@ -157,4 +163,4 @@ def append_once(df: DataFrame, target: Target, table: str, part: str) -> LoadRep
     """Append ``df`` as ``part`` of a table. Does nothing and returns None if that part is already stored."""
     if target.has_part(table, part):
         return None
-    return load_audit(df, table, lambda name, rows: target.append_part(name, rows, part))
+    return load_audit(df, table, partial(target.append_part, part=part))

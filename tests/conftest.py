@@ -36,6 +36,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

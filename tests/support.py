@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelsmith.registry import all_queries
 from reelsmith.sources.tables import SCHEMAS
@@ -25,8 +27,8 @@ def statement_for(name: str) -> str | None:
 
 def run_sql(statement: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
 
 
@@ -56,7 +58,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
     expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert actual.dtypes == [(field.name, field.dataType.simpleString()) for field in expected_schema]
-    actual_rows, expected_rows = (sorted(table.to_pylist(), key=_sort_key) for table in (actual.toArrow(), expected))
+    actual_rows, expected_rows = (sorted(side.to_pylist(), key=_sort_key) for side in (actual.toArrow(), expected))
     for row, wanted in zip(actual_rows, expected_rows):
         differences = {name: (row[name], wanted[name]) for name in row if not _is_close(row[name], wanted[name])}
         assert not differences, f"(actual, expected) in the row starting {list(row.values())[:3]}: {differences}"
@@ -67,3 +69,19 @@ def final_plan(df: DataFrame) -> str:
     """Run a query, and return the physical plan that adaptive execution settled on."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small table. It goes in through Arrow, which spares each test the start of Python workers."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, dtype: str = "string") -> list:
+    """What a column function gives for each of the values, in order."""
+    rows = table(spark, f"place int, value {dtype}", list(enumerate(values))).repartition(1)
+    return [result for _, result in sorted(rows.select("place", function(rows["value"])).collect())]
+
+
+def sql_rows(statement: str, data_dir) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(statement, data_dir).columns)))
