@@ -30,7 +30,8 @@ def open_target(spark: SparkSession, address: str) -> Target:
     """A database for an address that starts with ``jdbc:``, and a folder for any other."""
     if not address.startswith("jdbc:"):
         return FolderTarget(spark, address)
-    return JdbcTarget(spark, address, {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ})
+    credentials = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    return JdbcTarget(spark, address, credentials)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,6 +20,7 @@ DATE_FORMS = (
     _MONTH + r"\s\d{4}",
     r"\d{4}",
 )
+DAY_FORMS = DATE_FORMS[:2]
 
 SECONDS_PER_DAY = 86_400
 START_OF_YEAR_1 = -62_135_596_800

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.casts import is_unreadable, read_as
 from reelsmith.functions.expressions import names_where, quoted
-from reelsmith.operators.profiling import summarise_each
+from reelsmith.operators.shaping import summarise_each
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from reelsmith.operators.joins import lookup
 from reelsmith.workspace import cached, checkpoint, materialize
 
 NEIGHBOURS_PER_PIECE = 100_000
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,11 @@ class Senders:
         if not isinstance(totals, DataFrame):
             senders = self.lists.withColumn("total", F.lit(totals))
         elif self.hubs is None:
-            senders = self.lists.join(totals.hint("shuffle_hash"), "node")
+            senders = self.lists.join(totals.hint("merge"), "node")
         else:
             pieces = F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1)
             copies = totals.join(self.hubs, "node", "left").select("node", "total", F.explode(pieces).alias("piece"))
-            senders = self.lists.join(copies.hint("shuffle_hash"), ["node", "piece"])
+            senders = self.lists.join(copies.hint("merge"), ["node", "piece"])
         sent = senders.select(self.message.alias("message"), "neighbours")
         return sent.select(F.explode("neighbours").alias("node"), "message").groupBy("node").agg(
             F.sum("message").alias("total")
@@ -61,7 +61,7 @@ def senders(
         edges = lookup(edges, hubs, "node", "left").withColumn("piece", piece)
         nodes = nodes.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
     lists = edges.repartition(*keys).groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours"))
-    with cached(lists.join(nodes.hint("shuffle_hash"), keys)) as ready:
+    with cached(lists.join(nodes.hint("merge"), keys)) as ready:
         ready.count()
         yield Senders(ready, hubs if has_hubs else None, message)
 

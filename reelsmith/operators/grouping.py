@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.cells import cell_items, cell_kind
 from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import Order, number_rows, ordered_window
-from reelsmith.workspace import checkpoint
+from reelsmith.workspace import checkpoint, collect_at_most
 
 MAX_PIVOT_VALUES = 1_000
 
@@ -51,9 +51,7 @@ def pivot_counts(
     """
     rows = df.dropna(subset=[key, column])
     if values is None:
-        values = sorted(row[0] for row in rows.select(column).distinct().take(MAX_PIVOT_VALUES + 1))
-        if len(values) > MAX_PIVOT_VALUES:
-            raise ValueError(f"{column} has more than {MAX_PIVOT_VALUES} values; pass those to pivot on")
+        values = sorted(collect_at_most(rows.select(column).distinct(), MAX_PIVOT_VALUES))
     cells = {pivot_label(value): F.col(column) == value for value in values}
     if len(cells) < len(values):
         raise ValueError(f"some values of {column} would share a column name")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from reelsmith.functions.expressions import literal_array
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import lookup
-from reelsmith.workspace import materialize
+from reelsmith.workspace import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 COMPARISONS_PER_BLOCK = 8_000_000
 ITEMS_PER_PIECE = 2_000
 
 _MASK_BITS = 63
-_COUNTS_SCHEMA = "item bigint, other bigint, n_counted bigint, n_masked bigint, n_both bigint"
+_COUNT_COLUMNS = ["item", "other", "n_counted", "n_masked", "size_sum"]
 
 
 def top_overlaps(
@@ -40,39 +42,42 @@ def top_overlaps(
     block and returns only its best ``k`` per item. An item too large for one block is sliced by member, and
     Spark adds up its slices. Lists travel in pieces of about ``piece_size`` items.
     """
-    edges = materialize(memberships.select(F.col(item).alias("item"), F.col(member).alias("member")).dropna().distinct())
+    edges = materialize(memberships.select(item, member).toDF("item", "member").dropna().distinct())
     degrees = materialize(edges.groupBy("member").agg(F.count("*").alias("degree")))
     long_lists = degrees.where(F.col("degree") > piece_size)
     giants = [row.member for row in long_lists.orderBy(F.desc("degree"), "member").take(_MASK_BITS)]
-
-    ordinary = degrees.where(~F.col("member").isin(giants))
-    n_edges, n_comparisons = (total or 1 for total in ordinary.agg(F.sum("degree"), F.sum(F.pow("degree", 2))).first())
-    n_tasks = memberships.sparkSession.sparkContext.defaultParallelism
-    n_blocks = n_tasks * math.ceil(n_comparisons / block_size / n_tasks)
-    members_per_slice = math.ceil(block_size / 4 * n_edges / n_comparisons)
+    n_blocks, members_per_slice = _block_layout(degrees.where(~F.col("member").isin(giants)), block_size)
 
     n_slices = F.ceil(F.col("size") / members_per_slice)
-    placed = _with_item_facts(edges, giants, k).withColumns(
-        {
-            "block": F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("member"), n_slices)), n_blocks).cast("int"),
-            "is_sliced": n_slices > 1,
-        }
-    )
-    anchors = placed.select("block", "member", "item", "size", "mask", "is_sliced")
-    blocks = [
+    block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("member"), n_slices)), n_blocks).cast("int")
+    placed = _with_item_facts(edges, giants, k).withColumns({"block": block, "is_sliced": n_slices > 1})
+    own_edges, lists = (
         rows.repartitionById(n_blocks, "block").groupBy("block")
-        for rows in (anchors, _routed_lists(placed, long_lists, piece_size, with_masks=bool(giants)))
-    ]
-    counts = blocks[0].cogroup(blocks[1]).applyInArrow(_block_counter(k), _COUNTS_SCHEMA)
+        for rows in (
+            placed.select("block", "member", "item", "size", "mask", "is_sliced"),
+            _routed_lists(placed, long_lists, piece_size, with_masks=bool(giants)),
+        )
+    )
+    counts = own_edges.cogroup(lists).applyInArrow(
+        lambda left, right: _count_block(left, right, k), ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS)
+    )
 
     n_shared = F.sum("n_counted") + F.max("n_masked")
     scored = counts.groupBy("item", "other").agg(
-        n_shared.alias("n_shared"), (n_shared / (F.max("n_both") - n_shared)).alias("similarity")
+        n_shared.alias("n_shared"), (n_shared / (F.max("size_sum") - n_shared)).alias("similarity")
     )
     best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k, "rank_no")
     return best.select("item", "rank_no", "other", "n_shared", "similarity")
 
 
+def _block_layout(degrees: DataFrame, block_size: int) -> tuple[int, int]:
+    """The number of blocks, a multiple of the cores, and how many members make an item fill a quarter of one."""
+    n_edges, n_comparisons = (total or 1 for total in degrees.agg(F.sum("degree"), F.sum(F.pow("degree", 2))).first())
+    n_cores = degrees.sparkSession.sparkContext.defaultParallelism
+    n_blocks = n_cores * math.ceil(n_comparisons / block_size / n_cores)
+    return n_blocks, math.ceil(block_size / 4 * n_edges / n_comparisons)
+
+
 def _with_item_facts(edges: DataFrame, giants: list[int], k: int) -> DataFrame:
     """Add each item's ``size`` and the means to count the ``giants`` without walking their whole lists.
 
@@ -81,25 +86,25 @@ def _with_item_facts(edges: DataFrame, giants: list[int], k: int) -> DataFrame:
     smallest can reach another item's best ``k`` through giants alone. So only those stay listed for the giants,
     and as they are then counted in full, their ``partner_mask`` is 0.
     """
-    place = F.array_position(literal_array(giants).cast("array<bigint>"), F.col("member"))
-    bit = F.when(place > 0, F.pow(2, place - 1).cast("bigint")).otherwise(0)
+    giant_no = F.array_position(literal_array(giants).cast("array<bigint>"), F.col("member"))
+    bit = F.when(giant_no > 0, F.pow(2, giant_no - 1).cast("bigint")).otherwise(0)
     items = materialize(edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask")))
+    is_smallest = F.lit(False)
     if giants:
         smallest = top_per_group(items, ["mask"], ["size", "item"], k + 1, "place").select("item", "place")
-        items = items.join(smallest, "item", "left")
-    is_smallest = F.isnotnull("place") if giants else F.lit(False)
+        items, is_smallest = items.join(smallest, "item", "left"), F.isnotnull("place")
     return lookup(edges, items, "item").withColumns(
-        {"is_listed": (place == 0) | is_smallest, "partner_mask": F.when(is_smallest, 0).otherwise(F.col("mask"))}
+        {"is_listed": (giant_no == 0) | is_smallest, "partner_mask": F.when(is_smallest, 0).otherwise(F.col("mask"))}
     )
 
 
 def _routed_lists(placed: DataFrame, long_lists: DataFrame, piece_size: int, with_masks: bool) -> DataFrame:
-    """Each member's listed items, as parallel arrays, once for every block that holds one of its items."""
+    """Each ``owner``'s listed items, as parallel arrays, once for every block that holds one of its items."""
     cut = long_lists.select("member", F.ceil(F.col("degree") / piece_size).alias("n_pieces"))
-    edges = lookup(placed, cut, "member", "left")
     facts = ["item", "size", "partner_mask"] if with_masks else ["item", "size"]
     pieces = (
-        edges.withColumn("piece", F.pmod(F.xxhash64("item"), "n_pieces"))
+        lookup(placed, cut, "member", "left")
+        .withColumn("piece", F.pmod(F.xxhash64("item"), "n_pieces"))
         .repartition("member", "piece")
         .groupBy("member", "piece")
         .agg(
@@ -108,47 +113,67 @@ def _routed_lists(placed: DataFrame, long_lists: DataFrame, piece_size: int, wit
         )
     )
     routes = lookup(placed, cut, "member").groupBy("member").agg(F.collect_set("block").alias("all_blocks"))
+    blocks = F.coalesce("all_blocks", "own_blocks").alias("blocks")
     return (
         lookup(pieces, routes, "member", "left")
-        .select("member", *[f"listed.{name}" for name in facts], F.coalesce("all_blocks", "own_blocks").alias("blocks"))
+        .select("member", blocks, *[f"listed.{name}" for name in facts])
         .select(F.explode("blocks").alias("block"), F.col("member").alias("owner"), *facts)
     )
 
 
-def _block_counter(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def count_block(anchors, lists):
-        lists = lists.sort_by("owner")
-        anchor = {name: column.to_numpy() for name, column in zip(anchors.column_names, anchors.sort_by("item"))}
-
-        # Give the listed items local codes, and find each anchor's stretch of the concatenated lists.
-        listed = lists["item"].combine_chunks()
-        encoded = listed.flatten().dictionary_encode()
-        codes, ids = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-        sizes, masks = np.zeros_like(ids), np.zeros_like(ids)
-        sizes[codes] = lists["size"].combine_chunks().flatten().to_numpy()
-        if "partner_mask" in lists.column_names:
-            masks[codes] = lists["partner_mask"].combine_chunks().flatten().to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(listed.value_lengths().to_numpy())])
-        owners = lists["owner"].to_numpy()
-        starts = offsets[np.searchsorted(owners, anchor["member"], "left")]
-        lengths = offsets[np.searchsorted(owners, anchor["member"], "right")] - starts
-
-        found = [np.empty((5, 0), np.int64)]
-        _, firsts, n_anchors = np.unique(anchor["item"], return_index=True, return_counts=True)
-        for first, stop in zip(firsts, firsts + n_anchors):
-            length = lengths[first:stop]
-            ends = np.cumsum(length)
-            places = np.repeat(starts[first:stop] - (ends - length), length) + np.arange(ends[-1])
-            partners, n_counted = np.unique(codes[places], return_counts=True)
-            item, other = anchor["item"][first], ids[partners]
-            n_masked = np.bitwise_count(anchor["mask"][first] & masks[partners])
-            n_both = anchor["size"][first] + sizes[partners]
-            keep = np.flatnonzero(other != item)
-            if not anchor["is_sliced"][first] and len(keep) > k:
-                similarity = (n_counted + n_masked) / (n_both - n_counted - n_masked)
-                keep = keep[similarity[keep] >= np.partition(similarity[keep], -k)[-k]]
-                keep = keep[np.lexsort((other[keep], -similarity[keep]))[:k]]
-            found.append(np.stack([np.full(len(keep), item), other[keep], n_counted[keep], n_masked[keep], n_both[keep]]))
-        return pa.table(list(np.hstack(found)), names=["item", "other", "n_counted", "n_masked", "n_both"])
-
-    return count_block
+class _Lists(NamedTuple):
+    """One block's lists laid end to end. A code stands for an item, and indexes the last three arrays."""
+
+    owners: np.ndarray
+    bounds: np.ndarray
+    codes: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+    masks: np.ndarray
+
+
+def _concatenate(lists: pa.Table) -> _Lists:
+    lists = lists.sort_by("owner")
+    items = lists["item"].combine_chunks()
+    encoded = items.flatten().dictionary_encode()
+    codes, ids = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    sizes, masks = np.zeros_like(ids), np.zeros_like(ids)
+    sizes[codes] = lists["size"].combine_chunks().flatten().to_numpy()
+    if "partner_mask" in lists.column_names:
+        masks[codes] = lists["partner_mask"].combine_chunks().flatten().to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])
+    return _Lists(lists["owner"].to_numpy(), bounds, codes, ids, sizes, masks)
+
+
+def _count_block(edges: pa.Table, routed: pa.Table, k: int) -> pa.Table:
+    """For each item of one block, count how often every other item occurs in its members' lists."""
+    lists = _concatenate(routed)
+    edge = {name: column.to_numpy() for name, column in zip(edges.column_names, edges.sort_by("item"))}
+    starts = lists.bounds[np.searchsorted(lists.owners, edge["member"], "left")]
+    lengths = lists.bounds[np.searchsorted(lists.owners, edge["member"], "right")] - starts
+
+    found = [np.empty((len(_COUNT_COLUMNS), 0), np.int64)]
+    for item, first, n_members in zip(*np.unique(edge["item"], return_index=True, return_counts=True)):
+        own = slice(first, first + n_members)
+        partners, n_counted = np.unique(lists.codes[_ranges(starts[own], lengths[own])], return_counts=True)
+        other = lists.ids[partners]
+        n_masked = np.bitwise_count(edge["mask"][first] & lists.masks[partners])
+        size_sum = edge["size"][first] + lists.sizes[partners]
+        keep = np.flatnonzero(other != item)
+        if not edge["is_sliced"][first] and len(keep) > k:
+            similarity = (n_counted + n_masked) / (size_sum - n_counted - n_masked)
+            keep = keep[_greatest(similarity[keep], other[keep], k)]
+        found.append(np.stack([np.full(len(keep), item), other[keep], n_counted[keep], n_masked[keep], size_sum[keep]]))
+    return pa.table(list(np.hstack(found)), names=_COUNT_COLUMNS)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions in the given ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])
+
+
+def _greatest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the ``k`` greatest scores, with ties going to the lower id."""
+    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]

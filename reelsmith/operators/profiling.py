@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +14,7 @@ from reelsmith.functions.casts import read_as
 from reelsmith.functions.expressions import holds, nan_to_null, quoted
 from reelsmith.functions.patterns import matches_pattern
 from reelsmith.operators.columns import select_columns
-
-
-def labelled_rows(label: str, rows: Mapping[str, Sequence[Column]]) -> Column:
-    """A generator of one row per entry of ``rows``: its name under ``label``, then its named values."""
-    return F.inline(F.array(*[F.struct(F.lit(name).alias(label), *values) for name, values in rows.items()]))
-
-
-def summarise_each(df: DataFrame, label: str, summaries: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Compute several like-named sets of aggregates in one pass, and return one row for each set."""
-    return df.select(labelled_rows(label, summaries))
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
-def stack_tables(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all the tables, each with its table's name in front."""
-    return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+from reelsmith.operators.shaping import summarise_each
 
 
 def row_counts(df: DataFrame, stages: Mapping[str, Column | None]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.expressions import quoted
 from reelsmith.operators.columns import drop_columns
 from reelsmith.operators.filters import within_bounds
-from reelsmith.operators.profiling import summarise_each
+from reelsmith.operators.shaping import summarise_each
 
 
 class Comparison(NamedTuple):

@@ -99,9 +99,12 @@ def field_of(key: Column, synonyms: Synonyms) -> Column:
 
 def _rivals(key: Column, synonyms: Synonyms, stronger: bool) -> Column:
     """The record's stronger, or weaker, keys for the same field as ``key``, by rank."""
-    rankings = [ranked_keys(field, synonyms) for field in synonyms]
-    rivals = {name: keys[:rank] if stronger else keys[rank + 1 :] for keys in rankings for rank, name in enumerate(keys)}
-    rivals = {name: others for name, others in rivals.items() if others}
+    rivals = {
+        name: others
+        for ranking in (ranked_keys(field, synonyms) for field in synonyms)
+        for rank, name in enumerate(ranking)
+        if (others := ranking[:rank] if stronger else ranking[rank + 1 :])
+    }
     present = F.filter(
         F.try_element_at(literal_map(rivals, "array<string>"), key),
         lambda rival: F.array_contains(F.map_keys("record"), rival),

@@ -30,8 +30,10 @@ def similar_pairs(
         (first, second, shift if second > first + 1 else 0, shift + further)
         for (first, second), shift, further in product(left_out, (-1, 0, 1), (-1, 0, 1))
     }
+    # Spark's size estimates do not see rows multiply, so it must not choose a broadcast here.
     return (
         _with_remains(left, left_text, sorted(moved), segments)
+        .hint("merge")
         .join(_with_remains(right, right_text, unmoved, segments), ["_remains", *on])
         .drop("_remains")
         .withColumn("distance", F.levenshtein(left_text, right_text, MAX_EDITS))
@@ -57,4 +59,5 @@ def _with_remains(df: DataFrame, text: str, damages: Sequence[Damage], segments:
         F.substr(text, start(first + 1) + middle_shift + 1, start(second) - start(first + 1)),
         F.right(text, length - start(second + 1)),
     )
-    return df.withColumn("_damage", F.explode(F.expr(f"array({cases})"))).withColumn("_remains", remains).drop("_damage")
+    damaged = df.withColumn("_damage", F.explode(F.expr(f"array({cases})")))
+    return damaged.withColumn("_remains", remains).drop("_damage")

@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.operators.profiling import present_value, summarise_each
+from reelsmith.operators.profiling import present_value
+from reelsmith.operators.shaping import summarise_each
 
 # Sketch sizes as powers of two. Their standard errors are about 0.8% and 1.1%.
 _HLL_BITS = 14

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.expressions import finite, quoted
+from reelsmith.functions.expressions import finite, literal_array, quoted
 from reelsmith.operators.ordering import ordered_window
-from reelsmith.operators.profiling import summarise_each
+from reelsmith.operators.shaping import single_row, summarise_each
 from reelsmith.workspace import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -52,7 +52,7 @@ def describe_values(values: DataFrame, names: Sequence[str]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
     )
-    every_name = values.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    every_name = single_row(values.sparkSession, column_name=F.explode(literal_array(names)))
     return every_name.join(F.broadcast(described), "column_name", "left").fillna(0, ["n_values"])
 
 

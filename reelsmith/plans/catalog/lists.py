@@ -24,7 +24,8 @@ def list_items(catalog: DataFrame, columns: Sequence[str] = LIST_COLUMNS) -> Dat
     """One row per ``pos``, ``column_name`` and entry: its ``item_no`` from 1, ``item_code`` and ``item_name``."""
     entry = F.col("entry")
     return (
-        spread(catalog).unpivot("pos", list(columns), "column_name", "text")
+        spread(catalog)
+        .unpivot("pos", list(columns), "column_name", "text")
         .select("pos", "column_name", F.posexplode(list_entries(F.col("text"))).alias("index", "entry"))
         .select(
             "pos",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.operators.casting import cast_guarded, cast_report
-from reelsmith.operators.profiling import stack_tables
+from reelsmith.operators.profiling import drop_sparse_columns
+from reelsmith.operators.shaping import stack_tables
 from reelsmith.plans.catalog import cleaning, lists, repair, updates
 from reelsmith.sources.csv_files import read_csv_table
 from reelsmith.sources.deliveries import unpack_delivery
@@ -20,6 +21,11 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_catalog(read_table(spark, data_dir, "film_catalog"))
 
 
+def clean_catalog_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog without the columns that are null in nine tenths of its rows or more."""
+    return drop_sparse_columns(clean_catalog(spark, data_dir))
+
+
 def read_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the delivered catalog CSV files, as text and in order."""
     folder = unpack_delivery(spark, data_dir, "catalog_files")
@@ -34,13 +40,10 @@ def adult_flag_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog and its updates with each column converted if it can be, and report on every column."""
     target = scratch_target(spark)
-    tables = {name: cleaning.kept_rows(read_table(spark, data_dir, name)) for name in ("film_catalog", "catalog_updates")}
-
-    def deliver(name: str) -> None:
-        write_table(cast_guarded(tables[name], cleaning.CATALOG_TYPES).table, target, name)
-
-    run_concurrently(spark, deliver, tables)
-    return stack_tables("table_name", {name: cast_report(rows, cleaning.CATALOG_TYPES) for name, rows in tables.items()})
+    names, types = ("film_catalog", "catalog_updates"), cleaning.CATALOG_TYPES
+    tables = {name: cleaning.kept_rows(read_table(spark, data_dir, name)) for name in names}
+    run_concurrently(spark, lambda name: write_table(cast_guarded(tables[name], types).table, target, name), names)
+    return stack_tables("table_name", {name: cast_report(rows, types) for name, rows in tables.items()})
 
 
 def repair_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from reelsmith.operators.casting import unreadable_columns
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import ordered_window
+from reelsmith.operators.shaping import single_row
 from reelsmith.plans.catalog.cleaning import CATALOG_TYPES, FLAG_VALUES, clean_catalog
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.targets import Target, write_table
@@ -77,10 +78,8 @@ def change_history(updates: DataFrame) -> DataFrame:
     One film can have a large share of all updates, so its rows are not left to a single task.
     """
     typed = clean_catalog(updates, on_error="null").where(F.isnotnull("id"))
-    states = (
-        typed.groupBy(F.col("id").alias("kaggle_id"), F.col("changed_at").alias("valid_from"))
-        .agg(F.max_by(F.struct(*HISTORY_COLUMNS), "update_no").alias("state"))
-    )
+    moments = typed.groupBy(F.col("id").alias("kaggle_id"), F.col("changed_at").alias("valid_from"))
+    states = moments.agg(F.max_by(F.struct(*HISTORY_COLUMNS), "update_no").alias("state"))
     compared = ordered_window(states, ["valid_from"], ["kaggle_id"], previous={"before": F.col("state")})
     versions = ordered_window(
         compared.where(~F.equal_null("state", "before")).drop("before"),
@@ -107,11 +106,9 @@ class UpdatedTable:
 
     def start(self, rows: DataFrame) -> None:
         """Store the table as it is before any update."""
-        no_number = F.lit(None).cast("bigint")
-        nothing_applied = rows.sparkSession.range(0, numPartitions=1).select(
-            no_number.alias("kaggle_id"), F.lit(None).cast("timestamp_ntz").alias("changed_at"), no_number.alias("update_no")
-        )
-        self._store.publish(1, rows=rows.withColumn("update_no", no_number), applied=nothing_applied)
+        no_number, no_time = F.lit(None).cast("bigint"), F.lit(None).cast("timestamp_ntz")
+        applied = single_row(rows.sparkSession, kaggle_id=no_number, changed_at=no_time, update_no=no_number).limit(0)
+        self._store.publish(1, rows=rows.withColumn("update_no", no_number), applied=applied)
 
     def read(self) -> DataFrame:
         return self._store.read("rows")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.cells import flatten_text
 from reelsmith.functions.titles import normalise_name
 from reelsmith.operators import filters, profiling, reconcile
 from reelsmith.operators.grouping import list_value_counts
+from reelsmith.operators.shaping import labelled_rows
 from reelsmith.plans.catalog.lists import entry_names
 from reelsmith.plans.films.reconcile import FALLBACKS, FALSE_MATCH, reconcile_pairs, true_matches
 from reelsmith.plans.infoboxes.cleaning import raw_cell
@@ -73,15 +74,15 @@ def company_agreement(pairs: DataFrame) -> DataFrame:
     'different', or where a list is empty, 'infobox_only', 'catalog_only' or 'neither'.
     """
 
-    def comparable(names: str):
-        normalised = F.transform(F.coalesce(names, F.array()), normalise_name)
+    def comparable(names: str) -> Column:
+        normalised = F.transform(names, normalise_name)
         return F.array_distinct(F.filter(normalised, lambda name: name.rlike(r"\p{L}")))
 
     lists = true_matches(pairs).select(
         "catalog_pos",
         "imdb_id",
-        F.col("companies").alias("infobox_companies"),
-        entry_names(F.col("production_companies")).alias("catalog_companies"),
+        F.coalesce("companies", F.array()).alias("infobox_companies"),
+        F.coalesce(entry_names(F.col("production_companies")), F.array()).alias("catalog_companies"),
     )
     compared = lists.withColumns({"left": comparable("infobox_companies"), "right": comparable("catalog_companies")})
     n_left, n_right, n_shared = F.size("left"), F.size("right"), F.size(F.array_intersect("left", "right"))
@@ -119,6 +120,6 @@ def fill_audit(pairs: DataFrame) -> DataFrame:
         .when(infobox.isNull(), "unfilled")
         .otherwise("infobox")
     )
-    values = true_matches(pairs).select("catalog_pos", "imdb_id", profiling.labelled_rows("measure", measures))
+    values = true_matches(pairs).select("catalog_pos", "imdb_id", labelled_rows("measure", measures))
     final = reconcile.or_fallback(catalog, infobox).alias("final_value")
     return values.select("catalog_pos", "measure", "imdb_id", catalog, infobox, final, origin.alias("origin"))

@@ -11,7 +11,7 @@ from reelsmith.functions.dates import date_in
 from reelsmith.functions.titles import normalise_title
 from reelsmith.operators.graph import cluster_by_keys
 from reelsmith.operators.joins import lookup
-from reelsmith.operators.profiling import stack_tables
+from reelsmith.operators.shaping import stack_tables
 from reelsmith.operators.similarity import similar_pairs
 from reelsmith.plans.catalog.cleaning import kept_rows
 from reelsmith.plans.catalog.updates import film_id
@@ -70,7 +70,8 @@ def identity_clusters(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     members = cluster_by_keys(rows, "title_id", "own_id").select(
         "side", "pos", F.coalesce("cluster", F.concat_ws(" ", "side", "pos")).alias("cluster")
     )
-    clusters = members.groupBy("cluster").agg(F.min(F.struct("side", "pos")).alias("root"), F.count("*").alias("n_members"))
+    root = F.min(F.struct("side", "pos")).alias("root")
+    clusters = members.groupBy("cluster").agg(root, F.count("*").alias("n_members"))
     return lookup(members, clusters, "cluster").select(
         "side", "pos", F.col("root.side").alias("root_side"), F.col("root.pos").alias("root_pos"), "n_members"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.cells import flatten_text
 from reelsmith.operators.grouping import repeated_keys
 from reelsmith.operators.joins import lookup
-from reelsmith.operators.profiling import labelled_rows, stack_tables, union_all
+from reelsmith.operators.shaping import labelled_rows, stack_tables, union_all
 from reelsmith.plans.catalog.cleaning import is_kept
 from reelsmith.plans.catalog.updates import film_id
 from reelsmith.plans.infoboxes.cleaning import film_records, raw_cell, rejection

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsmith.operators.profiling import null_profile
 from reelsmith.plans.films import comparison, identity, integrity, reconcile
 from reelsmith.plans.infoboxes.cleaning import open_infoboxes
 from reelsmith.sources.tables import read_table, read_tables
@@ -72,6 +73,11 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.constant_columns(_pairs(spark, data_dir))
 
 
+def film_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many films still lack each column once both sources have had their say."""
+    return null_profile(reconcile_films(spark, data_dir))
+
+
 def fallback_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each film's final runtime, budget and revenue came from."""
     return comparison.fill_audit(_pairs(spark, data_dir))

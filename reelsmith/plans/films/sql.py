@@ -1,7 +1,7 @@
 """The reconciliation and its checks restated in DuckDB SQL, for the tests to compare with."""
 
 from reelsmith.functions import sql
-from reelsmith.plans.catalog.sql import FILM_ID, cleaned
+from reelsmith.plans.catalog.sql import CATALOG_LIST_ITEMS, FILM_ID, cleaned
 from reelsmith.plans.films.reconcile import FILM_COLUMNS
 from reelsmith.plans.infoboxes.sql import infobox_steps
 from reelsmith.sources.tables import CATALOG_COLUMNS
@@ -28,7 +28,8 @@ pairs AS (
     FROM clean_infoboxes w JOIN clean_catalog c ON w.imdb_id = c.imdb_id),
 matches AS (SELECT * FROM pairs WHERE ({_IS_FALSE_MATCH}) IS NOT TRUE),
 films AS (
-    SELECT * REPLACE (if(runtime = 0, running_time, runtime) AS runtime, if(revenue = 0, box_office, revenue) AS revenue),
+    SELECT * REPLACE (if(runtime = 0, running_time, runtime) AS runtime,
+                      if(revenue = 0, box_office, revenue) AS revenue),
            if(budget_kaggle = 0, budget_wiki, budget_kaggle) AS budget, title_kaggle AS title,
            release_date_kaggle AS release_date
     FROM matches)"""
@@ -101,6 +102,32 @@ CONSTANT_COLUMNS = FILM_STEPS + sql.union_all(
     for name in (*FILM_COLUMNS, "video")
 )
 
+FILM_NULL_PROFILE = FILM_STEPS + sql.union_all(
+    f"SELECT '{name}' AS column_name, count(*) - count({name}) AS n_null, count(*) AS n_rows FROM films"
+    for name in FILM_COLUMNS
+)
+
+
+def _comparable(names: str) -> str:
+    plain = r"lower(regexp_replace(name, '[^\pL\pN]', '', 'g'))"
+    normalised = f"list_transform(coalesce({names}, []), lambda name: {plain})"
+    return rf"list_distinct(list_filter({normalised}, lambda name: regexp_matches(name, '\pL')))"
+
+
+COMPANY_AGREEMENT = f"""{FILM_STEPS},
+listed AS (
+    SELECT pos AS catalog_pos, list(item_name ORDER BY place) AS names
+    FROM (SELECT pos, item_name, min(item_no) AS place FROM ({CATALOG_LIST_ITEMS})
+          WHERE column_name = 'production_companies' AND item_name IS NOT NULL GROUP BY ALL)
+    GROUP BY pos)
+SELECT catalog_pos, imdb_id, coalesce(companies, []) AS infobox_companies, coalesce(names, []) AS catalog_companies,
+       len(list_intersect(w, c))::INT AS n_shared,
+       CASE WHEN w = [] THEN if(c = [], 'neither', 'catalog_only') WHEN c = [] THEN 'infobox_only'
+            WHEN list_sort(w) = list_sort(c) THEN 'same' WHEN n_shared > 0 THEN 'overlapping'
+            ELSE 'different' END AS agreement
+FROM (SELECT *, {_comparable("companies")} AS w, {_comparable("names")} AS c
+      FROM matches LEFT JOIN listed USING (catalog_pos))"""
+
 DUPLICATE_KEY_AUDIT = f"""{FILM_STEPS},
 keyed AS (
     SELECT 'catalog_' || name AS key_kind, key_value, pos, content

@@ -18,6 +18,7 @@ from reelsmith.functions.dates import date_in
 from reelsmith.functions.durations import parse_duration
 from reelsmith.functions.money import collapse_range, dollars_in, strip_citations
 from reelsmith.functions.patterns import extract_id
+from reelsmith.operators.columns import select_columns
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
 from reelsmith.operators.records import KnownKeys, ranked_keys
@@ -30,10 +31,15 @@ _FIELD_KEYS = {column: ranked_keys(field, rules.SYNONYMS) for column, field in r
 _KEYS = KnownKeys([*(key for keys in _FIELD_KEYS.values() for key in keys), *rules.ALT_TITLE_KEYS, rules.SERIES_KEY])
 
 
+def title_id(link_cell: Column) -> Column:
+    """The title id in a link cell, which must be a plain string."""
+    return extract_id(cell_string(link_cell), rules.TITLE_ID)
+
+
 @cache
 def _opened_columns() -> dict[str, Column]:
     return {
-        "imdb_id": extract_id(cell_string(_KEYS.first_present([rules.LINK_KEY])), rules.TITLE_ID),
+        "imdb_id": title_id(_KEYS.first_present([rules.LINK_KEY])),
         "has_director": _KEYS.has_any(rules.DIRECTOR_KEYS),
         "has_link": _KEYS.has_any([rules.LINK_KEY]),
         "is_series": _KEYS.has_any([rules.SERIES_KEY]),
@@ -45,12 +51,16 @@ def _opened_columns() -> dict[str, Column]:
 def open_infoboxes(infoboxes: DataFrame) -> DataFrame:
     """Parse ``record_json``: add the ``imdb_id``, the flags that screening needs and each field's raw cell."""
     columns = _opened_columns()
-    return _KEYS.parse(spread(infoboxes)).withColumns(columns).selectExpr(*infoboxes.columns, *columns)
+    return select_columns(_KEYS.parse(spread(infoboxes)).withColumns(columns), [*infoboxes.columns, *columns])
 
 
 def rejection() -> Column:
     """Why an opened record is no film: 'no_director', 'no_link' or 'series'. Null for a film."""
-    return F.when(~F.col("has_director"), "no_director").when(~F.col("has_link"), "no_link").when(F.col("is_series"), "series")
+    return (
+        F.when(~F.col("has_director"), "no_director")
+        .when(~F.col("has_link"), "no_link")
+        .when(F.col("is_series"), "series")
+    )
 
 
 def film_records(opened: DataFrame, require_link: bool = True) -> DataFrame:

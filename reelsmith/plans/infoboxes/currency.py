@@ -10,9 +10,10 @@ from reelsmith.functions.dates import date_in
 from reelsmith.functions.money import money_in
 from reelsmith.operators.columns import evaluate_once
 from reelsmith.operators.joins import as_of_join
-from reelsmith.operators.profiling import labelled_rows
+from reelsmith.operators.shaping import labelled_rows
 from reelsmith.plans.infoboxes.cleaning import raw_cell
 from reelsmith.plans.infoboxes.rules import PARSED_FIELDS
+from reelsmith.workspace import collect_at_most
 
 DOLLAR = "$"
 MONEY_COLUMNS = ("box_office", "budget")
@@ -20,10 +21,8 @@ MAX_CURRENCIES = 5_000
 
 
 def _currency_marks(fx_rates: DataFrame) -> set[str]:
-    marks = fx_rates.where(F.col("mark") != "").select("mark").distinct().take(MAX_CURRENCIES + 1)
-    if len(marks) > MAX_CURRENCIES:
-        raise ValueError(f"the exchange rates name more than {MAX_CURRENCIES} currencies")
-    return {DOLLAR, *(row.mark for row in marks)}
+    marks = fx_rates.where(F.col("mark") != "").select("mark").distinct()
+    return {DOLLAR, *collect_at_most(marks, MAX_CURRENCIES)}
 
 
 def money_in_dollars(opened: DataFrame, fx_rates: DataFrame) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.cells import cell_kind, cell_list, flatten_text, has_value
+from reelsmith.functions.cells import cell_kind, cell_list, flatten_text
+from reelsmith.functions.dates import DAY_FORMS, date_in
 from reelsmith.functions.money import GROUPED_DOLLARS, SCALED_DOLLARS, collapse_range
 from reelsmith.operators import filters, profiling, records
 from reelsmith.operators.ordering import number_rows
+from reelsmith.operators.shaping import labelled_rows, stack_tables
 from reelsmith.plans.infoboxes import rules
 from reelsmith.plans.infoboxes.cleaning import raw_cell, rejection
 from reelsmith.workspace import checkpoint
 
-MAX_NULL_FRACTION = 0.9
-
 # The strict first drafts of the money forms beside the final ones, and two forms of a plain running time.
 MONEY_PATTERNS = {
     "draft_scaled": r"\$\d+\.?\d*\s*[mb]illion",
@@ -41,57 +41,16 @@ def keys_by_stage(opened: DataFrame) -> DataFrame:
     raw = F.map_keys("record")
     harmonised = F.array_distinct(F.transform(raw, lambda key: records.field_of(key, merged)))
     stages = {"raw": [raw.alias("keys")], "harmonised": [F.when(rejection().isNull(), harmonised).alias("keys")]}
-    staged = records.parse_records(opened).select(profiling.labelled_rows("stage", stages))
+    staged = records.parse_records(opened).select(labelled_rows("stage", stages))
     counts = records.key_catalog(staged, F.col("keys"), ["stage"])
     return number_rows(counts, "sort_no", ["key_name"], within=["stage"])
 
 
-def harmonise(kept: DataFrame) -> DataFrame:
-    """Add the whole ``record``, with synonyms merged and alternate titles moved to ``alt_title_cells``."""
-    folded = records.fold_keys_to_map(records.parse_records(kept), rules.ALT_TITLE_KEYS, into="alt_title_cells")
-    return records.merge_synonym_keys(folded, rules.SYNONYMS)
-
-
-def _and_total(keys: Column) -> Column:
-    """Add a null key that every record has, so that the pass which counts keys also counts the records."""
-    return F.array_append(keys, F.lit(None).cast("string"))
-
-
-def _total(counts: DataFrame, column: str) -> Column:
-    return counts.where(F.isnull("key_name")).select(column).scalar()
-
-
-def field_null_profile(kept: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION) -> DataFrame:
-    """``n_null`` and ``null_share`` for each column of the harmonised table, and whether it ``survives``.
-
-    Cells are counted where they are, so the wide table is never built.
-    """
-    filled = F.transform_values("record", lambda _, cell: has_value(cell))
-    derived = {"imdb_id": F.isnotnull("imdb_id"), rules.ALT_TITLES: F.when(F.isnotnull("alt_title_cells"), True)}
-    own = F.map_filter(filled, lambda key, _: ~key.isin(*derived))
-    cells = F.map_concat(own, F.map_from_arrays(F.lit(list(derived)), F.array(*derived.values())))
-    counts = checkpoint(
-        harmonise(kept)
-        .select(F.explode(cells).alias("column_name", "is_filled"))
-        .dropna()
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_present"), F.count_if("is_filled").alias("n_filled"))
-    )
-    n_rows = counts.where(F.col("column_name") == "imdb_id").select("n_present").scalar()
-    n_null = F.col("n_rows") - F.col("n_filled")
-    return counts.withColumn("n_rows", n_rows).select(
-        "column_name",
-        n_null.alias("n_null"),
-        (n_null / F.col("n_rows")).alias("null_share"),
-        profiling.is_dense(n_null, F.col("n_rows"), max_null_fraction).alias("survives"),
-    )
-
-
 def cells_to_flatten(kept: DataFrame) -> DataFrame:
     """The cells of the parsed fields that are not plain strings, with their kind and, for lists, their text."""
     fields = {field: [raw_cell(column).alias("cell")] for column, field in rules.PARSED_FIELDS.items()}
     cell = F.col("cell")
-    return filters.non_string_cells(kept.select("pos", profiling.labelled_rows("field_name", fields)), "cell").select(
+    return filters.non_string_cells(kept.select("pos", labelled_rows("field_name", fields)), "cell").select(
         "pos",
         "field_name",
         cell_kind(cell).alias("cell_kind"),
@@ -123,12 +82,28 @@ def pattern_misses(kept: DataFrame) -> DataFrame:
         return [F.when(filters.matches_none(F.col(field), patterns), F.col(field)).alias("tested_text")]
 
     checks = {name: missed(*check) for name, check in PATTERN_CHECKS.items()}
-    return _tested_texts(kept).select("pos", profiling.labelled_rows("check_name", checks)).dropna()
+    return _tested_texts(kept).select("pos", labelled_rows("check_name", checks)).dropna()
+
+
+def imprecise_dates(kept: DataFrame) -> DataFrame:
+    """The films whose release text holds no date in a form that gives the day, and what is read instead."""
+    texts = kept.select("pos", "imdb_id", flatten_text(raw_cell("release_date")).alias("raw_text"))
+    missed = filters.unmatched_rows(texts, "raw_text", [f"(?-i){form}" for form in DAY_FORMS])
+    return missed.withColumn("release_date", date_in(F.col("raw_text")))
+
+
+def _and_total(keys: Column) -> Column:
+    """Add a null key that every record has, so that the pass which counts keys also counts the records."""
+    return F.array_append(keys, F.lit(None).cast("string"))
+
+
+def _total(counts: DataFrame, column: str) -> Column:
+    return counts.where(F.isnull("key_name")).select(column).scalar()
 
 
 def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """How often each key occurs in two deliveries of parsed records, and whether it was 'added' or is 'gone'."""
-    both = profiling.stack_tables("delivery", {"old": old.select("record"), "new": new.select("record")})
+    both = stack_tables("delivery", {"old": old.select("record"), "new": new.select("record")})
     counts = checkpoint(
         both.select("delivery", F.explode(_and_total(F.map_keys("record"))).alias("key_name"))
         .groupBy("key_name")

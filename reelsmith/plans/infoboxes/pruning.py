@@ -5,11 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.expressions import names_where
-from reelsmith.operators.records import MAX_KEY_COLUMNS, key_columns, records_to_table
+from reelsmith.functions.cells import has_value
+from reelsmith.functions.expressions import literal_array, names_where
+from reelsmith.operators import records
+from reelsmith.operators.profiling import is_dense
 from reelsmith.plans.infoboxes import rules
-from reelsmith.plans.infoboxes.cleaning import alt_title_list, kept_records, open_infoboxes, parsed_fields
-from reelsmith.plans.infoboxes.profile import MAX_NULL_FRACTION, field_null_profile, harmonise
+from reelsmith.plans.infoboxes.cleaning import alt_title_list, first_per_film, parsed_fields, title_id
+from reelsmith.workspace import checkpoint, collect_at_most, spread
+
+MAX_NULL_FRACTION = 0.9
+
+
+def harmonised_records(infoboxes: DataFrame) -> DataFrame:
+    """Each film's whole ``record``, with synonyms merged and alternate titles moved to ``alt_title_cells``."""
+    return (
+        records.parse_records(spread(infoboxes))
+        .select("pos", "record")
+        .transform(records.filter_by_keys, rules.DIRECTOR_KEYS, [rules.LINK_KEY], [rules.SERIES_KEY])
+        .transform(records.fold_keys_to_map, rules.ALT_TITLE_KEYS, into="alt_title_cells")
+        .transform(records.merge_synonym_keys, rules.SYNONYMS)
+        .withColumn("imdb_id", title_id(F.col("record")[rules.LINK_KEY]))
+        .transform(first_per_film)
+    )
+
+
+def field_null_profile(harmonised: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION) -> DataFrame:
+    """``n_null`` and ``null_share`` for each column of the harmonised table, and whether it ``survives``.
+
+    Cells are counted where they are, so the wide table is never built.
+    """
+    derived = {"imdb_id": F.isnotnull("imdb_id"), rules.ALT_TITLES: F.when(F.isnotnull("alt_title_cells"), True)}
+    own = F.map_filter("record", lambda key, _: ~key.isin(*derived))
+    is_filled = F.map_concat(
+        F.transform_values(own, lambda _, cell: has_value(cell)),
+        F.map_from_arrays(literal_array(derived), F.array(*derived.values())),
+    )
+    counts = checkpoint(
+        harmonised.select(F.explode(is_filled).alias("column_name", "is_filled"))
+        .dropna()
+        .groupBy("column_name")
+        .agg(F.count("*").alias("n_present"), F.count_if("is_filled").alias("n_filled"))
+    )
+    n_films = counts.where(F.col("column_name") == "imdb_id").select("n_present").scalar()
+    n_null = F.col("n_films") - F.col("n_filled")
+    return counts.withColumn("n_films", n_films).select(
+        "column_name",
+        n_null.alias("n_null"),
+        (n_null / F.col("n_films")).alias("null_share"),
+        is_dense(n_null, F.col("n_films"), max_null_fraction).alias("survives"),
+    )
 
 
 def prune_infoboxes(infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION) -> DataFrame:
@@ -18,28 +62,27 @@ def prune_infoboxes(infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FR
     The struct ``parsed`` holds the typed money, date and running time, with box-office ranges read by their
     upper end. A value in it is null throughout if its field was too sparse to keep.
     """
-    kept = kept_records(open_infoboxes(infoboxes))
-    survivors = field_null_profile(kept, max_null_fraction).where("survives").take(MAX_KEY_COLUMNS + 1)
-    if len(survivors) > MAX_KEY_COLUMNS:
-        raise ValueError(f"more than {MAX_KEY_COLUMNS} columns would survive; lower max_null_fraction")
-    dense = sorted(row.column_name for row in survivors)
+    harmonised = checkpoint(harmonised_records(infoboxes))
+    survivors = field_null_profile(harmonised, max_null_fraction).where("survives").select("column_name")
+    dense = sorted(collect_at_most(survivors, records.MAX_KEY_COLUMNS))
 
+    cells = {
+        f"{column}_cell": F.when(F.lit(field in dense), F.col("record")[field])
+        for column, field in rules.PARSED_FIELDS.items()
+    }
+    parsed = [value.alias(column) for column, value in parsed_fields(box_office_ranges=True).items()]
     derived = {"imdb_id": F.col("imdb_id"), rules.ALT_TITLES: alt_title_list(F.col("alt_title_cells"))}
-    parsed = [
-        F.when(F.lit(rules.PARSED_FIELDS[column] in dense), value).alias(column)
-        for column, value in parsed_fields(box_office_ranges=True).items()
-    ]
-    films = harmonise(kept).select(
+    films = harmonised.withColumns(cells).select(
         "pos",
         *([] if "imdb_id" in dense else ["imdb_id"]),
         *[value.alias(name, metadata={"key": name}) for name, value in derived.items() if name in dense],
         F.struct(*parsed).alias("parsed"),
         "record",
     )
-    return records_to_table(films, [field for field in dense if field not in derived])
+    return records.records_to_table(films, [field for field in dense if field not in derived])
 
 
 def summarise_pruned(pruned: DataFrame) -> DataFrame:
     """A view of the pruned table with a fixed schema: each film's ``filled_columns`` and its typed values."""
-    filled = {field: F.isnotnull(column) for field, column in sorted(key_columns(pruned).items())}
+    filled = {field: F.isnotnull(column) for field, column in sorted(records.key_columns(pruned).items())}
     return pruned.select("pos", "imdb_id", names_where(filled).alias("filled_columns"), "parsed.*")

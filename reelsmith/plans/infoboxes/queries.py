@@ -95,7 +95,7 @@ def key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infobox_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each harmonised field is missing, and whether it is filled well enough to keep."""
-    return profile.field_null_profile(_kept(spark, data_dir))
+    return pruning.field_null_profile(pruning.harmonised_records(read_table(spark, data_dir, "infoboxes")))
 
 
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,11 @@ def unmatched_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.pattern_misses(_kept(spark, data_dir))
 
 
+def imprecise_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films whose release date is read without its day, or not at all."""
+    return profile.imprecise_dates(_kept(spark, data_dir))
+
+
 def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the delivered JSON files, in order. Broken files are reported and skipped."""
     folder = unpack_delivery(spark, data_dir, "infobox_files")

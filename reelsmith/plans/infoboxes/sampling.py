@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsmith.operators.ordering import head_rows, slice_rows, tail_rows
-from reelsmith.operators.profiling import stack_tables
+from reelsmith.operators.shaping import stack_tables
 
 
 def peek(source: DataFrame, n: int = 5, slice_start: int = 3600) -> DataFrame:

@@ -1,6 +1,7 @@
 """The infobox jobs restated in DuckDB SQL, for the tests to compare with."""
 
 from reelsmith.functions import sql
+from reelsmith.functions.dates import DAY_FORMS
 from reelsmith.plans.infoboxes import rules
 from reelsmith.plans.infoboxes.profile import FIELD_PATTERNS, PATTERN_CHECKS
 
@@ -15,7 +16,9 @@ _PATTERNS = ", ".join(
     for field, named in FIELD_PATTERNS.items()
     for name, regex in named.items()
 )
-_CHECKS = ", ".join(f"('{check}', '{field}', '{name}')" for check, (field, names) in PATTERN_CHECKS.items() for name in names)
+_CHECKS = ", ".join(
+    f"('{check}', '{field}', '{name}')" for check, (field, names) in PATTERN_CHECKS.items() for name in names
+)
 _DURATION = sql.pattern(r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m")
 
 
@@ -142,7 +145,8 @@ FROM clean_infoboxes JOIN filled USING (pos) JOIN upper_ends USING (pos)"""
 
 NON_STRING_CELLS = f"""{_STEPS}
 SELECT pos, field_name,
-       CASE WHEN kind = 'ARRAY' THEN 'list' WHEN kind IN ('OBJECT', 'BOOLEAN') THEN 'other' ELSE 'number' END AS cell_kind,
+       CASE WHEN kind = 'ARRAY' THEN 'list' WHEN kind IN ('OBJECT', 'BOOLEAN') THEN 'other'
+            ELSE 'number' END AS cell_kind,
        CASE WHEN kind = 'ARRAY' THEN n_items END AS n_items, text AS flat_text
 FROM fields JOIN kept USING (pos)
 WHERE field_name IN ({sql.literals(rules.PARSED_FIELDS.values())}) AND kind NOT IN ('VARCHAR', 'NULL')"""
@@ -165,6 +169,10 @@ SELECT pos, check_name, tested_text
 FROM tested JOIN (VALUES {_CHECKS}) checks(check_name, field_name, pattern_name) USING (field_name, pattern_name)
 GROUP BY ALL HAVING NOT bool_or(is_matched)"""
 
+IMPRECISE_RELEASE_DATES = f"""{_STEPS}
+SELECT pos, imdb_id, raw_text, release_date FROM kept JOIN release_dates USING (pos)
+WHERE NOT regexp_matches(raw_text, {sql.pattern("|".join(DAY_FORMS))})"""
+
 CONVERT_MONEY_TO_USD = f"""{_STEPS},
 known AS (
     SELECT string_agg(regexp_escape(mark), '|' ORDER BY length(mark) DESC) AS signs

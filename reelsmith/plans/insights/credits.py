@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.operators.graph import page_rank
-from reelsmith.operators.profiling import labelled_rows
+from reelsmith.operators.shaping import labelled_rows
 
 CREDIT_ROLES = ("director", "producers", "writers", "starring", "cinematography", "editors", "composers")
 

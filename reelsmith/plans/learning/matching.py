@@ -23,19 +23,19 @@ from reelsmith.workspace import materialize, run_concurrently, spread
 N_FOLDS = 2
 MIN_CONFIDENCE = 0.5
 
-# Facts that two rows of one film are likely to share. Where too many different catalog entries share the first
-# facts of a line to single out a film, the longer lines, which add a fact each, split them up.
+# Facts that two rows of one film are likely to share. A block with too many different catalog entries to single
+# out a film gives way to the blocks that further facts split it into. The finest blocks are always used.
 BLOCKING_FACTS = (
     ("name",),
     ("name", "year"),
     ("name", "year", "minutes"),
-    ("name", "day", "minutes", "company"),
     ("company", "year"),
     ("company", "year", "minutes"),
     ("day", "minutes"),
     ("year", "minutes", "budget"),
 )
-MAX_BLOCK_SIZE = 20
+FINEST_FACTS = ("name", "day", "minutes", "company", "budget", "revenue", "countries", "languages")
+SPLIT_ABOVE = 20
 
 
 def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,18 +75,23 @@ def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(records.select(F.col("pos").alias("infobox_pos"), "profile"), best, "profile", "left").drop("profile")
 
 
-def _described(rows: DataFrame, titles: list[str], year: Column, figures: dict[str, str], lists: dict[str, Column]) -> DataFrame:
+def _described(
+    rows: DataFrame, titles: list[str], year: Column, figures: dict[str, str], lists: dict[str, Column]
+) -> DataFrame:
     """Either source in one form: the comparable ``facts``, and a digest of them as ``profile``."""
 
     def names(texts: Column) -> Column:
         normalised = F.transform(texts, lambda text: normalise_name(F.substring_index(text, "(", 1)))
         return F.array_distinct(F.filter(normalised, lambda name: name != ""))
 
+    def known(figure: Column) -> Column:
+        return F.when(figure > 0, finite(figure.cast("double")))
+
     facts = F.struct(
         names(F.array(*titles)).alias("names"),
         year.cast("bigint").alias("year"),
         F.col("release_date").alias("day"),
-        *[F.when(F.col(column) > 0, finite(F.col(column).cast("double"))).alias(name) for name, column in figures.items()],
+        *[known(F.col(column)).alias(name) for name, column in figures.items()],
         *[names(texts).alias(name) for name, texts in lists.items()],
     )
     described = rows.select("pos", "imdb_id", facts.alias("facts"))
@@ -123,7 +128,7 @@ def _labels(records: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs of profiles that the id join and its date check take for one film."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("imdb_id", F.col("profile").alias(f"{name}_profile"), F.col("facts.day").alias(f"release_date_{name}"))
+        return rows.select("imdb_id", "profile", "facts.day").toDF("imdb_id", f"{name}_profile", f"release_date_{name}")
 
     kept = dedup_keep_first(records, ["imdb_id"], ["pos"])
     joined = lookup(side(entries, "kaggle"), side(kept, "wiki"), "imdb_id")
@@ -132,24 +137,29 @@ def _labels(records: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _candidates(records: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs of profiles worth scoring. A title that the catalog lacks stands for the ones nearly like it."""
-    records, entries = (side.select("profile", "facts", F.explode_outer("facts.names").alias("name")) for side in (records, entries))
+    name = F.explode_outer("facts.names").alias("name")
+    records, entries = records.select("profile", "facts", name), entries.select("profile", "facts", name)
     known = entries.select(F.col("name").alias("near_name")).dropna().distinct()
     unknown = records.select("name").dropna().distinct().join(known, F.col("name") == F.col("near_name"), "left_anti")
     respelt = lookup(records, similar_pairs(unknown, known, "name", "near_name"), "name", "left")
 
     wanted = _blocks(respelt.withColumn("name", F.coalesce("near_name", "name")), "wiki_profile")
     offered = _blocks(entries, "kaggle_profile").distinct()
-    telling = offered.groupBy("block").count().where(F.col("count") <= MAX_BLOCK_SIZE)
-    return lookup(wanted, lookup(offered, telling, "block", "left_semi"), "block").drop("block").distinct()
+    to_split = offered.where(~F.col("is_finest")).groupBy("block").count().where(F.col("count") > SPLIT_ABOVE)
+    pairs = lookup(wanted, lookup(offered, to_split, "block", "left_anti").hint("merge"), "block")
+    return pairs.select("wiki_profile", "kaggle_profile").distinct()
 
 
 def _blocks(named: DataFrame, profile: str) -> DataFrame:
-    blocks = [
-        F.when(F.least(F.lit(True), *map(F.isnotnull, facts)), F.xxhash64(F.lit(number), *facts))
-        for number, facts in enumerate(BLOCKING_FACTS)
-    ]
+    """One row for each ``block`` that a profile is in. Only the finest takes profiles with missing facts."""
+
+    def block(facts: tuple[str, ...], required: tuple[str, ...]) -> Column:
+        key = F.when(F.least(F.lit(True), *map(F.isnotnull, required)), F.xxhash64(F.lit(" ".join(facts)), *facts))
+        return F.struct(key.alias("block"), F.lit(facts == FINEST_FACTS).alias("is_finest"))
+
+    blocks = F.array(*[block(facts, facts) for facts in BLOCKING_FACTS], block(FINEST_FACTS, required=("name",)))
     flat = named.select("profile", "name", "facts.*").withColumn("company", F.explode_outer("companies"))
-    return flat.select(F.col("profile").alias(profile), F.explode(F.array(*blocks)).alias("block")).dropna()
+    return flat.select(F.col("profile").alias(profile), F.inline(blocks)).dropna()
 
 
 def _agreement(wiki: Column, kaggle: Column) -> list[Column]:

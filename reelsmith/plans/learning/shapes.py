@@ -14,12 +14,9 @@ from reelsmith.workspace import materialize
 
 def cluster_shapes(counts: DataFrame, n_clusters: int = 8, min_ratings: int = 20) -> DataFrame:
     """Each well-rated film's ``shares`` of the half-star values, and the nearest centre that k-means finds."""
-    n_ratings = sum(map(F.col, COUNT_COLUMNS))
-    films = materialize(
-        counts.withColumn("n_ratings", n_ratings)
-        .where(F.col("n_ratings") >= min_ratings)
-        .select("movie_id", "n_ratings", F.transform(F.array(*COUNT_COLUMNS), lambda n: n / F.col("n_ratings")).alias("shares"))
-    )
+    rated = counts.withColumn("n_ratings", sum(map(F.col, COUNT_COLUMNS))).where(F.col("n_ratings") >= min_ratings)
+    shares = F.transform(F.array(*COUNT_COLUMNS), lambda n: n / F.col("n_ratings"))
+    films = materialize(rated.select("movie_id", "n_ratings", shares.alias("shares")))
     centres = []
     if not films.isEmpty():
         points = films.select(array_to_vector("shares").alias("features"))

@@ -49,12 +49,13 @@ def suggest_synonyms(records: DataFrame, known: Synonyms = KNOWN_FIELDS) -> Data
     expected = F.col("n_records") * (F.col("n_similar") / records.count())
     shortfall = expected - F.col("n_together")
     is_significant = shortfall >= MIN_DEVIATIONS * F.sqrt(expected)
+    stands_in = (exclusivity >= MIN_EXCLUSIVITY) & (by_value >= VERY_ALIKE)
     proposals = (
         candidates.join(_meetings(records, candidates), ["key_name", "similar_key"], "left")
         .fillna(0, ["n_together"])
         .withColumn("name_similarity", _name_similarity(key, similar_key))
         .withColumn("exclusivity", F.when(is_significant, shortfall / expected).otherwise(0.0))
-        .where(is_respelling | (by_name >= NEARLY_SAME_NAME) | ((exclusivity >= MIN_EXCLUSIVITY) & (by_value >= VERY_ALIKE)))
+        .where(is_respelling | (by_name >= NEARLY_SAME_NAME) | stands_in)
         .withColumn("score", (2 * by_name + by_value + exclusivity) / 4)
     )
     return dedup_keep_first(proposals, ["key_name"], [F.desc("score"), similar_key]).select(

@@ -16,7 +16,7 @@ from reelsmith.plans.ratings.files import RATINGS_TABLE, read_rating_files
 from reelsmith.sources.csv_files import read_csv_table
 from reelsmith.sources.json_files import RECORD_ORDER, read_json_records
 from reelsmith.sources.tables import CATALOG_COLUMNS
-from reelsmith.sources.targets import LoadReport, Target, write_table
+from reelsmith.sources.targets import LoadReport, Target, nested_to_json, write_table
 
 MOVIES_TABLE = "movies"
 
@@ -34,6 +34,11 @@ def build_films(infoboxes: DataFrame, catalog: DataFrame, order_by: Sequence[str
     return reconcile_movies(clean_infoboxes(infoboxes, order_by), clean_catalog(catalog, on_error="raise"))
 
 
+def create_scalar_movies(films: DataFrame, target: Target) -> LoadReport:
+    """Create ``movies`` with each list as JSON text, for readers that know only scalar types."""
+    return write_table(nested_to_json(films), target, MOVIES_TABLE)
+
+
 def run_etl(
     infoboxes: DataFrame,
     catalog: DataFrame,

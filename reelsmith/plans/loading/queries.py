@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.expressions import literal_array
 from reelsmith.operators.casting import UnreadableValuesError
-from reelsmith.operators.profiling import stack_tables
+from reelsmith.operators.shaping import single_row, stack_tables
 from reelsmith.plans.films.queries import reconcile_films
-from reelsmith.plans.loading.load import MOVIES_TABLE, run_etl, run_etl_from_files
+from reelsmith.plans.loading.load import MOVIES_TABLE, create_scalar_movies, run_etl, run_etl_from_files
 from reelsmith.plans.loading.refresh import stored_films
 from reelsmith.plans.loading.restart import load_in_steps
 from reelsmith.plans.loading.tolerant import build_tolerantly
@@ -17,7 +17,7 @@ from reelsmith.plans.ratings.files import RATINGS_TABLE
 from reelsmith.sources.deliveries import unpack_delivery
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.tables import read_table, read_tables
-from reelsmith.sources.targets import FolderTarget, TableExistsError, nested_to_json, scratch_target, write_table
+from reelsmith.sources.targets import FolderTarget, TableExistsError, scratch_target
 from reelsmith.workspace import run_concurrently, scratch_folder
 
 
@@ -52,12 +52,13 @@ def film_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             outcome, n_bad_rows, bad_columns = "loaded", 0, []
         except UnreadableValuesError as error:
             outcome, n_bad_rows, bad_columns = "rejected", error.n_rows, error.columns
-        return spark.range(1, numPartitions=1).select(
-            F.lit(outcome).alias("outcome"),
-            F.lit(n_bad_rows).cast("bigint").alias("n_bad_rows"),
-            literal_array(bad_columns).cast("array<string>").alias("bad_columns"),
-            F.lit(target.count(MOVIES_TABLE)).cast("bigint").alias("n_movies"),
-            F.lit(target.count(RATINGS_TABLE)).cast("bigint").alias("n_ratings"),
+        return single_row(
+            spark,
+            outcome=F.lit(outcome),
+            n_bad_rows=F.lit(n_bad_rows).cast("bigint"),
+            bad_columns=literal_array(bad_columns).cast("array<string>"),
+            n_movies=F.lit(target.count(MOVIES_TABLE)).cast("bigint"),
+            n_ratings=F.lit(target.count(RATINGS_TABLE)).cast("bigint"),
         )
 
     return stack_tables("catalog_name", {name: attempt(name) for name in ("film_catalog", "catalog_updates")})
@@ -84,12 +85,12 @@ def film_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_movies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the film table with its lists as JSON text, see a second load refused, and read it back."""
     target = scratch_target(spark)
-    films = nested_to_json(reconcile_films(spark, data_dir))
-    write_table(films, target, MOVIES_TABLE)
+    films = reconcile_films(spark, data_dir)
+    create_scalar_movies(films, target)
     try:
-        write_table(films, target, MOVIES_TABLE)
+        create_scalar_movies(films, target)
     except TableExistsError:
-        return target.read(MOVIES_TABLE, films.schema)
+        return target.read(MOVIES_TABLE)
     raise RuntimeError(f"the target accepted a second load of {MOVIES_TABLE}")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.dates import is_since_epoch
 from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import ordered_window
+from reelsmith.operators.shaping import single_row
 from reelsmith.plans.ratings.counts import add_counts, is_half_star, rating_counts
 from reelsmith.sources.csv_files import read_plain_csv
 from reelsmith.sources.deliveries import FILE_IDENTITY
@@ -98,7 +99,7 @@ class StoredCounts:
         self._store = Snapshots(spark, folder)
 
     def start(self, ratings: DataFrame) -> None:
-        no_files = self._spark.range(0, numPartitions=1).select(F.lit("").alias("file"))
+        no_files = single_row(self._spark, file=F.lit("")).limit(0)
         self._store.publish(1, counts=rating_counts(ratings), merged_files=no_files)
 
     def read(self) -> DataFrame:

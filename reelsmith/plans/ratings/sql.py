@@ -8,9 +8,12 @@ IS_HALF_STAR = f"rating IN {HALF_STARS}"
 IS_SINCE_EPOCH = "epoch_s BETWEEN 0 AND 253402300799"
 VALID_RATINGS = f"(SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND {IS_HALF_STAR})"
 
-_COUNTS = ", ".join(f"count(user_id) FILTER (rating = {value}) AS {name}" for value, name in zip(HALF_STARS, COUNT_COLUMNS))
+_COUNTS = ", ".join(
+    f"count(user_id) FILTER (rating = {value}) AS {name}" for value, name in zip(HALF_STARS, COUNT_COLUMNS)
+)
 _FIELDS = ", ".join(
-    f"{sql.read_as(f'fields[{place}]', dtype)} AS {name}" for place, (name, dtype) in enumerate(RATING_TYPES.items(), start=1)
+    f"{sql.read_as(f'fields[{place}]', dtype)} AS {name}"
+    for place, (name, dtype) in enumerate(RATING_TYPES.items(), start=1)
 )
 
 

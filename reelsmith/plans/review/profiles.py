@@ -12,6 +12,7 @@ from reelsmith.operators.casting import cast_lenient
 from reelsmith.operators.filters import filter_nulls, within_bounds
 from reelsmith.operators.grouping import value_counts
 from reelsmith.operators.records import parse_records
+from reelsmith.operators.shaping import stack_tables, summarise_each, union_all
 from reelsmith.plans.catalog.cleaning import is_kept, kept_rows
 from reelsmith.plans.films.reconcile import FALSE_MATCH, true_matches
 from reelsmith.plans.infoboxes.cleaning import rejection
@@ -34,9 +35,9 @@ def stage_counts(opened: DataFrame, catalog: DataFrame, pairs: DataFrame, rating
         "without_series": F.sum(F.when(is_film, F.col("n"))),
         "deduplicated": F.count_if(is_film),
     }
-    return profiling.union_all(
+    return union_all(
         [
-            profiling.summarise_each(
+            summarise_each(
                 per_id, "stage", {name: [F.zeroifnull(n).alias("n_rows")] for name, n in screening.items()}
             ),
             profiling.row_counts(catalog, {"raw_catalog": None, "kept_catalog": is_kept()}),
@@ -49,7 +50,7 @@ def stage_counts(opened: DataFrame, catalog: DataFrame, pairs: DataFrame, rating
 def csv_schemas(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Types and null counts of the two CSV sources, showing where corrupt values force a column to text."""
     tables = {"film_catalog": catalog, "ratings": ratings}
-    return profiling.stack_tables("table_name", {name: profiling.schema_profile(df) for name, df in tables.items()})
+    return stack_tables("table_name", {name: profiling.schema_profile(df) for name, df in tables.items()})
 
 
 def flag_and_language_counts(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def flag_and_language_counts(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
         "original_language": true_matches(pairs),
     }
     values = {name: rows.select(F.col(name).alias("value_text")) for name, rows in columns.items()}
-    stacked = profiling.stack_tables("column_name", values)
+    stacked = stack_tables("column_name", values)
     return value_counts(stacked, "value_text", dropna=False, within=["column_name"])
 
 
@@ -95,4 +96,4 @@ def estimate_cardinalities(infoboxes: DataFrame, catalog: DataFrame, ratings: Da
         "film_catalog": sketches.column_cardinality(catalog),
         "ratings": sketches.column_cardinality(ratings),
     }
-    return profiling.stack_tables("table_name", tables)
+    return stack_tables("table_name", tables)

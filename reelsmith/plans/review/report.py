@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.operators.profiling import stack_tables
+from reelsmith.operators.shaping import stack_tables
 from reelsmith.plans.catalog.cleaning import corrupt_rows
 from reelsmith.plans.films import comparison
 from reelsmith.plans.films.reconcile import pair_sources
-from reelsmith.plans.infoboxes import profile
+from reelsmith.plans.infoboxes import profile, pruning
 from reelsmith.plans.infoboxes.cleaning import kept_records, open_infoboxes
 from reelsmith.plans.review import profiles
 from reelsmith.sources.targets import FolderTarget
@@ -21,12 +21,12 @@ from reelsmith.workspace import checkpoint, run_concurrently
 def _sections(infoboxes: DataFrame, catalog: DataFrame, ratings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """What makes each section. The records are deduplicated and paired once for all of them."""
     opened = open_infoboxes(infoboxes)
-    shared = [kept_records(opened), pair_sources(infoboxes, catalog).drop("record_json")]
+    shared = [rows.drop("record_json") for rows in (kept_records(opened), pair_sources(infoboxes, catalog))]
     kept, pairs = run_concurrently(infoboxes.sparkSession, checkpoint, shared)
     return {
         "key_catalog": lambda: profile.keys_by_stage(opened),
         "stage_row_counts": lambda: profiles.stage_counts(opened, catalog, pairs, ratings),
-        "infobox_null_profile": lambda: profile.field_null_profile(kept),
+        "infobox_null_profile": lambda: pruning.field_null_profile(pruning.harmonised_records(infoboxes)),
         "non_string_cells": lambda: profile.cells_to_flatten(kept),
         "pattern_coverage": lambda: profile.field_pattern_coverage(kept),
         "unmatched_values": lambda: profile.pattern_misses(kept),

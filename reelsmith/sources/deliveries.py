@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.sources.storage import Folder
 from reelsmith.sources.tables import read_table
-from reelsmith.workspace import scratch_folder
+from reelsmith.workspace import scratch_folder, spread
 
 FILE_IDENTITY = ("file_no", "file_name")
 
@@ -49,7 +49,7 @@ def unpack_files(packed: DataFrame, folder: str, extension: str) -> None:
 
     safe_name = F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "-")
     stem = F.left(F.regexp_replace(safe_name, rf"\.{extension}\z", ""), F.lit(_LONGEST_STEM))
-    named = packed.select(F.format_string(f"%d_%s.{extension}", "file_no", stem).alias("name"), "file_text")
+    named = spread(packed).select(F.format_string(f"%d_%s.{extension}", "file_no", stem).alias("name"), "file_text")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 

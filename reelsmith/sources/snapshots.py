@@ -43,7 +43,7 @@ class Snapshots:
         folder = self._folder(version)
         if version <= self.version():
             raise FileExistsError(folder.path)
-        with folder.publishing() as draft:
+        with folder.publishing(self._root) as draft:
             run_concurrently(self._spark, lambda name: tables[name].write.parquet(f"{draft}/{name}"), tables)
         self._schemas = {name: rows.schema for name, rows in tables.items()}
         self._published.append(folder)

@@ -47,6 +47,7 @@ class Folder:
         """Rename the folder, refusing to replace or merge with another one."""
         if destination.exists():
             raise FileExistsError(destination.path)
+        self._files.mkdirs(destination._location.getParent())
         if not self._files.rename(self._location, destination._location):
             raise OSError(f"could not rename {self.path} to {destination.path}")
         # Hadoop moves a folder *into* a destination that another writer has created in the meantime.
@@ -54,16 +55,20 @@ class Folder:
             raise FileExistsError(destination.path)
 
     @contextmanager
-    def publishing(self) -> Iterator[str]:
-        """Yield a hidden path to write to, which becomes this folder when the block succeeds.
+    def publishing(self, drafts: Folder) -> Iterator[str]:
+        """Yield a new hidden path under ``drafts`` to write to. It becomes this folder if the block succeeds.
 
         Readers see all of the content or none of it, provided that the file system renames atomically.
         """
         if self.exists():
             raise FileExistsError(self.path)
-        draft = Folder(self._spark, f"{self._location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-        yield draft.path
-        draft.move_to(self)
+        draft = drafts / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft.path
+            draft.move_to(self)
+        except Exception:
+            self._files.delete(draft._location, True)
+            raise
         self._published_here = True
 
     def withdraw(self) -> None:

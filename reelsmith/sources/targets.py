@@ -85,7 +85,7 @@ class FolderTarget(Target):
 
     def create(self, table: str, rows: DataFrame) -> int:
         try:
-            with (self._root / table).publishing() as draft:
+            with (self._root / table).publishing(self._root) as draft:
                 return _write_counted(rows, draft, "errorifexists")
         except FileExistsError as error:
             raise TableExistsError(table) from error

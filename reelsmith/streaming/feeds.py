@@ -54,9 +54,9 @@ def replay(table: DataFrame, open_sink: Callable[[], Sink], n_batches: int = 3)
     deliveries = list(enumerate(pending / name for name in pending.children()))
     files_per_batch = len(deliveries[0][1].children())
 
-    inbox.create()
+    progress = (root / "progress").path
     for arrivals in (deliveries[:1], deliveries[1:]):
         for number, delivery in arrivals:
             delivery.move_to(inbox / f"delivery-{number}")
-        progress = (root / "progress").path
-        follow(spark, inbox.path, table.schema, open_sink(), progress, files_per_batch=files_per_batch).awaitTermination()
+        query = follow(spark, inbox.path, table.schema, open_sink(), progress, files_per_batch=files_per_batch)
+        query.awaitTermination()

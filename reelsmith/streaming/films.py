@@ -9,7 +9,7 @@ from reelsmith.functions.casts import parse_flag
 from reelsmith.operators.casting import cast_lenient
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.plans.catalog.cleaning import CATALOG_TYPES
-from reelsmith.plans.catalog.updates import QUARANTINE_TABLE, distinct_updates, is_usable, recency
+from reelsmith.plans.catalog.updates import QUARANTINE_TABLE, is_usable, recency
 from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
 from reelsmith.streaming.sinks import CurrentTable, with_stored
 
@@ -28,10 +28,8 @@ class CatalogState(CurrentTable):
     """Each film's newest state and its number of distinct updates. Unusable updates go into quarantine."""
 
     def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
-        fresh = distinct_updates(batch)
-        if stored is not None:
-            fresh = fresh.join(self.side_tables.read(SEEN_TABLE, batch.schema), "update_no", "left_anti")
-        fresh = self.record(SEEN_TABLE, fresh, batch_no)
+        unseen = self.unseen(batch, SEEN_TABLE, ["update_no"], ordered_key="update_no")
+        fresh = self.record(SEEN_TABLE, unseen, batch_no)
         self.record(QUARANTINE_TABLE, fresh.where(~is_usable()), batch_no)
 
         states = (

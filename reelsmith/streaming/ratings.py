@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.functions.dates import epoch_day, is_since_epoch
+from reelsmith.operators.shaping import single_row
 from reelsmith.plans.ratings.counts import COUNT_COLUMNS, movies_with_ratings, valid_ratings
 from reelsmith.plans.ratings.files import RATINGS_TABLE
 from reelsmith.sources.targets import Target, append_once
@@ -18,20 +19,26 @@ SEEN_TABLE = "seen_ratings"
 
 
 class RatingsLoader:
-    """Appends every row to ``ratings`` exactly once, and logs each batch's size and time in ``loaded_batches``."""
+    """Appends every row to ``ratings`` exactly once, and logs each batch's size and time in ``loaded_batches``.
 
-    def __init__(self, target: Target):
+    Batches are known by their ``feed`` and number, so each progress folder needs a feed name of its own.
+    """
+
+    def __init__(self, target: Target, feed: str = "stream"):
         self._target = target
+        self._feed = feed
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
         started = time.monotonic()
-        report = append_once(batch, self._target, RATINGS_TABLE, batch_name(batch_no))
-        entry = batch.sparkSession.range(1, numPartitions=1).select(
-            F.lit(batch_no).cast("bigint").alias("batch_no"),
-            F.lit(report.rows_loaded if report else batch.count()).cast("bigint").alias("rows_loaded"),
-            F.lit(time.monotonic() - started).alias("elapsed_s"),
+        part = f"{self._feed}-{batch_name(batch_no)}"
+        report = append_once(batch, self._target, RATINGS_TABLE, part)
+        entry = single_row(
+            batch.sparkSession,
+            batch_no=F.lit(batch_no).cast("bigint"),
+            rows_loaded=F.lit(report.rows_loaded if report else batch.count()).cast("bigint"),
+            elapsed_s=F.lit(time.monotonic() - started),
         )
-        append_once(entry, self._target, BATCH_LOG_TABLE, batch_name(batch_no))
+        append_once(entry, self._target, BATCH_LOG_TABLE, part)
 
 
 class FilmRatingCounts(CurrentTable):
@@ -50,19 +57,11 @@ class FilmRatingCounts(CurrentTable):
 
 
 class DailyRatings(CurrentTable):
-    """The number and mean of the distinct valid ratings per UTC day, however late they arrive.
-
-    Rows are checked against those seen before. A repeat has the same time as its original, so only the stored
-    rows within the batch's span of time are read.
-    """
+    """The number and mean of the distinct valid ratings per UTC day, however late they arrive."""
 
     def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
         rows = valid_ratings(batch).where(is_since_epoch(F.col("epoch_s")))
-        fresh = rows.distinct()
-        if stored is not None:
-            earliest, latest = rows.agg(F.min("epoch_s"), F.max("epoch_s")).first()
-            seen = self.side_tables.read(SEEN_TABLE, rows.schema).where(F.col("epoch_s").between(earliest, latest))
-            fresh = fresh.join(seen, rows.columns, "left_anti")
+        fresh = self.unseen(rows, SEEN_TABLE, rows.columns, ordered_key="epoch_s")
         added = self.record(SEEN_TABLE, fresh, batch_no).select(
             epoch_day(F.col("epoch_s")).alias("rating_day"),
             F.lit(1).alias("n_ratings"),

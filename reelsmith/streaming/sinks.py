@@ -5,10 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.targets import FolderTarget, append_once
 
+SMALL_BATCH_ROWS = 100_000
+
 
 def batch_name(batch_no: int) -> str:
     return f"batch-{batch_no:010d}"
@@ -40,6 +43,21 @@ class CurrentTable(ABC):
     def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
         """The table after this batch. ``stored`` is None for the first one."""
 
+    def unseen(self, rows: DataFrame, table: str, keys: list[str], ordered_key: str) -> DataFrame:
+        """One of the ``rows`` for each value of ``keys`` that is not in a side table yet.
+
+        Only the stored rows within the batch's span of ``ordered_key`` are read. A small batch is also broadcast
+        to pick out its own repeats, so that a long history is scanned but never shuffled.
+        """
+        distinct = rows.dropDuplicates(keys)
+        if not self._snapshots.version():
+            return distinct
+        n_rows, least, greatest = rows.agg(F.count("*"), F.min(ordered_key), F.max(ordered_key)).first()
+        seen = self.side_tables.read(table, rows.schema).where(F.col(ordered_key).between(least, greatest))
+        if n_rows <= SMALL_BATCH_ROWS:
+            seen = seen.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        return distinct.join(seen, keys, "left_anti")
+
     def record(self, table: str, rows: DataFrame, batch_no: int) -> DataFrame:
         """Add this batch's ``rows`` to a side table unless an earlier attempt has, and return them as stored."""
         append_once(rows, self.side_tables, table, batch_name(batch_no))

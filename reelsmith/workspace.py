@@ -1,8 +1,9 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""How jobs use the cluster. Intermediate results go to its shared folder, where they outlive any executor."""
 
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.sources.storage import Folder
@@ -67,6 +68,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def collect_at_most(df: DataFrame, limit: int) -> list:
+    """The values of a one-column table that has to be small. More than ``limit`` is an error, never a cut."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"{df.columns[0]} has more than {limit} values")
+    return [value for (value,) in rows]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row. A large one is left as it is.
 
@@ -80,9 +89,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * _ROW_GROUP_BYTES / 2 else df
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so that executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, under the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

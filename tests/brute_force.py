@@ -50,10 +50,14 @@ def film_scores(ratings: dict[tuple[int, int], float], sweeps: int) -> dict:
     """``ratings`` maps (user, film) to a rating."""
     mean = fmean(ratings.values())
     films_of, users_of = neighbours(ratings), neighbours((film, user) for user, film in ratings)
+
+    def damped(residuals: list[float]) -> float:
+        return sum(residuals) / (len(residuals) + 5)
+
     leniency = dict.fromkeys(films_of, 0.0)
     for _ in range(sweeps):
-        quality = {f: sum(ratings[u, f] - mean - leniency[u] for u in users) / (len(users) + 5) for f, users in users_of.items()}
-        leniency = {u: sum(ratings[u, f] - mean - quality[f] for f in films) / (len(films) + 5) for u, films in films_of.items()}
+        quality = {f: damped([ratings[u, f] - mean - leniency[u] for u in users]) for f, users in users_of.items()}
+        leniency = {u: damped([ratings[u, f] - mean - quality[f] for f in films]) for u, films in films_of.items()}
     return {film: mean + offset for film, offset in quality.items()}
 
 
@@ -61,7 +65,9 @@ def top_overlaps(memberships, k: int) -> list[tuple]:
     members = neighbours(pair for pair in memberships if None not in pair)
     best = []
     for item, own in members.items():
-        scored = [(-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in members.items()]
+        scored = [
+            (-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in members.items()
+        ]
         ranked = sorted(entry for entry in scored if entry[1] != item and entry[2])[:k]
         best += [(item, rank, other, shared, -score) for rank, (score, other, shared) in enumerate(ranked, start=1)]
     return sorted(best)

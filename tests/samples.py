@@ -72,8 +72,12 @@ DATE_CELLS = [
     None,
     "May 2010",
 ]
-DURATION_CELLS = ["102 minutes", "102 minutes\n", "1h 42m", "1 hour, 42 minutes", "1.5 hours", "99 Minutes", 95, None, True]
-LANGUAGE_CELLS = ["English", ["English"], ["English", "French"], ["French", 3, None, "English"], '["English"]', [], None, 5]
+DURATION_CELLS = [
+    "102 minutes", "102 minutes\n", "1h 42m", "1 hour, 42 minutes", "1.5 hours", "99 Minutes", 95, None, True
+]
+LANGUAGE_CELLS = [
+    "English", ["English"], ["English", "French"], ["French", 3, None, "English"], '["English"]', [], None, 5
+]
 LIST_TEXTS = [
     "[{'id': 101, 'name': 'Drama'}, {'id': 101, 'name': 'Drama'}]",
     """[{'name': "Children's", 'id': 7}, {'name': 'Say "hi", }, {', 'id': None}]""",
@@ -137,7 +141,9 @@ def catalog_rows(rows: list[dict]) -> list[dict]:
 def arrow_table(name: str, rows: list) -> pa.Table:
     columns = [column.split() for column in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[dtype]) for column, dtype in columns])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
@@ -153,7 +159,9 @@ def write_tables(folder: Path, **tables: list) -> str:
 
 
 def _awkward_records() -> list:
-    cells = zip(cycle(MONEY_CELLS), cycle(MONEY_CELLS[::-1]), cycle(DATE_CELLS), cycle(DURATION_CELLS), cycle(LANGUAGE_CELLS))
+    cells = zip(
+        cycle(MONEY_CELLS), cycle(MONEY_CELLS[::-1]), cycle(DATE_CELLS), cycle(DURATION_CELLS), cycle(LANGUAGE_CELLS)
+    )
     keys = ("Budget", "Box office", "Release date", "Running time", "Language")
     cast = [" Ann Example ", "Ann Example", "[1]", "(voice)", "", "ann example", " Bo", "tt0000001"]
     return [
@@ -168,7 +176,9 @@ def _awkward_records() -> list:
         infobox(2),
         infobox(55, {"No. of episodes": None}),
         infobox(56, {"imdb_link": None, "title": "Flim 7 (film)", "Release date": "2002"}),
-        infobox(57, {"imdb_link": [title_id(57)], "title": "F", "Release date": "2000", "url": "https://pages.example/3"}),
+        infobox(
+            57, {"imdb_link": [title_id(57)], "title": "F", "Release date": "2000", "url": "https://pages.example/3"}
+        ),
         {"Director": None, "title": "(1999 film)", "Release date": "2001"},
         {"director": "wrong case", "imdb_link": title_id(58)},
         json.dumps(infobox(59))[:-1] + ', "Budget": "$1 million", "title": null, "Budget": ["$2", "million"]}',
@@ -186,7 +196,11 @@ def _awkward_catalog() -> list[dict]:
     whole = list(catalog_row(70, overview="first line", tagline="after the cut").values())
     head, tail = dict(zip(CATALOG_COLUMNS, whole[:9])), dict(zip(CATALOG_COLUMNS, [" second line", *whole[9:]]))
     zeros = {"budget": "0", "revenue": "0.0", "runtime": "-0"}
-    varied = zip(cycle(LIST_TEXTS), cycle([zeros, zeros, {}]), cycle(["1960-01-01", "2001-07-11", None, "1965-01-01", "1990-07-11"]))
+    varied = zip(
+        cycle(LIST_TEXTS),
+        cycle([zeros, zeros, {}]),
+        cycle(["1960-01-01", "2001-07-11", None, "1965-01-01", "1990-07-11"]),
+    )
     return [
         *(
             catalog_row(number, genres=genres, release_date=released, original_language="en", **figures)
@@ -195,7 +209,9 @@ def _awkward_catalog() -> list[dict]:
         catalog_row(2),
         catalog_row(2),
         catalog_row(3, id=" +004 ", title="", video="True", production_companies=LIST_TEXTS[1]),
-        catalog_row(50, id=str(BIG_ID), title=" ", runtime="NaN", revenue="1e999", vote_count="1.0", vote_average=".5e1"),
+        catalog_row(
+            50, id=str(BIG_ID), title=" ", runtime="NaN", revenue="1e999", vote_count="1.0", vote_average=".5e1"
+        ),
         catalog_row(51, id=None, title=None, budget=None, runtime="1d", video=None, release_date=" 1964-12-31 "),
         catalog_row(52, id=None, release_date="1000-01-01", overview='Quotes ", commas, \\ and\r\nbreaks ' * 900),
         catalog_row(53, adult="True", budget="unreadable"),

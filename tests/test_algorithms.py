@@ -70,7 +70,9 @@ def test_a_hub_sends_from_many_pieces(spark):
 )
 def test_top_overlaps_with_a_hot_item_and_very_active_members(spark, sizes):
     chance = random.Random(5)
-    rows = [(chance.choice([-1, chance.randrange(150), chance.randrange(150)]), chance.randrange(250)) for _ in range(1200)]
+    rows = [
+        (chance.choice([-1, chance.randrange(150), chance.randrange(150)]), chance.randrange(250)) for _ in range(1200)
+    ]
     rows += [(item, 2**62 + giant) for giant in range(3) for item in range(220) if chance.random() < 0.8]
     rows += [(None, 1), (1, None), (2**63 - 1, 7), (900, 900)]
     found = top_overlaps(table(spark, "film bigint, user bigint", rows), "film", "user", k=3, **sizes)
@@ -86,7 +88,9 @@ def test_the_best_unseen_items_equal_a_full_ranking(spark, tier_size):
     seen[0], seen[1], seen[2] = True, np.arange(400) > 1, False
     best = best_unseen(
         table(spark, "user bigint, taste array<double>", list(enumerate(tastes.tolist()))),
-        table(spark, "item bigint, offset double, traits array<double>", list(zip(range(400), offsets, traits.tolist()))),
+        table(
+            spark, "item bigint, offset double, traits array<double>", list(zip(range(400), offsets, traits.tolist()))
+        ),
         table(spark, "user bigint, item bigint", np.argwhere(seen).tolist() * 2),
         k=4,
         tier_size=tier_size,
@@ -103,7 +107,9 @@ def test_the_best_unseen_items_equal_a_full_ranking(spark, tier_size):
 def test_credit_network_rank(spark, awkward_dir):
     links = {(("film", film), ("person", person)) for film, _, person, _ in sql_rows(FILM_CREDITS, awkward_dir)}
     ranked = {(kind, name): rest for kind, name, *rest in credit_network_rank(spark, awkward_dir).collect()}
-    assert {node: score for node, (_, score) in ranked.items()} == pytest.approx(brute_force.page_rank(links, 20), rel=1e-12)
+    assert {
+        node: score for node, (_, score) in ranked.items()
+    } == pytest.approx(brute_force.page_rank(links, 20), rel=1e-12)
     assert all(ranked[node][0] == len(others) for node, others in brute_force.undirected(links).items())
 
 
@@ -118,8 +124,11 @@ def test_debiased_film_scores(spark, awkward_dir):
 
 
 def test_film_identity_clusters(spark, data_dir):
-    pages = f"SELECT pos, imdb_id, record_json FROM ({SCREEN_INFOBOXES}) JOIN infoboxes USING (pos) WHERE kept_pos IS NOT NULL"
-    rows = [("infobox", pos, title, json.loads(text).get("url") or None) for pos, title, text in sql_rows(pages, data_dir)]
+    pages = f"""SELECT pos, imdb_id, record_json
+        FROM ({SCREEN_INFOBOXES}) JOIN infoboxes USING (pos) WHERE kept_pos IS NOT NULL"""
+    rows = [
+        ("infobox", pos, title, json.loads(text).get("url") or None) for pos, title, text in sql_rows(pages, data_dir)
+    ]
     entries = f"SELECT pos, if(imdb_id SIMILAR TO 'tt[0-9]+', imdb_id, NULL), id FROM ({CLEAN_CATALOG})"
     rows += [("catalog", *row) for row in sql_rows(entries, data_dir)]
     links = [((side, pos), key) for side, pos, *keys in rows for key in (*keys, (side, pos)) if key is not None]

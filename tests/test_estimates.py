@@ -17,7 +17,8 @@ from tests.support import run_sql, sql_rows, tuples
 
 
 def test_distinct_raters(spark, data_dir):
-    exact = "SELECT movie_id, count(*), count(DISTINCT user_id) FROM ratings WHERE user_id + movie_id IS NOT NULL GROUP BY 1"
+    exact = """SELECT movie_id, count(*), count(DISTINCT user_id)
+        FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY 1"""
     found, expected = tuples(approx_distinct_raters(spark, data_dir)), sorted(sql_rows(exact, data_dir))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=0.05)
@@ -48,7 +49,9 @@ def test_quartiles(spark, data_dir):
         FROM ({FIGURES} UNION ALL SELECT 'epoch_s', epoch_s FROM ratings) WHERE value IS NOT NULL GROUP BY 1"""
     columns = dict(sql_rows(statement, data_dir))
     found = tuples(approx_quartiles(spark, data_dir))
-    assert [row[:2] for row in found] == [(name, fraction) for name in sorted(columns) for fraction in (0.25, 0.5, 0.75)]
+    assert [row[:2] for row in found] == [
+        (name, fraction) for name in sorted(columns) for fraction in (0.25, 0.5, 0.75)
+    ]
     for name, fraction, n_values, value in found:
         first, last = bisect_left(columns[name], value) + 1, bisect_right(columns[name], value)
         slack = 0.001 * n_values + 1
@@ -71,5 +74,7 @@ def test_frequent_values(spark, data_dir):
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
     place = F.col("id") % 1000
     user = F.when(place < 5, -1).when(place < 7, -2).otherwise(F.col("id"))
-    ratings = spark.range(300_000).select(user.alias("user_id"), F.col("id").alias("movie_id"), F.lit(9.0).alias("rating"))
+    ratings = spark.range(300_000).select(
+        user.alias("user_id"), F.col("id").alias("movie_id"), F.lit(9.0).alias("rating")
+    )
     assert tuples(estimates.dominant_values(ratings)) == [("user_id", "-1", 300_000, pytest.approx(1_500, abs=750))]

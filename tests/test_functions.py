@@ -103,7 +103,11 @@ def test_durations(spark):
     [
         ("bigint", {" +007 ": 7, str(-(2**63)): -(2**63)}, ["", " ", "1.0", "1e3", "\t1", "1\n", str(2**63), "1L"]),
         ("double", {"1.": 1.0, "-.5": -0.5, " 2E+3": 2000.0}, ["", ".", "NaN", "Infinity", "1d", "0x1p3", "1e999"]),
-        ("date", {" 2000-02-29 ": date(2000, 2, 29)}, ["1990", "1990-7-4", "1990-07-04 noon", "1990-02-30", "0000-01-01"]),
+        (
+            "date",
+            {" 2000-02-29 ": date(2000, 2, 29)},
+            ["1990", "1990-7-4", "1990-07-04 noon", "1990-02-30", "0000-01-01"],
+        ),
     ],
 )
 def test_readable_text(spark, settings, ansi, dtype, readable, unreadable):
@@ -190,7 +194,11 @@ def test_records_are_read_as_python_reads_them(spark, texts):
 
 
 @few_examples
-@given(texts_from("9" * 400, "1990", "-", "13", "39", "May ", ", ", "h", "m", "$", " million", "\n", "\0", "\N{CLAPPER BOARD}"))
+@given(
+    texts_from(
+        "9" * 400, "1990", "-", "13", "39", "May ", ", ", "h", "m", "$", " million", "\n", "\0", "\N{CLAPPER BOARD}"
+    )
+)
 def test_free_text_never_fails_a_job(spark, texts):
     def parse_all(text):
         return F.struct(money.dollars_in(text), dates.date_in(text), durations.parse_duration(text))

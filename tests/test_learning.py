@@ -46,7 +46,9 @@ def test_held_out_ratings_do_not_move_the_predictions(spark, awkward_dir):
 def test_recommendations_follow_each_users_taste(spark):
     chance = random.Random(8)
     ratings = [
-        (user, film, 4.5 if user % 2 == film % 2 else 1.5, 0) for user in range(200) for film in chance.sample(range(60), 15)
+        (user, film, 4.5 if user % 2 == film % 2 else 1.5, 0)
+        for user in range(200)
+        for film in chance.sample(range(60), 15)
     ]
     films = table(spark, "kaggle_id bigint, imdb_id string, title string", [(film, "", "") for film in range(60)])
     picks = tastes.recommend(films, samples.frame(spark, "ratings", ratings)).collect()
@@ -62,13 +64,17 @@ def test_every_user_gets_ten_unrated_films_if_there_are_so_many(spark, awkward_d
         picks[row.user_id].append(row)
     assert set(picks) == set(rated)
     for user, rows in picks.items():
-        assert len({row.kaggle_id for row in rows} & (films - rated[user])) == len(rows) == min(10, len(films - rated[user]))
+        assert len(
+            {row.kaggle_id for row in rows} & (films - rated[user])
+        ) == len(rows) == min(10, len(films - rated[user]))
         assert [row.predicted for row in rows] == sorted((row.predicted for row in rows), reverse=True)
 
 
 def test_imputed_revenue_is_closer_than_the_average(spark, sample_dir):
     rows = queries.impute_revenue(spark, sample_dir).collect()
-    expected = sql_rows(f"{FILM_STEPS} SELECT catalog_pos, imdb_id, if(revenue >= 1000, revenue, NULL) FROM films", sample_dir)
+    expected = sql_rows(
+        f"{FILM_STEPS} SELECT catalog_pos, imdb_id, if(revenue >= 1000, revenue, NULL) FROM films", sample_dir
+    )
     assert Counter(row[:3] for row in rows) == Counter(expected)
     assert all(row.filled_revenue == (row.known_revenue or row.predicted_revenue) > 0 for row in rows)
     known, predicted = np.log([row[2:4] for row in rows if row.known_revenue]).T
@@ -89,7 +95,9 @@ def test_records_are_matched_by_content(spark, sample_dir):
     truth = neighbours(sql_rows(f"{FILM_STEPS} SELECT infobox_pos, catalog_pos FROM matches", sample_dir))
     rows = queries.learn_record_matching(spark, sample_dir).collect()
     assert all(row[1:] == (None, None, None) or 0.5 <= row.confidence <= 1 for row in rows)
-    outcomes = Counter(row.catalog_pos in truth[row.infobox_pos] for row in rows if row.infobox_pos in truth and row.confidence)
+    outcomes = Counter(
+        row.catalog_pos in truth[row.infobox_pos] for row in rows if row.infobox_pos in truth and row.confidence
+    )
     assert outcomes[True] >= 0.9 * len(truth)
     assert outcomes[False] <= 0.05 * len(truth)
 

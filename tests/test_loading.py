@@ -86,7 +86,9 @@ def test_ways_to_treat_an_unreadable_value(spark):
 
 def test_a_load_stopped_after_every_step_stores_each_row_once(spark, sources, target, tmp_path):
     written, tables = {}, []
-    while steps := list(islice(load_in_steps(*sources, FolderTarget(spark, str(tmp_path)), n_parts=3 + len(tables)), 1)):
+    while steps := list(
+        islice(load_in_steps(*sources, FolderTarget(spark, str(tmp_path)), n_parts=3 + len(tables)), 1)
+    ):
         assert stored_files(tmp_path).items() > written.items()
         written = stored_files(tmp_path)
         tables.append(steps[0].table)
@@ -139,7 +141,9 @@ def test_every_update_is_either_accepted_or_quarantined(spark, awkward_dir, targ
     updates.quarantine_updates(delivery, target)
     accepted, quarantined = target.read(updates.ACCEPTED_TABLE), target.read(updates.QUARANTINE_TABLE)
     assert dict(accepted.dtypes)["budget"] == "bigint"
-    assert_same_table(quarantined.select(delivery.columns), delivery.distinct().join(accepted, "update_no", "left_anti"))
+    assert_same_table(
+        quarantined.select(delivery.columns), delivery.distinct().join(accepted, "update_no", "left_anti")
+    )
 
 
 def test_late_updates_neither_overwrite_nor_revive_a_film(spark, awkward_dir, sources, tmp_path):
@@ -147,5 +151,7 @@ def test_late_updates_neither_overwrite_nor_revive_a_film(spark, awkward_dir, so
     is_late = F.col("update_no").isin(2, 3, 4, 6)
     stored = updates.stored_catalog(Snapshots(spark, str(tmp_path)))
     stored.start(updates.first_row_per_id(sources[1]))
-    assert [stored.apply(rows) for rows in (delivery.where(~is_late), delivery.where(is_late), delivery)] == [True, False, False]
+    assert [
+        stored.apply(rows) for rows in (delivery.where(~is_late), delivery.where(is_late), delivery)
+    ] == [True, False, False]
     assert_same_table(stored.read(), run_sql(UPSERT_CATALOG, awkward_dir))

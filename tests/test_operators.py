@@ -53,7 +53,9 @@ class TestColumns:
 
     def test_a_derived_column_stays_null_where_its_source_is(self, spark):
         df = table(spark, "a string", [("x",), (None,)])
-        assert tuples(columns.derive_column(df, "a", "b", lambda a: F.concat_ws("-", a, a))) == [(None, None), ("x", "x-x")]
+        assert tuples(
+            columns.derive_column(df, "a", "b", lambda a: F.concat_ws("-", a, a))
+        ) == [(None, None), ("x", "x-x")]
 
 
 class TestFilters:
@@ -129,10 +131,17 @@ class TestJoins:
         rows = [(key, day) for key in "abc" for day in [*days, None, date.max]]
 
         def search(key, day):
-            return max(((start, value) for k, start, value in history if k == key and day and start <= day), default=(None, None))
+            return max(
+                ((start, value) for k, start, value in history if k == key and day and start <= day),
+                default=(None, None),
+            )
 
         joined = joins.as_of_join(
-            table(spark, "k string, day date", rows), table(spark, "k string, start date, v int", history), "k", "day", "start"
+            table(spark, "k string, day date", rows),
+            table(spark, "k string, start date, v int", history),
+            "k",
+            "day",
+            "start",
         )
         assert sorted(map(repr, tuples(joined))) == sorted(repr((*row, *search(*row))) for row in rows)
 
@@ -147,7 +156,9 @@ class TestOrdering:
     @pytest.mark.parametrize("within", [["g"], []])
     def test_ordered_window_across_many_ranges(self, spark, as_if_large, within):
         chance = random.Random(2)
-        rows = [(chance.choice([None, None, "hot", "hot", "hot", f"g{n}"]), n, chance.choice([None, n])) for n in range(400)]
+        rows = [
+            (chance.choice([None, None, "hot", "hot", "hot", f"g{n}"]), n, chance.choice([None, n])) for n in range(400)
+        ]
         value = F.col("v")
         result = ordering.ordered_window(
             table(spark, "g string, n int, v int", rows),
@@ -183,7 +194,9 @@ class TestGrouping:
         assert tuples(grouping.group_count(df, ["k", "v"], "who")) == [(1, 0.5, 2), (1, 2.0, 1), (2, 2.0, 0)]
         found = grouping.pivot_counts(df, "k", "v", "who")
         assert found.columns == ["k", "0_5", "2_0"]
-        assert tuples(found) == tuples(grouping.pivot_counts(df, "k", "v", "who", [0.5], "rest")) == [(1, 2, 1), (2, 0, 0)]
+        assert tuples(found) == tuples(
+            grouping.pivot_counts(df, "k", "v", "who", [0.5], "rest")
+        ) == [(1, 2, 1), (2, 0, 0)]
 
     def test_a_pivot_on_a_continuous_column_is_refused(self, spark):
         with pytest.raises(ValueError, match="more than"):
@@ -234,7 +247,9 @@ class TestProfiles:
         df = spark.range(2).selectExpr(
             "1 AS same", "int(NULL) AS empty", "nullif(id, 0) AS mixed", "map('a', 1) AS same_map", "array(id) AS lists"
         )
-        assert {name for name, is_constant, _ in tuples(profiling.constant_columns(df)) if is_constant} == {"same", "empty", "same_map"}
+        assert {
+            name for name, is_constant, _ in tuples(profiling.constant_columns(df)) if is_constant
+        } == {"same", "empty", "same_map"}
 
     def test_summary_statistics_equal_numpy(self, spark, as_if_large):
         values = (1e9 + np.random.default_rng(3).normal(size=502).round(1)).tolist()
@@ -260,4 +275,6 @@ class TestReconcile:
 
     def test_a_constant_side_has_no_correlation(self, spark):
         df = table(spark, "a double, b double", [(0.1, 0.1), (0.1, 2.0), (0.1, None)])
-        assert tuples(reconcile.numeric_agreement(df, {"m": reconcile.Comparison("a", "b")})) == [("m", 3, 0, 1, 0, 1, 1, None)]
+        assert tuples(
+            reconcile.numeric_agreement(df, {"m": reconcile.Comparison("a", "b")})
+        ) == [("m", 3, 0, 1, 0, 1, 1, None)]

@@ -35,3 +35,10 @@ def test_the_comparison_notices_differences(spark):
     for other in (table.limit(1), table.fillna(0), table.selectExpr("a", "b * 1.000001 AS b"), table.toDF("a", "c")):
         with pytest.raises(AssertionError):
             assert_same_table(table, other)
+
+
+def test_the_pruned_catalog_is_the_clean_one_without_its_sparse_columns(spark, awkward_dir):
+    clean = run_sql(statement_for("clean_catalog"), awkward_dir)
+    dense = [name for name in clean.column_names if clean[name].null_count * 10 < clean.num_rows * 9]
+    assert "title" in dense and "tagline" not in dense
+    assert_same_table(QUERIES["clean_catalog_pruned"](spark, awkward_dir), clean.select(dense))

@@ -40,7 +40,9 @@ def test_unpacked_files_keep_their_bytes_and_stay_in_their_folder(spark, tmp_pat
 
 def test_json_files_are_read_as_python_reads_them(spark, data_dir):
     expected, broken = [], set()
-    for file_no, text in sorted(sql_rows("SELECT file_no, file_text FROM infobox_files WHERE file_text <> ''", data_dir)):
+    for file_no, text in sorted(
+        sql_rows("SELECT file_no, file_text FROM infobox_files WHERE file_text <> ''", data_dir)
+    ):
         try:
             elements = json.loads(text)
         except ValueError:
@@ -69,16 +71,24 @@ def test_the_wide_table_holds_every_cell(spark, sample_dir):
     records = [json.loads(text) for _, text in sorted(sql_rows("FROM infoboxes", sample_dir))]
     assert sorted(keys) == sorted({key for record in records for key in record})
     for (_, *texts), record in zip(tuples(wide), records, strict=True):
-        cells = {key: text if isinstance(record[key], str) else json.loads(text) for key, text in zip(keys, texts) if text is not None}
+        cells = {
+            key: text if isinstance(record[key], str) else json.loads(text)
+            for key, text in zip(keys, texts)
+            if text is not None
+        }
         assert cells == {key: cell for key, cell in record.items() if cell is not None}
 
 
 def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    files = {"1_large.txt": ["head", *("x" * (n % 23) for n in range(1_500)), "y" * 5_000, "a\rb"], "2_small.txt": ["", "z"]}
+    files = {
+        "1_large.txt": ["head", *("x" * (n % 23) for n in range(1_500)), "y" * 5_000, "a\rb"], "2_small.txt": ["", "z"]
+    }
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    expected = [(int(name[0]), name, n, line, lines[0]) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    expected = [
+        (int(name[0]), name, n, line, lines[0]) for name, lines in files.items() for n, line in enumerate(lines, 1)
+    ]
     assert tuples(read_lines(spark, str(tmp_path), whole_file_bytes=100)) == expected
     assert tuples(read_lines(spark, str(tmp_path))) == expected
 
@@ -88,7 +98,10 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, settings):
 def test_quoted_csv_round_trip(spark, tmp_path, ending, quoting):
     chance = random.Random(10)
     pieces = ["a", "é", " ", "\t", ",", '"', "\\", "\n", "\r\n", "#", "NA", "'"]
-    rows = [["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(1, 4))] for _ in range(2_000)]
+    rows = [
+        ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(1, 4))]
+        for _ in range(2_000)
+    ]
     with open(tmp_path / "rows.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=ending, quoting=quoting).writerows([["a", "b.c", "d"], *rows])
     read = read_csv_table(spark, str(tmp_path)).drop("file_no", "file_name")
@@ -110,7 +123,9 @@ class TestTargets:
     def rows(self, spark):
         schema = "id bigint, text string, amount double, day date, names array<string>"
         long_text = "é\r\n\N{CLAPPER BOARD}" * 20_000
-        return table(spark, schema, [(2**62, long_text, 0.1, date(1990, 7, 4), ['"a"', ""]), (1, "", 0.0, None, []), (None,) * 5])
+        return table(
+            spark, schema, [(2**62, long_text, 0.1, date(1990, 7, 4), ['"a"', ""]), (1, "", 0.0, None, []), (None,) * 5]
+        )
 
     def test_round_trip(self, target, rows):
         assert (target.exists("films"), target.count("films")) == (False, 0)

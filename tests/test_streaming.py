@@ -34,7 +34,14 @@ def stream(spark, tmp_path):
                 raise RuntimeError("stopped on purpose")
 
         def start():
-            return follow(spark, str(tmp_path / "inbox"), SCHEMAS[name], crashing_once, str(tmp_path / "progress"), files_per_batch=1)
+            return follow(
+                spark,
+                str(tmp_path / "inbox"),
+                SCHEMAS[name],
+                crashing_once,
+                str(tmp_path / "progress"),
+                files_per_batch=1,
+            )
 
         with pytest.raises(StreamingQueryException, match="on purpose"):
             start().awaitTermination()
