@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.expressions import finite, literal_array, quoted
 from reelsmith.operators.profiling import present_value
 from reelsmith.operators.shaping import summarise_each
 
@@ -32,19 +33,28 @@ def stable_distinct_estimate(value: Column) -> Column:
     return F.theta_sketch_estimate(F.theta_sketch_agg(value, _THETA_BITS))
 
 
-def approx_quantiles(values: DataFrame, fractions: Sequence[float], rank_error: float = 0.0002) -> DataFrame:
-    """``n_values`` and an ``approx_value`` per ``column_name`` and ``fraction`` of ``(column_name, value)``.
+def approx_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], rank_error: float = 0.0002
+) -> DataFrame:
+    """``n_values`` and an ``approx_value`` per ``column_name`` and ``fraction``, over the finite values.
 
-    The value occurs in the column, within ``rank_error`` times ``n_values`` places of the exact one.
+    The value occurs in the column, within ``rank_error`` times ``n_values`` places of the exact one. A column
+    without values gives no rows.
     """
-    wanted = F.lit(list(fractions))
-    sketched = values.groupBy("column_name").agg(
-        F.count("*").alias("n_values"),
-        F.percentile_approx("value", wanted, math.ceil(1 / rank_error)).alias("approx_value"),
+    wanted = literal_array(fractions)
+    numbers = df.select(*[finite(quoted(name).cast("double")).alias(name) for name in columns])
+    sketches = {
+        name: [
+            F.count(quoted(name)).alias("n_values"),
+            F.percentile_approx(quoted(name), wanted, math.ceil(1 / rank_error)).alias("approx_value"),
+        ]
+        for name in columns
+    }
+    return (
+        summarise_each(numbers, "column_name", sketches)
+        .select("column_name", "n_values", F.inline(F.arrays_zip(wanted.alias("fraction"), "approx_value")))
+        .select("column_name", "fraction", "n_values", "approx_value")
     )
-    return sketched.select(
-        "column_name", "n_values", F.inline(F.arrays_zip(wanted.alias("fraction"), "approx_value"))
-    ).select("column_name", "fraction", "n_values", "approx_value")
 
 
 def frequent_items(df: DataFrame, columns: Mapping[str, Column], min_share: float = 0.005) -> DataFrame:

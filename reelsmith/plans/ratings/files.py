@@ -13,8 +13,9 @@ from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import ordered_window
 from reelsmith.operators.shaping import single_row
 from reelsmith.plans.ratings.counts import add_counts, is_half_star, rating_counts
-from reelsmith.sources.csv_files import read_plain_csv
+from reelsmith.sources.csv_files import read_plain_csv, split_plain_csv
 from reelsmith.sources.deliveries import FILE_IDENTITY
+from reelsmith.sources.lines import read_lines
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.tables import RATING_TYPES
 from reelsmith.sources.targets import LoadReport, Target, write_table
@@ -78,7 +79,8 @@ def _fault() -> Column:
 
 def append_validated(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Append the valid lines to the ratings and the others to a quarantine table. Returns the latter."""
-    lines = read_plain_csv(spark, folder, RATING_TYPES).withColumn("fault", _fault())
+    body = read_lines(spark, folder).where(F.col("line_no") > 1)
+    lines = split_plain_csv(body, RATING_TYPES).withColumn("fault", _fault())
     finding = F.when(F.isnotnull("fault"), F.struct(*FILE_IDENTITY, "line_no", "line_text", "fault"))
     checked = materialize(lines.select(*RATING_TYPES, finding.alias("finding")))
     faulty = checked.where(F.isnotnull("finding")).select("finding.*")

@@ -65,21 +65,22 @@ def flag_and_language_counts(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     return value_counts(stacked, "value_text", dropna=False, within=["column_name"])
 
 
-def _figures(catalog: DataFrame, ratings: DataFrame, rating_columns: list[str]) -> DataFrame:
-    numbers = cast_lenient(kept_rows(catalog), dict.fromkeys(CATALOG_FIGURES, "double"))
-    from_ratings = statistics.numeric_values(ratings, rating_columns)
-    return from_ratings.unionByName(statistics.numeric_values(numbers, CATALOG_FIGURES))
+def _catalog_figures(catalog: DataFrame) -> DataFrame:
+    return cast_lenient(kept_rows(catalog), dict.fromkeys(CATALOG_FIGURES, "double"))
 
 
 def describe_figures(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Exact summary statistics of the ratings and the catalog's figures."""
-    return statistics.describe_values(_figures(catalog, ratings, ["rating"]), ["rating", *CATALOG_FIGURES])
+    figures = statistics.numeric_values(_catalog_figures(catalog), CATALOG_FIGURES)
+    values = statistics.numeric_values(ratings, ["rating"]).unionByName(figures)
+    return statistics.describe_values(values, ["rating", *CATALOG_FIGURES])
 
 
 def estimate_quartiles(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Approximate quartiles of the same figures and of the rating times, which are nearly all distinct."""
-    values = _figures(catalog, ratings, ["rating", "epoch_s"])
-    return sketches.approx_quantiles(values, list(statistics.QUARTILES.values()))
+    fractions = list(statistics.QUARTILES.values())
+    figures = sketches.approx_quantiles(_catalog_figures(catalog), CATALOG_FIGURES, fractions)
+    return sketches.approx_quantiles(ratings, ["rating", "epoch_s"], fractions).unionByName(figures)
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:

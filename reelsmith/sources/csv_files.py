@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from reelsmith.functions.casts import read_as
 from reelsmith.functions.expressions import holds, quoted
 from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity
-from reelsmith.sources.lines import read_lines
+from reelsmith.sources.lines import read_body_lines
 
 # What spreadsheet and data-frame tools write for a missing value.
 NULL_WORDS = (
@@ -79,13 +79,15 @@ def read_csv_table(
     )
 
 
-def read_plain_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read unquoted CSV files of any size, one row per non-empty line after each file's first.
+def split_plain_csv(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add the raw ``fields`` and the declared columns to each non-empty ``line_text`` of unquoted CSV.
 
-    Fields fill the declared columns by position, and are null where missing or unreadable. The columns of
-    :func:`read_lines` and the raw ``fields`` come along, for callers that audit or validate.
+    Fields fill the columns by position, and are null where missing or unreadable.
     """
-    lines = read_lines(spark, path).where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    return lines.withColumn("fields", F.split("line_text", ",")).withColumns(
-        {name: read_as(F.get("fields", index), dtype) for index, (name, dtype) in enumerate(types.items())}
-    )
+    typed = {name: read_as(F.get("fields", index), dtype) for index, (name, dtype) in enumerate(types.items())}
+    return lines.where(F.col("line_text") != "").withColumn("fields", F.split("line_text", ",")).withColumns(typed)
+
+
+def read_plain_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read unquoted CSV files of any size: ``file_no``, ``file_name`` and the declared columns."""
+    return split_plain_csv(read_body_lines(spark, path), types).select(*FILE_IDENTITY, *types)

@@ -6,12 +6,20 @@ A file named ``12_ratings.csv`` has ``file_no`` 12. Files without such a number
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsmith.functions.patterns import first_match
 from reelsmith.sources.storage import Folder
 from reelsmith.sources.tables import read_table
-from reelsmith.workspace import scratch_folder, spread
+from reelsmith.workspace import scratch_folder, ship_with_tasks, spread
+
+ship_with_tasks(__name__)
 
 FILE_IDENTITY = ("file_no", "file_name")
 
@@ -20,10 +28,14 @@ _LONGEST_STEM = 200
 _EXTENSIONS = {"infobox_files": "json", "catalog_files": "csv", "rating_files": "csv"}
 
 
+def file_number(name: Column) -> Column:
+    return first_match(name, r"\A-?\d+(?=_)").try_cast("bigint")
+
+
 def file_identity() -> list[Column]:
     """``file_no`` and ``file_name`` for the rows of a file scan."""
     name = F.col("_metadata.file_name")
-    return [F.regexp_extract(name, r"\A(-?\d+)_", 1).try_cast("bigint").alias("file_no"), name.alias("file_name")]
+    return [file_number(name).alias("file_no"), name.alias("file_name")]
 
 
 def unpack_files(packed: DataFrame, folder: str, extension: str) -> None:
@@ -34,23 +46,21 @@ def unpack_files(packed: DataFrame, folder: str, extension: str) -> None:
     """
     destination = Folder(packed.sparkSession, folder)
     destination.create()
-    uri = destination.path
-
-    def write_files(batches):
-        from pyarrow import fs
-
-        local = uri.startswith("file:")
-        files, root = (fs.LocalFileSystem(), uri.removeprefix("file:")) if local else fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, text in zip(batch["name"], batch["file_text"]):
-                with files.open_output_stream(f"{root}/{name.as_py()}", compression=None) as file:
-                    file.write(text.as_buffer())
-            yield batch.select(["name"])
-
     safe_name = F.regexp_replace("file_name", "[^A-Za-z0-9._-]", "-")
     stem = F.left(F.regexp_replace(safe_name, rf"\.{extension}\z", ""), F.lit(_LONGEST_STEM))
     named = spread(packed).select(F.format_string(f"%d_%s.{extension}", "file_no", stem).alias("name"), "file_text")
-    named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+    write = partial(_write_files, uri=destination.path)
+    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    is_local = uri.startswith("file:")
+    files, root = (fs.LocalFileSystem(), uri.removeprefix("file:")) if is_local else fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        for name, text in zip(batch["name"], batch["file_text"]):
+            with files.open_output_stream(f"{root}/{name.as_py()}", compression=None) as file:
+                file.write(text.as_buffer())
+        yield batch.select(["name"])
 
 
 def unpack_delivery(spark: SparkSession, data_dir: str, table: str) -> str:

@@ -17,7 +17,7 @@ from reelsmith.sources.csv_files import NULL_WORDS, read_csv_table
 from reelsmith.sources.deliveries import unpack_delivery, unpack_files
 from reelsmith.sources.jdbc import JdbcTarget
 from reelsmith.sources.json_files import read_json_records, unreadable_json_files
-from reelsmith.sources.lines import read_lines
+from reelsmith.sources.lines import read_body_lines, read_lines
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.storage import Folder
 from reelsmith.sources.targets import FolderTarget, TableExistsError, append_once, write_table
@@ -79,8 +79,15 @@ def test_the_wide_table_holds_every_cell(spark, sample_dir):
         assert cells == {key: cell for key, cell in record.items() if cell is not None}
 
 
-def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
+def test_lines_are_numbered_across_splits_and_batches(spark, tmp_path, settings, whole_file_bytes):
+    settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "2000",
+            "spark.sql.files.openCostInBytes": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        }
+    )
     files = {
         "1_large.txt": ["head", *("x" * (n % 23) for n in range(1_500)), "y" * 5_000, "a\rb"], "2_small.txt": ["", "z"]
     }
@@ -89,8 +96,9 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path, settings):
     expected = [
         (int(name[0]), name, n, line, lines[0]) for name, lines in files.items() for n, line in enumerate(lines, 1)
     ]
-    assert tuples(read_lines(spark, str(tmp_path), whole_file_bytes=100)) == expected
-    assert tuples(read_lines(spark, str(tmp_path))) == expected
+    assert tuples(read_lines(spark, str(tmp_path), whole_file_bytes)) == expected
+    body = sorted((file_no, name, line) for file_no, name, line_no, line, _ in expected if line_no > 1)
+    assert tuples(read_body_lines(spark, str(tmp_path), whole_file_bytes)) == body
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
