@@ -13,6 +13,7 @@ from reelsmith.operators.joins import lookup
 from reelsmith.workspace import cached, checkpoint, materialize
 
 NEIGHBOURS_PER_PIECE = 100_000
+EDGES_PER_PARTITION = 2_000_000
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -20,50 +21,56 @@ STEPS_PER_CHECKPOINT = 4
 class Senders:
     """Nodes with their neighbour lists, cached and partitioned so that a step never shuffles an edge.
 
-    A hub's list is cut into pieces that lie in different partitions, and its ``total`` is sent to each.
+    A hub's list is cut into pieces that lie in different partitions, and its ``total`` is copied to each.
     """
 
     lists: DataFrame
+    n_partitions: int
     hubs: DataFrame | None
     message: Column
 
     def send(self, totals: DataFrame | float) -> DataFrame:
         """Send every node's message to its neighbours, and return the ``total`` that each ``node`` receives."""
+        sent = self._with_totals(totals).select(self.message.alias("message"), "neighbours")
+        received = sent.select(F.explode("neighbours").alias("node"), "message")
+        return received.groupBy("node").agg(F.sum("message").alias("total"))
+
+    def _with_totals(self, totals: DataFrame | float) -> DataFrame:
         if not isinstance(totals, DataFrame):
-            senders = self.lists.withColumn("total", F.lit(totals))
-        elif self.hubs is None:
-            senders = self.lists.join(totals.hint("merge"), "node")
-        else:
-            pieces = F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1)
-            copies = totals.join(self.hubs, "node", "left").select("node", "total", F.explode(pieces).alias("piece"))
-            senders = self.lists.join(copies.hint("merge"), ["node", "piece"])
-        sent = senders.select(self.message.alias("message"), "neighbours")
-        return sent.select(F.explode("neighbours").alias("node"), "message").groupBy("node").agg(
-            F.sum("message").alias("total")
-        )
+            return self.lists.withColumn("total", F.lit(totals))
+        keys = ["node"]
+        if self.hubs is not None:
+            totals, keys = _once_per_piece(totals, self.hubs), ["node", "piece"]
+        return self.lists.join(totals.repartition(self.n_partitions, *keys).hint("merge"), keys)
+
+
+def _once_per_piece(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
+    pieces = F.sequence(F.lit(0), F.coalesce("n_pieces", F.lit(1)) - 1)
+    return nodes.join(hubs, "node", "left").select(*nodes.columns, F.explode(pieces).alias("piece"))
 
 
 @contextmanager
 def senders(
     nodes: DataFrame, edges: DataFrame, message: Column, piece_size: int = NEIGHBOURS_PER_PIECE
 ) -> Iterator[Senders]:
-    """Prepare ``nodes`` to send along ``edges``, which are ``(node, neighbour)``.
+    """Prepare stored ``nodes`` to send along ``edges``, which are ``(node, neighbour)``.
 
     ``nodes`` has ``node``, its ``degree`` and any other columns. ``message`` may use those and ``total``, the
     sum of the messages that the node last received.
     """
-    nodes = nodes.withColumn("n_pieces", F.ceil(F.col("degree") / piece_size))
-    hubs = nodes.where(F.col("n_pieces") > 1).select("node", "n_pieces")
-    has_hubs = not hubs.isEmpty()
-    piece = F.pmod(F.xxhash64("neighbour"), F.coalesce("n_pieces", F.lit(1)))
-    keys = ["node", "piece"] if has_hubs else ["node"]
-    if has_hubs:
-        edges = lookup(edges, hubs, "node", "left").withColumn("piece", piece)
-        nodes = nodes.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    lists = edges.repartition(*keys).groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours"))
+    n_edges, max_degree = (value or 0 for value in nodes.agg(F.sum("degree"), F.max("degree")).first())
+    n_partitions = max(nodes.sparkSession.sparkContext.defaultParallelism, n_edges // EDGES_PER_PARTITION)
+    hubs, keys = None, ["node"]
+    if max_degree > piece_size:
+        n_pieces = F.ceil(F.col("degree") / piece_size)
+        hubs, keys = nodes.where(n_pieces > 1).select("node", n_pieces.alias("n_pieces")), ["node", "piece"]
+        piece = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), "n_pieces"))
+        edges, nodes = lookup(edges, hubs, "node", "left").withColumn("piece", piece), _once_per_piece(nodes, hubs)
+    edges, nodes = edges.repartition(n_partitions, *keys), nodes.repartition(n_partitions, *keys)
+    lists = edges.groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours"))
     with cached(lists.join(nodes.hint("merge"), keys)) as ready:
         ready.count()
-        yield Senders(ready, hubs if has_hubs else None, message)
+        yield Senders(ready, n_partitions, hubs, message)
 
 
 def relay(steps: Iterable[Senders], totals: DataFrame | float) -> DataFrame:

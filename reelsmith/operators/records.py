@@ -7,15 +7,16 @@ it wants uses :class:`KnownKeys` instead, and never builds the map.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelsmith.functions.cells import parse_record, parse_whole_json, render_cell
-from reelsmith.functions.expressions import backticked, literal_array, literal_map
+from reelsmith.functions.expressions import backticked, literal_array, literal_map, quoted
 from reelsmith.operators.columns import evaluate_once
 
 # For each field, its other names from the strongest to the weakest. The field's own name ranks last.
@@ -159,25 +160,23 @@ def key_columns(table: DataFrame) -> dict[str, str]:
     return {field.metadata["key"]: field.name for field in table.schema if "key" in field.metadata}
 
 
-def records_to_table(
-    df: DataFrame,
-    keys: Sequence[str] | None = None,
-    convert: Callable[[Column], Column] = render_cell,
-    max_columns: int = MAX_KEY_COLUMNS,
-) -> DataFrame:
-    """Replace ``record`` by one column per key, null where the key is absent.
+def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, max_columns: int = MAX_KEY_COLUMNS) -> DataFrame:
+    """Replace ``record`` by one text column per key: a string as it is, any other value as JSON, else null.
 
     Each column's metadata holds its exact key. Without ``keys``, all keys found are taken, the most frequent
     first. Should there be more than ``max_columns``, the rest go into the map column ``other_cells``.
     """
-    overflows = False
+    overflow = []
     if keys is None:
         found = key_catalog(df).orderBy(F.desc("n_records"), "key_name").take(max_columns + 1)
-        keys, overflows = [row.key_name for row in found[:max_columns]], len(found) > max_columns
+        keys = [row.key_name for row in found[:max_columns]]
+        if len(found) > max_columns:
+            rest = F.map_filter("record", lambda key, _: ~key.isin(*keys))
+            overflow.append(F.transform_values(rest, lambda _, cell: render_cell(cell)).alias(OVERFLOW_COLUMN))
     others = [name for name in df.columns if name != "record"]
     names = column_names(keys, taken=[*others, OVERFLOW_COLUMN])
-    cells = [F.try_element_at("record", F.lit(key)).alias(name, metadata={"key": key}) for key, name in names.items()]
-    if overflows:
-        cells.append(F.map_filter("record", lambda key, _: ~key.isin(*keys)).alias(OVERFLOW_COLUMN))
-    converted = df.withColumn("record", F.transform_values("record", lambda _, cell: convert(cell)))
-    return converted.select(*others, *cells)
+    by_key = StructType([StructField(key, StringType()) for key in names])
+    by_name = StructType([StructField(name, StringType(), metadata={"key": key}) for key, name in names.items()])
+    # The JSON reader places each cell by a hash of its key, where a lookup per column would search the record.
+    cells = F.from_json(F.to_json("record"), by_key).cast(by_name)
+    return df.withColumn("_cells", cells).select(*map(quoted, others), "_cells.*", *overflow)
