@@ -17,7 +17,7 @@ from reelsmith.plans.review.report import write_review
 from reelsmith.registry import all_queries
 from reelsmith.session import build_session
 from reelsmith.sources.jdbc import JdbcTarget
-from reelsmith.sources.tables import MAIN_SOURCES, read_tables
+from reelsmith.sources.tables import CATALOG_COLUMNS, MAIN_SOURCES, read_tables
 from reelsmith.sources.targets import FolderTarget, TableExistsError, Target
 
 log = logging.getLogger("reelsmith")
@@ -44,7 +44,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_etl_from_files(spark, args.infoboxes, args.catalog, args.ratings, open_target(spark, args.target))
+    layout = None if args.by_header else CATALOG_COLUMNS
+    run_etl_from_files(spark, args.infoboxes, args.catalog, args.ratings, open_target(spark, args.target), layout)
 
 
 def _review(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     load_files.add_argument("catalog", help="a catalog CSV file, or a folder of them")
     load_files.add_argument("ratings", help="a ratings CSV file, or a folder of them")
     load_files.add_argument("target", **target)
+    load_files.add_argument("--by-header", action="store_true", help="for a catalog with further or reordered columns")
     load_files.set_defaults(run=_load_files)
 
     review = commands.add_parser("review", help="profile and compare the sources ahead of a load")

@@ -63,7 +63,8 @@ def senders(
     hubs, keys = None, ["node"]
     if max_degree > piece_size:
         n_pieces = F.ceil(F.col("degree") / piece_size)
-        hubs, keys = nodes.where(n_pieces > 1).select("node", n_pieces.alias("n_pieces")), ["node", "piece"]
+        hubs = materialize(nodes.where(n_pieces > 1).select("node", n_pieces.alias("n_pieces")))
+        keys.append("piece")
         piece = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), "n_pieces"))
         edges, nodes = lookup(edges, hubs, "node", "left").withColumn("piece", piece), _once_per_piece(nodes, hubs)
     edges, nodes = edges.repartition(n_partitions, *keys), nodes.repartition(n_partitions, *keys)

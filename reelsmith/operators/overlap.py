@@ -44,7 +44,7 @@ def top_overlaps(
     """
     edges = materialize(memberships.select(item, member).toDF("item", "member").dropna().distinct())
     degrees = materialize(edges.groupBy("member").agg(F.count("*").alias("degree")))
-    long_lists = degrees.where(F.col("degree") > piece_size)
+    long_lists = materialize(degrees.where(F.col("degree") > piece_size))
     giants = [row.member for row in long_lists.orderBy(F.desc("degree"), "member").take(_MASK_BITS)]
     n_blocks, members_per_slice = _block_layout(degrees.where(~F.col("member").isin(giants)), block_size)
 

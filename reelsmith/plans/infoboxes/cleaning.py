@@ -112,32 +112,34 @@ def parsed_fields(box_office_ranges: bool = False) -> dict[str, Column]:
 
 
 @cache
-def _typed_columns() -> dict[str, Column]:
+def _typed_columns(box_office_ranges: bool) -> dict[str, Column]:
     return {
         **{column: flatten_text(raw_cell(column)) for column in rules.TEXT_FIELDS},
         rules.ALT_TITLES: alt_title_list(F.col("alt_title_cells")),
-        **parsed_fields(),
+        **parsed_fields(box_office_ranges),
         **{column: cell_items(raw_cell(column)) for column in rules.LIST_FIELDS},
     }
 
 
-def type_fields(opened: DataFrame) -> DataFrame:
+def type_fields(opened: DataFrame, box_office_ranges: bool = False) -> DataFrame:
     """Add the clean table's columns to opened records."""
-    return opened.withColumns(_typed_columns())
+    return opened.withColumns(_typed_columns(box_office_ranges))
 
 
-def typed_films(opened: DataFrame, order_by: Sequence[str] = ("pos",)) -> DataFrame:
+def typed_films(opened: DataFrame, order_by: Sequence[str] = ("pos",), box_office_ranges: bool = False) -> DataFrame:
     """One typed record per film, from opened records.
 
     Typing comes before the shuffle. After it, Spark would take the step from variants to plain columns for a
     hundredfold shrinking, and might broadcast a table that is far too large.
     """
-    return first_per_film(type_fields(film_records(opened)), order_by)
+    return first_per_film(type_fields(film_records(opened), box_office_ranges), order_by)
 
 
-def clean_infoboxes(infoboxes: DataFrame, order_by: Sequence[str] = ("pos",)) -> DataFrame:
+def clean_infoboxes(
+    infoboxes: DataFrame, order_by: Sequence[str] = ("pos",), box_office_ranges: bool = False
+) -> DataFrame:
     """One typed row per film. Of the records with one title id, the first by ``order_by`` wins whole."""
-    return typed_films(open_infoboxes(infoboxes), order_by).select(*order_by, *CLEAN_COLUMNS)
+    return typed_films(open_infoboxes(infoboxes), order_by, box_office_ranges).select(*order_by, *CLEAN_COLUMNS)
 
 
 def screen_records(opened: DataFrame) -> DataFrame:

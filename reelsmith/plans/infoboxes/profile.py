@@ -88,7 +88,8 @@ def pattern_misses(kept: DataFrame) -> DataFrame:
 def imprecise_dates(kept: DataFrame) -> DataFrame:
     """The films whose release text holds no date in a form that gives the day, and what is read instead."""
     texts = kept.select("pos", "imdb_id", flatten_text(raw_cell("release_date")).alias("raw_text"))
-    missed = filters.unmatched_rows(texts, "raw_text", [f"(?-i){form}" for form in DAY_FORMS])
+    case_sensitive_forms = [f"(?-i){form}" for form in DAY_FORMS]
+    missed = filters.unmatched_rows(texts, "raw_text", case_sensitive_forms)
     return missed.withColumn("release_date", date_in(F.col("raw_text")))
 
 

@@ -46,28 +46,7 @@ def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     record is scored by a model that has not seen its label.
     """
     records, entries = run_concurrently(opened.sparkSession, materialize, [_records(opened), _entries(catalog)])
-    record_profiles, entry_profiles = run_concurrently(
-        opened.sparkSession, materialize, [dedup_keep_first(side, ["profile"], ["pos"]) for side in (records, entries)]
-    )
-    pairs = lookup(
-        lookup(_candidates(record_profiles, entry_profiles), _nested(record_profiles, "wiki"), "wiki_profile"),
-        _nested(entry_profiles, "kaggle"),
-        "kaggle_profile",
-    )
-    truth = _labels(records, entries)
-    labelled = truth.select("wiki_profile", F.lit(0.0).alias("default_label")).distinct()
-    examples = materialize(
-        pairs.join(truth.withColumn("label", F.lit(1.0)), ["wiki_profile", "kaggle_profile"], "left")
-        .join(labelled, "wiki_profile", "left")
-        .select(
-            F.col("wiki_profile").alias("profile"),
-            F.col("kaggle.pos").alias("catalog_pos"),
-            "kaggle.imdb_id",
-            feature_array(_agreement(F.col("wiki.facts"), F.col("kaggle.facts"))),
-            F.coalesce("label", "default_label").alias("label"),
-            fold_of(F.col("wiki_profile"), N_FOLDS),
-        )
-    )
+    examples = materialize(_examples(records, entries))
     log_odds = out_of_fold_score(examples, lambda: LogisticRegression(regParam=0.001, maxIter=20), N_FOLDS)
     scored = examples.select("profile", "catalog_pos", "imdb_id", (1 / (1 + F.exp(-log_odds))).alias("confidence"))
     confident = scored.where(F.col("confidence").between(MIN_CONFIDENCE, 1))
@@ -120,6 +99,30 @@ def _entries(catalog: DataFrame) -> DataFrame:
     )
 
 
+def _examples(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each record ``profile`` with each of its candidates: their ``features``, ``label`` and ``fold``."""
+    distinct = [dedup_keep_first(side, ["profile"], ["pos"]) for side in (records, entries)]
+    record_profiles, entry_profiles = run_concurrently(records.sparkSession, materialize, distinct)
+    pairs = _candidates(record_profiles, entry_profiles)
+    pairs = lookup(pairs, _nested(entry_profiles, "kaggle"), "kaggle_profile")
+    pairs = lookup(pairs, _nested(record_profiles, "wiki"), "wiki_profile")
+
+    truth = _labels(records, entries)
+    labelled = truth.select("wiki_profile", F.lit(0.0).alias("default_label")).distinct()
+    return (
+        pairs.join(labelled, "wiki_profile", "left")
+        .join(truth.withColumn("label", F.lit(1.0)), ["wiki_profile", "kaggle_profile"], "left")
+        .select(
+            F.col("wiki_profile").alias("profile"),
+            F.col("kaggle.pos").alias("catalog_pos"),
+            "kaggle.imdb_id",
+            feature_array(_agreement(F.col("wiki.facts"), F.col("kaggle.facts"))),
+            F.coalesce("label", "default_label").alias("label"),
+            fold_of(F.col("wiki_profile"), N_FOLDS),
+        )
+    )
+
+
 def _nested(profiles: DataFrame, side: str) -> DataFrame:
     return profiles.select(F.col("profile").alias(f"{side}_profile"), F.struct("pos", "imdb_id", "facts").alias(side))
 

@@ -63,15 +63,21 @@ def run_etl(
 
 
 def run_etl_from_files(
-    spark: SparkSession, infobox_folder: str, catalog_folder: str, rating_folder: str, target: Target
+    spark: SparkSession,
+    infobox_folder: str,
+    catalog_folder: str,
+    rating_folder: str,
+    target: Target,
+    catalog_columns: Sequence[str] | None = CATALOG_COLUMNS,
 ) -> LoadResult:
     """:func:`run_etl` on JSON arrays of infoboxes, catalog CSV files and rating CSV files.
 
     JSON files that cannot be read are left out, and are listed in the target's ``unreadable_files``.
+    ``catalog_columns`` declares the catalog files' layout; with None it is taken from a header.
     """
     result = run_etl(
         read_json_records(spark, infobox_folder),
-        read_csv_table(spark, catalog_folder, CATALOG_COLUMNS).select(*CATALOG_COLUMNS),
+        read_csv_table(spark, catalog_folder, catalog_columns).select(*CATALOG_COLUMNS),
         read_rating_files(spark, rating_folder),
         target,
         order_by=RECORD_ORDER,

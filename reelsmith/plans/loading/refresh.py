@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from reelsmith.operators.joins import lookup
+from reelsmith.operators.joins import lookup, splittable
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.updates import UpdatedTable
 from reelsmith.plans.films.reconcile import reconcile_movies
@@ -18,6 +18,6 @@ def stored_films(store: Snapshots, infoboxes: DataFrame) -> UpdatedTable:
     def reconcile_changed(changed: DataFrame) -> DataFrame:
         catalog = clean_catalog(changed, on_error="null")
         needed = lookup(open_infoboxes(infoboxes), catalog.select("imdb_id").distinct(), "imdb_id", "left_semi")
-        return reconcile_movies(typed_films(needed), catalog, extra=["update_no"])
+        return reconcile_movies(typed_films(splittable(needed, ["imdb_id"])), catalog, extra=["update_no"])
 
     return UpdatedTable(store, "kaggle_id", reconcile_changed)

@@ -6,6 +6,7 @@ A file named ``12_ratings.csv`` has ``file_no`` 12. Files without such a number
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -41,8 +42,9 @@ def file_identity() -> list[Column]:
 def unpack_files(packed: DataFrame, folder: str, extension: str) -> None:
     """Write each row of ``(file_no, file_name, file_text)`` into ``folder`` as a file with that content.
 
-    The executors write the files, and a retried task writes the same bytes again. Names get their number in
-    front and lose any character that could leave the folder, hide the file or make it look compressed.
+    The executors write the files, each by way of a hidden draft, so a lost or repeated task leaves no file half
+    written. Names get their number in front, and lose anything that could leave the folder, hide the file or
+    make it look compressed.
     """
     destination = Folder(packed.sparkSession, folder)
     destination.create()
@@ -56,10 +58,12 @@ def unpack_files(packed: DataFrame, folder: str, extension: str) -> None:
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     is_local = uri.startswith("file:")
     files, root = (fs.LocalFileSystem(), uri.removeprefix("file:")) if is_local else fs.FileSystem.from_uri(uri)
+    draft = f"{root}/_draft-{uuid.uuid4().hex}"
     for batch in batches:
         for name, text in zip(batch["name"], batch["file_text"]):
-            with files.open_output_stream(f"{root}/{name.as_py()}", compression=None) as file:
+            with files.open_output_stream(draft) as file:
                 file.write(text.as_buffer())
+            files.move(draft, f"{root}/{name.as_py()}")
         yield batch.select(["name"])
 
 

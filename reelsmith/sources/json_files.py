@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.functions.cells import is_string, parse_whole_json
-from reelsmith.functions.expressions import let
 from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity
 from reelsmith.sources.lines import read_lines
 
@@ -18,7 +17,7 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = False) -> Da
 
     Each file holds one JSON array, which a single task reads. A file that is not one complete array gives
     no rows; :func:`unreadable_json_files` lists those. With ``lines``, files hold one record per line
-    instead and may be of any size.
+    instead, ``ordinal`` counts lines, and the files may be of any size.
     """
     if lines:
         filled = read_lines(spark, path).where(F.trim("line_text") != "")
@@ -44,12 +43,8 @@ def _array_elements(text: Column) -> Column:
     string loses its quotes that way, and takes them from a second, typed reading.
     """
 
-    def as_written(typed: Column) -> Column:
-        return F.transform(
-            parse_whole_json(text, "array<string>"),
-            lambda element, index: F.when(is_string(F.get(typed, index)), F.to_json(F.get(typed, index))).otherwise(
-                F.coalesce(element, F.lit("null"))
-            ),
-        )
+    def as_written(element: Column, typed: Column) -> Column:
+        return F.coalesce(F.when(is_string(typed), F.to_json(typed)), element, F.lit("null"))
 
-    return let(parse_whole_json(text, "array<variant>"), as_written)
+    typed_elements = F.coalesce(parse_whole_json(text, "array<variant>"), F.array())
+    return F.zip_with(parse_whole_json(text, "array<string>"), typed_elements, as_written)

@@ -2,8 +2,9 @@
 
 import json
 
+import pytest
+
 from reelsmith.cli import main
-from reelsmith.sources.tables import CATALOG_COLUMNS
 from reelsmith.sources.targets import FolderTarget
 from tests import samples
 from tests.support import QUERIES, tuples
@@ -14,16 +15,17 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-def test_a_load_from_three_plain_files_runs_once(spark, tmp_path, caplog):
-    row = samples.catalog_row(1, budget="0")
+@pytest.mark.parametrize(("leading", "options"), [({}, []), ({"homepage": "none"}, ["--by-header"])])
+def test_a_load_from_three_plain_files_runs_once(spark, tmp_path, caplog, leading, options):
+    row = {**leading, **samples.catalog_row(1, budget="0")}
     texts = {
         "pages.json": json.dumps([samples.infobox(1, {"Budget": "$2 million"})]),
-        "catalog.csv": "\n".join([",".join(CATALOG_COLUMNS), ",".join(value or "" for value in row.values())]),
+        "catalog.csv": "\n".join([",".join(row), ",".join(value or "" for value in row.values())]),
         "ratings.csv": f"{samples.RATING_HEADER}\n7,1,4.5,1000\n",
     }
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    arguments = ["load-files", *(str(tmp_path / name) for name in [*texts, "target"])]
+    arguments = ["load-files", *options, *(str(tmp_path / name) for name in [*texts, "target"])]
     assert [main(arguments), main(arguments)] == [0, 1]
     assert "loaded 1 rows into movies" in caplog.text and "refused: table movies already exists" in caplog.text
     target = FolderTarget(spark, str(tmp_path / "target"))

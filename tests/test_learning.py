@@ -43,6 +43,20 @@ def test_held_out_ratings_do_not_move_the_predictions(spark, awkward_dir):
     assert 0.5 <= min(predicted) and max(predicted) <= 5
 
 
+def test_tastes_improve_on_offsets_even_with_films_and_users_split_into_copies(spark, sample_dir):
+    training, held_out = tastes.hold_out_newest(read_table(spark, sample_dir, "ratings"))
+    model = tastes.learn_tastes(training, ratings_per_copy=150)
+    films, users = ({key: rest for key, *rest in side.collect()} for side in (model.films, model.users))
+    residuals, explained = np.transpose(
+        [
+            (rating - model.mean - users[user][0] - films[film][0], np.dot(users[user][1], films[film][1]))
+            for user, film, rating in held_out.collect()
+            if film in films
+        ]
+    )
+    assert np.linalg.norm(residuals - explained) < 0.97 * np.linalg.norm(residuals)
+
+
 def test_recommendations_follow_each_users_taste(spark):
     chance = random.Random(8)
     ratings = [

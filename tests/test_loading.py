@@ -11,6 +11,7 @@ from reelsmith.plans.catalog import updates
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.sql import UPSERT_CATALOG
 from reelsmith.plans.films.sql import RECONCILE_FILMS
+from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
 from reelsmith.plans.infoboxes.pruning import prune_infoboxes
 from reelsmith.plans.loading.load import run_etl
 from reelsmith.plans.loading.queries import load_movies_table
@@ -106,6 +107,11 @@ def test_lists_survive_a_target_with_scalar_types(spark, data_dir):
     assert sorted(map(repr, decoded)) == sorted(map(repr, expected.to_pylist()))
 
 
+def test_box_office_ranges_are_read_only_on_request(spark):
+    raw = samples.frame(spark, "infoboxes", samples.infobox_rows([samples.infobox(1, {"Box office": "$1–2 million"})]))
+    assert [clean_infoboxes(raw, box_office_ranges=flag).first().box_office for flag in (False, True)] == [None, 2e6]
+
+
 def test_the_pruned_table_has_the_values_of_the_dense_fields_only(spark):
     records = [samples.infobox(n, {"Box office": "$1–2 million", "Starring": ["A", "B"]}) for n in range(10)]
     records[0]["Budget"] = "$5 million"
