@@ -16,7 +16,9 @@ DURATION_PARTS = ("whole_hours", "extra_minutes", "bare_minutes")
 
 def extract_duration_parts(text: Column) -> Column:
     """The parts of the leftmost duration as a struct of numbers, 0 where missing. Null for null text."""
-    groups = F.array(*[F.regexp_extract(text, java_regex(DURATION), group) for group in (1, 2, 3)])
+    # The leftmost match never starts inside a number, and not trying there keeps a long number cheap.
+    pattern = java_regex(rf"(?<!\d)(?:{DURATION})")
+    groups = F.array(*[F.regexp_extract(text, pattern, group) for group in (1, 2, 3)])
     parts = let(
         F.transform(groups, lambda digits: coerce_numeric(digits, default=0.0)),
         lambda numbers: F.struct(*[F.get(numbers, i).alias(name) for i, name in enumerate(DURATION_PARTS)]),

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from reelsmith.functions.expressions import let
 from reelsmith.functions.patterns import escape, first_match, java_regex
 
-# The two ways to write an amount after its sign: "$21.5 million" and "$1,234,567".
-SCALED_AMOUNT = r"\s*\d+\.?\d*\s*[mb]illi?on"
-GROUPED_AMOUNT = r"\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
-SCALED_DOLLARS = rf"\${SCALED_AMOUNT}"
-GROUPED_DOLLARS = rf"\${GROUPED_AMOUNT}"
+# The two ways to write an amount: "$21.5 million" and "$1,234,567".
+SCALED_DOLLARS = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
+GROUPED_DOLLARS = r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
 
 # The lower end of a range, as in "$10–12 million", and a footnote mark, as in "$6[2] million".
 RANGE_START = r"\$.*[-—–](?![a-z])"
@@ -23,7 +21,8 @@ FOOTNOTE = r"\[\d+\]\s*"
 
 def collapse_range(text: Column) -> Column:
     """Reduce a dollar range to its upper end: '$10–12 million' becomes '$12 million'."""
-    return F.regexp_replace(text, java_regex(RANGE_START), r"\$")
+    # The second alternative passes over a line without a range once, instead of once for each dollar sign.
+    return F.regexp_replace(text, java_regex(rf"{RANGE_START}|\$(.*)"), r"\$$1")
 
 
 def strip_citations(text: Column) -> Column:
@@ -57,7 +56,8 @@ def money_in(text: Column, marks: Iterable[str]) -> Column:
     Marks match exactly, and at one position the longer mark wins.
     """
     signs = "|".join(escape(mark) for mark in sorted(marks, key=lambda mark: (-len(mark), mark)))
-    pattern = java_regex(f"({signs})((?iu:{SCALED_AMOUNT}|{GROUPED_AMOUNT}))")
+    amounts = "|".join(form.removeprefix(r"\$") for form in (SCALED_DOLLARS, GROUPED_DOLLARS))
+    pattern = java_regex(f"({signs})((?iu:{amounts}))")
     amount = parse_money(F.regexp_extract(text, pattern, 2))
     return let(
         F.regexp_extract(text, pattern, 1),

@@ -49,7 +49,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return dedup_keep_first(usable, ["kaggle_id"], [recency().desc()])
 
 
-def judge_updates(updates: DataFrame) -> DataFrame:
+def classify_updates(updates: DataFrame) -> DataFrame:
     """Each distinct update with its unreadable ``bad_columns`` and its ``outcome``."""
     outcome = (
         F.when(~holds(F.col("adult").isin(*FLAG_VALUES)), "corrupt")
@@ -64,12 +64,12 @@ def judge_updates(updates: DataFrame) -> DataFrame:
 
 def quarantine_updates(updates: DataFrame, target: Target) -> DataFrame:
     """Store the good updates typed, and the others unchanged with their reasons. Returns every outcome."""
-    judged = checkpoint(judge_updates(updates))
+    classified = checkpoint(classify_updates(updates))
     is_accepted = F.col("outcome") == "accepted"
-    accepted = clean_catalog(judged.where(is_accepted).select(*updates.columns), on_error="null")
+    accepted = clean_catalog(classified.where(is_accepted).select(*updates.columns), on_error="null")
     write_table(accepted, target, ACCEPTED_TABLE, mode="append")
-    write_table(judged.where(~is_accepted), target, QUARANTINE_TABLE, mode="append")
-    return judged.select("update_no", film_id().alias("kaggle_id"), "outcome", "bad_columns")
+    write_table(classified.where(~is_accepted), target, QUARANTINE_TABLE, mode="append")
+    return classified.select("update_no", film_id().alias("kaggle_id"), "outcome", "bad_columns")
 
 
 def change_history(updates: DataFrame) -> DataFrame:

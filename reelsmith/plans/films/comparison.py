@@ -48,7 +48,7 @@ def blank_titles(pairs: DataFrame) -> DataFrame:
 
 
 def missing_infobox_dates(pairs: DataFrame) -> DataFrame:
-    """The pairs that the date check cannot judge, with the ``raw_text`` that gave no date."""
+    """The pairs that the date check cannot cover, with the ``raw_text`` that gave no date."""
     raw_text = flatten_text(raw_cell("release_date")).alias("raw_text")
     undated = filters.filter_nulls(pairs, "release_date_wiki", keep="null")
     return undated.select("catalog_pos", "imdb_id", "title_kaggle", raw_text, "release_date_kaggle")

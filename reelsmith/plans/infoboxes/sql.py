@@ -124,17 +124,17 @@ harmonised AS (
 null_profile AS (
     SELECT column_name, (SELECT count(*) FROM kept) - count(*) FILTER (is_filled) AS n_null
     FROM harmonised GROUP BY column_name),
-judged AS (
+graded AS (
     SELECT *, n_null / (SELECT count(*) FROM kept) AS null_share,
            10 * n_null < 9 * (SELECT count(*) FROM kept) AS survives
     FROM null_profile)"""
 
-INFOBOX_NULL_PROFILE = f"{_NULL_STEPS} SELECT * FROM judged"
+INFOBOX_NULL_PROFILE = f"{_NULL_STEPS} SELECT * FROM graded"
 
 CLEAN_INFOBOXES_PRUNED = f"""{_NULL_STEPS},
 filled AS (
     SELECT pos, coalesce(list(column_name ORDER BY column_name) FILTER (is_filled AND survives), []) AS filled_columns
-    FROM harmonised JOIN judged USING (column_name) GROUP BY pos),
+    FROM harmonised JOIN graded USING (column_name) GROUP BY pos),
 upper_ends AS (SELECT pos, {sql.money_part(sql.collapse_range("raw_text"), 2)} AS upper_end FROM box_offices)
 SELECT pos, imdb_id, filled_columns,
        CASE WHEN list_contains(filled_columns, 'Box office') THEN {sql.money_value("upper_end")} END AS box_office,

@@ -132,6 +132,6 @@ def test_film_identity_clusters(spark, data_dir):
     entries = f"SELECT pos, if(imdb_id SIMILAR TO 'tt[0-9]+', imdb_id, NULL), id FROM ({CLEAN_CATALOG})"
     rows += [("catalog", *row) for row in sql_rows(entries, data_dir)]
     links = [((side, pos), key) for side, pos, *keys in rows for key in (*keys, (side, pos)) if key is not None]
-    clusters = [[node for node in nodes if isinstance(node, tuple)] for nodes in brute_force.components(links)]
-    expected = sorted((*member, *min(members), len(members)) for members in clusters for member in members)
+    clusters = [sorted(node for node in nodes if isinstance(node, tuple)) for nodes in brute_force.components(links)]
+    expected = sorted((*member, *members[0], len(members)) for members in clusters for member in members)
     assert tuples(film_identity_clusters(spark, data_dir)) == expected

@@ -64,10 +64,11 @@ def test_frequent_values(spark, data_dir):
     found = frequent_values(spark, data_dir).collect()
     for name, values in columns.to_pydict().items():
         counts = Counter(str(value) for value in values if value is not None)
+        n_values = counts.total()
         reported = {row.value_text: row for row in found if row.column_name == name}
-        assert {value for value, n in counts.items() if n >= 0.005 * counts.total()} <= set(reported)
+        assert {value for value, n in counts.items() if n >= 0.005 * n_values} <= set(reported)
         for value, row in reported.items():
-            assert row.n_values == counts.total()
+            assert row.n_values == n_values
             assert abs(row.approx_count - counts[value]) <= 0.0025 * row.n_values <= counts[value]
 
 

@@ -1,4 +1,4 @@
-"""The column functions, on worked examples and on random text."""
+"""The column functions, on worked examples and on random text. All of it, corrupt or not, is made up."""
 
 import json
 import re
@@ -179,6 +179,25 @@ def test_money_is_found_where_python_finds_it(spark, texts):
     assert evaluate(spark, money.extract_money, texts) == expected
 
 
+@few_examples
+@given(texts_from("$", "1", "-", "–", "a", "B", " ", "\n", "\r"))
+def test_ranges_collapse_as_the_plain_pattern_says(spark, texts):
+    assert evaluate(spark, money.collapse_range, texts) == [re.sub(money.RANGE_START, "$", text) for text in texts]
+
+
+@few_examples
+@given(texts_from("0", "1", "42", " ", "h", "hours", "rs", "m", ".", "M"))
+def test_duration_parts_are_those_of_the_plain_pattern(spark, texts):
+    matches = (re.search(durations.DURATION, text) for text in texts)
+    expected = [tuple(int(part or 0) for part in match.groups()) if match else (0, 0, 0) for match in matches]
+    assert evaluate(spark, durations.extract_duration_parts, texts) == expected
+
+
+def test_long_texts_are_read_to_their_end(spark):
+    assert evaluate(spark, durations.parse_duration, ["9" * 100_000 + ", 95 min"]) == [95]
+    assert evaluate(spark, money.collapse_range, ["$" * 100_000 + "\n$1-2"]) == ["$" * 100_000 + "\n$2"]
+
+
 @few_examples
 @given(texts_from("{", "}", '{"a":', ',"a":', ',"A":', '"x"', "[", "]", "1", "null", " ", '{"a":1', '{"b":[]}'))
 def test_records_are_read_as_python_reads_them(spark, texts):
