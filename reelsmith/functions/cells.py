@@ -13,16 +13,22 @@ from reelsmith.functions.expressions import let
 
 RECORD_TYPE = "map<string,variant>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def parse_whole_json(text: Column, dtype: str) -> Column:
     """``text`` as ``dtype`` if it is exactly one JSON value of that type, else null.
 
-    Spark ignores whatever follows the first value. Inside an array, such a remainder is a syntax error.
+    By itself, Spark ignores whatever follows the first value and salvages parts of a damaged one. Inside an
+    array such a remainder is a syntax error, and an object around that has room for Spark to flag any error.
     """
-    padded = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{dtype}>", _STRICT_JSON)
-    return let(padded, lambda values: F.when(F.size(values) == 2, F.get(values, 0)))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+
+    def only_value(parsed: Column) -> Column:
+        values = parsed["values"]
+        return F.when(F.isnull(parsed["fault"]) & (F.size(values) == 2), F.get(values, 0))
+
+    return let(F.from_json(wrapped, f"values array<{dtype}>, fault string", _STRICT_JSON), only_value)
 
 
 def parse_record(text: Column) -> Column:

@@ -89,6 +89,27 @@ class TestRecords:
         df = parsed(spark, {"a": None, "c": 1}, {"b": 1, "c": 1, "d": None}, {"A": 1, "c": 1}, {"a": 1})
         assert numbers(records.filter_by_keys(df, any_of=["a", "b"], all_of=["c"], none_of=["d"])) == [0]
 
+    def test_a_damaged_record_is_read_whole_or_not_at_all(self, spark):
+        # One made-up record, with one character removed or put in at every place.
+        whole = '{"a": ["x", 1], "skipped": ["y", null], "A": "z\\n", "a": {"k": [true]}, "b": null}'
+        places = range(len(whole) + 1)
+        texts = [whole[:place] + whole[place + 1 :] for place in places]
+        texts += [whole[:place] + extra + whole[place:] for place in places for extra in 'x1,:"\\\n[]{}']
+        df = table(spark, "n int, record_json string", list(enumerate(texts))).repartition(1)
+
+        def by_python(text):
+            try:
+                return json.loads(text)
+            except ValueError:
+                return {}
+
+        wanted = ["a", "A", "b"]
+        known = records.KnownKeys(wanted)
+        picked = as_dicts(known.parse(df).withColumn("record", known.fold(wanted)))
+        for text, record, cells in zip(texts, as_dicts(records.parse_records(df)), picked, strict=True):
+            assert record == by_python(text), text
+            assert (cells or {}) == {key: record[key] for key in wanted if key in record}, text
+
     def test_folding_moves_keys_out_of_the_record(self, spark):
         folded = records.fold_keys_to_map(parsed(spark, {"a": 1, "b": None, "c": 2}, {"c": 3}), ["a", "b"], "moved")
         assert as_dicts(folded) == [{"c": 2}, {"c": 3}]

@@ -59,6 +59,14 @@ def test_json_files_are_read_as_python_reads_them(spark, data_dir):
     assert {row.file_no for row in reported.collect()} == broken != set()
 
 
+def test_a_json_file_cut_off_anywhere_gives_no_records(spark, tmp_path):
+    whole = '[{"a": ["x", 1], "values": []}, "y", [null], {"b": "]"}]'
+    for length in range(1, len(whole) + 1):
+        (tmp_path / f"{length}_cut.json").write_text(whole[:length])
+    assert [row.file_no for row in read_json_records(spark, str(tmp_path)).collect()] == [len(whole)] * 4
+    assert unreadable_json_files(spark, str(tmp_path)).count() == len(whole) - 1
+
+
 def test_json_lines_in_a_file_without_a_number(spark, tmp_path):
     (tmp_path / "pages.jsonl").write_text('{"a": 1}\n\n{"b": 2}\n')
     rows = tuples(read_json_records(spark, str(tmp_path), lines=True))
