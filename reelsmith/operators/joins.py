@@ -14,12 +14,12 @@ _DAYS_PER_PERIOD = 2048
 _LAST_DAY = "9999-12-31"
 
 
-def splittable(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, in a form that lets adaptive execution split a hot key when they are joined.
+def _unpartitioned(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with the keys passed through a no-op so that Spark forgets how they are partitioned.
 
-    Spark only splits a skewed partition if both sides of the join come straight from a shuffle. A side that
-    was just grouped by the join key would reuse that partitioning, and the hot key would stay in one task.
-    Passing the key through a no-op hides the partitioning. A side small enough to broadcast loses nothing.
+    Adaptive execution splits a hot key only in a join that has its shuffles to itself. A grouping by the same
+    key just before or after the join would share them, and the hot key would stay in one task. So the joins
+    here hide the partitioning of their grouped side and of their result. A broadcast join loses nothing.
     """
     return df.withColumns({key: F.greatest(quoted(key), quoted(key)) for key in keys})
 
@@ -27,7 +27,7 @@ def splittable(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key."""
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(splittable(table, keys), keys, how)
+    return _unpartitioned(rows.join(_unpartitioned(table, keys), keys, how), keys)
 
 
 def join_with_suffixes(
@@ -38,17 +38,16 @@ def join_with_suffixes(
     Null keys match nothing unless ``match_nulls`` is set, since they usually belong to unrelated rows.
     """
     shared = (set(left.columns) & set(right.columns)) - {on}
-    left = splittable(rename_columns(left, {name: name + suffixes[0] for name in shared}), [on])
-    right = rename_columns(right, {name: name + suffixes[1] for name in shared})
-    if not match_nulls:
-        return left.join(right, on)
-    return left.join(rename_columns(right, {on: "_key"}), F.equal_null(quoted(on), "_key")).drop("_key")
+    left = _unpartitioned(rename_columns(left, {name: name + suffixes[0] for name in shared}), [on])
+    right = rename_columns(right, {on: "_key", **{name: name + suffixes[1] for name in shared}})
+    is_match = F.equal_null(quoted(on), "_key") if match_nulls else quoted(on) == F.col("_key")
+    return _unpartitioned(left.join(right, is_match).drop("_key"), [on])
 
 
 def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str, fill: object = None) -> DataFrame:
     """Add the columns of ``right``, without its key, to every row of ``left``. Gaps get ``fill``."""
-    keyed = splittable(rename_columns(right, {right_on: "_key"}), ["_key"])
-    enriched = left.join(keyed, quoted(left_on) == F.col("_key"), "left").drop("_key")
+    keyed = _unpartitioned(rename_columns(right, {right_on: "_key"}), ["_key"])
+    enriched = _unpartitioned(left.join(keyed, quoted(left_on) == F.col("_key"), "left").drop("_key"), [left_on])
     if fill is None:
         return enriched
     return fill_nulls(enriched, [name for name in right.columns if name != right_on], fill)

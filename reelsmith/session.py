@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints are dropped once nothing uses them, so that a long session does not fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Splitting a hot join key is worth the extra shuffle that it sometimes needs.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from reelsmith.session import build_session
+from reelsmith.sources.jdbc import JdbcTarget
 from tests.samples import awkward_tables, write_tables
 
 
@@ -45,6 +47,13 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> JdbcTarget:
+    """An empty database. Spark ships it as a library; it lives in the session's memory and opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return JdbcTarget(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

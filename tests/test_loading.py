@@ -13,7 +13,7 @@ from reelsmith.plans.catalog.sql import UPSERT_CATALOG
 from reelsmith.plans.films.sql import RECONCILE_FILMS
 from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
 from reelsmith.plans.infoboxes.pruning import prune_infoboxes
-from reelsmith.plans.loading.load import run_etl
+from reelsmith.plans.loading.load import build_films, run_etl
 from reelsmith.plans.loading.queries import load_movies_table
 from reelsmith.plans.loading.restart import load_in_steps
 from reelsmith.plans.loading.sql import FILM_LOAD_FULL
@@ -98,6 +98,18 @@ def test_a_load_stopped_after_every_step_stores_each_row_once(spark, sources, ta
     assert_same_table(target.read("ratings"), sources[2])
 
 
+def test_a_database_load_can_be_stopped_and_finished(spark, sources, database, awkward_dir):
+    # The test database cannot store NaN or infinity.
+    ratings = sources[2].where(F.col("rating").isNull() | F.col("rating").between(0.5, 11))
+    assert len(list(islice(load_in_steps(*sources[:2], ratings, database, n_parts=3), 2))) == 2
+    assert 0 < database.count("ratings") < ratings.count()
+    assert [report.table for report in load_in_steps(*sources[:2], ratings, database)] == ["ratings", "ratings"]
+    assert_same_table(database.read("ratings", ratings.schema), ratings)
+    assert_same_table(database.read("movies", build_films(*sources[:2]).schema), run_sql(RECONCILE_FILMS, awkward_dir))
+    with pytest.raises(TableExistsError):
+        run_etl(*sources[:2], ratings, database)
+
+
 def test_lists_survive_a_target_with_scalar_types(spark, data_dir):
     expected = run_sql(RECONCILE_FILMS, data_dir)
     lists = [field.name for field in expected.schema if str(field.type).startswith("list")]

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelsmith.operators import joins
+from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.ordering import number_rows
 from reelsmith.plans.films.reconcile import pair_sources
 from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
@@ -57,6 +59,20 @@ def test_a_hot_film_id_gets_its_counts_in_many_tasks(spark, skewed, small_skew_l
     assert largest_task(movies_with_ratings(skewed, ratings, key="film")) < N_ROWS / 10
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, films: joins.lookup(rows, films, "film"),
+        lambda rows, films: joins.left_enrich(rows, films, "film", "film"),
+        lambda rows, films: joins.join_with_suffixes(films, rows, "film", ("_a", "_b")),
+    ],
+    ids=["lookup", "left_enrich", "join_with_suffixes"],
+)
+def test_a_hot_key_is_split_even_between_two_groupings_by_it(skewed, small_skew_limits, join):
+    joined = join(skewed, skewed.groupBy("film").count())
+    assert "skew=true" in final_plan(dedup_keep_first(joined, ["film"], ["pos"]))
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, small_skew_limits):
     assert largest_task(number_rows(skewed, "n", ["pos"], within=["film"])) < N_ROWS / 6
 

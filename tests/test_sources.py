@@ -3,7 +3,6 @@
 import csv
 import json
 import random
-import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +14,6 @@ from reelsmith import workspace
 from reelsmith.plans.infoboxes.queries import read_infobox_files, widen_infoboxes
 from reelsmith.sources.csv_files import NULL_WORDS, read_csv_table
 from reelsmith.sources.deliveries import unpack_delivery, unpack_files
-from reelsmith.sources.jdbc import JdbcTarget
 from reelsmith.sources.json_files import read_json_records, unreadable_json_files
 from reelsmith.sources.lines import read_body_lines, read_lines
 from reelsmith.sources.snapshots import Snapshots
@@ -129,11 +127,7 @@ def test_quoted_csv_round_trip(spark, tmp_path, ending, quoting):
 class TestTargets:
     @pytest.fixture(params=["folder", "database"])
     def target(self, request, spark, tmp_path):
-        if request.param == "folder":
-            return FolderTarget(spark, str(tmp_path))
-        # Spark ships this database as a library. It lives in the session's memory and opens no port.
-        spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-        return JdbcTarget(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+        return FolderTarget(spark, str(tmp_path)) if request.param == "folder" else request.getfixturevalue("database")
 
     @pytest.fixture
     def rows(self, spark):

@@ -8,7 +8,7 @@ from reelsmith.plans.catalog.updates import QUARANTINE_TABLE
 from reelsmith.plans.films.queries import reconcile_films
 from reelsmith.sources.tables import SCHEMAS, read_table
 from reelsmith.sources.targets import FolderTarget
-from reelsmith.streaming import sql
+from reelsmith.streaming import sinks, sql
 from reelsmith.streaming.feeds import follow
 from reelsmith.streaming.films import CatalogState, CleanInfoboxes
 from reelsmith.streaming.ratings import BATCH_LOG_TABLE, DailyRatings, FilmRatingCounts, RatingsLoader
@@ -65,7 +65,9 @@ def test_film_counts(spark, stream, awkward_dir):
     assert_same_table(sink.read(), run_sql(sql.STREAM_FILM_RATING_COUNTS, awkward_dir))
 
 
-def test_daily_ratings(spark, stream, awkward_dir):
+@pytest.mark.parametrize("small_batch_rows", [0, sinks.SMALL_BATCH_ROWS])
+def test_daily_ratings(spark, stream, awkward_dir, monkeypatch, small_batch_rows):
+    monkeypatch.setattr(sinks, "SMALL_BATCH_ROWS", small_batch_rows)
     sink = stream("ratings", lambda folder: DailyRatings(spark, folder))
     assert_same_table(sink.read().drop("rating_sum"), run_sql(sql.STREAM_DAILY_RATINGS, awkward_dir))
 
