@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.operators.joins import lookup
-from reelsmith.workspace import cached, checkpoint, materialize
+from reelsmith.workspace import Scratch, cached, checkpoint, materialize
 
 NEIGHBOURS_PER_PIECE = 100_000
 EDGES_PER_PARTITION = 2_000_000
@@ -117,10 +117,13 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Beyond" (2014). Chains shrink geometrically, and each step is a minimum per node followed by a join.
     """
     downward = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("neighbour"))
-    edges = materialize(downward.where(F.col("node") != F.col("neighbour")).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("neighbour", "root")
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.table(downward.where(F.col("node") != F.col("neighbour")).distinct())
+        while not _is_star_forest(edges):
+            earlier, halfway = edges, scratch.table(_large_star(edges))
+            edges = scratch.table(_small_star(halfway))
+            scratch.drop(earlier, halfway)
+        return scratch.keep(edges).withColumnRenamed("neighbour", "root")
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ class Folder:
         self._spark = spark
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
-        self._published_here = False
+        self._made_here = False
         self.path: str = self._location.toString()
 
     def __truediv__(self, name: str) -> Folder:
@@ -42,6 +42,7 @@ class Folder:
             raise FileExistsError(self.path)
         self.create()
         self._files.deleteOnExit(self._location)
+        self._made_here = True
 
     def move_to(self, destination: Folder) -> None:
         """Rename the folder, refusing to replace or merge with another one."""
@@ -69,11 +70,11 @@ class Folder:
         except Exception:
             self._files.delete(draft._location, True)
             raise
-        self._published_here = True
+        self._made_here = True
 
     def withdraw(self) -> None:
-        """Remove a folder that this very object has published."""
-        if not self._published_here:
+        """Remove a folder that this very object has published or created as temporary."""
+        if not self._made_here:
             raise PermissionError(f"{self.path} was not written by this run")
         self._files.delete(self._location, True)
-        self._published_here = False
+        self._made_here = False

@@ -23,6 +23,7 @@ MAX_CONCURRENT_JOBS = 8
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 256 * 1024
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,11 +39,15 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under the shared root. It is removed when the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> Folder:
     folder = Folder(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
     folder.create_temporary()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder under the shared root. It is removed when the application ends."""
+    return _new_folder(spark, label).path
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -53,11 +58,52 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` as a scratch table. Unlike a checkpoint, it can be pruned and has a known size."""
-    path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
+    return _store(df, _new_folder(df.sparkSession, "table"))
+
+
+def _store(df: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """A block of steps that gives its disk space back as it goes.
+
+    Within the block, a step's shuffle files are released when the step ends. Tables stored with :meth:`table`
+    are removed when the block ends, so what has to outlive it is stored with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> Scratch:
+        self._was_releasing = self._spark.conf.get(_RELEASE_SHUFFLES)
+        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(_RELEASE_SHUFFLES, self._was_releasing)
+        self.drop(*self._folders)
+
+    def table(self, df: DataFrame) -> DataFrame:
+        folder = _new_folder(self._spark, "table")
+        stored = _store(df, folder)
+        self._folders[stored] = folder
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables of this block that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).withdraw()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table of this block last as long as the application."""
+        del self._folders[table]
+        return table
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` and its partitioning for the length of a block. Lost partitions are recomputed."""
