@@ -70,6 +70,11 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
+    """Adjacent stretches of ``values`` as a column of lists."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values, mask=is_null)
+
+
 def pack(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Adjacent stretches of ``values`` as binary cells, which Spark moves without touching each value."""
     values = np.ascontiguousarray(values)

@@ -22,19 +22,32 @@ from pyspark.sql import functions as F
 from reelsmith.llm.batches import batch_udf
 from reelsmith.llm.columns import unpack_row, valid_text
 from reelsmith.llm.examples import labelled_examples
-from reelsmith.llm.toxicity_features import CERTAIN, Lexicon, dense_features, distinct_terms, undisguise
+from reelsmith.llm.toxicity_features import (
+    CERTAIN,
+    LIKELY,
+    POSSIBLE,
+    STRONG,
+    Lexicon,
+    dense_features,
+    distinct_terms,
+    undisguise,
+)
 from reelsmith.workspace import Scratch
 
 N_FOLDS = 5
 # Common English insults, which count as abusive however few labels there are.
 SEED_WORDS = ("asshole", "bastard", "bitch", "dumbass", "idiot", "imbecile", "jerk", "loser", "moron", "stupid")
-# The log-likelihood ratios from which a term is possibly, likely and certainly a sign of toxicity.
-EVIDENCE = (4.0, 6.0, 10.0)
-# The share of the texts with a term that must be toxic.
-MIN_PRECISION = 0.75
+# What a term needs for each grade: the share of its uses that are in toxic texts, and the log-likelihood ratio of
+# that share against the toxic share of all texts.
+GRADE_BARS = {POSSIBLE: (0.5, 5.0), LIKELY: (0.6, 8.0), STRONG: (0.85, 12.0), CERTAIN: (0.98, 40.0)}
+# A stem counts as used once for each different word that has it, up to this often in one text.
+MAX_USES_PER_TEXT = 4
 
 _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_TASK = 25_000
+_PRIOR_POINTS = 21
+# Each split sees only some features, so that a few examples cannot make the trees rely on a single one.
+_BOOSTING = {"stepSize": 0.25, "maxBins": 64, "featureSubsetStrategy": "onethird", "minInstancesPerNode": 5, "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -95,29 +108,31 @@ def fit_toxicity_model(
         # A fixed order makes the trees the same in every run.
         measured = measured.coalesce(math.ceil(counts.sum() / _EXAMPLES_PER_TASK)).sortWithinPartitions("draw")
         calibrates = F.col("fold") == _CALIBRATION_FOLD
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=tree_depth, stepSize=0.2, maxBins=64, seed=0)
-        trees = booster.fit(measured.where(~calibrates))
+        trees = GBTClassifier(maxIter=n_trees, maxDepth=tree_depth, **_BOOSTING).fit(measured.where(~calibrates))
         return ToxicityModel(lexicon, toxic_share, trees, _calibrate(measured.where(calibrates), trees))
 
 
 def _with_learned_terms(lexicon: Lexicon, examples: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
-    terms_of = batch_udf(examples.sparkSession, distinct_terms, "array<string>")
+    terms_of = batch_udf(examples.sparkSession, distinct_terms, "array<struct<term: string, n_words: bigint>>")
 
-    def without_each_fold(label: int) -> Column:
-        return F.array(*[F.count_if((F.col("label") == label) & (F.col("fold") != n)) for n in range(N_FOLDS + 1)])
-
-    def evidence(toxic: Column, clean: Column) -> Column:
+    def verdict_without(fold: int) -> Column:
+        is_toxic, is_clean = ((F.col("label") == label) & (F.col("fold") != fold) for label in (1, 0))
+        n_uses = F.least("n_words", F.lit(MAX_USES_PER_TEXT))
+        toxic, clean = (F.sum(F.when(counts, n_uses).otherwise(0)) for counts in (is_toxic, is_clean))
         precision = F.try_divide(toxic, toxic + clean)
         against = F.zeroifnull(clean * F.log((1 - precision) / (1 - toxic_share)))
-        is_telling = (precision >= MIN_PRECISION) & (precision > toxic_share) & (toxic > 1)
-        return F.when(is_telling, toxic * F.log(precision / toxic_share) + against).otherwise(0.0)
+        is_telling = (precision > toxic_share) & (F.count_if(is_toxic) > 1)
+        evidence = F.when(is_telling, toxic * F.log(precision / toxic_share) + against)
+        earned = [F.when((precision >= bar[0]) & (evidence >= bar[1]), grade) for grade, bar in GRADE_BARS.items()]
+        return F.struct(F.greatest(F.lit(0), *earned).alias("grade"), evidence.alias("evidence"))
 
-    uses = examples.select("fold", "label", F.explode_outer(terms_of("text")).alias("term")).dropna()
-    terms = uses.groupBy("term").agg(F.zip_with(without_each_fold(1), without_each_fold(0), evidence).alias("evidence"))
-    strongest = F.array_max("evidence")
-    best = terms.where(strongest >= EVIDENCE[0]).orderBy(strongest.desc(), "term").limit(max_terms).collect()
-    grades = np.searchsorted(EVIDENCE, np.reshape([row.evidence for row in best], (-1, N_FOLDS + 1)), "right")
-    return Lexicon([*lexicon.terms, *(row.term for row in best)], np.vstack((lexicon.grades, grades.astype(np.int8))))
+    uses = examples.select("fold", "label", F.inline_outer(terms_of("text"))).dropna()
+    terms = uses.groupBy("term").agg(F.array(*map(verdict_without, range(N_FOLDS + 1))).alias("by_fold"))
+    strongest = F.array_max("by_fold")
+    best = terms.where(strongest["grade"] > 0).orderBy(strongest.desc(), "term").limit(max_terms)
+    learned = best.select("term", "by_fold.grade").collect()
+    grades = np.array([row.grade for row in learned], np.int8).reshape(-1, N_FOLDS + 1)
+    return Lexicon([*lexicon.terms, *(row.term for row in learned)], np.vstack((lexicon.grades, grades)))
 
 
 def _with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -130,7 +145,8 @@ def _with_raw_score(measured: DataFrame, trees: GBTClassificationModel) -> DataF
 
 
 def _calibrate(measured: DataFrame, trees: GBTClassificationModel) -> IsotonicRegressionModel:
-    """Two fixed points at the ends of the scale keep the mapping rising even if the fold has only one kind of text."""
-    ends = measured.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double"), F.col("id").cast("int"))
-    points = _with_raw_score(measured, trees).select("raw_score", "label").union(ends)
+    """A few points on the diagonal hold the mapping near the trees' own estimate where the fold has no texts."""
+    level = F.col("id") / (_PRIOR_POINTS - 1)
+    diagonal = measured.sparkSession.range(_PRIOR_POINTS, numPartitions=1).select(level, level)
+    points = _with_raw_score(measured, trees).select("raw_score", "label").union(diagonal)
     return IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(points)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelsmith.llm.batches import Words, offsets_of, opens_run
+from reelsmith.llm.batches import Words, as_lists, opens_run
 
 # Forms of "you" in English, German, French and Spanish.
 SECOND_PERSON = (
@@ -21,12 +21,12 @@ SECOND_PERSON = (
 # Characters that are written for letters in order to get past a filter.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
 # A word is also looked up by its first letters, so that the lexicon covers forms that it has not seen.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 NEARBY_WORDS = 5
-POSSIBLE, LIKELY, CERTAIN = GRADES = (1, 2, 3)
+POSSIBLE, LIKELY, STRONG, CERTAIN = GRADES = (1, 2, 3, 4)
 
 FEATURES = (
-    *(f"{grade}_{measure}" for grade in ("certain", "likely", "possible") for measure in ("density", "hits")),
+    *(f"{grade}_{kind}" for grade in ("certain", "strong", "likely", "possible") for kind in ("density", "hits")),
     "second_person_rate",
     "aimed_hit_rate",
     "second_person_proximity",
@@ -50,14 +50,17 @@ class Lexicon:
 
 
 def distinct_terms(texts: pa.Array) -> pa.Array:
-    """The distinct words and stems of each text, as the lexicon spells them."""
+    """Each ``term`` of each text as the lexicon spells it, and the ``n_words`` different words that have it."""
     words = Words.of(texts)
-    encoded = pa.concat_arrays(_terms(undisguise(words.spellings)[0])).dictionary_encode()
-    term_no = encoded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, words.spelling_no]
-    cells = np.sort((words.text_no << 32 | term_no)[term_no >= 0])
-    text_no, term_no = np.divmod(cells[opens_run(cells)], 1 << 32)
-    offsets = pa.array(offsets_of(np.bincount(text_no, minlength=len(texts))), pa.int32())
-    return pa.ListArray.from_arrays(offsets, encoded.dictionary.take(term_no))
+    plain = undisguise(words.spellings)[0].dictionary_encode()
+    uses = np.sort(words.text_no << 32 | plain.indices.to_numpy()[words.spelling_no])
+    text_no, word_no = np.divmod(uses[opens_run(uses)], 1 << 32)
+    terms = pa.concat_arrays(_terms(plain.dictionary)).dictionary_encode()
+    term_no = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, word_no]
+    uses, n_words = np.unique((text_no << 32 | term_no)[term_no >= 0], return_counts=True)
+    text_no, term_no = np.divmod(uses, 1 << 32)
+    found = pa.StructArray.from_arrays([terms.dictionary.take(term_no), n_words], ["term", "n_words"])
+    return as_lists(found, np.bincount(text_no, minlength=len(texts)))
 
 
 def dense_features(texts: pa.Array, folds: pa.Array, lexicon: Lexicon) -> pa.Array:
@@ -94,8 +97,7 @@ def dense_features(texts: pa.Array, folds: pa.Array, lexicon: Lexicon) -> pa.Arr
         rate(is_disguised),
         rate(is_disguised & is_hit),
     ]
-    offsets = pa.array(np.arange(len(texts) + 1) * len(columns), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.column_stack(columns).ravel())
+    return as_lists(np.column_stack(columns).ravel(), np.full(len(texts), len(columns)))
 
 
 def undisguise(spellings: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -114,7 +116,8 @@ def _terms(plain: pa.Array) -> list[pa.Array]:
     """The words themselves and their stems, which end in a hyphen. Null where a word is too short."""
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, n), "", "-") for n in STEM_LENGTHS]
     lengths = pc.utf8_length(plain)
-    return [pc.if_else(pc.greater_equal(lengths, n), terms, None) for n, terms in zip((1, *STEM_LENGTHS), (plain, *stems))]
+    is_long_enough = [pc.greater_equal(lengths, n) for n in (1, *STEM_LENGTHS)]
+    return [pc.if_else(exists, terms, None) for exists, terms in zip(is_long_enough, (plain, *stems))]
 
 
 def _distance_to(is_target: np.ndarray, is_origin: np.ndarray, text_no: np.ndarray) -> np.ndarray:
