@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.expressions import finite, holds
-from reelsmith.llm.batches import batch_udf, numbers
+from reelsmith.llm.batches import as_lists, batch_udf, numbers
 from reelsmith.llm.lattice import LatticeHash
 from reelsmith.llm.tiles import compare_in_tiles, local_roots, with_component_ids
 from reelsmith.operators.joins import lookup
@@ -69,7 +69,7 @@ def link_embeddings(
 
 
 def _visits(nodes: DataFrame, lattice: LatticeHash) -> DataFrame:
-    """A row for each cell that a node visits. Every visitor is on the ``left``, and a resident also on the ``right``."""
+    """A row for each cell that a node visits. Visitors are on the ``left``, and residents also on the ``right``."""
     cells_of = batch_udf(nodes.sparkSession, lambda embeddings: _all_cells(embeddings, lattice), "array<bigint>")
     visits = nodes.select("node", F.posexplode_outer(cells_of("embedding")).alias("place", "cell"))
     table, probe = F.floor(F.col("place") / (1 + lattice.n_probes)), F.col("place") % (1 + lattice.n_probes)
@@ -89,7 +89,7 @@ def _all_cells(embeddings: pa.Array, lattice: LatticeHash) -> pa.Array:
     for length in np.unique(lengths):
         units = _unit_vectors(embeddings.filter(lengths == length))
         cells[lengths == length] = np.hstack([lattice.cells(units, table) for table in range(lattice.n_tables)])
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(cells) + 1) * cells.shape[1], pa.int32()), cells.ravel())
+    return as_lists(cells.ravel(), np.full(len(cells), cells.shape[1]))
 
 
 def _link_tile(tile: pa.RecordBatch, lattice: LatticeHash, threshold: float) -> tuple[np.ndarray, ...]:

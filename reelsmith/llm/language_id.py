@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +119,8 @@ def fit_language_model(
     rates = literal_map({size.lang: 1.5 * examples_per_language / max(size.n_texts, 1) for size in sizes}, "double")
     drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
     drawn = drawn.where(F.col("draw") < rates[F.col("lang")]).dropDuplicates(["lang", "draw"])
-    vectorize = batch_udf(docs.sparkSession, lambda texts: _vectors(texts, grams, idf), "columns binary, weights binary")
-    vectors = drawn.select("lang", "draw", vectorize("text").alias("vector")).select("lang", "draw", "vector.*")
+    to_vector = batch_udf(docs.sparkSession, partial(_vectors, grams=grams, idf=idf), "columns binary, weights binary")
+    vectors = drawn.select("lang", "draw", to_vector("text").alias("vector")).select("lang", "draw", "vector.*")
     ranked = vectors.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     examples = ranked.where(F.col("place") <= examples_per_language).groupBy("lang")
     fitted = examples.applyInArrow(

@@ -81,8 +81,10 @@ class TokenSets:
     def _overlap(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         n_words = self._n_ranks // 64 + 1
         bits = np.zeros(len(self._sizes) * n_words, np.uint64)
-        np.add.at(bits, self.holders * n_words + self._ranks // 64, np.uint64(1) << (self._ranks % 64).astype(np.uint64))
+        word, bit = np.divmod(self._ranks, 64)
+        np.add.at(bits, self.holders * n_words + word, np.uint64(1) << bit.astype(np.uint64))
         bits, overlap, step = bits.reshape(-1, n_words), np.zeros(len(one), np.int64), _WORDS_PER_STEP // n_words + 1
         for part in (slice(start, start + step) for start in range(0, len(one), step)):
-            overlap[part] = np.bitwise_count(bits[self.holders[one[part]]] & bits[self.holders[other[part]]]).sum(axis=1)
+            shared = bits[self.holders[one[part]]] & bits[self.holders[other[part]]]
+            overlap[part] = np.bitwise_count(shared).sum(axis=1)
         return overlap

@@ -136,7 +136,7 @@ def _base_failed() -> Column:
 
 
 def _cutoffs(measured: DataFrame, rules: Mapping[str, Rule], spreads: float, min_group_size: int) -> DataFrame:
-    signals = measured.where(~_base_failed()).select("group", *[rule.signal.alias(name) for name, rule in rules.items()])
+    signals = measured.where(~_base_failed()).withColumns({name: rule.signal for name, rule in rules.items()})
     sketches = build_sketches(signals.unpivot("group", list(rules), "rule", "value"), ["group", "rule"], "value")
     sketches = materialize(sketches).withColumn("language", F.struct("group.lang"))
 
