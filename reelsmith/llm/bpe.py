@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelsmith.llm.batches import batch_udf, offsets_of
 from reelsmith.llm.columns import valid_text
 from reelsmith.llm.prefix_bpe import Memo, PrefixTable, Vocabulary
+from reelsmith.operators.columns import evaluate_once
 
 # The pattern that cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,7 +55,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` for the whole ``text`` of every row. Null and empty texts have none. No token is special."""
     to_ids = batch_udf(docs.sparkSession, _Codec(vocabulary).encode_all, "array<int>")
-    return docs.withColumn("token_ids", to_ids(valid_text()))
+    return evaluate_once(docs, "token_ids", to_ids(valid_text()))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -73,7 +74,7 @@ def edit(encoded: DataFrame, vocabulary: Vocabulary, start: Column, end: Column,
     bounds = [F.coalesce(bound.cast("bigint"), F.lit(_END_OF_TEXT)) for bound in (start, end)]
     replacement = F.make_valid_utf8(F.coalesce(replacement, F.lit("")))
     splice = batch_udf(encoded.sparkSession, _Codec(vocabulary).splice_all, "array<int>")
-    return encoded.withColumn("token_ids", splice("token_ids", *bounds, replacement))
+    return evaluate_once(encoded, "token_ids", splice("token_ids", *bounds, replacement))
 
 
 def append(encoded: DataFrame, vocabulary: Vocabulary, suffix: Column) -> DataFrame:
