@@ -13,7 +13,7 @@ from reelsmith.functions.titles import normalise_name
 from reelsmith.operators.crossfit import feature_array, fold_of, out_of_fold_score
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
-from reelsmith.operators.similarity import similar_pairs
+from reelsmith.operators.ordering import ordered_window
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.lists import entry_names
 from reelsmith.plans.films.reconcile import true_matches
@@ -23,27 +23,28 @@ from reelsmith.workspace import materialize, run_concurrently, spread
 N_FOLDS = 2
 MIN_CONFIDENCE = 0.5
 
-# Facts that two rows of one film are likely to share. A block with too many different catalog entries to single
-# out a film gives way to the blocks that further facts split it into. The finest blocks are always used.
-BLOCKING_FACTS = (
-    ("name",),
-    ("name", "year"),
+# Orders in which two rows of one film are likely to lie side by side, even if some fact is missing or differs.
+# A name is also sorted from its end, for misspellings near its start.
+SORT_ORDERS = (
     ("name", "year", "minutes"),
-    ("company", "year"),
+    ("name", "minutes"),
+    ("name", "day"),
+    ("name", "budget"),
+    ("name", "revenue"),
+    ("reversed_name", "year", "minutes"),
     ("company", "year", "minutes"),
     ("day", "minutes"),
     ("year", "minutes", "budget"),
 )
-FINEST_FACTS = ("name", "day", "minutes", "company", "budget", "revenue", "countries", "languages")
-SPLIT_ABOVE = 20
+TIE_BREAKERS = ("name", "year", "minutes", "budget", "revenue", "day", "company", "countries", "languages")
 
 
 def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each film record, the catalog row that a learned model takes for the same film, if it is confident.
 
-    Rows of equal content are compared once. Candidates share some :data:`BLOCKING_FACTS`, and a logistic
-    regression weighs how well they agree. The pairs that title ids establish serve only as labels, and each
-    record is scored by a model that has not seen its label.
+    Rows of equal content are compared once. A logistic regression weighs how well each record agrees with its
+    :func:`candidate_pairs`. The pairs that title ids establish serve only as labels, and each record is scored by
+    a model that has not seen its label.
     """
     records, entries = run_concurrently(opened.sparkSession, materialize, [_records(opened), _entries(catalog)])
     examples = materialize(_examples(records, entries))
@@ -103,7 +104,7 @@ def _examples(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Each record ``profile`` with each of its candidates: their ``features``, ``label`` and ``fold``."""
     distinct = [dedup_keep_first(side, ["profile"], ["pos"]) for side in (records, entries)]
     record_profiles, entry_profiles = run_concurrently(records.sparkSession, materialize, distinct)
-    pairs = _candidates(record_profiles, entry_profiles)
+    pairs = candidate_pairs(record_profiles, entry_profiles)
     pairs = lookup(pairs, _nested(entry_profiles, "kaggle"), "kaggle_profile")
     pairs = lookup(pairs, _nested(record_profiles, "wiki"), "wiki_profile")
 
@@ -138,31 +139,41 @@ def _labels(records: DataFrame, entries: DataFrame) -> DataFrame:
     return true_matches(joined).select("wiki_profile", "kaggle_profile").distinct()
 
 
-def _candidates(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """The pairs of profiles worth scoring. A title that the catalog lacks stands for the ones nearly like it."""
-    name = F.explode_outer("facts.names").alias("name")
-    records, entries = records.select("profile", "facts", name), entries.select("profile", "facts", name)
-    known = entries.select(F.col("name").alias("near_name")).dropna().distinct()
-    unknown = records.select("name").dropna().distinct().join(known, F.col("name") == F.col("near_name"), "left_anti")
-    respelt = lookup(records, similar_pairs(unknown, known, "name", "near_name"), "name", "left")
+def candidate_pairs(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each record's profile with those of the catalog entries next to it in any of the :data:`SORT_ORDERS`.
 
-    wanted = _blocks(respelt.withColumn("name", F.coalesce("near_name", "name")), "wiki_profile")
-    offered = _blocks(entries, "kaggle_profile").distinct()
-    to_split = offered.where(~F.col("is_finest")).groupBy("block").count().where(F.col("count") > SPLIT_ABOVE)
-    pairs = lookup(wanted, lookup(offered, to_split, "block", "left_anti").hint("merge"), "block")
-    return pairs.select("wiki_profile", "kaggle_profile").distinct()
-
-
-def _blocks(named: DataFrame, profile: str) -> DataFrame:
-    """One row for each ``block`` that a profile is in. Only the finest takes profiles with missing facts."""
-
-    def block(facts: tuple[str, ...], required: tuple[str, ...]) -> Column:
-        key = F.when(F.least(F.lit(True), *map(F.isnotnull, required)), F.xxhash64(F.lit(" ".join(facts)), *facts))
-        return F.struct(key.alias("block"), F.lit(facts == FINEST_FACTS).alias("is_finest"))
-
-    blocks = F.array(*[block(facts, facts) for facts in BLOCKING_FACTS], block(FINEST_FACTS, required=("name",)))
-    flat = named.select("profile", "name", "facts.*").withColumn("company", F.explode_outer("companies"))
-    return flat.select(F.col("profile").alias(profile), F.inline(blocks)).dropna()
+    The entry that shares the most leading facts with a record, and comes closest in the next, is always one of its
+    two neighbours. So the rule is the same for a unique title as for one that a million films have, and the number
+    of pairs grows with the number of records alone. The sort is by ranges, which spreads a common title.
+    """
+    cards = _index_cards(records, is_entry=False).union(_index_cards(entries, is_entry=True))
+    n_entries = {"slot": F.col("is_entry").cast("int")}
+    placed = materialize(ordered_window(cards, ["card", "is_entry", "profile"], running_sums=n_entries).drop("card"))
+    either_side = F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
+    wanted = placed.where(~F.col("is_entry")).select(F.col("profile").alias("wiki_profile"), either_side)
+    offered = placed.where("is_entry").select(F.col("profile").alias("kaggle_profile"), "slot")
+    return lookup(wanted, offered, "slot").select("wiki_profile", "kaggle_profile").distinct()
+
+
+def _index_cards(profiles: DataFrame, is_entry: bool) -> DataFrame:
+    """A ``card`` that sorts a profile into each order for which it has the leading facts, once per name."""
+    figures = {name: F.round(name).try_cast("bigint") for name in ("year", "minutes", "budget", "revenue")}
+    texts = {
+        **{name: F.lpad(figure.cast("string"), 12, "0") for name, figure in figures.items()},
+        **{name: F.array_join(F.sort_array(name), ",") for name in ("countries", "languages")},
+        "reversed_name": F.reverse("name"),
+        "day": F.col("day").cast("string"),
+        "company": F.array_min("companies"),
+    }
+
+    def card(number: int, order: tuple[str, ...]) -> Column:
+        facts = [F.coalesce(name, F.lit("")) for name in dict.fromkeys((*order, *TIE_BREAKERS))]
+        is_usable = F.isnotnull(order[0]) & (F.isnotnull(order[1]) | F.lit(number == 0))
+        return F.when(is_usable, F.concat_ws(" ", F.lit(str(number)), *facts))
+
+    cards = F.array_compact(F.array(*[card(number, order) for number, order in enumerate(SORT_ORDERS)]))
+    flat = profiles.select("profile", "facts.*").withColumn("name", F.explode_outer("names")).withColumns(texts)
+    return flat.select("profile", F.lit(is_entry).alias("is_entry"), F.explode(cards).alias("card"))
 
 
 def _agreement(wiki: Column, kaggle: Column) -> list[Column]:
@@ -185,5 +196,6 @@ def _agreement(wiki: Column, kaggle: Column) -> list[Column]:
         closeness(F.date_diff(wiki["day"], kaggle["day"]), 15),
         closeness(wiki["minutes"] - kaggle["minutes"], 3),
         *[closeness(F.log(wiki[name]) - F.log(kaggle[name]), 0.1) for name in ("budget", "revenue")],
+        *[(F.abs(wiki[name] - kaggle[name]) < 1).cast("double") for name in ("minutes", "budget", "revenue")],
         *map(overlap, ("companies", "countries", "languages")),
     ]

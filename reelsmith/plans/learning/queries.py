@@ -46,4 +46,4 @@ def suggest_synonym_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the known and the newly delivered infoboxes that seem to be another name for a field."""
     delivered = read_json_records(spark, unpack_delivery(spark, data_dir, "infobox_files"))
     both = read_table(spark, data_dir, "infoboxes").select("record_json").unionByName(delivered.select("record_json"))
-    return synonyms.suggest_synonyms(parse_records(spread(both)))
+    return synonyms.suggest_synonyms(parse_records(spread(both)), peers=synonyms.describes_film())

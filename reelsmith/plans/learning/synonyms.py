@@ -9,13 +9,13 @@ from reelsmith.functions.cells import flatten_text, render_cell
 from reelsmith.functions.titles import normalise_name
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
-from reelsmith.operators.records import Synonyms, field_of, key_catalog
+from reelsmith.operators.records import Synonyms, field_of, has_any_key
+from reelsmith.operators.similarity import similar_pairs
 from reelsmith.plans.infoboxes import rules
 from reelsmith.workspace import materialize
 
 KNOWN_FIELDS = {**dict.fromkeys(rules.FIELDS.values(), ()), **rules.SYNONYMS, rules.ALT_TITLES: rules.ALT_TITLE_KEYS}
 
-N_ESTABLISHED_KEYS = 100
 N_VALUE_BUCKETS = 1024
 
 # Keys with nearly the same name need only be alike in their values. Other keys must be very much alike.
@@ -26,32 +26,39 @@ ALIKE, VERY_ALIKE = 0.7, 0.9
 MIN_EXCLUSIVITY, MIN_DEVIATIONS = 0.5, 4.0
 
 
-def suggest_synonyms(records: DataFrame, known: Synonyms = KNOWN_FIELDS) -> DataFrame:
+def describes_film() -> Column:
+    """Whether a parsed record is about a film, by any of several keys, since one of them may have been renamed."""
+    return has_any_key([*rules.DIRECTOR_KEYS, "Starring", "Running time"]) & ~has_any_key([rules.SERIES_KEY])
+
+
+def suggest_synonyms(records: DataFrame, known: Synonyms = KNOWN_FIELDS, peers: Column | None = None) -> DataFrame:
     """For each ``key_name`` that seems to be another name for a better established key, that ``similar_key``.
 
     Keys that differ only in case, spaces or punctuation are always proposed. Others must hold similar values,
     and either have nearly the same name or stand in for each other, rarely sharing a record. ``field_name`` is
     the field to file the key under, and ``is_known`` says whether the ``known`` rules do so already.
 
-    The best established keys are the known ones, then the most frequent. Each key is compared with a fixed
-    number of those, never with all other keys.
+    The best established keys are the known ones, then the most frequent. Standing in is measured only among the
+    records for which ``peers`` holds, because pages of different kinds share few keys anyway. Any key can be a
+    partner, but keys meet only through joins on their names and on their commonest words.
     """
     texts = F.transform_values("record", lambda _, cell: F.coalesce(flatten_text(cell), render_cell(cell)))
-    records = materialize(records.select(texts.alias("record")))
-    key, similar_key = F.col("key_name"), F.col("similar_key")
-    standing = F.struct(field_of(key, known).isin(*known).alias("is_known"), "n_records")
-    keys = materialize(key_catalog(records).select(key, standing.alias("standing")))
+    is_peer = F.lit(True) if peers is None else peers
+    records = materialize(records.select(texts.alias("record"), is_peer.alias("is_peer")))
+    n_peers, keys = records.where("is_peer").count(), materialize(_describe_keys(records, known))
 
+    key, similar_key = F.col("key_name"), F.col("similar_key")
     is_respelling = normalise_name(key) == normalise_name(similar_key)
     by_value, by_name, exclusivity = F.col("value_similarity"), F.col("name_similarity"), F.col("exclusivity")
-    candidates = materialize(_compare_values(records, keys).where(is_respelling | (by_value >= ALIKE)))
+    pairs = _pairs_by_name(keys).union(_pairs_by_value(keys, n_peers)).distinct()
+    candidates = materialize(_compare_values(pairs, keys).where(is_respelling | (by_value >= ALIKE)))
 
-    expected = F.col("n_records") * (F.col("n_similar") / records.count())
+    expected = F.col("n_peer_pairs") / max(n_peers, 1)
     shortfall = expected - F.col("n_together")
-    is_significant = shortfall >= MIN_DEVIATIONS * F.sqrt(expected)
+    is_significant = (shortfall > 0) & (shortfall >= MIN_DEVIATIONS * F.sqrt(expected))
     stands_in = (exclusivity >= MIN_EXCLUSIVITY) & (by_value >= VERY_ALIKE)
     proposals = (
-        candidates.join(_meetings(records, candidates), ["key_name", "similar_key"], "left")
+        candidates.join(_meetings(records.where("is_peer"), candidates), ["key_name", "similar_key"], "left")
         .fillna(0, ["n_together"])
         .withColumn("name_similarity", _name_similarity(key, similar_key))
         .withColumn("exclusivity", F.when(is_significant, shortfall / expected).otherwise(0.0))
@@ -67,54 +74,97 @@ def suggest_synonyms(records: DataFrame, known: Synonyms = KNOWN_FIELDS) -> Data
     )
 
 
-def _name_similarity(one: Column, other: Column) -> Column:
-    """One less the share of edits between two keys, ignoring case, punctuation, plurals and a final 'by'."""
+def _stem(key: Column) -> Column:
+    """A key without case, punctuation, plurals and a final 'by'."""
+    singular = F.regexp_replace(F.lower(key), r"ies\b", "y")
+    return normalise_name(F.regexp_replace(singular, r"s\b|\sby\s*\z", ""))
 
-    def stem(key: Column) -> Column:
-        singular = F.regexp_replace(F.lower(key), r"ies\b", "y")
-        return normalise_name(F.regexp_replace(singular, r"s\b|\sby\s*\z", ""))
 
-    longer = F.greatest(F.length(stem(one)), F.length(stem(other)))
-    return F.zeroifnull(1 - F.try_divide(F.levenshtein(stem(one), stem(other)), longer))
+def _name_similarity(one: Column, other: Column) -> Column:
+    """One less the share of edits between the stems of two keys."""
+    longer = F.greatest(F.length(_stem(one)), F.length(_stem(other)))
+    return F.zeroifnull(1 - F.try_divide(F.levenshtein(_stem(one), _stem(other)), longer))
 
 
-def _compare_values(records: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each key with each better established one, and the cosine of the words and word shapes they hold."""
+def _describe_keys(records: DataFrame, known: Synonyms) -> DataFrame:
+    """Each key's ``standing``, ``n_peers`` and unit ``vector`` of hashed words and word shapes, heaviest first."""
+    cells = records.select("is_peer", F.explode("record").alias("key_name", "text"))
     words = F.regexp_replace("text", r"\d+", "9")
     shapes = F.regexp_replace(F.regexp_replace(words, r"\p{Ll}+", "a"), r"\p{Lu}+", "A")
     tokens = F.regexp_extract_all(F.concat_ws(" ", F.lower(words), shapes), F.lit(r"\P{IsWhite_Space}+"), 0)
     length = F.sqrt(F.sum(F.pow("count", 2)).over(Window.partitionBy("key_name")))
-    weights = (
-        records.select(F.explode("record").alias("key_name", "text"))
-        .select("key_name", F.explode(tokens).alias("token"))
-        .groupBy("key_name", _bucket(F.col("token")))
+    vectors = (
+        cells.select("key_name", F.explode(tokens).alias("token"))
+        .groupBy("key_name", F.pmod(F.hash("token"), N_VALUE_BUCKETS).alias("bucket"))
         .count()
-        .select("key_name", "bucket", (F.col("count") / length).alias("weight"))
+        .withColumn("weight", F.col("count") / length)
+        .groupBy("key_name")
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "bucket")), asc=False).alias("vector"))
+    )
+    is_known = field_of(F.col("key_name"), known).isin(*known)
+    standing = F.struct(is_known.alias("is_known"), F.count("*").alias("n_records")).alias("standing")
+    counts = cells.groupBy("key_name").agg(standing, F.count_if("is_peer").cast("double").alias("n_peers"))
+    return counts.join(vectors, "key_name", "left")
+
+
+def _pairs_by_name(keys: DataFrame) -> DataFrame:
+    """Each key with the best established one of its spelling, of its stem, and of each stem within two edits."""
+
+    def leaders(named: DataFrame) -> DataFrame:
+        best = dedup_keep_first(named, ["name"], [F.desc("standing"), "key_name"])
+        return best.select("name", F.col("key_name").alias("similar_key"))
+
+    spelt, stemmed = (keys.withColumn("name", form(F.col("key_name"))) for form in (normalise_name, _stem))
+    # A shorter stem cannot be nearly the same as any other.
+    stems = stemmed.select("name").where(F.length("name") / (F.length("name") + 1) >= NEARLY_SAME_NAME).distinct()
+    near = stemmed.join(similar_pairs(stems, stems.toDF("near_name"), "name", "near_name"), "name", "left")
+    by_stem = lookup(near.withColumn("name", F.coalesce("near_name", "name")), leaders(stemmed), "name")
+    by_spelling = lookup(spelt, leaders(spelt), "name")
+    return by_stem.select("key_name", "similar_key").union(by_spelling.select("key_name", "similar_key"))
+
+
+def _pairs_by_value(keys: DataFrame, n_peers: int) -> DataFrame:
+    """The pairs that could stand in for each other, in both orders. No such pair is missed.
+
+    Their shortfall can be significant only if both are frequent enough. And a key's heaviest words, up to where the
+    rest of its vector is shorter than the required cosine, must include a word of the other.
+    """
+    least_product = MIN_DEVIATIONS**2 * max(n_peers, 1)
+    words = keys.select("key_name", "n_peers", F.inline("vector"))
+    from_here_on = Window.partitionBy("key_name").orderBy("weight", "bucket")
+    signatures = (
+        words.where(F.col("n_peers") ** 2 >= least_product)
+        .withColumn("rest", F.sqrt(F.sum(F.pow("weight", 2)).over(from_here_on)))
+        .where(F.round("rest", 6) >= VERY_ALIKE)
+        .select("bucket", F.col("key_name").alias("frequent_key"), F.col("n_peers").alias("n_frequent"))
     )
-    # A weightless entry for the name lets respellings meet even if their values share nothing.
-    names = keys.select("key_name", _bucket(normalise_name(F.col("key_name"))), F.lit(0.0).alias("weight"))
-    vectors = materialize(weights.unionByName(names).join(keys, "key_name"))
+    met = lookup(words.where(F.col("n_peers") >= MIN_DEVIATIONS**2), signatures, "bucket")
+    met = met.where(F.col("n_peers") * F.col("n_frequent") >= least_product)
+    return met.select("key_name", "frequent_key").union(met.select("frequent_key", "key_name"))
 
-    # Both broadcasts are bounded by the numbers of established keys and of buckets.
-    established = keys.orderBy(F.desc("standing"), "key_name").limit(N_ESTABLISHED_KEYS).select("key_name")
-    anchors = vectors.join(F.broadcast(established), "key_name").select("bucket", F.struct("*").alias("similar"))
+
+def _compare_values(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The pairs whose second key is the better established, with the cosine of their vectors."""
+
+    def weights(vector: str) -> Column:
+        return F.map_from_arrays(f"{vector}.bucket", f"{vector}.weight")
+
+    products = F.map_values(F.map_zip_with(weights("vector"), weights("similar.vector"), lambda _, a, b: a * b))
+    cosine = F.zeroifnull(F.aggregate(F.array_compact(products), F.lit(0.0), lambda total, product: total + product))
+    partners = keys.select(F.col("key_name").alias("similar_key"), F.struct("*").alias("similar"))
     return (
-        vectors.join(F.broadcast(anchors), "bucket")
+        lookup(lookup(pairs, keys, "key_name"), partners, "similar_key")
         .where(F.struct("similar.standing", "key_name") > F.struct("standing", "similar.key_name"))
-        .groupBy(
+        .select(
             "key_name",
-            F.col("standing.n_records").alias("n_records"),
-            F.col("similar.key_name").alias("similar_key"),
-            F.col("similar.standing.n_records").alias("n_similar"),
+            "similar_key",
+            "standing.n_records",
+            (F.col("n_peers") * F.col("similar.n_peers")).alias("n_peer_pairs"),
+            F.round(cosine, 6).alias("value_similarity"),
         )
-        .agg(F.round(F.sum(F.col("weight") * F.col("similar.weight")), 6).alias("value_similarity"))
     )
 
 
-def _bucket(token: Column) -> Column:
-    return F.pmod(F.hash(token), N_VALUE_BUCKETS).alias("bucket")
-
-
 def _meetings(records: DataFrame, candidates: DataFrame) -> DataFrame:
     """The number of records that have both keys of a candidate pair."""
     partners = candidates.groupBy("key_name").agg(F.collect_list("similar_key").alias("partners"))

@@ -135,6 +135,24 @@ def test_matching_sees_through_wrong_links_and_a_very_common_title(spark):
     assert [row[2] for row in tuples(links)] == [*map(samples.title_id, range(240)), None]
 
 
+@pytest.mark.parametrize("n_films", [21, 200])
+def test_films_of_one_title_and_year_are_told_apart_with_few_candidates(spark, n_films):
+    titles = ["Home"] * n_films + [chr(0x4E00 + n) for n in range(150)]
+    records = [
+        samples.infobox(n, {"title": title, "Release date": "1990", "Budget": f"${n + 1} million"})
+        for n, title in enumerate(titles)
+    ]
+    entries = [
+        samples.catalog_row(n, title=title, release_date="1990-01-01", budget=f"{n + 1}000000")
+        for n, title in enumerate(titles)
+    ]
+    opened = open_infoboxes(samples.frame(spark, "infoboxes", samples.infobox_rows(records)))
+    catalog = samples.frame(spark, "film_catalog", samples.catalog_rows(entries))
+    links = matching.link_by_content(opened, catalog)
+    assert [row[2] for row in tuples(links)] == [samples.title_id(n) for n in range(len(titles))]
+    assert matching.candidate_pairs(matching._records(opened), matching._entries(catalog)).count() < 4 * len(titles)
+
+
 def test_rating_shapes_are_tight_and_each_film_has_its_nearest_centre(spark, sample_dir):
     counts = {row[0]: np.array(row[1:11]) for row in sql_rows(RATING_COUNT_PIVOT, sample_dir) if sum(row[1:11]) >= 20}
     rows = queries.cluster_rating_shapes(spark, sample_dir).collect()
@@ -150,6 +168,15 @@ def test_rating_shapes_are_tight_and_each_film_has_its_nearest_centre(spark, sam
 def test_renamed_keys_of_a_delivery_are_proposed(spark, sample_dir):
     proposed = {row.key_name: row.field_name for row in queries.suggest_synonym_keys(spark, sample_dir).collect()}
     assert proposed.items() >= {"Box Office": "Box office", "Length": "Running time"}.items()
+    assert "Born" not in proposed
+
+
+def test_a_rare_respelling_is_proposed_among_many_commoner_keys(spark):
+    chance = random.Random(11)
+    common = {"".join(chance.choices("abcdefghijklmnopqr", k=12)): "x" for _ in range(500)}
+    rows = [common] * 5 + [{"Sound mix": "mono"}] * 2 + [{"Sound Mix": "5.1"}]
+    records = parse_records(samples.frame(spark, "infoboxes", samples.infobox_rows(rows)))
+    assert tuples(synonyms.suggest_synonyms(records).select("key_name", "similar_key")) == [("Sound Mix", "Sound mix")]
 
 
 def test_synonyms_need_like_values_and_either_like_names_or_exclusion(spark):
