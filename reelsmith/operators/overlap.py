@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.expressions import literal_array
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import lookup
 from reelsmith.workspace import materialize, ship_with_tasks
@@ -19,8 +19,9 @@ ship_with_tasks(__name__)
 
 COMPARISONS_PER_BLOCK = 8_000_000
 ITEMS_PER_PIECE = 2_000
+MAX_GIANTS = 4_096
 
-_MASK_BITS = 63
+_COMPARISONS_PER_STEP = 250_000
 _COUNT_COLUMNS = ["item", "other", "n_counted", "n_masked", "size_sum"]
 
 
@@ -40,12 +41,13 @@ def top_overlaps(
     This is a sparse matrix product in blocks. Items are hashed into blocks of about ``block_size``
     comparisons, each member's list of items is sent once to every block that needs it, and a task counts one
     block and returns only its best ``k`` per item. An item too large for one block is sliced by member, and
-    Spark adds up its slices. Lists travel in pieces of about ``piece_size`` items.
+    Spark adds up its slices. Members with more than ``piece_size`` items are counted by bit masks, which are as
+    wide as their number requires. Any beyond ``MAX_GIANTS`` are counted like the rest, from lists cut in pieces.
     """
     edges = materialize(memberships.select(item, member).toDF("item", "member").dropna().distinct())
     degrees = materialize(edges.groupBy("member").agg(F.count("*").alias("degree")))
     long_lists = materialize(degrees.where(F.col("degree") > piece_size))
-    giants = [row.member for row in long_lists.orderBy(F.desc("degree"), "member").take(_MASK_BITS)]
+    giants = [row.member for row in long_lists.orderBy(F.desc("degree"), "member").take(MAX_GIANTS)]
     n_blocks, members_per_slice = _block_layout(degrees.where(~F.col("member").isin(giants)), block_size)
 
     n_slices = F.ceil(F.col("size") / members_per_slice)
@@ -81,21 +83,27 @@ def _block_layout(degrees: DataFrame, block_size: int) -> tuple[int, int]:
 def _with_item_facts(edges: DataFrame, giants: list[int], k: int) -> DataFrame:
     """Add each item's ``size`` and the means to count the ``giants`` without walking their whole lists.
 
-    A member with n items costs n * n comparisons. For the few largest, each item carries a bit ``mask``
+    A member with n items costs n * n comparisons. For the largest, each item carries a bit ``mask``
     instead, and two masks tell how many giants two items share. Among items with one mask, only the ``k`` + 1
     smallest can reach another item's best ``k`` through giants alone. So only those stay listed for the giants,
     and as they are then counted in full, their ``partner_mask`` is 0.
     """
-    giant_no = F.array_position(literal_array(giants).cast("array<bigint>"), F.col("member"))
-    bit = F.when(giant_no > 0, F.pow(2, giant_no - 1).cast("bigint")).otherwise(0)
-    items = materialize(edges.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask")))
+    is_giant, giant_no = F.col("member").isin(giants), F.col("giant_no")
+    numbered = edges.withColumn("giant_no", F.when(is_giant, F.array_position(_numbers(giants), F.col("member")) - 1))
+    bit = F.expr("shiftleft(1L, int(giant_no % 64))")
+    words = [F.zeroifnull(F.bit_or(F.when(F.floor(giant_no / 64) == n, bit))) for n in range(-(-len(giants) // 64))]
+    mask = F.array(*words).cast("array<bigint>").alias("mask")
+    items = materialize(numbered.groupBy("item").agg(F.count("*").alias("size"), mask))
     is_smallest = F.lit(False)
     if giants:
         smallest = top_per_group(items, ["mask"], ["size", "item"], k + 1, "place").select("item", "place")
         items, is_smallest = items.join(smallest, "item", "left"), F.isnotnull("place")
-    return lookup(edges, items, "item").withColumns(
-        {"is_listed": (giant_no == 0) | is_smallest, "partner_mask": F.when(is_smallest, 0).otherwise(F.col("mask"))}
-    )
+    partner_mask = F.when(is_smallest, _numbers([0] * len(words))).otherwise(F.col("mask"))
+    return lookup(edges, items, "item").withColumns({"is_listed": ~is_giant | is_smallest, "partner_mask": partner_mask})
+
+
+def _numbers(values: list[int]) -> Column:
+    return F.from_json(F.lit(str(values)), "array<bigint>")
 
 
 def _routed_lists(placed: DataFrame, long_lists: DataFrame, piece_size: int, with_masks: bool) -> DataFrame:
@@ -132,38 +140,46 @@ class _Lists(NamedTuple):
     masks: np.ndarray
 
 
-def _concatenate(lists: pa.Table) -> _Lists:
+def _masks(lists: pa.ListArray, n_words: int) -> np.ndarray:
+    return lists.flatten().to_numpy().view(np.uint64).reshape(len(lists), n_words)
+
+
+def _concatenate(lists: pa.Table, n_mask_words: int) -> _Lists:
     lists = lists.sort_by("owner")
     items = lists["item"].combine_chunks()
-    encoded = items.flatten().dictionary_encode()
-    codes, ids = encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
-    sizes, masks = np.zeros_like(ids), np.zeros_like(ids)
+    ids, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
+    sizes, masks = np.zeros_like(ids), np.zeros((len(ids), n_mask_words), np.uint64)
     sizes[codes] = lists["size"].combine_chunks().flatten().to_numpy()
-    if "partner_mask" in lists.column_names:
-        masks[codes] = lists["partner_mask"].combine_chunks().flatten().to_numpy()
+    if n_mask_words:
+        masks[codes] = _masks(lists["partner_mask"].combine_chunks().flatten(), n_mask_words)
     bounds = np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])
     return _Lists(lists["owner"].to_numpy(), bounds, codes, ids, sizes, masks)
 
 
 def _count_block(edges: pa.Table, routed: pa.Table, k: int) -> pa.Table:
-    """For each item of one block, count how often every other item occurs in its members' lists."""
-    lists = _concatenate(routed)
-    edge = {name: column.to_numpy() for name, column in zip(edges.column_names, edges.sort_by("item"))}
-    starts = lists.bounds[np.searchsorted(lists.owners, edge["member"], "left")]
-    lengths = lists.bounds[np.searchsorted(lists.owners, edge["member"], "right")] - starts
-
-    found = [np.empty((len(_COUNT_COLUMNS), 0), np.int64)]
-    for item, first, n_members in zip(*np.unique(edge["item"], return_index=True, return_counts=True)):
-        own = slice(first, first + n_members)
-        partners, n_counted = np.unique(lists.codes[_ranges(starts[own], lengths[own])], return_counts=True)
-        other = lists.ids[partners]
-        n_masked = np.bitwise_count(edge["mask"][first] & lists.masks[partners])
-        size_sum = edge["size"][first] + lists.sizes[partners]
-        keep = np.flatnonzero(other != item)
-        if not edge["is_sliced"][first] and len(keep) > k:
-            similarity = (n_counted + n_masked) / (size_sum - n_counted - n_masked)
-            keep = keep[_greatest(similarity[keep], other[keep], k)]
-        found.append(np.stack([np.full(len(keep), item), other[keep], n_counted[keep], n_masked[keep], size_sum[keep]]))
+    """For each item of one block, count how often every other item occurs in its members' lists.
+
+    A step counts as many whole items at once as fit in the processor's cache.
+    """
+    edges, n_mask_words = edges.sort_by("item"), len(edges["mask"][0])
+    lists, members = _concatenate(routed, n_mask_words), edges["member"].to_numpy()
+    starts = lists.bounds[np.searchsorted(lists.owners, members, "left")]
+    lengths = lists.bounds[np.searchsorted(lists.owners, members, "right")] - starts
+    ids, firsts, item_no = np.unique(edges["item"].to_numpy(), return_index=True, return_inverse=True)
+    sizes, is_sliced = (edges[name].to_numpy()[firsts] for name in ("size", "is_sliced"))
+    masks = _masks(edges["mask"].take(firsts).combine_chunks(), n_mask_words)
+    _, opens_step = np.unique(np.cumsum(lengths)[firsts] // _COMPARISONS_PER_STEP, return_index=True)
+
+    found = []
+    for step in (slice(*ends) for ends in pairwise([*firsts[opens_step], len(edges)])):
+        pairs = np.repeat(item_no[step] << 32, lengths[step]) | lists.codes[_ranges(starts[step], lengths[step])]
+        pairs, n_counted = np.unique(pairs, return_counts=True)
+        own, partner = pairs >> 32, pairs & 0xFFFFFFFF
+        n_masked = np.bitwise_count(masks[own] & lists.masks[partner]).sum(axis=1, dtype=np.int64)
+        item, other, size_sum = ids[own], lists.ids[partner], sizes[own] + lists.sizes[partner]
+        similarity = (n_counted + n_masked) / (size_sum - n_counted - n_masked) * (item != other)
+        keep = (item != other) & (is_sliced[own] | _is_among_greatest(similarity, own, k))
+        found.append(np.stack([column[keep] for column in (item, other, n_counted, n_masked, size_sum)]))
     return pa.table(list(np.hstack(found)), names=_COUNT_COLUMNS)
 
 
@@ -173,7 +189,13 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])
 
 
-def _greatest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the ``k`` greatest scores, with ties going to the lower id."""
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-    return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]
+def _is_among_greatest(scores: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    """Whether each score, from 0 to 1, is one of the ``k`` greatest in its run of ``groups``. Ties go to the first."""
+    # One fast sort of rounded scores leaves few contenders for the exact one.
+    rounded = groups << 32 | ((1 - scores) * 0xFFFFFFFF).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(groups, prepend=-1))
+    lengths = np.diff(firsts, append=len(groups))
+    contenders = np.flatnonzero(rounded <= np.repeat(np.sort(rounded)[firsts + np.minimum(lengths, k) - 1], lengths))
+    contenders = contenders[np.lexsort((-scores[contenders], groups[contenders]))]
+    ranks = np.arange(len(contenders)) - np.searchsorted(groups[contenders], groups[contenders])
+    return np.bincount(contenders[ranks < k], minlength=len(groups)) > 0

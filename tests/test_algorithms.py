@@ -79,7 +79,15 @@ def test_top_overlaps_with_a_hot_item_and_very_active_members(spark, sizes):
     assert tuples(found) == brute_force.top_overlaps(rows, k=3)
 
 
-@pytest.mark.parametrize("tier_size", [150, 1_000])
+def test_top_overlaps_with_more_very_active_members_than_a_word_has_bits(spark):
+    chance = random.Random(7)
+    rows = [(item, giant) for giant in range(130) for item in range(80) if chance.random() < 0.7]
+    rows += [(chance.randrange(90), chance.randrange(200, 260)) for _ in range(200)]
+    found = top_overlaps(table(spark, "film bigint, user bigint", rows), "film", "user", k=3, piece_size=30)
+    assert tuples(found) == brute_force.top_overlaps(rows, k=3)
+
+
+@pytest.mark.parametrize("tier_size", [7, 150, 1_000])
 def test_the_best_unseen_items_equal_a_full_ranking(spark, tier_size):
     chance = np.random.default_rng(6)
     tastes, traits, offsets = chance.normal(0, 0.5, (40, 3)), chance.normal(0, 0.5, (400, 3)), chance.normal(size=400)
