@@ -29,12 +29,6 @@ def is_unreadable(text: Column, dtype: str) -> Column:
     return F.isnotnull(text) & F.isnull(read_as(text, dtype))
 
 
-def cast_strict(text: Column, dtype: str) -> Column:
-    """``text`` as ``dtype``, failing the job when an unreadable value is evaluated. Null passes."""
-    failure = F.raise_error(F.format_string(f"'%s' is not readable as {dtype}", text))
-    return F.coalesce(read_as(text, dtype), F.when(F.isnotnull(text), failure))
-
-
 def coerce_numeric(text: Column, default: float | None = None) -> Column:
     """``text`` as a number, with ``default`` for null and unreadable values."""
     return F.coalesce(read_as(text, "double"), F.lit(default))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsmith.functions.casts import cast_strict
 from reelsmith.functions.expressions import let, literal_array
 from reelsmith.functions.patterns import first_match, java_regex
 
@@ -50,11 +49,6 @@ def date_in(text: Column) -> Column:
     return parse_mixed_date(extract_date_text(text))
 
 
-def parse_iso_date(text: Column) -> Column:
-    """A day written yyyy-MM-dd, failing the job on any other text."""
-    return cast_strict(text, "date")
-
-
 def is_calendar_time(seconds: Column) -> Column:
     """Whether epoch seconds fall in the years 1 to 9999."""
     return seconds.between(START_OF_YEAR_1, END_OF_YEAR_9999)

@@ -13,8 +13,6 @@ from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import Order, number_rows, ordered_window
 from reelsmith.workspace import checkpoint, collect_at_most
 
-MAX_PIVOT_VALUES = 1_000
-
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Order, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
@@ -41,17 +39,23 @@ def pivot_label(value: object) -> str:
 
 
 def pivot_counts(
-    df: DataFrame, key: str, column: str, counted: str, values: Sequence | None = None, other: str | None = None
+    df: DataFrame,
+    key: str,
+    column: str,
+    counted: str,
+    values: Sequence | None = None,
+    other: str | None = None,
+    max_values: int = 1_000,
 ) -> DataFrame:
     """One row per ``key``, and for each value of ``column`` the number of non-null ``counted`` values.
 
     Rows with a null or NaN key or value are left out, and empty cells are 0. Without ``values``, those in the
-    data are taken in ascending order. ``other`` names an extra column for all values not listed. Conditional
-    counts need one shuffle where ``GroupedData.pivot`` needs two.
+    data are taken in ascending order, and more than ``max_values`` are an error. ``other`` names an extra column
+    for all values not listed. Conditional counts need one shuffle where ``GroupedData.pivot`` needs two.
     """
     rows = df.dropna(subset=[key, column])
     if values is None:
-        values = sorted(collect_at_most(rows.select(column).distinct(), MAX_PIVOT_VALUES))
+        values = sorted(collect_at_most(rows.select(column).distinct(), max_values))
     cells = {pivot_label(value): F.col(column) == value for value in values}
     if len(cells) < len(values):
         raise ValueError(f"some values of {column} would share a column name")

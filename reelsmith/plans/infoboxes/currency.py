@@ -17,26 +17,25 @@ from reelsmith.workspace import collect_at_most
 
 DOLLAR = "$"
 MONEY_COLUMNS = ("box_office", "budget")
-MAX_CURRENCIES = 5_000
 
 
-def _currency_marks(fx_rates: DataFrame) -> set[str]:
+def _currency_marks(fx_rates: DataFrame, max_marks: int) -> set[str]:
     marks = fx_rates.where(F.col("mark") != "").select("mark").distinct()
-    return {DOLLAR, *collect_at_most(marks, MAX_CURRENCIES)}
+    return {DOLLAR, *collect_at_most(marks, max_marks)}
 
 
-def money_in_dollars(opened: DataFrame, fx_rates: DataFrame) -> DataFrame:
+def money_in_dollars(opened: DataFrame, fx_rates: DataFrame, max_marks: int = 5_000) -> DataFrame:
     """One row per record and money field with an amount: its ``mark``, ``amount`` and value in ``usd``.
 
     The rate is the currency's last known one on the film's release date. Without a date or such a rate,
-    ``usd_per_unit`` and ``usd`` are null.
+    ``usd_per_unit`` and ``usd`` are null. The marks form one pattern, so more than ``max_marks`` are an error.
     """
     texts = {PARSED_FIELDS[column]: [flatten_text(raw_cell(column)).alias("text")] for column in MONEY_COLUMNS}
     cells = opened.withColumn("released", date_in(flatten_text(raw_cell("release_date")))).select(
         "pos", "released", labelled_rows("field_name", texts)
     )
     amounts = (
-        evaluate_once(cells, "money", money_in(F.col("text"), _currency_marks(fx_rates)))
+        evaluate_once(cells, "money", money_in(F.col("text"), _currency_marks(fx_rates, max_marks)))
         .where(F.isnotnull("money"))
         .select("pos", "field_name", "released", "money.*")
     )

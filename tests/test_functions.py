@@ -6,7 +6,6 @@ from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings as hypothesis_settings, strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from reelsmith.functions import casts, cells, dates, durations, entries, money, patterns, titles
@@ -117,13 +116,6 @@ def test_readable_text(spark, settings, ansi, dtype, readable, unreadable):
     check(spark, lambda text: F.struct(casts.read_as(text, dtype), casts.is_unreadable(text, dtype)), cases)
 
 
-def test_strict_casts_pass_null_and_name_the_bad_value(spark):
-    check(spark, lambda text: casts.cast_strict(text, "bigint"), {"1": 1, None: None})
-    check(spark, dates.parse_iso_date, {"1990-07-04": date(1990, 7, 4)})
-    with pytest.raises(SparkRuntimeException, match="'soon' is not readable as date"):
-        evaluate(spark, dates.parse_iso_date, ["1990-07-04", "soon"])
-
-
 def test_flags_numbers_ids_and_titles(spark):
     check(spark, casts.parse_flag, {"True": True, "true": False, None: False})
     check(spark, lambda text: casts.coerce_numeric(text, 0.0), {"1.5": 1.5, "x": 0, None: 0})
