@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelsmith.sources.targets import TableExistsError, Target, nested_from_json, nested_to_json
+from reelsmith.workspace import Scratch
 
 PARTS_TABLE = "loaded_parts"
 
@@ -22,8 +23,9 @@ class JdbcTarget(Target):
     ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``numPartitions``.
 
     Spark commits each partition on its own, so a failed job leaves some rows behind and a retried task can
-    add its rows twice. Every write therefore fills a draft table, checks its row count, and only then copies
-    it to the real table in one transaction.
+    add its rows twice. Every write therefore fills a draft table, checks its row count, and only then, in one
+    transaction, renames it to be the table or copies it into the table that is there. To bound the size of those
+    transactions, load in steps.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
@@ -68,24 +70,38 @@ class JdbcTarget(Target):
 
     def _load(self, table: str, rows: DataFrame, is_new: bool, part: str | None = None) -> int:
         columns = ", ".join(self._dialect.quoteIdentifier(name) for name in rows.columns)
-        with self._draft(rows) as draft:
-            n_sent, n_stored = rows.count(), self.count(draft)
+        with self._draft(rows) as (draft, n_sent):
+            n_stored = self.count(draft)
             if n_sent != n_stored:
                 raise RuntimeError(f"sent {n_sent} rows but the database holds {n_stored}; nothing was loaded")
             with self._transaction() as connection:
                 if part is not None:
                     _prepare(connection, f"INSERT INTO {PARTS_TABLE} VALUES (?)", f"{table}/{part}").execute()
-                if is_new:
-                    _prepare(connection, f"CREATE TABLE {table} AS SELECT * FROM {draft} WITH NO DATA").execute()
-                _prepare(connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {draft}").execute()
+                copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {draft}"
+                _prepare(connection, self._renaming(connection, draft, table) if is_new else copy).execute()
         return n_stored
 
+    def _renaming(self, connection, old: str, new: str) -> str:
+        """The database's own statement for renaming a table."""
+        jvm, is_upper = self._spark._jvm, connection.getMetaData().storesUpperCaseIdentifiers()
+        no_schema = self._spark.sparkContext._gateway.new_array(jvm.String, 0)
+        identifier = jvm.org.apache.spark.sql.connector.catalog.Identifier.of
+        names = (name.upper() if is_upper else name for name in (old, new))
+        return self._dialect.renameTable(*[identifier(no_schema, name) for name in names])
+
     @contextmanager
-    def _draft(self, rows: DataFrame) -> Iterator[str]:
+    def _draft(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
+        """Write the rows to a new table, give its name and their number, and drop that table afterwards.
+
+        Spark's JDBC writer reports no count. The rows are therefore computed once into Parquet, which holds one.
+        """
         draft = f"draft_{uuid.uuid4().hex}"
         try:
-            nested_to_json(rows).write.format("jdbc").options(**self._options, dbtable=draft).save()
-            yield draft
+            with Scratch(self._spark) as scratch:
+                computed = scratch.table(nested_to_json(rows))
+                computed.write.format("jdbc").options(**self._options, dbtable=draft).save()
+                n_sent = computed.count()
+            yield draft, n_sent
         finally:
             if self.exists(draft):
                 with self._transaction() as connection:

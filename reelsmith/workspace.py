@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import ClassVar, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +75,25 @@ class Scratch:
     are removed when the block ends, so what has to outlive it is stored with :func:`materialize`.
     """
 
+    # Blocks may nest or run side by side. Each session's list starts with its own setting and has an entry per block.
+    _open_blocks: ClassVar[dict[SparkSession, list[str]]] = {}
+    _lock = threading.Lock()
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folders: dict[DataFrame, Folder] = {}
 
     def __enter__(self) -> Scratch:
-        self._was_releasing = self._spark.conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        with self._lock:
+            self._open_blocks.setdefault(self._spark, []).append(self._spark.conf.get(_RELEASE_SHUFFLES))
+            self._spark.conf.set(_RELEASE_SHUFFLES, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._was_releasing)
+        with self._lock:
+            self._spark.conf.set(_RELEASE_SHUFFLES, self._open_blocks[self._spark].pop())
+            if not self._open_blocks[self._spark]:
+                del self._open_blocks[self._spark]
         self.drop(*self._folders)
 
     def table(self, df: DataFrame) -> DataFrame:
@@ -135,6 +144,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * _ROW_GROUP_BYTES / 2 else df
 
 
+def with_fixed_partitions(df: DataFrame) -> DataFrame:
+    """The same rows, still lazy, but cut into the same partitions every time that they are read.
+
+    Spark plans a file scan anew for each use, by the number of executors it then has, which would change row ids.
+    """
+    spark, planned = df.sparkSession, df._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, df._jdf.schema(), False), spark)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so that executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
