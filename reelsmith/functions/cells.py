@@ -10,40 +10,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelsmith.functions.expressions import let
+from reelsmith.functions.json_text import last_entry_per_key, parse_object
 
 RECORD_TYPE = "map<string,variant>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-
-
-def parse_whole_json(text: Column, dtype: str) -> Column:
-    """``text`` as ``dtype`` if it is exactly one JSON value of that type, else null.
-
-    By itself, Spark ignores whatever follows the first value and salvages parts of a damaged one. Inside an
-    array such a remainder is a syntax error, and an object around that has room for Spark to flag any error.
-    """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(F.isnull(parsed["fault"]) & (F.size(values) == 2), F.get(values, 0))
-
-    return let(F.from_json(wrapped, f"values array<{dtype}>, fault string", _STRICT_JSON), only_value)
-
 
 def parse_record(text: Column) -> Column:
     """The record in ``text``. Of a repeated key the last counts; text that is no object has no keys."""
-    record = let(parse_whole_json(text, RECORD_TYPE), _last_cell_per_key)
+    record = let(parse_object(text, RECORD_TYPE), _last_cell_per_key)
     return F.coalesce(record, F.create_map().cast(RECORD_TYPE))
 
 
 def _last_cell_per_key(record: Column) -> Column:
-    keys, n_keys = F.map_keys(record), F.size(record)
-    last_entries = F.filter(
-        F.map_entries(record),
-        lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == n_keys - index,
-    )
-    return F.when(F.size(F.array_distinct(keys)) < n_keys, F.map_from_entries(last_entries)).otherwise(record)
+    keys = F.map_keys(record)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(record)
+    return F.when(has_repeats, last_entry_per_key(keys, F.map_values(record))).otherwise(record)
 
 
 def has_value(cell: Column) -> Column:

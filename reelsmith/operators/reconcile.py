@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from reelsmith.functions.expressions import quoted
 from reelsmith.operators.columns import drop_columns
 from reelsmith.operators.filters import within_bounds
-from reelsmith.operators.shaping import summarise_each
+from reelsmith.operators.shaping import labelled_rows, stack_tables, summarise_each
+from reelsmith.workspace import checkpoint
 
 
 class Comparison(NamedTuple):
@@ -65,3 +66,27 @@ def date_agreement(df: DataFrame, left: str, right: str) -> DataFrame:
     return df.groupBy(year_gap.alias("year_gap")).agg(
         F.count("*").alias("n_pairs"), F.count_if(quoted(left) == quoted(right)).alias("n_same_day")
     )
+
+
+def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key whose rows differ between two tables in value or in number, as 'added', 'removed' or 'changed'.
+
+    Keys may repeat, and null equals null. ``changed_columns`` names the columns whose distinct values differ.
+    """
+    columns, n_old, n_new = [name for name in old.columns if name not in keys], F.sum("n_old"), F.sum("n_new")
+    key = F.struct(*keys).alias("key")
+    both = stack_tables("side", {"old": old, "new": new}).groupBy(key, F.struct(*columns).alias("row"))
+    rows = checkpoint(both.agg(*[F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("old", "new")]))
+
+    cells = {name: [F.to_json(F.array(F.col("row")[name])).alias("value")] for name in columns}
+    values = rows.select("key", "n_old", "n_new", labelled_rows("column", cells)).groupBy("key", "column", "value")
+    one_sided = values.agg(F.least(n_old, n_new).alias("n_on_both_sides")).where(F.col("n_on_both_sides") == 0)
+    changed = one_sided.groupBy("key").agg(F.sort_array(F.collect_set("column")).alias("columns"))
+
+    differs = F.bool_or(F.col("n_old") != F.col("n_new")).alias("differs")
+    totals = rows.groupBy("key").agg(differs, n_old.alias("n_old"), n_new.alias("n_new")).where("differs")
+    change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
+    changed_columns = F.coalesce(F.when(change == "changed", F.col("columns")), F.array())
+    return totals.join(changed, "key", "left").select(
+        "key.*", change.alias("change"), "n_old", "n_new", changed_columns.alias("changed_columns")
+    )

@@ -8,23 +8,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelsmith.functions.cells import parse_record, parse_whole_json, render_cell
+from reelsmith.functions.cells import parse_record, render_cell
 from reelsmith.functions.expressions import backticked, literal_array, literal_map, quoted
+from reelsmith.functions.json_text import parse_object
 from reelsmith.operators.columns import evaluate_once
 
 # For each field, its other names from the strongest to the weakest. The field's own name ranks last.
 Synonyms = Mapping[str, Sequence[str]]
 
-MAX_KEY_COLUMNS = 2_000
-OVERFLOW_COLUMN = "other_cells"
-
 
 class KnownKeys:
     """Reads a fixed set of keys straight into one variant column each, skipping all other cells.
@@ -35,10 +33,14 @@ class KnownKeys:
     def __init__(self, keys: Iterable[str]):
         self._columns = {key: f"key_{name}" for key, name in column_names(dict.fromkeys(keys)).items()}
 
-    def parse(self, df: DataFrame, column: str = "record_json") -> DataFrame:
-        """Add the keys' columns. As in ``evaluate_once``, a generator keeps filters from parsing again."""
+    @cached_property
+    def _cells(self) -> Column:
         fields = ",".join(f"{backticked(key)}:variant" for key in self._columns)
-        parsed = df.withColumn("_cells", parse_whole_json(F.col(column), f"struct<{fields}>"))
+        return parse_object(F.col("record_json"), f"struct<{fields}>", any_key=next(iter(self._columns)))
+
+    def parse(self, df: DataFrame) -> DataFrame:
+        """Add the keys' columns. As in ``evaluate_once``, a generator keeps filters from parsing again."""
+        parsed = df.withColumn("_cells", self._cells)
         return parsed.select(*df.columns, F.inline(F.array("_cells")).alias(*self._columns.values()))
 
     def first_present(self, keys: Iterable[str]) -> Column:
@@ -160,23 +162,18 @@ def key_columns(table: DataFrame) -> dict[str, str]:
     return {field.metadata["key"]: field.name for field in table.schema if "key" in field.metadata}
 
 
-def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, max_columns: int = MAX_KEY_COLUMNS) -> DataFrame:
+def records_to_table(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Replace ``record`` by one text column per key: a string as it is, any other value as JSON, else null.
 
     Each column's metadata holds its exact key. Without ``keys``, all keys found are taken, the most frequent
-    first. Should there be more than ``max_columns``, the rest go into the map column ``other_cells``.
+    first. The keys are then collected, since they make up the schema.
     """
-    overflow = []
     if keys is None:
-        found = key_catalog(df).orderBy(F.desc("n_records"), "key_name").take(max_columns + 1)
-        keys = [row.key_name for row in found[:max_columns]]
-        if len(found) > max_columns:
-            rest = F.map_filter("record", lambda key, _: ~key.isin(*keys))
-            overflow.append(F.transform_values(rest, lambda _, cell: render_cell(cell)).alias(OVERFLOW_COLUMN))
+        keys = [row.key_name for row in key_catalog(df).orderBy(F.desc("n_records"), "key_name").collect()]
     others = [name for name in df.columns if name != "record"]
-    names = column_names(keys, taken=[*others, OVERFLOW_COLUMN])
+    names = column_names(keys, taken=others)
     by_key = StructType([StructField(key, StringType()) for key in names])
     by_name = StructType([StructField(name, StringType(), metadata={"key": key}) for key, name in names.items()])
     # The JSON reader places each cell by a hash of its key, where a lookup per column would search the record.
     cells = F.from_json(F.to_json("record"), by_key).cast(by_name)
-    return df.withColumn("_cells", cells).select(*map(quoted, others), "_cells.*", *overflow)
+    return df.withColumn("_cells", cells).select(*map(quoted, others), "_cells.*")

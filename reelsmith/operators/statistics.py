@@ -17,10 +17,15 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _HISTOGRAM_SCHEMA = "bin_no int, lower_edge double, upper_edge double, n_values bigint"
 
 
-def numeric_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The finite values of the columns as ``(column_name, value)``. Several tables' values can be united."""
-    numbers = df.select(*[finite(quoted(name).cast("double")).alias(name) for name in columns])
-    return numbers.unpivot([], [quoted(name) for name in columns], "column_name", "value").dropna()
+def numeric_values(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The finite values of the columns as ``column_name`` and ``value``. Several tables' values can be united.
+
+    A row stands for ``n`` values: one, or as many as its ``weight`` column says if the table is already counted.
+    """
+    n = (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_n")
+    numbers = df.select(n, *[finite(quoted(name).cast("double")).alias(name) for name in columns])
+    values = numbers.unpivot("_n", [quoted(name) for name in columns], "column_name", "value")
+    return values.withColumnRenamed("_n", "n").dropna()
 
 
 def describe_values(values: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -30,7 +35,7 @@ def describe_values(values: DataFrame, names: Sequence[str]) -> DataFrame:
     first, and a distributed running sum of those counts tells which of them stand at the quartiles.
     """
     value, n, n_values = F.col("value"), F.col("n"), F.col("n_values")
-    counts = checkpoint(values.groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    counts = checkpoint(values.groupBy("column_name", "value").agg(F.sum(n).alias("n")))
     totals = counts.groupBy("column_name").agg(
         F.sum(n).alias("n_values"), (F.sum(value * n) / F.sum(n)).alias("mean_value")
     )
@@ -61,20 +66,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return describe_values(numeric_values(df, columns), columns)
 
 
-def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
+def histogram(df: DataFrame, column: str, bins: int = 10, weight: str | None = None) -> DataFrame:
     """Count a column's finite values in equal-width bins from its least to its greatest.
 
     Each bin holds its lower edge, and the last its upper edge too. Empty bins are returned. A constant column
     is given a range of one around its value, and a column without values has no bins.
     """
-    values = numeric_values(df, [column])
+    values = numeric_values(df, [column], weight)
     low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None:
         return df.sparkSession.createDataFrame([], _HISTOGRAM_SCHEMA)
     if low == high:
         low, high = low - 0.5, high + 0.5
     edges = [low + index * (high - low) / bins for index in range(bins)] + [high]
-    n_from_edge = [F.count_if(F.col("value") >= edge) for edge in edges[:-1]] + [F.lit(0)]
+    n_from_edge = [F.sum(F.when(F.col("value") >= edge, F.col("n")).otherwise(0)) for edge in edges[:-1]] + [F.lit(0)]
     counts = {
         index + 1: [
             F.lit(edges[index]).alias("lower_edge"),

@@ -10,7 +10,6 @@ from reelsmith.operators.shaping import stack_tables
 from reelsmith.plans.catalog import cleaning, lists, repair, updates
 from reelsmith.sources.csv_files import read_csv_table
 from reelsmith.sources.deliveries import unpack_delivery
-from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.tables import CATALOG_COLUMNS, read_table
 from reelsmith.sources.targets import scratch_target, write_table
 from reelsmith.workspace import run_concurrently, scratch_folder
@@ -71,7 +70,7 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalog and merge the updates into it. They are offered twice, as after a retry."""
-    table = updates.stored_catalog(Snapshots(spark, scratch_folder(spark, "catalog")))
+    table = updates.stored_catalog(spark, scratch_folder(spark, "catalog"))
     table.start(updates.first_row_per_id(read_table(spark, data_dir, "film_catalog")))
     delivery = read_table(spark, data_dir, "catalog_updates")
     table.apply(delivery)

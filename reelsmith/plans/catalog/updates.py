@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.functions.casts import read_as
@@ -15,8 +15,8 @@ from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import ordered_window
 from reelsmith.operators.shaping import single_row
 from reelsmith.plans.catalog.cleaning import CATALOG_TYPES, FLAG_VALUES, clean_catalog
-from reelsmith.sources.snapshots import Snapshots
-from reelsmith.sources.targets import Target, write_table
+from reelsmith.sources.snapshots import BUCKET_BYTES, Snapshots
+from reelsmith.sources.targets import Target, append_once
 from reelsmith.workspace import checkpoint, materialize
 
 ACCEPTED_TABLE = "accepted_updates"
@@ -63,12 +63,17 @@ def classify_updates(updates: DataFrame) -> DataFrame:
 
 
 def quarantine_updates(updates: DataFrame, target: Target) -> DataFrame:
-    """Store the good updates typed, and the others unchanged with their reasons. Returns every outcome."""
+    """Store the good updates typed, and the others unchanged with their reasons. Returns every outcome.
+
+    A delivery is known by its update numbers, so offering it again stores only what an earlier attempt did not.
+    """
     classified = checkpoint(classify_updates(updates))
+    n_updates, digest = classified.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("update_no")))).first()
+    delivery = f"{n_updates}-{digest}"
     is_accepted = F.col("outcome") == "accepted"
     accepted = clean_catalog(classified.where(is_accepted).select(*updates.columns), on_error="null")
-    write_table(accepted, target, ACCEPTED_TABLE, mode="append")
-    write_table(classified.where(~is_accepted), target, QUARANTINE_TABLE, mode="append")
+    append_once(accepted, target, ACCEPTED_TABLE, delivery)
+    append_once(classified.where(~is_accepted), target, QUARANTINE_TABLE, delivery)
     return classified.select("update_no", film_id().alias("kaggle_id"), "outcome", "bad_columns")
 
 
@@ -99,8 +104,15 @@ class UpdatedTable:
     if it removed the film. Updates that come again or too late therefore change nothing.
     """
 
-    def __init__(self, store: Snapshots, key: str, build: Callable[[DataFrame], DataFrame]):
-        self._store = store
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        build: Callable[[DataFrame], DataFrame],
+        bucket_bytes: int = BUCKET_BYTES,
+    ):
+        self._store = Snapshots(spark, folder, {"rows": key, "applied": "kaggle_id"}, bucket_bytes=bucket_bytes)
         self._key = key
         self._build = build
 
@@ -116,8 +128,8 @@ class UpdatedTable:
     def apply(self, updates: DataFrame) -> bool:
         """Replace the rows of each film that has a newer update, and say whether there was any."""
         version = self._store.version()
-        applied = self._store.read("applied")
-        last_applied = applied.select("kaggle_id", recency().alias("last_applied"))
+        applied = self._store.touched("applied", updates.select(film_id().alias("kaggle_id")))
+        last_applied = applied.rows.select("kaggle_id", recency().alias("last_applied"))
         changes = materialize(
             winning_updates(updates)
             .join(last_applied, "kaggle_id", "left")
@@ -126,12 +138,14 @@ class UpdatedTable:
         )
         if changes.isEmpty():
             return False
-        untouched = lookup(self.read(), changes.select(F.col("kaggle_id").alias(self._key)), self._key, "left_anti")
-        rebuilt = self._build(changes.drop("kaggle_id", "changed_at"))
+        changed_keys = changes.select(F.col("kaggle_id").alias(self._key))
+        stored = self._store.touched("rows", changed_keys)
+        untouched = lookup(stored.rows, changed_keys, self._key, "left_anti")
+        still_applied = applied.rows.join(changes, "kaggle_id", "left_anti")
         self._store.publish(
             version + 1,
-            rows=untouched.unionByName(rebuilt).select(*self.read().columns),
-            applied=applied.join(changes, "kaggle_id", "left_anti").unionByName(changes.select(*applied.columns)),
+            rows=stored.holding(untouched.unionByName(self._build(changes.drop("kaggle_id", "changed_at")))),
+            applied=applied.holding(still_applied.unionByName(changes.select(*still_applied.columns))),
         )
         return True
 
@@ -142,6 +156,6 @@ def first_row_per_id(catalog: DataFrame) -> DataFrame:
     return dedup_keep_first(typed, ["id"], ["pos"]).drop("pos")
 
 
-def stored_catalog(store: Snapshots) -> UpdatedTable:
+def stored_catalog(spark: SparkSession, folder: str, bucket_bytes: int = BUCKET_BYTES) -> UpdatedTable:
     """The typed catalog as a table that follows updates. Start it with :func:`first_row_per_id`."""
-    return UpdatedTable(store, "id", lambda changed: clean_catalog(changed, on_error="null"))
+    return UpdatedTable(spark, folder, "id", lambda changed: clean_catalog(changed, on_error="null"), bucket_bytes)

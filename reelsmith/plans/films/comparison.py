@@ -14,6 +14,9 @@ from reelsmith.plans.catalog.lists import entry_names
 from reelsmith.plans.films.reconcile import FALLBACKS, FALSE_MATCH, reconcile_pairs, true_matches
 from reelsmith.plans.infoboxes.cleaning import raw_cell
 
+# The unparsed infobox cells that some comparisons look at.
+RAW_CELLS = ("release_date_cell", "languages_cell")
+
 _TITLES = ("title_wiki", "title_kaggle")
 _DATES = ("release_date_wiki", "release_date_kaggle")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.operators.profiling import null_profile
-from reelsmith.plans.films import comparison, identity, integrity, reconcile
+from reelsmith.plans.films import browsing, comparison, identity, integrity, reconcile
 from reelsmith.plans.infoboxes.cleaning import open_infoboxes
 from reelsmith.sources.tables import read_table, read_tables
 
@@ -107,3 +107,11 @@ def match_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both sources, grouped by chains of shared ids and page addresses."""
     return identity.identity_clusters(*_opened_and_catalog(spark, data_dir))
+
+
+def trace_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog row with its final film or the step that dropped it. The start of both tables is shown."""
+    trace = browsing.trace_catalog(*read_tables(spark, data_dir, "infoboxes", "film_catalog"))
+    trace.first_catalog_rows.show()
+    trace.first_films.show()
+    return trace.fates

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.cells import cell_list, flatten_text
 from reelsmith.operators.records import parse_records
-from reelsmith.sources.json_files import unreadable_json_files
+from reelsmith.sources.json_files import JsonDelivery, read_json_delivery
 from reelsmith.sources.targets import Target, write_table
 
 log = logging.getLogger(__name__)
@@ -17,13 +17,18 @@ log = logging.getLogger(__name__)
 UNREADABLE_FILES = "unreadable_files"
 
 
-def report_unreadable_files(spark: SparkSession, folder: str, target: Target) -> int:
-    """Add the folder's broken files to the table ``unreadable_files``, and return how many there are."""
-    broken = unreadable_json_files(spark, folder).hint("rebalance")
-    n_files = write_table(broken, target, UNREADABLE_FILES, mode="append").rows_loaded
+def open_delivery(spark: SparkSession, folder: str) -> JsonDelivery:
+    """Read a folder of infobox files, and warn at once if some are broken, whatever becomes of the load."""
+    delivery = read_json_delivery(spark, folder)
+    n_files, example = delivery.unreadable.agg(F.count("*"), F.min("file_name")).first()
     if n_files:
-        log.warning("%d files in %s are no complete JSON array; see table %s", n_files, folder, UNREADABLE_FILES)
-    return n_files
+        log.warning("%d files in %s are no complete JSON array, such as %s", n_files, folder, example)
+    return delivery
+
+
+def report_unreadable_files(delivery: JsonDelivery, target: Target) -> None:
+    """Add the broken files to the table ``unreadable_files``."""
+    write_table(delivery.unreadable.hint("rebalance"), target, UNREADABLE_FILES, mode="append")
 
 
 def describe_records(delivered: DataFrame) -> DataFrame:

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.cells import cell_kind, cell_list, flatten_text
+from reelsmith.functions.cells import cell_items, cell_kind, cell_list, flatten_text, has_value
 from reelsmith.functions.dates import DAY_FORMS, date_in
-from reelsmith.functions.money import GROUPED_DOLLARS, SCALED_DOLLARS, collapse_range
+from reelsmith.functions.money import GROUPED_DOLLARS, SCALED_DOLLARS, collapse_range, dollars_in, strip_citations
 from reelsmith.operators import filters, profiling, records
+from reelsmith.operators.columns import evaluate_once
+from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import number_rows
 from reelsmith.operators.shaping import labelled_rows, stack_tables
 from reelsmith.plans.infoboxes import rules
 from reelsmith.plans.infoboxes.cleaning import raw_cell, rejection
-from reelsmith.workspace import checkpoint
+from reelsmith.workspace import checkpoint, materialize
 
 # The strict first drafts of the money forms beside the final ones, and two forms of a plain running time.
 MONEY_PATTERNS = {
@@ -35,13 +37,13 @@ PATTERN_CHECKS = {
 }
 
 
-def keys_by_stage(opened: DataFrame) -> DataFrame:
-    """The 'raw' keys of all records and the 'harmonised' keys of the films, counted and numbered in order."""
+def keys_by_stage(parsed: DataFrame) -> DataFrame:
+    """The 'raw' keys of all opened and parsed records and the 'harmonised' keys of the films, counted and numbered."""
     merged = {**rules.SYNONYMS, rules.ALT_TITLES: rules.ALT_TITLE_KEYS}
     raw = F.map_keys("record")
     harmonised = F.array_distinct(F.transform(raw, lambda key: records.field_of(key, merged)))
     stages = {"raw": [raw.alias("keys")], "harmonised": [F.when(rejection().isNull(), harmonised).alias("keys")]}
-    staged = records.parse_records(opened).select(labelled_rows("stage", stages))
+    staged = parsed.select(labelled_rows("stage", stages))
     counts = records.key_catalog(staged, F.col("keys"), ["stage"])
     return number_rows(counts, "sort_no", ["key_name"], within=["stage"])
 
@@ -85,6 +87,37 @@ def pattern_misses(kept: DataFrame) -> DataFrame:
     return _tested_texts(kept).select("pos", labelled_rows("check_name", checks)).dropna()
 
 
+def budget_cleanup_effects(kept: DataFrame) -> DataFrame:
+    """The budget texts that stay unread, or whose amount a cleaning step has 'rescued', 'changed' or 'lost'."""
+
+    def effect(before: Column, after: Column) -> Column:
+        return (
+            F.when(F.isnull(before) & F.isnotnull(after), "rescued")
+            .when(F.isnotnull(before) & F.isnull(after), "lost")
+            .when((before != after) & (F.abs(before - after) > 0.005), "changed")
+            .otherwise("none")
+        )
+
+    stages = ("raw_text", "collapsed_text", "cleaned_text")
+    raw, collapsed, cleaned = (F.col("amounts")[stage] for stage in stages)
+    audited = (
+        kept.select("pos", flatten_text(raw_cell("budget")).alias("raw_text"))
+        .dropna()
+        .withColumn("collapsed_text", collapse_range(F.col("raw_text")))
+        .withColumn("cleaned_text", strip_citations(F.col("collapsed_text")))
+        .transform(evaluate_once, "amounts", F.struct(*[dollars_in(F.col(stage)).alias(stage) for stage in stages]))
+        .select(
+            "pos",
+            *stages,
+            filters.matches_none(F.col("collapsed_text"), [SCALED_DOLLARS, GROUPED_DOLLARS]).alias("missed"),
+            effect(raw, collapsed).alias("range_effect"),
+            effect(collapsed, cleaned).alias("footnote_effect"),
+            cleaned.alias("budget"),
+        )
+    )
+    return audited.where(F.isnull("budget") | (F.col("range_effect") != "none") | (F.col("footnote_effect") != "none"))
+
+
 def imprecise_dates(kept: DataFrame) -> DataFrame:
     """The films whose release text holds no date in a form that gives the day, and what is read instead."""
     texts = kept.select("pos", "imdb_id", flatten_text(raw_cell("release_date")).alias("raw_text"))
@@ -102,6 +135,18 @@ def _total(counts: DataFrame, column: str) -> Column:
     return counts.where(F.isnull("key_name")).select(column).scalar()
 
 
+def records_with_rare_keys(parsed: DataFrame, rarity: int = 10) -> DataFrame:
+    """Each whole record under each of its keys that at most one record in ``rarity`` fills."""
+    filled = F.map_filter("record", lambda _, cell: has_value(cell))
+    counts = checkpoint(records.key_catalog(parsed, _and_total(F.map_keys(filled))))
+    rare = materialize(counts.where(rarity * F.col("n_records") <= _total(counts, "n_records")))
+    titled = parsed.withColumn("title", flatten_text(F.col("record")["title"]))
+    cells = titled.select("pos", "title", "record_json", F.explode(filled).alias("key_name", "cell"))
+    return lookup(cells, rare, "key_name").select(
+        "key_name", "pos", "n_records", cell_items(F.col("cell")).alias("cell_items"), "title", "record_json"
+    )
+
+
 def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """How often each key occurs in two deliveries of parsed records, and whether it was 'added' or is 'gone'."""
     both = stack_tables("delivery", {"old": old.select("record"), "new": new.select("record")})

@@ -16,11 +16,10 @@ from reelsmith.workspace import checkpoint, collect_at_most, spread
 MAX_NULL_FRACTION = 0.9
 
 
-def harmonised_records(infoboxes: DataFrame) -> DataFrame:
-    """Each film's whole ``record``, with synonyms merged and alternate titles moved to ``alt_title_cells``."""
+def harmonised_records(parsed: DataFrame) -> DataFrame:
+    """Each film's whole parsed ``record``, with synonyms merged and alternate titles moved to ``alt_title_cells``."""
     return (
-        records.parse_records(spread(infoboxes))
-        .select("pos", "record")
+        parsed.select("pos", "record")
         .transform(records.filter_by_keys, rules.DIRECTOR_KEYS, [rules.LINK_KEY], [rules.SERIES_KEY])
         .transform(records.fold_keys_to_map, rules.ALT_TITLE_KEYS, into="alt_title_cells")
         .transform(records.merge_synonym_keys, rules.SYNONYMS)
@@ -56,15 +55,18 @@ def field_null_profile(harmonised: DataFrame, max_null_fraction: float = MAX_NUL
     )
 
 
-def prune_infoboxes(infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION) -> DataFrame:
+def prune_infoboxes(
+    infoboxes: DataFrame, max_null_fraction: float = MAX_NULL_FRACTION, max_columns: int = 2_000
+) -> DataFrame:
     """One row per film, with a column for each field that is null in less than the given fraction of them.
 
     The struct ``parsed`` holds the typed money, date and running time, with box-office ranges read by their
-    upper end. A value in it is null throughout if its field was too sparse to keep.
+    upper end. A value in it is null throughout if its field was too sparse to keep. More than ``max_columns``
+    such fields are an error.
     """
-    harmonised = checkpoint(harmonised_records(infoboxes))
+    harmonised = checkpoint(harmonised_records(records.parse_records(spread(infoboxes))))
     survivors = field_null_profile(harmonised, max_null_fraction).where("survives").select("column_name")
-    dense = sorted(collect_at_most(survivors, records.MAX_KEY_COLUMNS))
+    dense = sorted(collect_at_most(survivors, max_columns))
 
     cells = {
         f"{column}_cell": F.when(F.lit(field in dense), F.col("record")[field])

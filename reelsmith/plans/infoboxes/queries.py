@@ -90,12 +90,12 @@ def peek_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record key before and after harmonising, to find synonyms and strays."""
-    return profile.keys_by_stage(_opened(spark, data_dir))
+    return profile.keys_by_stage(parse_records(_opened(spark, data_dir)))
 
 
 def infobox_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each harmonised field is missing, and whether it is filled well enough to keep."""
-    return pruning.field_null_profile(pruning.harmonised_records(read_table(spark, data_dir, "infoboxes")))
+    return pruning.field_null_profile(pruning.harmonised_records(_records(spark, data_dir)))
 
 
 def non_string_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +113,16 @@ def unmatched_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.pattern_misses(_kept(spark, data_dir))
 
 
+def budget_cleanup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget texts that stay unread, and the amounts that each cleaning step rescues, changes or loses."""
+    return profile.budget_cleanup_effects(_kept(spark, data_dir))
+
+
+def rare_key_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records behind every rare key, to see what such a key means."""
+    return profile.records_with_rare_keys(_records(spark, data_dir))
+
+
 def imprecise_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films whose release date is read without its day, or not at all."""
     return profile.imprecise_dates(_kept(spark, data_dir))
@@ -120,9 +130,9 @@ def imprecise_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the delivered JSON files, in order. Broken files are reported and skipped."""
-    folder = unpack_delivery(spark, data_dir, "infobox_files")
-    files.report_unreadable_files(spark, folder, scratch_target(spark))
-    return files.describe_records(read_json_records(spark, folder))
+    delivery = files.open_delivery(spark, unpack_delivery(spark, data_dir, "infobox_files"))
+    files.report_unreadable_files(delivery, scratch_target(spark))
+    return files.describe_records(delivery.records)
 
 
 def infobox_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

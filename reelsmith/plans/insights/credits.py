@@ -17,14 +17,14 @@ def credited_people(items: Column) -> Column:
     return F.array_distinct(F.filter(trimmed, lambda item: item.rlike(r"\A[^\[(]")))
 
 
-def film_credits(infoboxes: DataFrame) -> DataFrame:
-    """One row per film, ``credit_role`` and ``person`` of the clean infoboxes, with the order of billing."""
+def film_credits(films: DataFrame, key: str = "imdb_id") -> DataFrame:
+    """One row per film, ``credit_role`` and ``person`` of clean infoboxes or films, with the order of billing."""
     lists = {role: [F.col(role).alias("items")] for role in CREDIT_ROLES}
     return (
-        infoboxes.where(F.isnotnull("imdb_id"))
-        .select("imdb_id", labelled_rows("credit_role", lists))
-        .select("imdb_id", "credit_role", F.posexplode(credited_people(F.col("items"))).alias("index", "person"))
-        .select("imdb_id", "credit_role", "person", (F.col("index") + 1).alias("billing_no"))
+        films.where(F.isnotnull(key))
+        .select(key, labelled_rows("credit_role", lists))
+        .select(key, "credit_role", F.posexplode(credited_people(F.col("items"))).alias("index", "person"))
+        .select(key, "credit_role", "person", (F.col("index") + 1).alias("billing_no"))
     )
 
 

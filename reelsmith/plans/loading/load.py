@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.films.reconcile import reconcile_movies
 from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
-from reelsmith.plans.infoboxes.files import report_unreadable_files
+from reelsmith.plans.infoboxes.files import open_delivery, report_unreadable_files
 from reelsmith.plans.ratings.counts import movies_with_ratings
 from reelsmith.plans.ratings.files import RATINGS_TABLE, read_rating_files
-from reelsmith.sources.csv_files import read_csv_table
-from reelsmith.sources.json_files import RECORD_ORDER, read_json_records
+from reelsmith.sources.csv_files import read_csv_records
+from reelsmith.sources.json_files import RECORD_ORDER
 from reelsmith.sources.tables import CATALOG_COLUMNS
 from reelsmith.sources.targets import LoadReport, Target, nested_to_json, write_table
+from reelsmith.workspace import materialize, run_concurrently
 
 MOVIES_TABLE = "movies"
 
@@ -62,6 +63,11 @@ def run_etl(
     return LoadResult(movies_with_ratings(films, ratings), reports)
 
 
+def read_catalog_folder(spark: SparkSession, folder: str, columns: Sequence[str] | None = CATALOG_COLUMNS) -> DataFrame:
+    """The raw rows of catalog files, parsed now and stored, since a load reads them to check and again to use them."""
+    return materialize(read_csv_records(spark, folder, columns).select("record.*").select(*CATALOG_COLUMNS))
+
+
 def run_etl_from_files(
     spark: SparkSession,
     infobox_folder: str,
@@ -75,12 +81,12 @@ def run_etl_from_files(
     JSON files that cannot be read are left out, and are listed in the target's ``unreadable_files``.
     ``catalog_columns`` declares the catalog files' layout; with None it is taken from a header.
     """
-    result = run_etl(
-        read_json_records(spark, infobox_folder),
-        read_csv_table(spark, catalog_folder, catalog_columns).select(*CATALOG_COLUMNS),
-        read_rating_files(spark, rating_folder),
-        target,
-        order_by=RECORD_ORDER,
+    readers = (
+        lambda: open_delivery(spark, infobox_folder),
+        lambda: read_catalog_folder(spark, catalog_folder, catalog_columns),
+        lambda: read_rating_files(spark, rating_folder),
     )
-    report_unreadable_files(spark, infobox_folder, target)
+    infoboxes, catalog, ratings = run_concurrently(spark, lambda read: read(), readers)
+    result = run_etl(infoboxes.records, catalog, ratings, target, order_by=RECORD_ORDER)
+    report_unreadable_files(infoboxes, target)
     return result

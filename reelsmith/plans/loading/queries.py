@@ -10,12 +10,13 @@ from reelsmith.operators.casting import UnreadableValuesError
 from reelsmith.operators.shaping import single_row, stack_tables
 from reelsmith.plans.films.queries import reconcile_films
 from reelsmith.plans.loading.load import MOVIES_TABLE, create_scalar_movies, run_etl, run_etl_from_files
+from reelsmith.plans.loading.recurring import FilmStore, preview_delivery
 from reelsmith.plans.loading.refresh import stored_films
 from reelsmith.plans.loading.restart import load_in_steps
 from reelsmith.plans.loading.tolerant import build_tolerantly
+from reelsmith.plans.loading.warehouse import film_overview, load_warehouse
 from reelsmith.plans.ratings.files import RATINGS_TABLE
 from reelsmith.sources.deliveries import unpack_delivery
-from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.tables import read_table, read_tables
 from reelsmith.sources.targets import FolderTarget, TableExistsError, scratch_target
 from reelsmith.workspace import run_concurrently, scratch_folder
@@ -25,6 +26,10 @@ def _sources(spark: SparkSession, data_dir: str, catalog: str = "film_catalog")
     return read_tables(spark, data_dir, "infoboxes", catalog, "ratings")
 
 
+def _unpacked(spark: SparkSession, data_dir: str, *sources: str) -> list[str]:
+    return run_concurrently(spark, lambda source: unpack_delivery(spark, data_dir, f"{source}_files"), sources)
+
+
 def film_load_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the films and the raw ratings, and return each film with its count of every rating value."""
     return run_etl(*_sources(spark, data_dir), scratch_target(spark)).films
@@ -32,8 +37,7 @@ def film_load_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same load and result, from the delivered JSON and CSV files."""
-    deliveries = ("infobox_files", "catalog_files", "rating_files")
-    folders = run_concurrently(spark, lambda table: unpack_delivery(spark, data_dir, table), deliveries)
+    folders = _unpacked(spark, data_dir, "infobox", "catalog", "rating")
     return run_etl_from_files(spark, *folders, scratch_target(spark)).films
 
 
@@ -96,10 +100,31 @@ def load_movies_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_movies_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the film table and refresh it with the catalog updates. They are offered twice, as after a retry."""
-    store = Snapshots(spark, scratch_folder(spark, MOVIES_TABLE))
-    table = stored_films(store, read_table(spark, data_dir, "infoboxes"))
+    table = stored_films(spark, scratch_folder(spark, MOVIES_TABLE), read_table(spark, data_dir, "infoboxes"))
     table.start(reconcile_films(spark, data_dir))
     delivery = read_table(spark, data_dir, "catalog_updates")
     table.apply(delivery)
     table.apply(delivery)
     return table.read()
+
+
+def apply_later_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sources, then take in the delivered files of all three. They are offered twice, as after a retry."""
+    root, folders = scratch_folder(spark, "store"), _unpacked(spark, data_dir, "infobox", "catalog", "rating")
+    FilmStore(spark, root).load(*_sources(spark, data_dir))
+    for _ in range(2):
+        FilmStore(spark, root).apply(*folders)
+    return FilmStore(spark, root).films()
+
+
+def diff_film_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that the delivered files would add, remove or change, and in which columns."""
+    sources = read_tables(spark, data_dir, "infoboxes", "film_catalog")
+    return preview_delivery(*sources, *_unpacked(spark, data_dir, "infobox", "catalog"))
+
+
+def load_film_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load linked tables of films, people, genres and current ratings, and describe each film from them."""
+    target = scratch_target(spark)
+    load_warehouse(*_sources(spark, data_dir), target)
+    return film_overview(target)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.operators.joins import lookup
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.updates import UpdatedTable
 from reelsmith.plans.films.reconcile import reconcile_movies
 from reelsmith.plans.infoboxes.cleaning import open_infoboxes, typed_films
-from reelsmith.sources.snapshots import Snapshots
 
 
-def stored_films(store: Snapshots, infoboxes: DataFrame) -> UpdatedTable:
+def stored_films(spark: SparkSession, folder: str, infoboxes: DataFrame) -> UpdatedTable:
     """The film table as one that follows catalog updates. Only the changed films' infoboxes are cleaned."""
 
     def reconcile_changed(changed: DataFrame) -> DataFrame:
@@ -20,4 +19,4 @@ def stored_films(store: Snapshots, infoboxes: DataFrame) -> UpdatedTable:
         needed = lookup(open_infoboxes(infoboxes), catalog.select("imdb_id").distinct(), "imdb_id", "left_semi")
         return reconcile_movies(typed_films(needed), catalog, extra=["update_no"])
 
-    return UpdatedTable(store, "kaggle_id", reconcile_changed)
+    return UpdatedTable(spark, folder, "kaggle_id", reconcile_changed)

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.operators.shaping import single_row
 from reelsmith.plans.loading.load import MOVIES_TABLE, build_films
 from reelsmith.plans.ratings.files import RATINGS_TABLE
-from reelsmith.sources.targets import LoadReport, TableExistsError, Target, append_once, write_table
+from reelsmith.sources.storage import Folder
+from reelsmith.sources.targets import LoadReport, TableExistsError, Target, append_once, load_audit, write_table
 
 PLAN_TABLE = "load_plan"
+FILES_PER_PART = 4
 
 
 def load_in_steps(
@@ -19,37 +24,50 @@ def load_in_steps(
 ) -> Iterator[LoadReport]:
     """Load what the target still lacks, yielding a report after each step. Iterate to the end to finish.
 
-    The steps are ``movies`` and then up to ``n_parts`` periods of the ratings, each stored whole or not at
-    all. The periods are fixed in the target before the first step, so a restart with the same inputs cuts
-    the ratings in the same places. Ratings lie roughly in order of time, so a step skips most of the source.
+    The steps are ``movies`` and then ``n_parts`` parts of the ratings, each stored whole or not at all. The cut is
+    fixed in the target before the first step, and does not depend on any value. Ratings in many files are cut by
+    file, so that a step opens only its own. Any others are dealt into staged parts in one pass, which a folder
+    target then takes over by renaming them. Either way the source is read once.
     """
+    if n_parts < 2:
+        raise ValueError("a load in steps needs at least two parts")
     if not target.exists(MOVIES_TABLE):
         films = build_films(infoboxes, catalog)
         if not target.exists(PLAN_TABLE):
-            target.create(PLAN_TABLE, _period_ends(ratings, n_parts))
+            target.create(PLAN_TABLE, _plan(ratings, target, n_parts))
         yield write_table(films, target, MOVIES_TABLE)
     elif not target.exists(PLAN_TABLE):
         raise TableExistsError(MOVIES_TABLE)
 
-    ends = sorted({row.last_epoch_s for row in target.read(PLAN_TABLE).collect()})
-    for number, period in enumerate(_periods(ends)):
-        report = append_once(ratings.where(period), target, RATINGS_TABLE, f"period-{number}")
-        if report:
-            yield report
+    n_parts, staging = target.read(PLAN_TABLE).first()
+    for number in range(n_parts):
+        part = f"{number}-of-{n_parts}"
+        if target.has_part(RATINGS_TABLE, part):
+            continue
+        if staging:
+            staged = Folder(ratings.sparkSession, f"{staging}/part={number}")
+            rows = ratings.sparkSession.read.schema(ratings.schema).parquet(staged.path)
+            yield load_audit(rows, RATINGS_TABLE, partial(target.take_part, part=part, staged=staged))
+        else:
+            is_in_part = F.pmod(F.xxhash64(_file_name(ratings)), F.lit(n_parts)) == number
+            yield append_once(ratings.where(is_in_part), target, RATINGS_TABLE, part)
 
 
-def _period_ends(ratings: DataFrame, n_parts: int) -> DataFrame:
-    if n_parts < 2:
-        raise ValueError("a load in steps needs at least two parts")
-    fractions = [part / n_parts for part in range(1, n_parts)]
-    return ratings.select(F.explode(F.percentile_approx("epoch_s", fractions, 10 * n_parts)).alias("last_epoch_s"))
-
-
-def _periods(ends: list[int]) -> Iterator[Column]:
-    """Conditions that together hold for every rating exactly once. Those without a time come last."""
-    time = F.col("epoch_s")
-    is_later = F.lit(True)
-    for end in ends:
-        yield is_later & (time <= end)
-        is_later = time > end
-    yield is_later | time.isNull()
+def _file_name(ratings: DataFrame) -> Column | None:
+    """The name of the file that each row comes from, if the rows come straight from files."""
+    try:
+        return ratings.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return None
+
+
+def _plan(ratings: DataFrame, target: Target, n_parts: int) -> DataFrame:
+    """``n_parts``, and the folder of the staged parts unless the ratings are cut by file."""
+    staging = None
+    if _file_name(ratings) is None or len(ratings.inputFiles()) < FILES_PER_PART * n_parts:
+        folder = target.staging_folder(ratings.sparkSession)
+        part = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_parts))
+        ratings.withColumn("part", part).write.partitionBy("part").parquet(staging := folder.path)
+        for number in range(n_parts):
+            (folder / f"part={number}").create()
+    return single_row(ratings.sparkSession, n_parts=F.lit(n_parts), staging=F.lit(staging).cast("string"))

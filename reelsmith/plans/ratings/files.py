@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from reelsmith.sources.deliveries import FILE_IDENTITY
 from reelsmith.sources.lines import read_lines
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.tables import RATING_TYPES
-from reelsmith.sources.targets import LoadReport, Target, write_table
+from reelsmith.sources.targets import LoadReport, Target, append_once, write_table
 from reelsmith.workspace import materialize
 
 RATINGS_TABLE = "ratings"
@@ -39,20 +38,17 @@ def append_load(spark: SparkSession, folder: str, target: Target) -> LoadReport:
 def append_audited(spark: SparkSession, folder: str, manifest: DataFrame, target: Target) -> DataFrame:
     """Append numbered rating files, and store and return an audit row for each file of the ``manifest``.
 
-    The stored ratings also carry ``load_id`` and ``file_no``, so the audit counts what really arrived. The
-    files are loaded side by side and committed together, which gives them all the same ``elapsed_s``.
+    The load is stored as one part of the table, named by the audit's ``load_id``, so its files arrive together
+    and share their ``elapsed_s``. Their counts must add up to the number of rows that the target has taken.
     """
     load_id = uuid.uuid4().hex
-    started = time.monotonic()
-    rows = read_plain_csv(spark, folder, RATING_TYPES).select(*RATING_TYPES, F.lit(load_id).alias("load_id"), "file_no")
-    write_table(rows, target, RATINGS_TABLE, mode="append")
-    elapsed_s = time.monotonic() - started
-
-    is_this_load = F.col("load_id") == load_id
-    stored = target.read(RATINGS_TABLE, rows.schema).where(is_this_load)
-    per_file = manifest.select(*FILE_IDENTITY).join(
-        stored.groupBy("file_no").agg(F.count("*").alias("rows_loaded")), "file_no", "left"
-    )
+    rows = read_plain_csv(spark, folder, RATING_TYPES)
+    report = append_once(rows.select(*RATING_TYPES), target, RATINGS_TABLE, load_id)
+    counts = materialize(rows.groupBy("file_no").agg(F.count("*").alias("rows_loaded")))
+    if (n_read := counts.agg(F.sum("rows_loaded")).first()[0] or 0) != report.rows_loaded:
+        raise RuntimeError(f"load {load_id} stored {report.rows_loaded} rows, but its files hold {n_read}")
+
+    per_file = manifest.select(*FILE_IDENTITY).join(counts, "file_no", "left")
     loaded = F.zeroifnull("rows_loaded")
     audit = ordered_window(per_file, ["file_no"], running_sums={"rows_after": loaded}).select(
         F.lit(load_id).alias("load_id"),
@@ -60,10 +56,10 @@ def append_audited(spark: SparkSession, folder: str, manifest: DataFrame, target
         loaded.alias("rows_loaded"),
         (F.col("rows_after") - loaded).alias("rows_before"),
         "rows_after",
-        F.lit(elapsed_s).alias("elapsed_s"),
+        F.lit(report.elapsed_s).alias("elapsed_s"),
     )
     write_table(audit, target, AUDIT_TABLE, mode="append")
-    return target.read(AUDIT_TABLE, audit.schema).where(is_this_load).drop("load_id")
+    return target.read(AUDIT_TABLE, audit.schema).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def _fault() -> Column:
@@ -79,7 +75,7 @@ def _fault() -> Column:
 
 def append_validated(spark: SparkSession, folder: str, target: Target) -> DataFrame:
     """Append the valid lines to the ratings and the others to a quarantine table. Returns the latter."""
-    body = read_lines(spark, folder).where(F.col("line_no") > 1)
+    body = read_lines(spark, folder, with_first_line=True).where(F.col("line_no") > 1)
     lines = split_plain_csv(body, RATING_TYPES).withColumn("fault", _fault())
     finding = F.when(F.isnotnull("fault"), F.struct(*FILE_IDENTITY, "line_no", "line_text", "fault"))
     checked = materialize(lines.select(*RATING_TYPES, finding.alias("finding")))
@@ -98,7 +94,7 @@ class StoredCounts:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._store = Snapshots(spark, folder)
+        self._store = Snapshots(spark, folder, {"counts": "movie_id", "merged_files": "file"})
 
     def start(self, ratings: DataFrame) -> None:
         no_files = single_row(self._spark, file=F.lit("")).limit(0)
@@ -116,9 +112,11 @@ class StoredCounts:
         fresh = materialize(lookup(offered.drop("epoch_s"), merged, "file", "left_anti"))
         if fresh.isEmpty():
             return False
+        new_files = fresh.select("file").distinct()
+        counts, files = self._store.touched("counts", fresh), self._store.touched("merged_files", new_files)
         self._store.publish(
             version + 1,
-            counts=add_counts(self.read(), rating_counts(fresh)),
-            merged_files=merged.unionByName(fresh.select("file").distinct()),
+            counts=counts.holding(add_counts(counts.rows, rating_counts(fresh))),
+            merged_files=files.holding(files.rows.unionByName(new_files)),
         )
         return True

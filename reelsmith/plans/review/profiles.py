@@ -16,12 +16,17 @@ from reelsmith.operators.shaping import stack_tables, summarise_each, union_all
 from reelsmith.plans.catalog.cleaning import is_kept, kept_rows
 from reelsmith.plans.films.reconcile import FALSE_MATCH, true_matches
 from reelsmith.plans.infoboxes.cleaning import rejection
-from reelsmith.workspace import spread
+from reelsmith.workspace import checkpoint, spread
 
 CATALOG_FIGURES = ("budget", "revenue", "runtime", "popularity", "vote_average", "vote_count")
 
 
-def stage_counts(opened: DataFrame, catalog: DataFrame, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+def tally_ratings(ratings: DataFrame) -> DataFrame:
+    """``n_ratings`` per ``rating``, null included, counted now. It is all that most profiles need of the ratings."""
+    return checkpoint(ratings.groupBy("rating").agg(F.count("*").alias("n_ratings")))
+
+
+def stage_counts(opened: DataFrame, catalog: DataFrame, pairs: DataFrame, tally: DataFrame) -> DataFrame:
     """The number of rows left after each step of the film job."""
     is_film = F.isnull("rejection")
     per_id = (
@@ -42,7 +47,7 @@ def stage_counts(opened: DataFrame, catalog: DataFrame, pairs: DataFrame, rating
             ),
             profiling.row_counts(catalog, {"raw_catalog": None, "kept_catalog": is_kept()}),
             profiling.row_counts(pairs, {"joined": None, "reconciled": ~holds(within_bounds(FALSE_MATCH))}),
-            profiling.row_counts(ratings, {"ratings": None}),
+            summarise_each(tally, "stage", {"ratings": [F.zeroifnull(F.sum("n_ratings")).alias("n_rows")]}),
         ]
     )
 
@@ -69,10 +74,10 @@ def _catalog_figures(catalog: DataFrame) -> DataFrame:
     return cast_lenient(kept_rows(catalog), dict.fromkeys(CATALOG_FIGURES, "double"))
 
 
-def describe_figures(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+def describe_figures(catalog: DataFrame, tally: DataFrame) -> DataFrame:
     """Exact summary statistics of the ratings and the catalog's figures."""
     figures = statistics.numeric_values(_catalog_figures(catalog), CATALOG_FIGURES)
-    values = statistics.numeric_values(ratings, ["rating"]).unionByName(figures)
+    values = statistics.numeric_values(tally, ["rating"], weight="n_ratings").unionByName(figures)
     return statistics.describe_values(values, ["rating", *CATALOG_FIGURES])
 
 
@@ -83,9 +88,9 @@ def estimate_quartiles(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     return sketches.approx_quantiles(ratings, ["rating", "epoch_s"], fractions).unionByName(figures)
 
 
-def rating_distribution(ratings: DataFrame) -> DataFrame:
+def rating_distribution(tally: DataFrame) -> DataFrame:
     """The ratings in ten equal-width bins."""
-    return statistics.histogram(ratings, "rating").withColumnRenamed("n_values", "n_ratings")
+    return statistics.histogram(tally, "rating", weight="n_ratings").withColumnRenamed("n_values", "n_ratings")
 
 
 def estimate_cardinalities(infoboxes: DataFrame, catalog: DataFrame, ratings: DataFrame) -> DataFrame:

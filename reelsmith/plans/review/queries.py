@@ -20,7 +20,8 @@ def source_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are left after each step of the film job."""
     infoboxes, catalog, ratings = read_tables(spark, data_dir, *MAIN_SOURCES)
-    return profiles.stage_counts(open_infoboxes(infoboxes), catalog, pair_sources(infoboxes, catalog), ratings)
+    tally = profiles.tally_ratings(ratings)
+    return profiles.stage_counts(open_infoboxes(infoboxes), catalog, pair_sources(infoboxes, catalog), tally)
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +37,13 @@ def catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the ratings and the catalog's figures."""
-    return profiles.describe_figures(*read_tables(spark, data_dir, "film_catalog", "ratings"))
+    catalog, ratings = read_tables(spark, data_dir, "film_catalog", "ratings")
+    return profiles.describe_figures(catalog, profiles.tally_ratings(ratings))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of all ratings in ten equal-width bins."""
-    return profiles.rating_distribution(read_table(spark, data_dir, "ratings"))
+    return profiles.rating_distribution(profiles.tally_ratings(read_table(spark, data_dir, "ratings")))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,34 +7,43 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.operators.records import parse_records
 from reelsmith.operators.shaping import stack_tables
-from reelsmith.plans.catalog.cleaning import corrupt_rows
+from reelsmith.plans.catalog.cleaning import clean_catalog, corrupt_rows
 from reelsmith.plans.films import comparison
-from reelsmith.plans.films.reconcile import pair_sources
-from reelsmith.plans.infoboxes import profile, pruning
-from reelsmith.plans.infoboxes.cleaning import kept_records, open_infoboxes
+from reelsmith.plans.films.reconcile import join_sources
+from reelsmith.plans.infoboxes import profile, pruning, rules
+from reelsmith.plans.infoboxes.cleaning import kept_records, open_infoboxes, typed_films
 from reelsmith.plans.review import profiles
 from reelsmith.sources.targets import FolderTarget
-from reelsmith.workspace import checkpoint, run_concurrently
+from reelsmith.workspace import checkpoint, materialize, run_concurrently
 
 
 def _sections(infoboxes: DataFrame, catalog: DataFrame, ratings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """What makes each section. The records are deduplicated and paired once for all of them."""
-    opened = open_infoboxes(infoboxes)
-    shared = [rows.drop("record_json") for rows in (kept_records(opened), pair_sources(infoboxes, catalog))]
-    kept, pairs = run_concurrently(infoboxes.sparkSession, checkpoint, shared)
+    """What makes each section. The records are parsed, deduplicated and paired once for all of them."""
+    parsed = checkpoint(parse_records(open_infoboxes(infoboxes)).drop("record_json"))
+    opened = parsed.drop("record")
+    tested_cells = [f"{column}_cell" for column in rules.PARSED_FIELDS]
+    paired = join_sources(typed_films(opened), clean_catalog(catalog, on_error="null"))
+    unused_cells = {name for name, dtype in paired.dtypes if "variant" in dtype} - set(comparison.RAW_CELLS)
+    shared = (
+        lambda: checkpoint(kept_records(opened).select("pos", *tested_cells)),
+        lambda: materialize(paired.drop(*unused_cells)),
+        lambda: profiles.tally_ratings(ratings),
+    )
+    kept, pairs, tally = run_concurrently(infoboxes.sparkSession, lambda make: make(), shared)
     return {
-        "key_catalog": lambda: profile.keys_by_stage(opened),
-        "stage_row_counts": lambda: profiles.stage_counts(opened, catalog, pairs, ratings),
-        "infobox_null_profile": lambda: pruning.field_null_profile(pruning.harmonised_records(infoboxes)),
+        "key_catalog": lambda: profile.keys_by_stage(parsed),
+        "stage_row_counts": lambda: profiles.stage_counts(opened, catalog, pairs, tally),
+        "infobox_null_profile": lambda: pruning.field_null_profile(pruning.harmonised_records(parsed)),
         "non_string_cells": lambda: profile.cells_to_flatten(kept),
         "pattern_coverage": lambda: profile.field_pattern_coverage(kept),
         "unmatched_values": lambda: profile.pattern_misses(kept),
         "schema_profile": lambda: profiles.csv_schemas(catalog, ratings),
         "catalog_value_counts": lambda: profiles.flag_and_language_counts(catalog, pairs),
         "adult_flag_violations": lambda: corrupt_rows(catalog),
-        "describe_numeric": lambda: profiles.describe_figures(catalog, ratings),
-        "rating_histogram": lambda: profiles.rating_distribution(ratings),
+        "describe_numeric": lambda: profiles.describe_figures(catalog, tally),
+        "rating_histogram": lambda: profiles.rating_distribution(tally),
         "title_mismatches": lambda: comparison.title_mismatches(pairs),
         "blank_titles": lambda: comparison.blank_titles(pairs),
         "numeric_agreement": lambda: comparison.numeric_agreement(pairs),

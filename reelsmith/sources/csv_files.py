@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reelsmith.functions.casts import read_as
-from reelsmith.functions.expressions import holds, quoted
+from reelsmith.functions.expressions import holds
+from reelsmith.operators.columns import evaluate_once
+from reelsmith.operators.joins import lookup
 from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity
-from reelsmith.sources.lines import read_body_lines
+from reelsmith.sources.lines import read_lines
+from reelsmith.workspace import materialize
 
 # What spreadsheet and data-frame tools write for a missing value.
 NULL_WORDS = (
@@ -36,49 +39,63 @@ NULL_WORDS = (
 )
 
 # Left to detect line endings, Spark rewrites those inside quotes and merges records where a file mixes them.
-# So records end at LF, and the CR before it is taken off afterwards. The null value is one that no file
-# holds, so that the reader's only nulls are the padding after a record's last field.
+# So records end at LF, and the CR before it is taken off afterwards. The null value is one that no file holds.
 _QUOTED_CSV = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": "\0"}
 
 
-def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    null_words: Sequence[str] = NULL_WORDS,
+def read_csv_records(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, null_words: Sequence[str] = NULL_WORDS
 ) -> DataFrame:
-    """Read quoted CSV files as text: ``file_no``, ``file_name``, ``ordinal`` from 0, then ``columns``.
+    """Read quoted CSV files as text: ``file_no``, ``file_name``, ``file_path`` and a ``record`` of ``columns``.
 
     Fields fill the columns by position; without ``columns``, a header names them. Short records are padded
     with nulls, surplus fields and empty lines are dropped, and nothing is trimmed. A quoted field may hold
-    line breaks, so each file is read by a single task.
+    line breaks, so each file is read by a single task, a record at a time.
     """
     reader = spark.read.options(**_QUOTED_CSV)
     if columns is None:
         columns = [name.removesuffix("\r") for name in reader.csv(path).columns]
-    scan = reader.schema(StructType([StructField(name, StringType()) for name in columns])).csv(path)
-    fields = F.col("fields")
-
-    def without_ending(field: Column, index: Column) -> Column:
-        is_last = F.isnull(F.get(fields, index + 1))
-        return F.when(is_last, F.regexp_replace(field, r"\r\z", "")).otherwise(field)
-
-    is_empty_line = (F.get(fields, 0) == "\r") & F.isnull(F.get(fields, 1))
-    values = F.transform(F.transform(fields, without_ending), lambda field: F.when(~field.isin(*null_words), field))
-    ordinal = F.row_number().over(Window.partitionBy("path").orderBy("scan_id")) - 1
+    # One field too many makes Spark hand over the text of every record that ends within the columns.
+    slots = [f"field_{number}" for number in range(len(columns) + 1)]
+    schema = StructType([StructField(name, StringType()) for name in (*slots, "as_written")])
+    scan = reader.schema(schema).option("columnNameOfCorruptRecord", "as_written").csv(path)
+
+    n_fields = F.greatest(F.lit(0), *[F.when(F.isnotnull(slot), number) for number, slot in enumerate(slots, 1)])
+    up_to_last = F.slice(F.array(*slots), 1, n_fields)
+    fields, last = F.col("fields"), F.try_element_at("fields", F.lit(-1))
+    # The record's text comes without its ending, so a CR that only its fields have is part of that ending.
+    in_fields, in_text = (F.regexp_count(text, F.lit("\r")) for text in (F.concat_ws("", fields), "as_written"))
+    holds_ending = holds(last.endswith("\r") & (in_fields > in_text))
+    shortened = F.array_append(F.slice(fields, 1, F.size(fields) - 1), F.left(last, F.length(last) - 1))
+    values = F.transform(F.when(holds_ending, shortened).otherwise(fields), lambda text: _unless_in(text, null_words))
+    record = F.struct(*[F.get("values", number).alias(name) for number, name in enumerate(columns)])
     return (
-        scan.select(
-            *file_identity(),
-            F.col("_metadata.file_path").alias("path"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.array(*map(quoted, columns)).alias("fields"),
-        )
-        .where(~holds(is_empty_line))
-        .select(*FILE_IDENTITY, ordinal.cast("bigint").alias("ordinal"), values.alias("values"))
-        .select(*FILE_IDENTITY, "ordinal", *[F.get("values", i).alias(name) for i, name in enumerate(columns)])
+        scan.select(*file_identity(), "_metadata.file_path", up_to_last.alias("fields"), "as_written")
+        .transform(evaluate_once, "is_empty_line", holds_ending & (fields == F.array(F.lit("\r"))))
+        .where(~F.col("is_empty_line"))
+        .withColumn("values", values)
+        .select(*FILE_IDENTITY, "file_path", record.alias("record"))
     )
 
 
+def _unless_in(text: Column, words: Sequence[str]) -> Column:
+    return F.when(~text.isin(*words), text)
+
+
+def read_csv_table(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, null_words: Sequence[str] = NULL_WORDS
+) -> DataFrame:
+    """:func:`read_csv_records` in file order: ``file_no``, ``file_name``, ``ordinal`` from 0, then the columns.
+
+    The scan gives a file's records consecutive ids, so their places follow from each file's first id.
+    """
+    records = read_csv_records(spark, path, columns, null_words)
+    records = materialize(records.withColumn("scan_id", F.monotonically_increasing_id()))
+    first_ids = materialize(records.groupBy("file_path").agg(F.min("scan_id").alias("first_id")))
+    ordinal = (F.col("scan_id") - F.col("first_id")).alias("ordinal")
+    return lookup(records, first_ids, "file_path").select(*FILE_IDENTITY, ordinal, "record.*")
+
+
 def split_plain_csv(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add the raw ``fields`` and the declared columns to each non-empty ``line_text`` of unquoted CSV.
 
@@ -90,4 +107,5 @@ def split_plain_csv(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def read_plain_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read unquoted CSV files of any size: ``file_no``, ``file_name`` and the declared columns."""
-    return split_plain_csv(read_body_lines(spark, path), types).select(*FILE_IDENTITY, *types)
+    body = read_lines(spark, path).where(F.col("line_no") > 1)
+    return split_plain_csv(body, types).select(*FILE_IDENTITY, *types)

@@ -39,6 +39,13 @@ def file_identity() -> list[Column]:
     return [file_number(name).alias("file_no"), name.alias("file_name")]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``file_no`` and ``file_name`` of every file in a scan's listing, also of the empty ones that give no row."""
+    listing = scan.sparkSession.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    name = F.substring_index("path", "/", -1)
+    return listing.select(file_number(name).alias("file_no"), name.alias("file_name"))
+
+
 def unpack_files(packed: DataFrame, folder: str, extension: str) -> None:
     """Write each row of ``(file_no, file_name, file_text)`` into ``folder`` as a file with that content.
 

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsmith.functions.cells import is_string, parse_whole_json
-from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity
+from reelsmith.functions.json_text import array_elements
+from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity, listed_files
 from reelsmith.sources.lines import read_lines
+from reelsmith.workspace import materialize
 
 RECORD_ORDER = (*FILE_IDENTITY, "ordinal")
 
 
+class JsonDelivery(NamedTuple):
+    """The ``records`` of some files, and the number and name of each file that is no complete JSON array."""
+
+    records: DataFrame
+    unreadable: DataFrame
+
+
 def read_json_records(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
     """One row per record: ``file_no``, ``file_name``, its ``ordinal`` in the file from 0, ``record_json``.
 
     Each file holds one JSON array, which a single task reads. A file that is not one complete array gives
-    no rows; :func:`unreadable_json_files` lists those. With ``lines``, files hold one record per line
+    no rows; :func:`read_json_delivery` also lists those. With ``lines``, files hold one record per line
     instead, ``ordinal`` counts lines, and the files may be of any size.
     """
     if lines:
@@ -24,27 +34,24 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = False) -> Da
         return filled.select(
             *FILE_IDENTITY, (F.col("line_no") - 1).alias("ordinal"), F.col("line_text").alias("record_json")
         )
-    files = spark.read.text(path, wholetext=True)
-    elements = F.posexplode(_array_elements(F.col("value"))).alias("ordinal", "record_json")
-    return files.select(*file_identity(), elements).withColumn("ordinal", F.col("ordinal").cast("bigint"))
-
+    return _records_in(_parsed(spark.read.text(path, wholetext=True)))
 
-def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_no``, ``file_name`` and ``n_bytes`` of each non-empty file that is no complete JSON array."""
-    files = spark.read.text(path, wholetext=True)
-    broken = files.where(parse_whole_json(F.col("value"), "array<string>").isNull())
-    return broken.select(*file_identity(), F.col("_metadata.file_size").alias("n_bytes"))
 
+def read_json_delivery(spark: SparkSession, path: str) -> JsonDelivery:
+    """Parse each file once, now, for both its records and its state. An empty file is unreadable too."""
+    scan = spark.read.text(path, wholetext=True)
+    parsed = materialize(_parsed(scan))
+    readable = parsed.where(F.col("is_array") & (F.zeroifnull("ordinal") == 0)).select("file_name")
+    unreadable = listed_files(scan).join(readable, "file_name", "left_anti")
+    return JsonDelivery(_records_in(parsed), unreadable.select(*FILE_IDENTITY))
 
-def _array_elements(text: Column) -> Column:
-    """The JSON text of each element of an array.
 
-    Read as strings, objects come back as written, repeated keys included. Only an element that is itself a
-    string loses its quotes that way, and takes them from a second, typed reading.
-    """
+def _parsed(files: DataFrame) -> DataFrame:
+    """A row for each element, or for a file without any, that also says whether the file ``is_array``."""
+    arrays = files.select(*file_identity(), array_elements(F.col("value")).alias("elements"))
+    elements = F.posexplode_outer("elements").alias("ordinal", "record_json")
+    return arrays.withColumn("is_array", F.isnotnull("elements")).select(*FILE_IDENTITY, "is_array", elements)
 
-    def as_written(element: Column, typed: Column) -> Column:
-        return F.coalesce(F.when(is_string(typed), F.to_json(typed)), element, F.lit("null"))
 
-    typed_elements = F.coalesce(parse_whole_json(text, "array<variant>"), F.array())
-    return F.zip_with(parse_whole_json(text, "array<string>"), typed_elements, as_written)
+def _records_in(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("ordinal")).select(*FILE_IDENTITY, F.col("ordinal").cast("bigint"), "record_json")

@@ -1,108 +1,68 @@
 """Text files of any size as lines. Lines end with LF or CRLF, and empty ones are kept.
 
-Small files are read whole and packed into partitions of a sensible size, so that a great many of them do not
-become as many small outputs. Large files are read in splits by many tasks, and their lines are not shuffled.
+Files are read in splits, twice. The first pass measures each split. The second joins each line to the measures of
+its split, which give the line's number and tell whether it had an ending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelsmith.sources.deliveries import FILE_IDENTITY, file_identity, file_number
-from reelsmith.workspace import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from reelsmith.sources.deliveries import file_number
+from reelsmith.workspace import materialize, with_fixed_partitions
 
-WHOLE_FILE_BYTES = 4 * 1024 * 1024
+BYTE_ORDER_MARK = "﻿"
 
-_SPLIT = ["file_id", "split_start"]
-_BODY_COLUMNS = (*FILE_IDENTITY, "line_text")
-_LINE_COLUMNS = (*FILE_IDENTITY, "line_no", "line_text", "first_line")
+_SPLIT = ["file_name", "file_id", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per line: ``file_no``, ``file_name``, ``line_no`` from 1, ``line_text`` and ``first_line``.
+def read_lines(spark: SparkSession, path: str, with_first_line: bool = False) -> DataFrame:
+    """One row per line: ``file_no``, ``file_name``, ``line_no`` from 1 and ``line_text``.
 
-    Large files are read twice, the first time to count the lines of each split.
+    ``with_first_line`` adds the file's ``first_line`` as it is written. Only there is a byte-order mark kept.
     """
-    lines, large = _scan(spark, path, whole_file_bytes)
-    if large is None:
-        return lines
-    numbered = large.join(_summarise_splits(large), _SPLIT)
-    return lines.union(numbered.withColumn("line_no", F.col("lines_before") + F.col("place")).select(*_LINE_COLUMNS))
-
-
-def read_body_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """``file_no``, ``file_name`` and ``line_text`` for all lines but each file's first, in a single pass."""
-    lines, large = _scan(spark, path, whole_file_bytes)
-    body = lines.where(F.col("line_no") > 1).select(*_BODY_COLUMNS)
-    if large is None:
-        return body
-    is_first = (F.col("split_start") == 0) & (F.col("place") == 1)
-    return body.union(large.where(~is_first).select(*_BODY_COLUMNS))
-
-
-def _scan(spark: SparkSession, path: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The lines of the small files, and those of the large ones if there are any."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(path, wholetext=True).where(is_small)
-    large = spark.read.text(path, lineSep="\n").where(~is_small)
-    return _lines_of_whole_files(small), None if large.isEmpty() else _lines_of_splits(large)
-
-
-def _lines_of_whole_files(scan: DataFrame) -> DataFrame:
-    return (
-        scan.select(*file_identity(), "value")
-        .hint("rebalance")
-        .withColumn("lines", F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n"))
-        .withColumn("first_line", F.get("lines", 0))
-        .select(*FILE_IDENTITY, "first_line", F.posexplode_outer("lines").alias("index", "line_text"))
-        .withColumn("line_no", (F.col("index") + 1).cast("bigint"))
-        .select(*_LINE_COLUMNS)
+    scan = with_fixed_partitions(
+        spark.read.text(path, lineSep="\n").select(
+            "_metadata.file_name",
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            "_metadata.file_size",
+            F.monotonically_increasing_id().alias("row_id"),
+            "value",
+        )
     )
-
-
-def _lines_of_splits(scan: DataFrame) -> DataFrame:
-    line = F.col("value")
-    lines = scan.select(
-        "_metadata.file_name",
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+    line_no, value = F.col("row_id") + F.col("id_to_line_no"), F.col("value")
+    had_crlf = value.endswith("\r") & (line_no <= F.col("n_endings"))
+    return scan.join(materialize(_measure_splits(scan, with_first_line)), _SPLIT).select(
+        "file_no",
+        "file_name",
+        line_no.alias("line_no"),
+        F.when(had_crlf, F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+        *(["first_line"] if with_first_line else []),
     )
-    numbered = lines.mapInArrow(_add_places, f"{lines.schema.toNullable().toDDL()}, place bigint")
-    return numbered.withColumn("file_no", file_number(F.col("file_name")))
 
 
-def _summarise_splits(lines: DataFrame) -> DataFrame:
-    """Each split's ``lines_before`` and its file's ``first_line``, stored so that Spark knows their size."""
-    first_line = F.get(F.collect_list(F.when(F.col("place") == 1, F.col("line_text"))), 0)
-    counted = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), first_line.alias("first_line"))
-    through_split = Window.partitionBy("file_id").orderBy("split_start")
-    return materialize(
-        counted.select(
-            *_SPLIT,
-            (F.sum("n_lines").over(through_split) - F.col("n_lines")).alias("lines_before"),
-            F.first("first_line").over(through_split).alias("first_line"),
-        )
+def _measure_splits(scan: DataFrame, with_first_line: bool) -> DataFrame:
+    splits = scan.groupBy(*_SPLIT, "file_size").agg(
+        F.count("*").alias("n_lines"),
+        F.min("row_id").alias("first_id"),
+        F.sum(F.octet_length("value") + 1).alias("n_bytes"),
+        F.min_by("value", "row_id").alias("opening"),
+    )
+    file = Window.partitionBy("file_name", "file_id")
+    through_split = file.orderBy("split_start")
+    lines_before = F.sum("n_lines").over(through_split) - F.col("n_lines")
+    # Spark hides a byte-order mark, and whether the last line had an ending. Both show in the size of the file.
+    unaccounted = F.col("file_size") - F.sum("n_bytes").over(file)
+    has_mark, is_unfinished = unaccounted.isin(2, 3), unaccounted.isin(-1, 2)
+    n_endings = F.sum("n_lines").over(file) - is_unfinished.cast("int")
+    opening = F.concat_ws("", F.when(has_mark, BYTE_ORDER_MARK), F.first("opening").over(through_split))
+    first_line = F.when(n_endings > 0, F.regexp_replace(opening, r"\r\z", "")).otherwise(opening)
+    return splits.select(
+        *_SPLIT,
+        file_number(F.col("file_name")).alias("file_no"),
+        (lines_before + 1 - F.col("first_id")).alias("id_to_line_no"),
+        n_endings.alias("n_endings"),
+        *([first_line.alias("first_line")] if with_first_line else []),
     )
-
-
-def _add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each line's ``place`` in its split, from 1. A window could only do that after a shuffle."""
-    last_split, last_place = None, 0
-    for batch in filter(len, batches):
-        splits = np.column_stack([batch[name].to_numpy() for name in _SPLIT])
-        rows = np.arange(len(batch))
-        first_rows = np.where(np.diff(splits, axis=0, prepend=splits[:1]).any(axis=1), rows, 0)
-        first_rows = np.maximum.accumulate(first_rows)
-        places = rows - first_rows + 1
-        if splits[0].tolist() == last_split:
-            places[first_rows == 0] += last_place
-        last_split, last_place = splits[-1].tolist(), places[-1]
-        yield batch.append_column("place", pa.array(places))

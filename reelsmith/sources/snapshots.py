@@ -1,54 +1,164 @@
-"""Tables that change over time, kept as a series of complete Parquet snapshots."""
+"""Tables that change over time, kept as Parquet buckets of which a change rewrites only those that it touches."""
 
 from __future__ import annotations
 
+import json
 from collections import deque
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelsmith.sources.storage import Folder
 from reelsmith.workspace import run_concurrently
 
+BUCKET_BYTES = 64 * 1024 * 1024
+
+_MANIFEST = "manifest.json"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The ``rows`` of some buckets of a table. Published with other rows, they replace just those buckets."""
+
+    rows: DataFrame
+    numbers: frozenset[str]
+
+    def holding(self, rows: DataFrame) -> Buckets:
+        return replace(self, rows=rows)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A table's schema, and for each bucket that has rows its folder under the root and its size in bytes."""
+
+    schema: dict
+    n_buckets: int
+    buckets: dict[str, tuple[str, int]]
+
 
 class Snapshots:
-    """Related tables under ``<root>/v<version>/<table>``, which move to their next version together.
+    """Related tables under ``root``, which move to their next version together.
 
-    A version appears by one rename, so a stop leaves the old tables or the new ones and never a mixture. Of
-    the versions that this object publishes, the last ``keep`` stay for readers that are still at work.
+    A version is a folder with the buckets that it wrote and a manifest of all its buckets, old and new. It appears
+    by one rename, so a stop leaves the old tables or the new ones and never a mixture. ``keys`` gives the SQL
+    expression by which each table is hashed into buckets. A table is dealt into more of them whenever they have
+    grown to twice ``bucket_bytes``. Of the buckets that this object writes, those stay that any of its last ``keep``
+    versions uses, for readers that are still at work.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Mapping[str, str], keep: int = 3, bucket_bytes: int = BUCKET_BYTES
+    ):
         if keep < 1:
             raise ValueError("at least the current version must be kept")
         self._spark = spark
         self._root = Folder(spark, root)
-        self._keep = keep
-        self._published: deque[Folder] = deque()
-        self._schemas: dict[str, StructType] = {}
+        self._keys = keys
+        self._bucket_bytes = bucket_bytes
+        self._in_use: deque[set[str]] = deque(maxlen=keep)
+        self._written: dict[Folder, set[str]] = {}
 
     def version(self) -> int:
         """The current version: 1 after the first publication, and 0 before."""
         return max((int(name.removeprefix("v")) for name in self._root.children()), default=0)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as of the current version."""
-        reader = self._spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        return reader.parquet(f"{self._folder(self.version()).path}/{table}")
-
-    def publish(self, version: int, **tables: DataFrame) -> None:
-        """Store ``tables`` as ``version``. Raises ``FileExistsError`` if another writer got there first."""
-        folder = self._folder(version)
-        if version <= self.version():
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the current one."""
+        layout = self._manifest(version or self.version())[table]
+        return self._scan(layout, layout.buckets)
+
+    def touched(self, table: str, changes: DataFrame) -> Buckets:
+        """The buckets in which the keys of ``changes`` fall. Before the first version they are empty."""
+        layout = self._manifest(self.version()).get(table)
+        if layout is None:
+            return Buckets(changes.limit(0), frozenset())
+        numbers = frozenset(["0"])
+        if layout.n_buckets > 1:
+            found = changes.select(self._bucket(table, layout.n_buckets)).distinct()
+            numbers = frozenset(str(number) for (number,) in found.collect())
+        return Buckets(self._scan(layout, numbers & layout.buckets.keys()), numbers)
+
+    def publish(self, version: int, **tables: DataFrame | Buckets) -> None:
+        """Store whole ``tables``, or buckets of them, as ``version``. Tables that are not named stay as they are.
+
+        Raises ``FileExistsError`` if another writer got there first.
+        """
+        folder, current = self._root / _name(version), self.version()
+        if version <= current:
             raise FileExistsError(folder.path)
-        with folder.publishing(self._root) as draft:
-            run_concurrently(self._spark, lambda name: tables[name].write.parquet(f"{draft}/{name}"), tables)
-        self._schemas = {name: rows.schema for name, rows in tables.items()}
-        self._published.append(folder)
-        while len(self._published) > self._keep:
-            self._published.popleft().withdraw()
-
-    def _folder(self, version: int) -> Folder:
-        return self._root / f"v{version:010d}"
+        manifest = self._manifest(current)
+        with folder.publishing(self._root) as path:
+            draft = Folder(self._spark, path)
+            layouts = run_concurrently(
+                self._spark, lambda name: self._write(draft, name, tables[name], manifest.get(name)), tables
+            )
+            manifest |= {name: _moved(layout, draft, version) for name, layout in zip(tables, layouts)}
+            draft.write_text(_MANIFEST, json.dumps({name: asdict(layout) for name, layout in manifest.items()}))
+        self._remove_unused(folder, version, manifest)
+
+    def _manifest(self, version: int) -> dict[str, _Layout]:
+        entries = json.loads((self._root / _name(version)).read_text(_MANIFEST)) if version else {}
+        return {table: _Layout(**entry) for table, entry in entries.items()}
+
+    def _bucket(self, table: str, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self._keys[table])), F.lit(n_buckets))
+
+    def _scan(self, layout: _Layout, numbers: Iterable[str]) -> DataFrame:
+        paths = [f"{self._root.path}/{layout.buckets[number][0]}" for number in numbers]
+        reader = self._spark.read.schema(StructType.fromJson(layout.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _write(self, draft: Folder, table: str, content: DataFrame | Buckets, before: _Layout | None) -> _Layout:
+        rows = content.rows if isinstance(content, Buckets) else content
+        layout = _Layout(rows.schema.jsonValue(), 1, {})
+        if before and isinstance(content, Buckets):
+            untouched = {number: place for number, place in before.buckets.items() if number not in content.numbers}
+            layout = replace(before, buckets=untouched)
+        layout = self._add_buckets(draft, table, rows.to(StructType.fromJson(layout.schema).toNullable()), layout)
+        n_needed = sum(size for _, size in layout.buckets.values()) // self._bucket_bytes
+        if n_needed < 2 * layout.n_buckets:
+            return layout
+        return self._add_buckets(draft, table, self._scan(layout, layout.buckets), _Layout(layout.schema, n_needed, {}))
+
+    def _add_buckets(self, draft: Folder, table: str, rows: DataFrame, layout: _Layout) -> _Layout:
+        folder = draft / f"{table}-of-{layout.n_buckets}"
+        if layout.n_buckets == 1:
+            rows.write.parquet(f"{folder.path}/bucket=0")
+        else:
+            dealt = rows.withColumn("bucket", self._bucket(table, layout.n_buckets)).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(folder.path)
+        place = folder.path.removeprefix(f"{self._root.path}/")
+        added = {name.removeprefix("bucket="): (f"{place}/{name}", (folder / name).size()) for name in folder.children()}
+        if added.keys() & layout.buckets.keys():
+            raise ValueError(f"rows for {table} fall outside the buckets that they are to replace")
+        return replace(layout, buckets=layout.buckets | added)
+
+    def _remove_unused(self, folder: Folder, version: int, manifest: dict[str, _Layout]) -> None:
+        tables = [name for name in folder.children() if name != _MANIFEST]
+        parts = [_MANIFEST, *(f"{table}/{bucket}" for table in tables for bucket in (folder / table).children())]
+        self._written[folder] = {f"{_name(version)}/{part}" for part in parts}
+        buckets = (place for layout in manifest.values() for place, _ in layout.buckets.values())
+        self._in_use.append({f"{_name(version)}/{_MANIFEST}", *buckets})
+        in_use = set().union(*self._in_use)
+        for written, places in list(self._written.items()):
+            if places.isdisjoint(in_use):
+                del self._written[written]
+                written.withdraw()
+                continue
+            for place in places - in_use:
+                written.withdraw(place.partition("/")[2])
+            places &= in_use
+
+
+def _name(version: int) -> str:
+    return f"v{version:010d}"
+
+
+def _moved(layout: _Layout, draft: Folder, version: int) -> _Layout:
+    """The layout as it will be once the draft has become the version."""
+    draft_name = draft.path.rpartition("/")[2]
+    buckets = {key: (place.replace(draft_name, _name(version)), size) for key, (place, size) in layout.buckets.items()}
+    return replace(layout, buckets=buckets)

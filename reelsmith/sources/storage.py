@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,19 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file into the folder."""
+        with closing(self._files.create((self / name)._location, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open((self / name)._location)) as file:
+            return file.readAllBytes().decode()
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -72,9 +85,9 @@ class Folder:
             raise
         self._made_here = True
 
-    def withdraw(self) -> None:
-        """Remove a folder that this very object has published or created as temporary."""
+    def withdraw(self, part: str | None = None) -> None:
+        """Remove a folder that this very object has published or created as temporary, or only a ``part`` of it."""
         if not self._made_here:
             raise PermissionError(f"{self.path} was not written by this run")
-        self._files.delete(self._location, True)
-        self._made_here = False
+        self._files.delete((self / part if part else self)._location, True)
+        self._made_here = bool(part)

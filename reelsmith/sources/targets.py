@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from reelsmith.functions.expressions import quoted
 from reelsmith.sources.storage import Folder
-from reelsmith.workspace import scratch_folder
+from reelsmith.workspace import scratch_folder, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,14 @@ class Target(ABC):
     def append_part(self, table: str, rows: DataFrame, part: str) -> int:
         """Add rows under a name that the table does not have yet, all or nothing."""
 
+    def staging_folder(self, spark: SparkSession) -> Folder:
+        """A new place, which outlasts the process, for Parquet parts that wait to be added."""
+        return Folder(spark, shared_root(spark)) / f"staged-{uuid.uuid4().hex}"
+
+    def take_part(self, table: str, rows: DataFrame, part: str, staged: Folder) -> int:
+        """:meth:`append_part` for rows that are the content of a folder in :meth:`staging_folder`."""
+        return self.append_part(table, rows, part)
+
     def count(self, table: str) -> int:
         """The number of stored rows; 0 if there is no such table."""
         return self.read(table).count() if self.exists(table) else 0
@@ -80,8 +89,9 @@ class FolderTarget(Target):
         reader = self._spark.read.option("recursiveFileLookup", True)
         return (reader.schema(schema) if schema else reader).parquet(f"{self._root.path}/{table}")
 
-    def read_part(self, table: str, part: str, schema: StructType | None = None) -> DataFrame:
-        return self.read(_part_path(table, part), schema)
+    def read_parts(self, table: str, parts: Iterable[str], schema: StructType | str) -> DataFrame:
+        paths = [f"{self._root.path}/{_part_path(table, part)}" for part in parts]
+        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def create(self, table: str, rows: DataFrame) -> int:
         try:
@@ -99,6 +109,14 @@ class FolderTarget(Target):
     def append_part(self, table: str, rows: DataFrame, part: str) -> int:
         return self.create(_part_path(table, part), rows)
 
+    def staging_folder(self, spark: SparkSession) -> Folder:
+        return self._root / f"staged-{uuid.uuid4().hex}"
+
+    def take_part(self, table: str, rows: DataFrame, part: str, staged: Folder) -> int:
+        n_rows = rows.count()
+        staged.move_to(self._root / _part_path(table, part))
+        return n_rows
+
 
 def _part_path(table: str, part: str) -> str:
     return f"{table}/part={part}"

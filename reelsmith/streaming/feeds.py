@@ -39,7 +39,7 @@ def follow(
 
 
 def replay(table: DataFrame, open_sink: Callable[[], Sink], n_batches: int = 3) -> None:
-    """Stream a table's rows, unchanged and in no particular order, with a restart after the first batch.
+    """Stream a table's rows, unchanged and in consecutive stretches, with a restart after the first batch.
 
     This backfills a sink and rehearses its recovery: each of the two runs opens the sink anew, and shares
     nothing with the other but the stored tables and the saved progress.
@@ -47,7 +47,9 @@ def replay(table: DataFrame, open_sink: Callable[[], Sink], n_batches: int = 3)
     spark = table.sparkSession
     root = Folder(spark, scratch_folder(spark, "replay"))
     pending, inbox = root / "pending", root / "inbox"
-    dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), n_batches))
+    placed = table.withColumn("delivery", F.monotonically_increasing_id())
+    ends = placed.approxQuantile("delivery", [number / n_batches for number in range(1, n_batches)], 0.01)
+    dealt = placed.withColumn("delivery", sum(((F.col("delivery") > end).cast("int") for end in ends), F.lit(0)))
     dealt.write.partitionBy("delivery").parquet(pending.path)
     if not pending.children():
         table.write.parquet((pending / "delivery=0").path)

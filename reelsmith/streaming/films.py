@@ -11,35 +11,44 @@ from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.plans.catalog.cleaning import CATALOG_TYPES
 from reelsmith.plans.catalog.updates import QUARANTINE_TABLE, is_usable, recency
 from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
-from reelsmith.streaming.sinks import CurrentTable, with_stored
+from reelsmith.sources.snapshots import Buckets
+from reelsmith.sources.targets import append_once
+from reelsmith.streaming.sinks import CurrentTable, batch_name
+from reelsmith.workspace import checkpoint
 
-SEEN_TABLE = "seen_updates"
 STATE_COLUMNS = ("update_no", "changed_at", "imdb_id", "title", "budget", "revenue", "popularity", "is_adult")
 
 
 class CleanInfoboxes(CurrentTable):
     """One typed row per film. The record with the lowest ``pos`` wins, in whichever batch it comes."""
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
-        return dedup_keep_first(with_stored(clean_infoboxes(batch), stored), ["imdb_id"], ["pos"])
+    KEYS = {"rows": "imdb_id"}
+
+    def merge(self, batch: DataFrame, batch_no: int) -> dict[str, Buckets]:
+        cleaned = checkpoint(clean_infoboxes(batch))
+        stored = self.store.touched("rows", cleaned)
+        return {"rows": stored.holding(dedup_keep_first(stored.rows.unionByName(cleaned), ["imdb_id"], ["pos"]))}
 
 
 class CatalogState(CurrentTable):
     """Each film's newest state and its number of distinct updates. Unusable updates go into quarantine."""
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
-        unseen = self.unseen(batch, SEEN_TABLE, ["update_no"], ordered_key="update_no")
-        fresh = self.record(SEEN_TABLE, unseen, batch_no)
-        self.record(QUARANTINE_TABLE, fresh.where(~is_usable()), batch_no)
+    KEYS = {"rows": "kaggle_id", "seen": "update_no div 65536"}
+
+    def merge(self, batch: DataFrame, batch_no: int) -> dict[str, Buckets]:
+        fresh, seen = self.unseen(batch, ["update_no"])
+        append_once(fresh.where(~is_usable()), self.side_tables, QUARANTINE_TABLE, batch_name(batch_no))
 
         states = (
             cast_lenient(fresh.where(is_usable()), CATALOG_TYPES)
             .withColumn("is_adult", parse_flag(F.col("adult")))
             .select(F.col("id").alias("kaggle_id"), *STATE_COLUMNS, F.lit(1).alias("n_updates"))
         )
-        return (
-            with_stored(states, stored)
+        stored = self.store.touched("rows", states)
+        merged = (
+            stored.rows.unionByName(states)
             .groupBy("kaggle_id")
             .agg(F.max_by(F.struct(*STATE_COLUMNS), recency()).alias("newest"), F.sum("n_updates").alias("n_updates"))
             .select("kaggle_id", "newest.*", "n_updates")
         )
+        return {"rows": stored.holding(merged), "seen": seen}

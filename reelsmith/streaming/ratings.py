@@ -11,11 +11,11 @@ from reelsmith.functions.dates import epoch_day, is_since_epoch
 from reelsmith.operators.shaping import single_row
 from reelsmith.plans.ratings.counts import COUNT_COLUMNS, movies_with_ratings, valid_ratings
 from reelsmith.plans.ratings.files import RATINGS_TABLE
+from reelsmith.sources.snapshots import BUCKET_BYTES, Buckets
 from reelsmith.sources.targets import Target, append_once
-from reelsmith.streaming.sinks import CurrentTable, batch_name, with_stored
+from reelsmith.streaming.sinks import CurrentTable, batch_name
 
 BATCH_LOG_TABLE = "loaded_batches"
-SEEN_TABLE = "seen_ratings"
 
 
 class RatingsLoader:
@@ -44,32 +44,42 @@ class RatingsLoader:
 class FilmRatingCounts(CurrentTable):
     """Each film's count of every half-star value. ``films`` is read once, for the first batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, films: DataFrame):
-        super().__init__(spark, folder)
+    KEYS = {"rows": "kaggle_id"}
+
+    def __init__(self, spark: SparkSession, folder: str, films: DataFrame, bucket_bytes: int = BUCKET_BYTES):
+        super().__init__(spark, folder, bucket_bytes)
         self._films = films.select("imdb_id", "kaggle_id").distinct()
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
-        if stored is None:
-            return movies_with_ratings(self._films, batch)
-        before = stored.select(*self._films.columns, F.struct(*COUNT_COLUMNS).alias("before"))
+    def merge(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame | Buckets]:
+        if not batch_no:
+            return {"rows": movies_with_ratings(self._films, batch)}
+        stored = self.store.touched("rows", batch.select(F.col("movie_id").alias("kaggle_id")))
+        before = stored.rows.select(*self._films.columns, F.struct(*COUNT_COLUMNS).alias("before"))
         totals = [(F.col("before")[name] + F.col(name)).alias(name) for name in COUNT_COLUMNS]
-        return movies_with_ratings(before, batch).select(*self._films.columns, *totals)
+        return {"rows": stored.holding(movies_with_ratings(before, batch).select(*self._films.columns, *totals))}
 
 
 class DailyRatings(CurrentTable):
-    """The number and mean of the distinct valid ratings per UTC day, however late they arrive."""
+    """The number and mean of the distinct valid ratings per UTC day, however late they arrive.
+
+    The ratings seen so far are bucketed by the hour, so a late row costs one bucket and not the time since.
+    """
+
+    KEYS = {"rows": "rating_day", "seen": "epoch_s div 3600"}
 
-    def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
+    def merge(self, batch: DataFrame, batch_no: int) -> dict[str, Buckets]:
         rows = valid_ratings(batch).where(is_since_epoch(F.col("epoch_s")))
-        fresh = self.unseen(rows, SEEN_TABLE, rows.columns, ordered_key="epoch_s")
-        added = self.record(SEEN_TABLE, fresh, batch_no).select(
+        fresh, seen = self.unseen(rows, rows.columns)
+        added = fresh.select(
             epoch_day(F.col("epoch_s")).alias("rating_day"),
             F.lit(1).alias("n_ratings"),
             F.col("rating").alias("rating_sum"),
         )
-        return (
-            with_stored(added, stored)
+        stored = self.store.touched("rows", added)
+        days = (
+            added.unionByName(stored.rows.select(*added.columns))
             .groupBy("rating_day")
             .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
             .withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
         )
+        return {"rows": stored.holding(days), "seen": seen}

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelsmith.sources.snapshots import Snapshots
-from reelsmith.sources.targets import FolderTarget, append_once
-
-SMALL_BATCH_ROWS = 100_000
+from reelsmith.sources.snapshots import BUCKET_BYTES, Buckets, Snapshots
+from reelsmith.sources.targets import FolderTarget
+from reelsmith.workspace import checkpoint
 
 
 def batch_name(batch_no: int) -> str:
@@ -22,47 +21,33 @@ class CurrentTable(ABC):
 
     Batch n makes version n + 1, so the table itself tells whether a batch that is offered again has been taken
     in. No row may be dropped for being late, which rules out a watermark. What has to be remembered is
-    therefore kept in stored tables under ``folder``, and not in the executors' state.
+    therefore kept in stored tables under ``folder``, and not in the executors' state. A batch reads and rewrites
+    only the buckets of those tables in which its keys fall.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._snapshots = Snapshots(spark, f"{folder}/current")
+    # What each stored table is bucketed by: ``rows``, and ``seen`` if the sink must recognise repeats.
+    KEYS: ClassVar[dict[str, str]]
+
+    def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = BUCKET_BYTES):
+        self.store = Snapshots(spark, f"{folder}/current", self.KEYS, bucket_bytes=bucket_bytes)
         self.side_tables = FolderTarget(spark, folder)
 
     def __call__(self, batch: DataFrame, batch_no: int) -> None:
-        version = self._snapshots.version()
+        version = self.store.version()
         if version not in (batch_no, batch_no + 1):
             raise RuntimeError(f"batch {batch_no} does not follow version {version}: the progress is another table's")
         if version == batch_no:
-            self._snapshots.publish(version + 1, rows=self.merge(self.read() if version else None, batch, batch_no))
+            self.store.publish(version + 1, **self.merge(batch, batch_no))
 
     def read(self) -> DataFrame:
-        return self._snapshots.read("rows")
+        return self.store.read("rows")
 
     @abstractmethod
-    def merge(self, stored: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
-        """The table after this batch. ``stored`` is None for the first one."""
-
-    def unseen(self, rows: DataFrame, table: str, keys: list[str], ordered_key: str) -> DataFrame:
-        """One of the ``rows`` for each value of ``keys`` that is not in a side table yet.
-
-        Only the stored rows within the batch's span of ``ordered_key`` are read. A small batch is also broadcast
-        to pick out its own repeats, so that a long history is scanned but never shuffled.
-        """
-        distinct = rows.dropDuplicates(keys)
-        if not self._snapshots.version():
-            return distinct
-        n_rows, least, greatest = rows.agg(F.count("*"), F.min(ordered_key), F.max(ordered_key)).first()
-        seen = self.side_tables.read(table, rows.schema).where(F.col(ordered_key).between(least, greatest))
-        if n_rows <= SMALL_BATCH_ROWS:
-            seen = seen.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
-        return distinct.join(seen, keys, "left_anti")
-
-    def record(self, table: str, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Add this batch's ``rows`` to a side table unless an earlier attempt has, and return them as stored."""
-        append_once(rows, self.side_tables, table, batch_name(batch_no))
-        return self.side_tables.read_part(table, batch_name(batch_no), rows.schema)
-
-
-def with_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    return rows if stored is None else stored.select(*rows.columns).unionByName(rows)
+    def merge(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame | Buckets]:
+        """What this batch makes of the stored tables."""
+
+    def unseen(self, rows: DataFrame, keys: list[str]) -> tuple[DataFrame, Buckets]:
+        """One of the ``rows`` for each new value of ``keys``, and the buckets of ``seen`` with those values added."""
+        seen = self.store.touched("seen", rows.select(*keys))
+        fresh = checkpoint(rows.dropDuplicates(keys).join(seen.rows, keys, "left_anti"))
+        return fresh, seen.holding(seen.rows.unionByName(fresh.select(*keys)))

@@ -13,15 +13,18 @@ from reelsmith.plans.catalog.sql import UPSERT_CATALOG
 from reelsmith.plans.films.sql import RECONCILE_FILMS
 from reelsmith.plans.infoboxes.cleaning import clean_infoboxes
 from reelsmith.plans.infoboxes.pruning import prune_infoboxes
-from reelsmith.plans.loading.load import build_films, run_etl
+from reelsmith.plans.loading.load import build_films, read_catalog_folder, run_etl
 from reelsmith.plans.loading.queries import load_movies_table
+from reelsmith.plans.loading.recurring import FilmStore
 from reelsmith.plans.loading.restart import load_in_steps
 from reelsmith.plans.loading.sql import FILM_LOAD_FULL
 from reelsmith.plans.loading.tolerant import build_tolerantly
+from reelsmith.plans.loading.warehouse import key_faults, load_warehouse
 from reelsmith.plans.ratings import files
 from reelsmith.plans.ratings.queries import load_audit
 from reelsmith.plans.ratings.sql import DELIVERED_RATINGS, MERGE_RATING_COUNTS, ROWS_LOADED_PER_FILE
 from reelsmith.sources.deliveries import unpack_delivery
+from reelsmith.sources.json_files import read_json_records
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.tables import MAIN_SOURCES, read_table, read_tables
 from reelsmith.sources.targets import FolderTarget, TableExistsError
@@ -98,6 +101,23 @@ def test_a_load_stopped_after_every_step_stores_each_row_once(spark, sources, ta
     assert_same_table(target.read("ratings"), sources[2])
 
 
+@pytest.mark.parametrize("n_files", [1, 20])
+def test_ratings_without_times_are_still_loaded_in_parts(spark, sources, tmp_path, n_files):
+    rows = samples.frame(spark, "ratings", [(n % 2, 1, 4.0, None) for n in range(300)])
+    rows.repartition(n_files).write.parquet(str(tmp_path / "source"))
+    ratings, target = spark.read.parquet(str(tmp_path / "source")), FolderTarget(spark, str(tmp_path / "target"))
+    _, *parts = load_in_steps(*sources[:2], ratings, target, n_parts=3)
+    assert len(parts) == 3 and all(part.rows_loaded < 300 for part in parts)
+    assert_same_table(target.read("ratings"), ratings)
+
+
+def test_an_audited_load_stores_the_same_columns_as_any_other(spark, awkward_dir, sources, target):
+    folder, manifest = unpack_delivery(spark, awkward_dir, "rating_files"), read_table(spark, awkward_dir, "rating_files")
+    audit = files.append_audited(spark, folder, manifest, target)
+    assert target.read("ratings").dtypes == sources[2].dtypes
+    assert max(row.rows_after for row in audit.collect()) == target.count("ratings")
+
+
 def test_a_database_load_can_be_stopped_and_finished(spark, sources, database, awkward_dir):
     # The test database cannot store NaN or infinity.
     ratings = sources[2].where(F.col("rating").isNull() | F.col("rating").between(0.5, 11))
@@ -156,9 +176,10 @@ def test_files_offered_again_are_not_counted_again(spark, awkward_dir, sources,
 
 def test_every_update_is_either_accepted_or_quarantined(spark, awkward_dir, target):
     delivery = read_table(spark, awkward_dir, "catalog_updates")
-    updates.quarantine_updates(delivery, target)
+    for _ in range(2):
+        updates.quarantine_updates(delivery, target)
     accepted, quarantined = target.read(updates.ACCEPTED_TABLE), target.read(updates.QUARANTINE_TABLE)
-    assert dict(accepted.dtypes)["budget"] == "bigint"
+    assert dict(accepted.dtypes)["budget"] == "bigint" and accepted.count() == accepted.distinct().count()
     assert_same_table(
         quarantined.select(delivery.columns), delivery.distinct().join(accepted, "update_no", "left_anti")
     )
@@ -167,9 +188,38 @@ def test_every_update_is_either_accepted_or_quarantined(spark, awkward_dir, targ
 def test_late_updates_neither_overwrite_nor_revive_a_film(spark, awkward_dir, sources, tmp_path):
     delivery = read_table(spark, awkward_dir, "catalog_updates")
     is_late = F.col("update_no").isin(2, 3, 4, 6)
-    stored = updates.stored_catalog(Snapshots(spark, str(tmp_path)))
+    stored = updates.stored_catalog(spark, str(tmp_path), bucket_bytes=3_000)
     stored.start(updates.first_row_per_id(sources[1]))
     assert [
         stored.apply(rows) for rows in (delivery.where(~is_late), delivery.where(is_late), delivery)
     ] == [True, False, False]
     assert_same_table(stored.read(), run_sql(UPSERT_CATALOG, awkward_dir))
+
+
+def test_a_later_delivery_arrives_whole_and_once_and_equals_a_load_of_everything(spark, sample_dir, tmp_path, monkeypatch):
+    infoboxes, catalog, ratings = read_tables(spark, sample_dir, *MAIN_SOURCES)
+    folders = [unpack_delivery(spark, sample_dir, f"{source}_files") for source in ("infobox", "catalog", "rating")]
+    store = FilmStore(spark, str(tmp_path), bucket_bytes=30_000)
+    store.load(infoboxes, catalog, ratings)
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(Snapshots, "publish")
+        store.apply(*folders)
+    assert store.ratings().count() == ratings.count()
+    assert [store.apply(*folders) for _ in range(2)] == [True, False]
+
+    records = read_json_records(spark, folders[0]).selectExpr("file_no * 1000 + ordinal - 1e12", "record_json")
+    rows = read_catalog_folder(spark, folders[1]).where(F.col("adult").isin("True", "False"))
+    replaced = [number for (number,) in rows.select(updates.film_id()).dropna().collect()]
+    remaining = catalog.drop("pos").where(~updates.film_id().isin(replaced).eqNullSafe(True))
+    all_ratings = ratings.union(files.read_rating_files(spark, folders[2]))
+    assert_same_table(store.films(), run_etl(infoboxes.union(records), remaining.union(rows), all_ratings).films)
+    assert store.ratings().count() == all_ratings.count()
+
+
+def test_the_warehouse_notices_repeated_and_dangling_keys(sources, target):
+    load_warehouse(*sources, target)
+    target.append("people", target.read("people").limit(2))
+    target.append("film_ratings", target.read("film_ratings").limit(1).withColumn("movie_id", F.lit(-(2**40))))
+    assert tuples(key_faults(target)) == [("film_ratings.movie_id is not in films", 1), ("people repeats a key", 2)]
+    with pytest.raises(TableExistsError):
+        load_warehouse(*sources, target)

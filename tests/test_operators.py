@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelsmith.functions.cells import cell_kind, flatten_text
 from reelsmith.operators import (
     casting,
     columns,
@@ -126,9 +127,23 @@ class TestRecords:
         assert records.key_columns(wide) == {"a.b": "a_b", "": "unnamed", "A b": "a_b_2", "N": "n_2"}
         assert tuples(wide) == [(0, "x", None, '["y"]', "1"), (1, None, "2", None, None)]
 
-    def test_keys_beyond_the_column_limit_are_not_lost(self, spark):
-        wide = records.records_to_table(parsed(spark, {"a": 1, "b": 2}, {"b": 3, "c": 4}), max_columns=1)
-        assert tuples(wide) == [(0, "2", {"a": "1"}), (1, "3", {"c": "4"})]
+    def test_every_one_of_very_many_keys_gets_a_column(self, spark):
+        wide = records.records_to_table(parsed(spark, {f"k{n:04d}": n for n in range(2_005)}))
+        assert tuples(wide) == [(0, *map(str, range(2_005)))]
+
+    def test_an_awkward_cell_does_not_erase_the_others_in_either_parser(self, spark):
+        repeated, deep = '{"k":1,"k":2}', "[" * 1_200 + "]" * 1_200
+        kinds = {repeated: "other", "7" * 1_200: "number", deep: "list", f'["x", {repeated}, "y"]': "list"}
+        texts = [f'{{"a": 1, "a": "kept", "none": null, "{key}": {cell}}}' for key in ("b", "c") for cell in kinds]
+        texts += [f'{{"a": "kept", "none": null, "{"k" * 60_000}": 1}}']
+        broken = [f'{{"a": "kept", "b": {repeated},}}', f'{{"a": "kept", "b": {deep[:-1]}}}', '{"a": 1},null],"x":[1']
+        df, known = table(spark, "n int, record_json string", list(enumerate(texts + broken))), ["a", "b", "none"]
+        picker = records.KnownKeys(known)
+        for rows in (records.parse_records(df), picker.parse(df).withColumn("record", picker.fold(known))):
+            a, b, none = (F.col("record")[key] for key in known)
+            found = tuples(rows.select("n", flatten_text(a), F.is_variant_null(none), cell_kind(b), flatten_text(b)))
+            assert [row[1:3] for row in found] == [("kept", True)] * len(texts) + [(None, False)] * len(broken)
+            assert [row[3:] for row in found[:4]] == list(zip(kinds.values(), [None, None, "", "x y"]))
 
 
 class TestJoins:

@@ -3,7 +3,9 @@
 import csv
 import json
 import random
+import re
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,15 +14,15 @@ from pyspark.sql import functions as F
 
 from reelsmith import workspace
 from reelsmith.plans.infoboxes.queries import read_infobox_files, widen_infoboxes
-from reelsmith.sources.csv_files import NULL_WORDS, read_csv_table
+from reelsmith.sources.csv_files import NULL_WORDS, read_csv_table, read_plain_csv
 from reelsmith.sources.deliveries import unpack_delivery, unpack_files
-from reelsmith.sources.json_files import read_json_records, unreadable_json_files
-from reelsmith.sources.lines import read_body_lines, read_lines
+from reelsmith.sources.json_files import read_json_delivery, read_json_records
+from reelsmith.sources.lines import read_lines
 from reelsmith.sources.snapshots import Snapshots
 from reelsmith.sources.storage import Folder
 from reelsmith.sources.targets import FolderTarget, TableExistsError, append_once, write_table
 from tests import samples
-from tests.support import assert_same_table, sql_rows, table, tuples
+from tests.support import assert_same_table, final_plan, sql_rows, table, tuples
 
 
 def failing(df):
@@ -38,9 +40,7 @@ def test_unpacked_files_keep_their_bytes_and_stay_in_their_folder(spark, tmp_pat
 
 def test_json_files_are_read_as_python_reads_them(spark, data_dir):
     expected, broken = [], set()
-    for file_no, text in sorted(
-        sql_rows("SELECT file_no, file_text FROM infobox_files WHERE file_text <> ''", data_dir)
-    ):
+    for file_no, text in sorted(sql_rows("SELECT file_no, file_text FROM infobox_files", data_dir)):
         try:
             elements = json.loads(text)
         except ValueError:
@@ -53,16 +53,30 @@ def test_json_files_are_read_as_python_reads_them(spark, data_dir):
             nulls, lists = ([key for key in keys if isinstance(element[key], kind)] for kind in (type(None), list))
             expected.append((file_no, ordinal, keys, nulls, lists, element))
     assert [(*row[:5], json.loads(row[6])) for row in tuples(read_infobox_files(spark, data_dir))] == expected
-    reported = unreadable_json_files(spark, unpack_delivery(spark, data_dir, "infobox_files"))
+    reported = read_json_delivery(spark, unpack_delivery(spark, data_dir, "infobox_files")).unreadable
     assert {row.file_no for row in reported.collect()} == broken != set()
 
 
 def test_a_json_file_cut_off_anywhere_gives_no_records(spark, tmp_path):
     whole = '[{"a": ["x", 1], "values": []}, "y", [null], {"b": "]"}]'
-    for length in range(1, len(whole) + 1):
+    for length in range(len(whole) + 1):
         (tmp_path / f"{length}_cut.json").write_text(whole[:length])
     assert [row.file_no for row in read_json_records(spark, str(tmp_path)).collect()] == [len(whole)] * 4
-    assert unreadable_json_files(spark, str(tmp_path)).count() == len(whole) - 1
+    assert read_json_delivery(spark, str(tmp_path)).unreadable.count() == len(whole)
+
+
+def test_elements_keep_their_value_and_a_file_is_judged_by_its_own_text(spark, tmp_path):
+    def value(text: str):
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+    whole = [r'[{"a":1,"a":2},"hello","{\"Director\":\"x\"}"]', "[1e400, null]", f"[{'7' * 1_200}, 0.{'3' * 50}]", " [ ]"]
+    broken = ['[{"title":"T"}],null],"x":[1', '1],"values":[[{"a":1}]', "[1e400,]", "[1e4 2]", "[1e4] x", "[1e4}", " "]
+    for number, text in enumerate(whole + broken):
+        (tmp_path / f"{number}_a b.json").write_text(text)
+    records, unreadable = read_json_delivery(spark, str(tmp_path))
+    expected = [(number, *element) for number, text in enumerate(whole) for element in enumerate(value(text))]
+    assert [(number, ordinal, value(text)) for number, _, ordinal, text in tuples(records)] == expected
+    assert [row[0] for row in tuples(unreadable)] == list(range(len(whole), len(whole + broken)))
 
 
 def test_json_lines_in_a_file_without_a_number(spark, tmp_path):
@@ -85,33 +99,38 @@ def test_the_wide_table_holds_every_cell(spark, sample_dir):
         assert cells == {key: cell for key, cell in record.items() if cell is not None}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
-def test_lines_are_numbered_across_splits_and_batches(spark, tmp_path, settings, whole_file_bytes):
-    settings(
-        {
-            "spark.sql.files.maxPartitionBytes": "2000",
-            "spark.sql.files.openCostInBytes": "1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        }
-    )
-    files = {
-        "1_large.txt": ["head", *("x" * (n % 23) for n in range(1_500)), "y" * 5_000, "a\rb"], "2_small.txt": ["", "z"]
-    }
-    for name, lines in files.items():
-        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
-    expected = [
-        (int(name[0]), name, n, line, lines[0]) for name, lines in files.items() for n, line in enumerate(lines, 1)
-    ]
-    assert tuples(read_lines(spark, str(tmp_path), whole_file_bytes)) == expected
-    body = sorted((file_no, name, line) for file_no, name, line_no, line, _ in expected if line_no > 1)
-    assert tuples(read_body_lines(spark, str(tmp_path), whole_file_bytes)) == body
+@pytest.mark.parametrize("split_bytes", [500, 10**6])
+def test_lines_are_the_same_in_one_split_and_in_many(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"})
+    long = ["head", *("x" * (n % 23) for n in range(600)), "y" * 2_000, "a\rb", " \t", "head", "7\r"]
+    cases = [(mark, lines, end) for mark in ("", "﻿") for lines in (long, ["", "z\r"], ["\r"]) for end in ("", "\r\n")]
+    expected = []
+    for number, (mark, lines, end) in enumerate(cases):
+        (tmp_path / f"{number}_a").write_bytes((mark + "\r\n".join(lines) + end).encode())
+        expected += [(number, f"{number}_a", n, line, mark + lines[0]) for n, line in enumerate(lines, 1)]
+    assert tuples(read_lines(spark, str(tmp_path), with_first_line=True)) == expected
+
+
+def test_plain_csv_is_read_in_the_jvm_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "1_a.csv").write_bytes(b"a,b\r\n1,2\r\n \n\n7,77\r")
+    rows = read_plain_csv(spark, str(tmp_path), {"a": "bigint", "b": "bigint"})
+    assert tuples(rows.select("a", "b")) == [(None, None), (1, 2), (7, None)]
+    assert not re.search("Python|Arrow|ShuffleQueryStage", final_plan(rows))
+
+
+def test_a_carriage_return_is_taken_off_only_outside_quotes(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b'a,b\r\n1,"x\r"\n"\r"\n\r\n2,"x\r"\r\n3,x \r\n\n4,5"\r\n5,x,y\r\n"\r"')
+    rows = read_csv_table(spark, str(tmp_path), ["a", "b"]).drop("file_no", "file_name")
+    expected = [("1", "x\r"), ("\r", None), ("2", "x\r"), ("3", "x "), ("4", '5"'), ("5", "x"), ("\r", None)]
+    assert tuples(rows) == [(ordinal, *row) for ordinal, row in enumerate(expected)]
+    assert "Window" not in final_plan(rows)
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_quoted_csv_round_trip(spark, tmp_path, ending, quoting):
     chance = random.Random(10)
-    pieces = ["a", "é", " ", "\t", ",", '"', "\\", "\n", "\r\n", "#", "NA", "'"]
+    pieces = ["a", "é", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "NA", "'"]
     rows = [
         ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(1, 4))]
         for _ in range(2_000)
@@ -163,25 +182,45 @@ class TestTargets:
 
 
 class TestSnapshots:
+    KEYS = {"a": "id", "b": "id"}
+
     def test_tables_move_together_or_not_at_all(self, spark, tmp_path):
-        store = Snapshots(spark, str(tmp_path))
+        store = Snapshots(spark, str(tmp_path), self.KEYS)
         store.publish(1, a=spark.range(1), b=spark.range(1))
         with pytest.raises(Exception, match="on purpose"):
             store.publish(2, a=spark.range(2), b=failing(spark.range(2)))
-        reopened = Snapshots(spark, str(tmp_path))
+        reopened = Snapshots(spark, str(tmp_path), self.KEYS)
         assert (reopened.version(), reopened.read("a").count()) == (1, 1)
         with pytest.raises(FileExistsError):
             reopened.publish(1, a=spark.range(3))
 
     def test_only_a_runs_own_old_versions_are_removed(self, spark, tmp_path):
-        Snapshots(spark, str(tmp_path)).publish(1, a=spark.range(1))
-        later = Snapshots(spark, str(tmp_path), keep=1)
+        Snapshots(spark, str(tmp_path), self.KEYS).publish(1, a=spark.range(1))
+        later = Snapshots(spark, str(tmp_path), self.KEYS, keep=1)
         for version in (2, 3):
             later.publish(version, a=spark.range(version))
         assert Folder(spark, str(tmp_path)).children() == ["v0000000001", "v0000000003"]
         with pytest.raises(PermissionError):
             Folder(spark, str(tmp_path)).withdraw()
 
+    def test_a_change_reads_and_rewrites_only_its_buckets(self, spark, tmp_path):
+        store = Snapshots(spark, str(tmp_path), self.KEYS, keep=1, bucket_bytes=4_000)
+        store.publish(1, a=spark.range(10_000), b=spark.range(1))
+        before, touched = set(store.read("a").inputFiles()), store.touched("a", spark.range(7, 8))
+        assert len(before) >= 8 and len(touched.rows.inputFiles()) == 1
+        with pytest.raises(ValueError, match="outside"):
+            store.publish(2, a=touched.holding(spark.range(100)))
+        store.publish(2, a=touched.holding(touched.rows.where("id <> 7")))
+        assert before - set(store.read("a").inputFiles()) == set(touched.rows.inputFiles())
+        assert tuples(store.read("a")) == [(n,) for n in range(10_000) if n != 7] and store.read("b").count() == 1
+        assert len(list(tmp_path.glob("*/a-*/*/*.parquet"))) == len(before)
+
+
+def test_a_blocks_tables_go_when_it_ends_unless_they_are_kept(spark):
+    with workspace.Scratch(spark) as scratch:
+        passing, lasting = scratch.table(spark.range(3)), scratch.keep(scratch.table(spark.range(4)))
+    assert lasting.count() == 4 and not Folder(spark, passing.inputFiles()[0]).exists()
+
 
 def test_scratch_data_lies_in_the_shared_folder(spark):
     root = Folder(spark, workspace.shared_root(spark)).path

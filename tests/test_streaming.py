@@ -8,7 +8,7 @@ from reelsmith.plans.catalog.updates import QUARANTINE_TABLE
 from reelsmith.plans.films.queries import reconcile_films
 from reelsmith.sources.tables import SCHEMAS, read_table
 from reelsmith.sources.targets import FolderTarget
-from reelsmith.streaming import sinks, sql
+from reelsmith.streaming import sql
 from reelsmith.streaming.feeds import follow
 from reelsmith.streaming.films import CatalogState, CleanInfoboxes
 from reelsmith.streaming.ratings import BATCH_LOG_TABLE, DailyRatings, FilmRatingCounts, RatingsLoader
@@ -65,10 +65,9 @@ def test_film_counts(spark, stream, awkward_dir):
     assert_same_table(sink.read(), run_sql(sql.STREAM_FILM_RATING_COUNTS, awkward_dir))
 
 
-@pytest.mark.parametrize("small_batch_rows", [0, sinks.SMALL_BATCH_ROWS])
-def test_daily_ratings(spark, stream, awkward_dir, monkeypatch, small_batch_rows):
-    monkeypatch.setattr(sinks, "SMALL_BATCH_ROWS", small_batch_rows)
-    sink = stream("ratings", lambda folder: DailyRatings(spark, folder))
+@pytest.mark.parametrize("bucket_bytes", [1_500, 10**8])
+def test_daily_ratings(spark, stream, awkward_dir, bucket_bytes):
+    sink = stream("ratings", lambda folder: DailyRatings(spark, folder, bucket_bytes))
     assert_same_table(sink.read().drop("rating_sum"), run_sql(sql.STREAM_DAILY_RATINGS, awkward_dir))
 
 
@@ -83,13 +82,38 @@ def test_catalog_state_and_its_quarantine(spark, stream, awkward_dir):
     assert tuples(sink.side_tables.read(QUARANTINE_TABLE).select("update_no")) == [(8,), (9,), (10,)]
 
 
-def test_a_stop_between_the_side_table_and_the_snapshot_loses_nothing(spark, tmp_path):
-    first, second = ([(user, 1, 4.0, 60) for user in users] for users in ([1], [1, 2]))
-    sink = DailyRatings(spark, str(tmp_path))
-    sink(samples.frame(spark, "ratings", first), 0)
-    sink.merge(sink.read(), samples.frame(spark, "ratings", second), 1)
-    sink(samples.frame(spark, "ratings", second), 1)
-    assert sink.read().first().n_ratings == 2
+def test_a_stop_between_the_quarantine_and_the_snapshot_loses_nothing(spark, tmp_path):
+    first, second = [samples.update(1, 1, 7)], [samples.update(2, 2, 7), samples.update(3, 2, 7, adult="?")]
+    sink = CatalogState(spark, str(tmp_path))
+    sink(samples.frame(spark, "catalog_updates", first), 0)
+    sink.merge(samples.frame(spark, "catalog_updates", first + second), 1)
+    sink(samples.frame(spark, "catalog_updates", first + second), 1)
+    assert (sink.read().first().n_updates, sink.side_tables.count(QUARANTINE_TABLE)) == (2, 1)
+
+
+def rewritten_files(sink, table: str, batch) -> int:
+    """Offer a second batch, and count the files of a table of many that it replaces."""
+    before = set(sink.store.read(table).inputFiles())
+    assert len(before) >= 6
+    sink(batch, 1)
+    return len(before - set(sink.store.read(table).inputFiles()))
+
+
+def test_a_late_rating_costs_one_bucket_of_the_history(spark, tmp_path):
+    history = [(hour, hour, 4.0, hour * 3_600) for hour in range(5_000)]
+    sink = DailyRatings(spark, str(tmp_path), bucket_bytes=8_000)
+    sink(samples.frame(spark, "ratings", history), 0)
+    batch = samples.frame(spark, "ratings", [history[0], (9, 9, 1.0, 5), history[-1]])
+    assert rewritten_files(sink, "seen", batch) <= 2
+    assert sum(row.n_ratings for row in sink.read().collect()) == 5_001
+
+
+def test_one_new_record_rewrites_one_bucket_of_the_films(spark, tmp_path):
+    rows = samples.infobox_rows([samples.infobox(n) for n in range(6_000)])
+    sink = CleanInfoboxes(spark, str(tmp_path), bucket_bytes=20_000)
+    sink(samples.frame(spark, "infoboxes", rows[1:]), 0)
+    assert rewritten_files(sink, "rows", samples.frame(spark, "infoboxes", rows[:1])) == 1
+    assert sink.read().count() == 6_000
 
 
 def test_progress_that_belongs_to_another_table_is_refused(spark, tmp_path):
