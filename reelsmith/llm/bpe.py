@@ -108,7 +108,9 @@ class _Codec:
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.binary())
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, _PIECES.findall(text))), np.int32)
+        # Otherwise the interpreter lock is released and taken again for every piece.
+        pieces = _PIECES.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.int32)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))

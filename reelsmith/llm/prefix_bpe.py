@@ -63,26 +63,26 @@ class Vocabulary:
         return False
 
     @cached_property
-    def can_follow(self) -> Memo:
-        return Memo(self._stay_apart)
-
-    @cached_property
-    def start(self) -> tuple[Memo, list[tuple[int, int]]]:
+    def start(self) -> tuple[Memo, list[tuple[int, int, Memo]]]:
         """The first state of a matcher that is built as it is used.
 
-        A state is its successors by byte, and the rank and length of each token that ends there, longest first.
+        A state is its successors by byte, and the tokens that end there, longest first. Each is given by its rank,
+        its length negated, and whether it can follow a given token.
         """
         openings = {token[:end] for token in self.ranks for end in range(1, len(token) + 1)}
 
-        def state(tail: bytes) -> tuple[Memo, list[tuple[int, int]]]:
+        def ending(rank: int) -> tuple[int, int, Memo]:
+            return rank, -len(self.tokens[rank]), Memo(lambda before: self._stay_apart((before, rank)))
+
+        def state(tail: bytes) -> tuple[Memo, list[tuple[int, int, Memo]]]:
             def successor(byte: int):
                 longer = tail + bytes([byte])
                 return states[next(longer[cut:] for cut in range(len(longer)) if longer[cut:] in openings)]
 
-            endings = [(self.ranks.get(tail[cut:]), len(tail) - cut) for cut in range(len(tail))]
-            return Memo(successor), [(rank, length) for rank, length in endings if self._arises(rank)]
+            ranks = (self.ranks.get(tail[cut:]) for cut in range(len(tail)))
+            return Memo(successor), [endings[rank] for rank in ranks if self._arises(rank)]
 
-        states = Memo(state)
+        states, endings = Memo(state), Memo(ending)
         return states[b""]
 
 
@@ -94,12 +94,11 @@ class PrefixTable:
         self._last, self._states = [NO_TOKEN], [vocabulary.start]
 
     def append(self, data: bytes) -> None:
-        last, states, can_follow = self._last, self._states, self._vocabulary.can_follow
-        state = states[-1]
+        last, states, state = self._last, self._states, self._states[-1]
         for byte in data:
             state = state[0][byte]
-            for rank, length in state[1]:
-                if can_follow[last[-length], rank]:
+            for rank, back, can_follow in state[1]:
+                if can_follow[last[back]]:
                     break
             last.append(rank)
             states.append(state)
@@ -109,8 +108,8 @@ class PrefixTable:
         del self._last[n_bytes + 1 :], self._states[n_bytes + 1 :]
 
     def ids(self) -> list[int]:
-        ids, end, tokens = [], len(self._last) - 1, self._vocabulary.tokens
+        ids, last, end, tokens = [], self._last, len(self._last) - 1, self._vocabulary.tokens
         while end:
-            ids.append(self._last[end])
-            end -= len(tokens[ids[-1]])
+            ids.append(rank := last[end])
+            end -= len(tokens[rank])
         return ids[::-1]

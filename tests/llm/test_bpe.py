@@ -14,7 +14,7 @@ from reelsmith.llm.prefix_bpe import PrefixTable
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 from tests.support import table, tuples
 
-PARTS = [*" \n\t  \x1c\x85\0'sa=-0é日😀", "  ", "'ll", "'re", "the", "ing", "000", "<|endoftext|>"]
+PARTS = [*" \n\t\xa0\u2028\x1c\x85\0'sa=-0é日😀", "  ", "'ll", "'re", "the", "ing", "000", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=30).map("".join)
 
 
@@ -34,7 +34,8 @@ def expected_ids(vocabulary):
 
 
 def encoder(vocabulary, pattern: str):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -94,7 +95,10 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
 def test_sample_documents(spark, sample_dir, expected_ids):
     def digests(doc_id: int, text: str, **_) -> tuple:
         ids = expected_ids(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
+        written = " ".join(map(str, ids))
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (written, text))
 
     expected = sorted(digests(**row) for row in sample_rows(sample_dir, "documents"))
-    assert tuples(queries.token_round_trip(spark, sample_dir)) == expected
+    found = queries.token_round_trip(spark, sample_dir)
+    assert tuples(found) == expected
+    assert found._jdf.queryExecution().executedPlan().toString().count("makeValid") == 1, "a text is encoded twice"
