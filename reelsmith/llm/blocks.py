@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.llm.batches import numbers, opens_run, pack, unpack, use_small_batches
 from reelsmith.llm.columns import text_or_empty
+from reelsmith.workspace import materialize
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
@@ -30,25 +30,36 @@ _PACKETS = "shard int, prints binary, counts binary, block int"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents with a ``block`` number. It depends on id and text alone, so every pass sees the same blocks."""
+    """Documents with a ``block`` number that is the same in every pass over them."""
 
-    docs: DataFrame
+    rows: DataFrame
     count: int
     n_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    def of(cls, docs: DataFrame, carried: Column, block_bytes: int = BLOCK_BYTES) -> Blocks:
+        """Deal out ``doc_id``, the ``text`` as bytes that are never null, and one more column.
+
+        A hash of id and text picks the block. If the repeats of one row would overfill a block, a hash of each
+        row's place does, and the rows are stored so that they keep it.
+        """
         use_small_batches(docs.sparkSession)
-        n_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()).cast("bigint") + _ROW_BYTES)).first()[0] or 0
+        rows = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"), carried)
+        content, size = F.xxhash64("doc_id", "text"), F.length("text").cast("bigint") + _ROW_BYTES
+        alike = rows.groupBy(content).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        n_bytes, most_repeated = (n or 0 for n in alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first())
         n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         count = max(math.ceil(n_bytes / block_bytes), min(n_partitions, n_bytes // _LEAST_BLOCK_BYTES), 1)
-        return cls(docs, count, n_bytes)
 
-    def texts(self, *carried: Column) -> GroupedData:
-        """Each block's ``doc_id`` and binary ``text``, which is never null, with any other columns."""
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int").alias("block")
-        text = text_or_empty().cast("binary").alias("text")
-        return self.route(self.docs.select(block, F.col("doc_id").cast("bigint"), text, *carried), "block")
+        def dealt(draw: Column) -> DataFrame:
+            return rows.withColumn("block", F.pmod(draw, F.lit(count)).cast("int"))
+
+        if most_repeated > block_bytes:
+            return cls(materialize(dealt(F.xxhash64(F.monotonically_increasing_id()))), count, n_bytes)
+        return cls(dealt(content), count, n_bytes)
+
+    def grouped(self) -> GroupedData:
+        return self.route(self.rows, "block")
 
     def route(self, rows: DataFrame, address: str) -> GroupedData:
         """Group by a block or shard number, giving every task equally many groups."""
@@ -60,8 +71,8 @@ class Blocks:
         Read them with :func:`corpus_counts`. A packet also has the number of the block's occurrences that it
         covers, ``n_shared``, and of those whose key occurs more than ``hot_above`` times, ``n_hot``.
         """
-        send = partial(_send_keys, keys_of=keys_of, n_shards=self.count)
-        sent = self.texts().applyInArrow(lambda block: send(block), _PACKETS)
+        texts, n_shards = self.route(self.rows.select("block", "doc_id", "text"), "block"), self.count
+        sent = texts.applyInArrow(lambda block: _send_keys(block, keys_of, n_shards), _PACKETS)
         return self.route(sent, "shard").applyInArrow(
             lambda packets: _add_up(packets, hot_above), f"{_PACKETS}, n_shared bigint, n_hot bigint"
         )

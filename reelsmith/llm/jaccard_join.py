@@ -120,10 +120,10 @@ class JaccardJoin:
 
     def _prepare(self, docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Each document's profile, the distinct sets that may have a partner, and the members of the cells."""
-        blocks, shingle_words = Blocks.of(docs, self.block_bytes), self.shingle_words
+        blocks, shingle_words = Blocks.of(docs, _text_hash(), self.block_bytes), self.shingle_words
         counts = scratch.table(blocks.count_keys(lambda block: np.concatenate(_shingles(block, shingle_words))))
         profile = partial(_profile, shingle_words=shingle_words, threshold=self._ratio, n_blocks=blocks.count)
-        counted = blocks.texts(_text_hash()).cogroup(blocks.route(counts, "block"))
+        counted = blocks.grouped().cogroup(blocks.route(counts, "block"))
         profiles = scratch.table(counted.applyInArrow(lambda block, packets: profile(block, packets), _PROFILES))
         scratch.drop(counts)
 

@@ -27,7 +27,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelsmith.functions.expressions import quoted
-from reelsmith.llm.batches import ODD_MULTIPLIER, numbers, offsets_of, opens_run, pack, ranges, runs, scramble, unpack
+from reelsmith.llm.batches import (
+    ODD_MULTIPLIER,
+    as_lists,
+    numbers,
+    offsets_of,
+    opens_run,
+    pack,
+    ranges,
+    runs,
+    scramble,
+    unpack,
+)
 from reelsmith.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts, packets_by, shard_of
 from reelsmith.llm.columns import unpack_row
 from reelsmith.llm.suffix_sort import GRAM_BYTES, grams_at_every_byte, refine_buckets
@@ -70,17 +81,17 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50, block_bytes: int
 def _cut_repeats(docs: DataFrame, min_bytes: int, block_bytes: int, whole_characters: bool) -> DataFrame:
     if min_bytes < GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}")
-    windows, blocks = _Windows(min_bytes), Blocks.of(docs, block_bytes)
+    # The text travels as bytes. Its field in the carried row only tells whether it was null.
+    stand_in = F.substring("text", 0, 0).alias("text")
+    row = F.struct(*[stand_in if name.lower() == "text" else quoted(name) for name in docs.columns]).alias("row")
+    windows, blocks = _Windows(min_bytes), Blocks.of(docs, row, block_bytes)
     n_blocks, hot_above = blocks.count, blocks.n_bytes / blocks.count / _HOT_SHARE
     with Scratch(docs.sparkSession):
         bucket_sizes = materialize(blocks.count_keys(lambda block: windows.runs(_in_order(block))[2], hot_above))
     n_pieces = bucket_sizes.agg(F.sum(F.col("n_shared") + F.col("n_hot") * (windows.per_piece - 1))).first()[0] or 0
     n_shards = n_blocks * max(1, math.ceil(n_pieces * windows.piece_bytes / SHARD_BYTES / n_blocks))
 
-    # The text travels as bytes. Its field in the carried row only tells whether it was null.
-    stand_in = F.substring("text", 0, 0).alias("text")
-    row = F.struct(*[stand_in if name.lower() == "text" else quoted(name) for name in docs.columns]).alias("row")
-    texts = blocks.texts(row)
+    texts = blocks.grouped()
     shared_runs = texts.cogroup(blocks.route(bucket_sizes, "block")).applyInArrow(
         lambda block, sizes: _shared_runs(_in_order(block), sizes, windows, n_blocks, hot_above),
         "block int, text binary, " + ", ".join(f"{name} binary" for name in _RUN_TYPES),
@@ -92,7 +103,7 @@ def _cut_repeats(docs: DataFrame, min_bytes: int, block_bytes: int, whole_charac
     result = StructType.fromDDL("text binary, spans array<struct<start: bigint, end: bigint>>, kept_bytes binary")
     return texts.cogroup(blocks.route(spans, "block")).applyInArrow(
         lambda block, packets: _apply_spans(_in_order(block), packets, whole_characters),
-        result.add(docs.select(row).schema["row"]),
+        result.add(blocks.rows.schema["row"]),
     )
 
 
@@ -274,12 +285,5 @@ def _apply_spans(block: pa.Table, packets: pa.Table, whole_characters: bool) ->
     kept = text[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     n_removed = np.bincount(doc_no, ends - starts, len(block)).astype(np.int64)
     spans = pa.StructArray.from_arrays([starts - origins[doc_no], ends - origins[doc_no]], ["start", "end"])
-    first_spans = pa.array(offsets_of(np.bincount(doc_no, minlength=len(block))), pa.int32())
-    return pa.table(
-        {
-            "text": block["text"],
-            "spans": pa.ListArray.from_arrays(first_spans, spans),
-            "kept_bytes": pack(kept, lengths - n_removed),
-            "row": block["row"],
-        }
-    )
+    spans, kept = as_lists(spans, np.bincount(doc_no, minlength=len(block))), pack(kept, lengths - n_removed)
+    return pa.table({"text": block["text"], "spans": spans, "kept_bytes": kept, "row": block["row"]})

@@ -17,7 +17,7 @@ from tests.support import assert_same_table, run_sql, tuples
 FAMILIES = [(1_000 - n, edited(prose(n % 3, 50 + 20 * (n % 3)), n, n % 5)) for n in range(150)]
 CHAIN = [(2_000 + n, " ".join(prose(9, 200).split()[3 * n : 3 * n + 60])) for n in range(40)]
 ODD_ROWS = [
-    *enumerate([None, None, "", " \n", "One two", "one\tTWO", "one two three", "Ärger", "ärger", "a b", "a b"]),
+    *enumerate([None, None, "", " \n", "One two", "one\tTWO", "one two three", "Ärger", "ärger", "a\xa0b", "a b"]),
     *[(20, prose(20)), (20, prose(20)), (21, prose(21)), (21, prose(22)), (None, prose(21)), (None, prose(23))],
     *[(30, prose(30, 30_000)), (31, edited(prose(30, 30_000), 1, 100)), (32, "la " * 5_000), (33, "la " * 6)],
 ]

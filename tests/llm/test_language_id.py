@@ -10,7 +10,8 @@ from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 from tests.support import tuples
 
 # The language "two" is written in two scripts.
-EXAMPLES = [(n, prose(n, 100, style), lang) for n, (style, lang) in enumerate([("aa", "two"), ("cc", "two"), ("bb", "one")] * 60)]
+STYLES = [("aa", "two"), ("cc", "two"), ("bb", "one")]
+EXAMPLES = [(n, prose(n, 100, style), lang) for n, (style, lang) in enumerate(STYLES * 60)]
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,8 @@ def reshared_targets(sizes: dict, weights: dict, budget: float, max_epochs: int)
     full = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
-        shares = {source: (budget - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        left = budget - sum(full.values())
+        shares = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
         over = {source: max_epochs * sizes[source] for source in rest if shares[source] > max_epochs * sizes[source]}
         if not over:
             return full | shares
@@ -70,7 +71,8 @@ def test_sample_documents(spark, sample_dir):
     budget, longest = 1.5 * sizes.total(), max(size_of.values())
     targets = reshared_targets(sizes, weights, budget, 2)
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(size_of.items())
-    assert all(row.target == pytest.approx(targets[row.source]) and row.source_size == sizes[row.source] for row in rows)
+    assert all(row.target == pytest.approx(targets[row.source]) for row in rows)
+    assert all(row.source_size == sizes[row.source] for row in rows)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
     assert all(abs(taken[source] - targets[source]) < longest for source in sizes)
     assert budget - longest < taken.total() <= budget

@@ -14,13 +14,14 @@ RATINGS = "doc_id bigint, grade double"
 
 def spoiled(seed: int, grade: int) -> str:
     """Text corrupted for the test: the lower the grade, from 1 to 5, the more of its words are junk."""
-    draw = random.Random(seed)
-    return " ".join(word.upper() + "!!" if draw.random() < (5 - grade) / 6 else word for word in prose(seed, 150).split())
+    draw, words = random.Random(seed), prose(seed, 150).split()
+    return " ".join(word.upper() + "!!" if draw.random() < (5 - grade) / 6 else word for word in words)
 
 
 def test_the_gradient_is_that_of_the_likelihood():
     features = _packed_features(pa.array([spoiled(n, n % 3 + 1) for n in range(9)] + [""]), 16)
-    batch = pa.record_batch([pa.array([n % 3 + 1.0 for n in range(10)]), *features.flatten()], ["label", "columns", "values"])
+    grades = pa.array([n % 3 + 1.0 for n in range(10)])
+    batch = pa.record_batch([grades, *features.flatten()], ["label", "columns", "values"])
 
     def sums(point: np.ndarray) -> np.ndarray:
         (result,) = _likelihood([batch], np.array([1.0, 2.0, 3.0]), point[16:], point[:16])

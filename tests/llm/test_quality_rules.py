@@ -37,7 +37,7 @@ def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
 
 def test_counts_of_odd_rows(spark):
     draw, eight = random.Random(0), "a b c d e f g h "
-    texts = [None, "", " \n\t", eight, "a " * 8, "a " * 9, eight * 2, "x\n\nx\nx\r\n \n \nx ", "😀 é\x0bb\x1cc <&>"]
+    texts = [None, "", " \n\t", eight, "a " * 8, "a " * 9, eight * 2, "x\n\nx\nx\r\n \n \nx ", "😀\xa0é\x0bb\x1cc <&>"]
     texts += [prose(1, 60_000) + " " + prose(1, 500), f"{prose(2, 15)} {prose(3, 70)} {prose(2, 15)}", prose(4, 20)]
     texts += ["".join(draw.choices(["a ", "b\n", "#"], k=draw.randrange(300))) for _ in range(60)]
     rows = [*enumerate(texts), (None, prose(5), None, None), (7, prose(6), None, "x"), (7, prose(6), None, "x")]

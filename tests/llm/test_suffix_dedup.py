@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelsmith.llm import queries
+from reelsmith.llm.blocks import Blocks
 from reelsmith.llm.suffix_dedup import find_repeated_spans, remove_repeated_spans
 from reelsmith.llm.suffix_sort import refine_buckets
 from tests.llm.corpus import documents, edited, prose, sample_rows, with_clashes
+from tests.support import tuples
 
 
 def brute_force(rows: list[tuple], size: int) -> list[tuple]:
@@ -52,11 +55,13 @@ def test_suffixes_are_sorted_and_share_a_bucket_exactly_if_they_agree(unit, time
 def test_odd_rows_match_brute_force(spark, block_bytes):
     first, long = prose(1, 200), prose(2, 20_000)
     rows = [
-        *enumerate([None, "", " ", "short", "short", first, first, first[:49], first[100:150], first[:50] + first[-50:]]),
-        *[(20, "a" * 70_000), (21, "b" + "a" * 50), (22, "ab" * 300), (23, "ba" * 300), (24, "\0" * 60), (25, "\0" * 99)],
+        *enumerate([None, "", " ", "short", "short", first, first]),
+        *[(10, first[:49]), (11, first[100:150]), (12, first[:50] + first[-50:])],
+        *[(20, "a" * 70_000), (21, "b" + "a" * 50), (22, "ab" * 300), (23, "ba" * 300)],
         *[(30, long), (31, edited(long, 3, 40)), (-5, long[40_000:40_200]), (32, prose(4) * 3)],
         *[(40, prose(5)), (40, prose(5)), (40, prose(5) + "!"), (None, prose(5)), (None, prose(6)), (None, prose(6))],
-        *[(50, prose(7)[:40]), (51, prose(7)[40:80]), (52, prose(7)), (60, prose(8, 80, "cc")), (61, prose(8, 30, "cc"))],
+        *[(50, prose(7)[:40]), (51, prose(7)[40:80]), (52, prose(7))],
+        *[(60, prose(8, 80, "cc")), (61, prose(8, 30, "cc")), (62, "\0" * 60), (63, "\0" * 99)],
     ]
     assert found(with_clashes(documents(spark, rows), "spans"), 50, block_bytes) == Counter(brute_force(rows, 50))
 
@@ -75,9 +80,17 @@ def test_a_passage_in_most_documents_is_left_in_the_first(spark):
     assert found(documents(spark, rows), 50, 100_000) == Counter(brute_force(rows, 50))
 
 
+def test_a_row_that_is_most_of_the_table_is_spread_over_the_blocks(spark):
+    rows = [(1, prose(1, 20)), *[(2, prose(1, 30))] * 900, (3, prose(1, 40))]
+    blocks = Blocks.of(documents(spark, rows), F.col("lang"), 30_000)
+    assert max(row["count"] for row in blocks.rows.groupBy("block").count().collect()) < 200
+    assert found(with_clashes(documents(spark, rows)), 50, 30_000) == Counter(brute_force(rows, 50))
+
+
 def test_cut_texts_keep_their_columns_and_whole_characters(spark):
     passage = prose(1)
     docs = with_clashes(documents(spark, [(1, f"ä{passage}é"), (2, f"Ĥ{passage}è"), (3, None), (4, passage)]))
+    docs = docs.withColumns({"at": F.lit(0).cast("timestamp"), "nested": F.array(F.struct(F.lit(1.5).alias("x")))})
     cut = remove_repeated_spans(docs)
     assert cut.dtypes == docs.dtypes and cut.drop("text").exceptAll(docs.drop("text")).isEmpty()
     assert {row.doc_id: row.text for row in cut.collect()} == {1: f"ä{passage}é", 2: "Ĥè", 3: None, 4: ""}
@@ -94,4 +107,4 @@ def test_sample_documents(spark, data_root):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc_id, spans, kept) in zip(rows, brute_force(rows, 50))
     ]
-    assert sorted(map(tuple, queries.repeated_passages(spark, str(data_root / "sf0.001")).collect())) == sorted(expected)
+    assert tuples(queries.repeated_passages(spark, str(data_root / "sf0.001"))) == sorted(expected)

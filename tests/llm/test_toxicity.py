@@ -48,7 +48,8 @@ def test_an_unknown_insult_is_learned_and_odd_rows_are_scored(spark):
     rows = [(n, f"{prose(n, 30)} {f'blargh{n % 7 * 'x'}' * (n % 5 == 0)} {prose(-n, 20)}") for n in range(500)]
     odd = [(-1, None), (-2, ""), (None, prose(1) + " bl4rgh"), (-3, prose(1, 100_000)), (-4, "x"), (-4, "x")]
     docs = with_clashes(documents(spark, rows + odd), "score", "rawPrediction")
-    labels = table(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(400)] + [(None, 1), (1, None), (0, 0), (10**6, 1)])
+    odd_labels = [(None, 1), (1, None), (0, 0), (10**6, 1)]
+    labels = table(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(400)] + odd_labels)
     scored = score_toxicity(docs, fit_toxicity_model(docs, labels, n_trees=4)).collect()
     by_id = {row.doc_id: row for row in scored}
     assert [n for n in range(400, 500) if by_id[n].predicted] == list(range(400, 500, 5))
