@@ -99,7 +99,8 @@ def _with_item_facts(edges: DataFrame, giants: list[int], k: int) -> DataFrame:
         smallest = top_per_group(items, ["mask"], ["size", "item"], k + 1, "place").select("item", "place")
         items, is_smallest = items.join(smallest, "item", "left"), F.isnotnull("place")
     partner_mask = F.when(is_smallest, _numbers([0] * len(words))).otherwise(F.col("mask"))
-    return lookup(edges, items, "item").withColumns({"is_listed": ~is_giant | is_smallest, "partner_mask": partner_mask})
+    facts = {"is_listed": ~is_giant | is_smallest, "partner_mask": partner_mask}
+    return lookup(edges, items, "item").withColumns(facts)
 
 
 def _numbers(values: list[int]) -> Column:

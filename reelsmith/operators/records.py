@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelsmith.functions.cells import parse_record, render_cell
+from reelsmith.functions.cells import parse_record
 from reelsmith.functions.expressions import backticked, literal_array, literal_map, quoted
 from reelsmith.functions.json_text import parse_object
 from reelsmith.operators.columns import evaluate_once

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelsmith.sources.deliveries import file_number
 from reelsmith.workspace import materialize, with_fixed_partitions
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _SPLIT = ["file_name", "file_id", "split_start"]
 

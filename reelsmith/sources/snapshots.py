@@ -130,8 +130,8 @@ class Snapshots:
         else:
             dealt = rows.withColumn("bucket", self._bucket(table, layout.n_buckets)).hint("rebalance", "bucket")
             dealt.write.partitionBy("bucket").parquet(folder.path)
-        place = folder.path.removeprefix(f"{self._root.path}/")
-        added = {name.removeprefix("bucket="): (f"{place}/{name}", (folder / name).size()) for name in folder.children()}
+        place, names = folder.path.removeprefix(f"{self._root.path}/"), folder.children()
+        added = {name.removeprefix("bucket="): (f"{place}/{name}", (folder / name).size()) for name in names}
         if added.keys() & layout.buckets.keys():
             raise ValueError(f"rows for {table} fall outside the buckets that they are to replace")
         return replace(layout, buckets=layout.buckets | added)

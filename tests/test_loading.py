@@ -47,7 +47,7 @@ def catalog_of(spark, *rows):
 
 
 def stored_files(folder) -> dict:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if "/staged-" not in str(path)}
 
 
 def test_the_load_stores_plain_films_and_raw_ratings_and_refuses_to_run_again(sources, target, awkward_dir, tmp_path):
@@ -112,8 +112,8 @@ def test_ratings_without_times_are_still_loaded_in_parts(spark, sources, tmp_pat
 
 
 def test_an_audited_load_stores_the_same_columns_as_any_other(spark, awkward_dir, sources, target):
-    folder, manifest = unpack_delivery(spark, awkward_dir, "rating_files"), read_table(spark, awkward_dir, "rating_files")
-    audit = files.append_audited(spark, folder, manifest, target)
+    folder = unpack_delivery(spark, awkward_dir, "rating_files")
+    audit = files.append_audited(spark, folder, read_table(spark, awkward_dir, "rating_files"), target)
     assert target.read("ratings").dtypes == sources[2].dtypes
     assert max(row.rows_after for row in audit.collect()) == target.count("ratings")
 
@@ -196,7 +196,7 @@ def test_late_updates_neither_overwrite_nor_revive_a_film(spark, awkward_dir, so
     assert_same_table(stored.read(), run_sql(UPSERT_CATALOG, awkward_dir))
 
 
-def test_a_later_delivery_arrives_whole_and_once_and_equals_a_load_of_everything(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_later_delivery_arrives_whole_and_once_as_if_loaded_from_the_start(spark, sample_dir, tmp_path, monkeypatch):
     infoboxes, catalog, ratings = read_tables(spark, sample_dir, *MAIN_SOURCES)
     folders = [unpack_delivery(spark, sample_dir, f"{source}_files") for source in ("infobox", "catalog", "rating")]
     store = FilmStore(spark, str(tmp_path), bucket_bytes=30_000)

@@ -74,7 +74,8 @@ def test_coverage_patterns(spark, tmp_path):
     amounts = ["$1.5 Million", "$ 2 million", "$3 millon", "$1,000", "$1.000", "$500"]
     records = [samples.infobox(n, {"Box office": text}) for n, text in enumerate(amounts)]
     records += [samples.infobox(n, {"Length": text}) for n, text in enumerate(["9 minutes", "9 min", "1h 9m"], 10)]
-    coverage = QUERIES["pattern_coverage"](spark, samples.write_tables(tmp_path, infoboxes=samples.infobox_rows(records)))
+    data_dir = samples.write_tables(tmp_path, infoboxes=samples.infobox_rows(records))
+    coverage = QUERIES["pattern_coverage"](spark, data_dir)
     assert dict(coverage.where("n_values > 0").select("pattern_name", "n_matched").collect()) == {
         **{"draft_scaled": 1, "scaled": 3, "draft_grouped": 1, "grouped": 2},
         **{"minutes_only": 1, "minutes_first": 2},

@@ -6,6 +6,7 @@ import random
 import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,7 +70,8 @@ def test_elements_keep_their_value_and_a_file_is_judged_by_its_own_text(spark, t
     def value(text: str):
         return json.loads(text, parse_float=Decimal, parse_int=Decimal)
 
-    whole = [r'[{"a":1,"a":2},"hello","{\"Director\":\"x\"}"]', "[1e400, null]", f"[{'7' * 1_200}, 0.{'3' * 50}]", " [ ]"]
+    whole = [r'[{"a":1,"a":2},"hello","{\"Director\":\"x\"}"]', "[1e400, null]"]
+    whole += [f"[{'7' * 1_200}, 0.{'3' * 50}]", " [ ]"]
     broken = ['[{"title":"T"}],null],"x":[1', '1],"values":[[{"a":1}]', "[1e400,]", "[1e4 2]", "[1e4] x", "[1e4}", " "]
     for number, text in enumerate(whole + broken):
         (tmp_path / f"{number}_a b.json").write_text(text)
@@ -103,7 +105,7 @@ def test_the_wide_table_holds_every_cell(spark, sample_dir):
 def test_lines_are_the_same_in_one_split_and_in_many(spark, tmp_path, settings, split_bytes):
     settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"})
     long = ["head", *("x" * (n % 23) for n in range(600)), "y" * 2_000, "a\rb", " \t", "head", "7\r"]
-    cases = [(mark, lines, end) for mark in ("", "﻿") for lines in (long, ["", "z\r"], ["\r"]) for end in ("", "\r\n")]
+    cases = product(["", "\ufeff"], [long, ["", "z\r"], ["\r"]], ["", "\r\n"])
     expected = []
     for number, (mark, lines, end) in enumerate(cases):
         (tmp_path / f"{number}_a").write_bytes((mark + "\r\n".join(lines) + end).encode())

@@ -29,7 +29,8 @@ CATALOG = {
     50: catalog_row(5, title="Epsilon"),
     60: catalog_row(6, adult="?", id="x"),
 }
-RATINGS = [(1, 1, 4.0, 0), (1, 1, 2.0, 40 * 86_400), (2, 1, 3.0, 0), (2, 2, 5.0, 0), (None, 4, 1.0, None), (3, 9, None, 0)]
+RATINGS = [(1, 1, 4.0, 0), (1, 1, 2.0, 40 * 86_400), (2, 1, 3.0, 0), (2, 2, 5.0, 0)]
+RATINGS += [(None, 4, 1.0, None), (3, 9, None, 0)]
 UPDATES = [
     *(update(1, 1, 1, title="A"), update(2, 2, 1, title="A"), update(3, 3, 1, title="B"), update(3, 3, 1, title="B")),
     *(update(4, 1, 3, adult="True"), update(5, 1, 5, popularity="high")),
@@ -90,7 +91,11 @@ EXPECTED = {
     "fallback_fill_audit": ("measure origin", "origin <> 'catalog'", [("budget", "infobox"), ("runtime", "unfilled")]),
     "duplicate_key_audit": ("*", "true", [("infobox_imdb_id", ALPHA, 2, 2, 0, 1)]),
     "unmatched_films": ("pos title reason", "true", [(4, "Delta", "partner_dropped"), (50, "Epsilon", "no_partner")]),
-    "orphan_ratings": ("*", "true", [(2, 1, "not_reconciled"), (4, 1, "dropped_from_catalog"), (9, 1, "not_in_catalog")]),
+    "orphan_ratings": (
+        "movie_id n_rows reason",
+        "true",
+        [(2, 1, "not_reconciled"), (4, 1, "dropped_from_catalog"), (9, 1, "not_in_catalog")],
+    ),
     "match_by_title": ("*", "true", [(5, 50, EPSILON, 1, 1)]),
     "trace_catalog_rows": (
         "catalog_no fate infobox_pos film_no budget",
@@ -104,7 +109,11 @@ EXPECTED = {
         [("deduplicated", 4), ("joined", 3), ("kept_catalog", 4), ("ratings", 6), ("raw_catalog", 6)]
         + [("raw_records", 7), ("reconciled", 2), ("with_director_and_link", 6), ("without_series", 5)],
     ),
-    "schema_profile": ("inferred_type", "column_name IN ('budget', 'runtime', 'id')", [("bigint",), ("double",), ("string",)]),
+    "schema_profile": (
+        "column_name inferred_type",
+        "column_name IN ('budget', 'id', 'runtime')",
+        [("budget", "bigint"), ("id", "string"), ("runtime", "double")],
+    ),
     "catalog_value_counts": ("value_text rank_no", "column_name = 'adult'", [("?", 2), ("False", 1), ("True", 3)]),
     "describe_numeric": ("n_values mean_value std_dev p25", "column_name = 'runtime'", [(4, 67.5, 45, 67.5)]),
     "rating_histogram": ("bin_no", "n_ratings = 1", [(1,), (3,), (6,), (8,), (10,)]),
