@@ -113,7 +113,8 @@ class FolderTarget(Target):
         return self._root / f"staged-{uuid.uuid4().hex}"
 
     def take_part(self, table: str, rows: DataFrame, part: str, staged: Folder) -> int:
-        n_rows = rows.count()
+        if not (n_rows := rows.count()):
+            return self.append_part(table, rows, part)
         staged.move_to(self._root / _part_path(table, part))
         return n_rows
 
