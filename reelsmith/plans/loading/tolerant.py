@@ -27,8 +27,9 @@ def build_tolerantly(
     readable. ``identity`` names catalog columns to put in front. Nothing is written.
     """
     kept = kept_rows(catalog)
-    require_readable(kept, {name: dtype for name, dtype in ESSENTIAL_TYPES.items() if name not in TOLERATED})
-    failures = cast_guarded(kept, {name: ESSENTIAL_TYPES[name] for name in TOLERATED}).failures
+    failures = cast_guarded(kept, ESSENTIAL_TYPES).failures
+    if fatal := {name: ESSENTIAL_TYPES[name] for name in failures if name not in TOLERATED}:
+        require_readable(kept, fatal)
 
     texts = {f"{column}_text": F.when(F.lit(name in failures), F.col(name)) for name, column in TOLERATED.items()}
     typed = clean_catalog(catalog.withColumns(texts), on_error="null")

@@ -136,6 +136,7 @@ class TestRecords:
         kinds = {repeated: "other", "7" * 1_200: "number", deep: "list", f'["x", {repeated}, "y"]': "list"}
         texts = [f'{{"a": 1, "a": "kept", "none": null, "{key}": {cell}}}' for key in ("b", "c") for cell in kinds]
         texts += [f'{{"a": "kept", "none": null, "{"k" * 60_000}": 1}}']
+        # Corrupted on purpose, for the test.
         broken = [f'{{"a": "kept", "b": {repeated},}}', f'{{"a": "kept", "b": {deep[:-1]}}}', '{"a": 1},null],"x":[1']
         df, known = table(spark, "n int, record_json string", list(enumerate(texts + broken))), ["a", "b", "none"]
         picker = records.KnownKeys(known)

@@ -72,6 +72,7 @@ def test_elements_keep_their_value_and_a_file_is_judged_by_its_own_text(spark, t
 
     whole = [r'[{"a":1,"a":2},"hello","{\"Director\":\"x\"}"]', "[1e400, null]"]
     whole += [f"[{'7' * 1_200}, 0.{'3' * 50}]", " [ ]"]
+    # Corrupted on purpose, for the test.
     broken = ['[{"title":"T"}],null],"x":[1', '1],"values":[[{"a":1}]', "[1e400,]", "[1e4 2]", "[1e4] x", "[1e4}", " "]
     for number, text in enumerate(whole + broken):
         (tmp_path / f"{number}_a b.json").write_text(text)
