@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.llm.batches import batch_udf, offsets_of
-from reelsmith.llm.columns import valid_text
+from reelsmith.llm.batches import as_lists, batch_udf
+from reelsmith.llm.columns import valid_text, with_fields
 from reelsmith.llm.prefix_bpe import Memo, PrefixTable, Vocabulary
 from reelsmith.operators.columns import evaluate_once
 
@@ -64,6 +64,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", to_bytes("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one pass, so that the ids need not travel back to Python."""
+    both = batch_udf(docs.sparkSession, _Codec(vocabulary).round_trip_all, "token_ids array<int>, decoded binary")
+    return with_fields(docs, both(valid_text()))
+
+
 def edit(encoded: DataFrame, vocabulary: Vocabulary, start: Column, end: Column, replacement: Column) -> DataFrame:
     """Update ``token_ids`` as if the code points from ``start`` up to ``end`` had been ``replacement``.
 
@@ -118,8 +124,11 @@ class _Codec:
     def decode_all(self, lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
         tokens = self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
+        return pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy(), lists.is_null()), b"")
+
+    def round_trip_all(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, self.decode_all(ids)], ["token_ids", "decoded"])
 
     def splice_all(self, lists: pa.Array, *edits: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in (lists, self.decode_all(lists), *edits)))
