@@ -44,7 +44,7 @@ def test_counts_of_odd_rows(spark):
     found = judge_quality(with_clashes(documents(spark, rows), "kept", "n_words")).collect()
     assert Counter(tuple(row)[:7] for row in found) == Counter(base_counts(*row[:2]) for row in rows)
     assert all(row.kept is False for row in found if row.base_failed)
-    assert None not in {row.kept for row in found} and len({row for row in found if row.source == "x"}) == 1
+    assert None not in {row.kept for row in found} and len({row.kept for row in found if row.source == "x"}) == 1
 
 
 def test_cutoffs_follow_the_source_and_small_groups_borrow_their_language(spark, as_if_large):
