@@ -33,7 +33,11 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejec
 
 @dataclass(frozen=True)
 class _Grams:
-    """Counts the n-grams of a text's lower-cased letters, with one space for each run of anything else."""
+    """Counts the n-grams of a text's lower-cased letters, with one space for each run of anything else.
+
+    Identifiers such as keys and hashes belong to no language, and their rare n-grams would outweigh a short text.
+    So their letters count only in a text that has no others.
+    """
 
     bits: int
 
@@ -46,6 +50,8 @@ class _Grams:
         is_letter = self._is_letter[codes]
         if not is_letter.any():
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if (is_prose := is_letter & ~_in_identifier(codes)).any():
+            is_letter = is_prose
         codes = np.where(is_letter, codes, _SPACE)[is_letter | np.concatenate(([True], is_letter[:-1]))]
         hashes = [codes * _MULTIPLIER]
         for shift in range(1, LONGEST_GRAM):
@@ -59,6 +65,16 @@ class _Grams:
         return columns, weights / np.sqrt(weights @ weights)
 
 
+def _in_identifier(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point of a lower-cased text lies in a run of ASCII letters and digits that has a digit."""
+    is_digit = (codes >= ord("0")) & (codes <= ord("9"))
+    if not is_digit.any():
+        return is_digit
+    in_run = is_digit | (codes >= ord("a")) & (codes <= ord("z"))
+    run_no = np.cumsum(~in_run)
+    return in_run & (np.bincount(run_no, is_digit) > 0)[run_no]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A column of ``centroids`` for each entry of ``languages``, with what is usual among that language's examples."""

@@ -40,6 +40,15 @@ def test_foreign_and_letterless_texts_are_rejected(spark, model):
     assert verdicts(spark, model, [None, "", " 12 ?! Ⅷ"]) == [("und", True)] * 3
 
 
+def test_an_identifier_does_not_outweigh_a_short_text(model):
+    # The key is made up for the test.
+    key, text = "QXJ7WVZ4GXQJ63CWDXVQ", prose(7, 4)
+    assert model.classify(f"{key} {text}", 0.6) == model.classify(text, 0.6)
+    assert model.classify("2020дани", 0.6) == model.classify("дани", 0.6)
+    language, _, rejected = model.classify(key, 0.6)
+    assert language in model.languages and rejected
+
+
 def test_the_whole_text_counts(spark, model):
     assert verdicts(spark, model, [f"{'ka ' * 3_000}{prose(1, 20_000, 'bb')}"]) == [("one", False)]
 
