@@ -77,7 +77,8 @@ class JaccardJoin:
         kept = firsts.union(grouped.where(F.isnull("root")).select(key))
         own_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash())
         rows = docs.select(F.struct("*").alias("row"), own_key.alias("key"))
-        return unpack_row(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]), {})
+        # Repeats of a row are merged ahead of the shuffle, which the join then shares.
+        return unpack_row(rows.dropDuplicates(["key"]).join(kept, "key", "left_semi"), {})
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the membership of the documents in those sets.

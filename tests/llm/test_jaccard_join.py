@@ -12,7 +12,7 @@ from reelsmith.llm.jaccard_join import JaccardJoin
 from reelsmith.llm.prefix_filter import TokenSets
 from reelsmith.llm.tiles import local_roots
 from tests.llm.corpus import documents, edited, least_reachable, prose, with_clashes
-from tests.support import assert_same_table, run_sql, tuples
+from tests.support import assert_same_table, final_plan, run_sql, tuples
 
 FAMILIES = [(1_000 - n, edited(prose(n % 3, 50 + 20 * (n % 3)), n, n % 5)) for n in range(150)]
 CHAIN = [(2_000 + n, " ".join(prose(9, 200).split()[3 * n : 3 * n + 60])) for n in range(40)]
@@ -85,6 +85,13 @@ def test_the_first_document_of_each_group_stays_and_a_pair_on_the_threshold_link
     assert kept.dtypes == docs.dtypes and tuples(kept.select("doc_id", "text")) == [(None, "y"), *staying]
 
 
+def test_repeats_of_a_row_are_merged_before_they_are_shuffled(spark, as_if_large):
+    kept = JaccardJoin().deduplicate(documents(spark, [(1, prose(1))] * 300 + [(2, prose(2))]))
+    plan = final_plan(kept)
+    assert plan.index("LeftSemi") < plan.index("Exchange hashpartitioning(key") < plan.index("partial_first(row")
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin().deduplicate(documents(spark, [])).collect() == []
 
