@@ -31,6 +31,11 @@ def out_of_fold_score(rows: DataFrame, estimator: Callable[[], Estimator], n_fol
     ``rows`` has ``features``, ``fold`` and a ``label`` that is null where unknown. It is read several times,
     so it should be stored. The score is null in a fold that has nothing to learn from.
     """
+    return linear_score(out_of_fold_weights(rows, estimator, n_folds))
+
+
+def out_of_fold_weights(rows: DataFrame, estimator: Callable[[], Estimator], n_folds: int) -> Column:
+    """The coefficients and then the intercept of the model that :func:`out_of_fold_score` uses for a ``fold``."""
     labelled = rows.where(F.isnotnull("label")).select("fold", "label", array_to_vector("features").alias("features"))
     folds_with_labels = {row.fold for row in labelled.select("fold").distinct().collect()}
 
@@ -40,6 +45,22 @@ def out_of_fold_score(rows: DataFrame, estimator: Callable[[], Estimator], n_fol
         model = estimator().fit(labelled.where(F.col("fold") != fold))
         return literal_array([*model.coefficients.toArray().tolist(), model.intercept])
 
-    weights = F.get(F.array(*run_concurrently(rows.sparkSession, fit, range(n_folds))), "fold")
+    return F.get(F.array(*run_concurrently(rows.sparkSession, fit, range(n_folds))), "fold")
+
+
+def linear_score(weights: Column) -> Column:
+    """The score of a row's ``features``."""
     terms = F.zip_with(weights, F.array_append("features", 1.0), lambda weight, value: weight * value)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def highest_score(weights: Column, limits: Sequence[Column]) -> Column:
+    """The most that a :func:`feature_array` can score if each value is null or lies from 0 to its limit.
+
+    A null limit means that the value is null.
+    """
+    total = F.get(weights, 2 * len(limits))
+    for place, limit in enumerate(limits):
+        slope, if_null = F.get(weights, 2 * place), F.get(weights, 2 * place + 1)
+        total += F.when(F.isnull(limit), if_null).otherwise(F.greatest(if_null, slope * limit, F.lit(0.0)))
+    return total

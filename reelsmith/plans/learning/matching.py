@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from reelsmith.functions.casts import read_as
 from reelsmith.functions.cells import render_cell
 from reelsmith.functions.expressions import finite
 from reelsmith.functions.titles import normalise_name
-from reelsmith.operators.crossfit import feature_array, fold_of, out_of_fold_score
+from reelsmith.operators.crossfit import feature_array, fold_of, highest_score, linear_score, out_of_fold_weights
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
 from reelsmith.operators.ordering import ordered_window
+from reelsmith.operators.similarity import MAX_EDITS, similar_pairs
 from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.lists import entry_names
 from reelsmith.plans.films.reconcile import true_matches
@@ -23,6 +26,23 @@ from reelsmith.workspace import materialize, run_concurrently, spread
 N_FOLDS = 2
 MIN_CONFIDENCE = 0.5
 
+# Facts that few films share. The keys without a name find a film that the catalog has under another title.
+KEYS = (
+    ("name", "year", "rough_minutes"),
+    ("name", "day"),
+    ("name", "budget"),
+    ("name", "revenue"),
+    ("name", "company"),
+    ("company", "year", "minutes"),
+    ("day", "minutes"),
+    ("year", "minutes", "budget"),
+    ("budget", "revenue"),
+)
+# The agreements that are 0 or null between namesakes that share none of the keys.
+KEYED_AGREEMENTS = ("same_budget", "same_revenue", "companies")
+# The entries of a common key are dealt into groups of about this many, each of which meets all of the key's records.
+ENTRIES_PER_SALT = 128
+
 # Orders in which two rows of one film are likely to lie side by side, even if some fact is missing or differs.
 # A name is also sorted from its end, for misspellings near its start.
 SORT_ORDERS = (
@@ -38,23 +58,62 @@ SORT_ORDERS = (
 )
 TIE_BREAKERS = ("name", "year", "minutes", "budget", "revenue", "day", "company", "countries", "languages")
 
+_ROUNDING_ERROR = 1e-9
+
 
 def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each film record, the catalog row that a learned model takes for the same film, if it is confident.
 
     Rows of equal content are compared once. A logistic regression weighs how well each record agrees with its
-    :func:`candidate_pairs`. The pairs that title ids establish serve only as labels, and each record is scored by
-    a model that has not seen its label.
+    :func:`candidate_pairs`. The record is then scored against all of its namesakes, however many, unless the model's
+    weights prove that none of them can do better. So the result is that of scoring every namesake. The pairs that
+    title ids establish serve only as labels, and each record is scored by a model that has not seen its label.
     """
-    records, entries = run_concurrently(opened.sparkSession, materialize, [_records(opened), _entries(catalog)])
-    examples = materialize(_examples(records, entries))
-    log_odds = out_of_fold_score(examples, lambda: LogisticRegression(regParam=0.001, maxIter=20), N_FOLDS)
-    scored = examples.select("profile", "catalog_pos", "imdb_id", (1 / (1 + F.exp(-log_odds))).alias("confidence"))
-    confident = scored.where(F.col("confidence").between(MIN_CONFIDENCE, 1))
-    best = dedup_keep_first(confident, ["profile"], [F.desc("confidence"), "catalog_pos"])
+    spark = opened.sparkSession
+    records, entries = run_concurrently(spark, materialize, [_records(opened), _entries(catalog)])
+    distinct = [dedup_keep_first(side, ["profile"], ["pos"]) for side in (records, entries)]
+    wiki, kaggle = run_concurrently(spark, materialize, distinct)
+    aliased = materialize(_under_catalog_names(wiki, kaggle))
+
+    examples = materialize(_examples(candidate_pairs(wiki, kaggle, aliased), wiki, kaggle, _labels(records, entries)))
+    weights = out_of_fold_weights(examples, lambda: LogisticRegression(regParam=0.001, maxIter=20), N_FOLDS)
+    leading = materialize(_best(_confident(examples, weights)))
+    namesakes = _namesakes(_unsettled(aliased, leading, weights), kaggle)
+    best = _best(leading.unionByName(_confident(namesakes, weights)))
     return lookup(records.select(F.col("pos").alias("infobox_pos"), "profile"), best, "profile", "left").drop("profile")
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _confident(pairs: DataFrame, weights: Column) -> DataFrame:
+    scored = pairs.select("profile", "catalog_pos", "imdb_id", _probability(linear_score(weights)).alias("confidence"))
+    return scored.where(F.col("confidence").between(MIN_CONFIDENCE, 1))
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    return dedup_keep_first(scored, ["profile"], [F.desc("confidence"), "catalog_pos"])
+
+
+def _unsettled(aliased: DataFrame, leading: DataFrame, weights: Column) -> DataFrame:
+    """The records for which a namesake that shares no key could be confident and as good as the ``leading`` entry."""
+    own = _agreement(F.col("facts"), F.col("facts"))
+    limits = [value * 0 if name in KEYED_AGREEMENTS else value for name, value in own.items()]
+    rows = lookup(aliased, leading.select("profile", "confidence"), "profile", "left")
+    rows = rows.select("*", fold_of(F.col("profile"), N_FOLDS)).withColumn("weights", weights)
+    ceiling = _probability(highest_score(F.col("weights"), limits) + _ROUNDING_ERROR)
+    return rows.where(ceiling >= F.coalesce("confidence", F.lit(MIN_CONFIDENCE))).select(*aliased.columns)
+
+
+def _namesakes(aliased: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each record compared with every entry of its ``name``. The facts go into the join, so no pair is shuffled."""
+    row = F.struct("pos", "imdb_id", "facts")
+    wanted = aliased.select(F.col("profile").alias("wiki_profile"), row.alias("wiki"), F.col("name").alias("key"))
+    offered = entries.select(row.alias("kaggle"), F.explode("facts.names").alias("key"))
+    return _salted_join(wanted, offered).select(*_comparison())
+
+
 def _described(
     rows: DataFrame, titles: list[str], year: Column, figures: dict[str, str], lists: dict[str, Column]
 ) -> DataFrame:
@@ -100,30 +159,28 @@ def _entries(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _examples(records: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each record ``profile`` with each of its candidates: their ``features``, ``label`` and ``fold``."""
-    distinct = [dedup_keep_first(side, ["profile"], ["pos"]) for side in (records, entries)]
-    record_profiles, entry_profiles = run_concurrently(records.sparkSession, materialize, distinct)
-    pairs = candidate_pairs(record_profiles, entry_profiles)
-    pairs = lookup(pairs, _nested(entry_profiles, "kaggle"), "kaggle_profile")
-    pairs = lookup(pairs, _nested(record_profiles, "wiki"), "wiki_profile")
-
-    truth = _labels(records, entries)
+def _examples(pairs: DataFrame, records: DataFrame, entries: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each record ``profile`` with each of its candidates: their ``features``, ``fold`` and ``label``."""
+    pairs = lookup(pairs, _nested(entries, "kaggle"), "kaggle_profile")
+    pairs = lookup(pairs, _nested(records, "wiki"), "wiki_profile")
     labelled = truth.select("wiki_profile", F.lit(0.0).alias("default_label")).distinct()
     return (
         pairs.join(labelled, "wiki_profile", "left")
         .join(truth.withColumn("label", F.lit(1.0)), ["wiki_profile", "kaggle_profile"], "left")
-        .select(
-            F.col("wiki_profile").alias("profile"),
-            F.col("kaggle.pos").alias("catalog_pos"),
-            "kaggle.imdb_id",
-            feature_array(_agreement(F.col("wiki.facts"), F.col("kaggle.facts"))),
-            F.coalesce("label", "default_label").alias("label"),
-            fold_of(F.col("wiki_profile"), N_FOLDS),
-        )
+        .select(*_comparison(), F.coalesce("label", "default_label").alias("label"))
     )
 
 
+def _comparison() -> list[Column]:
+    return [
+        F.col("wiki_profile").alias("profile"),
+        F.col("kaggle.pos").alias("catalog_pos"),
+        F.col("kaggle.imdb_id"),
+        feature_array(list(_agreement(F.col("wiki.facts"), F.col("kaggle.facts")).values())),
+        fold_of(F.col("wiki_profile"), N_FOLDS),
+    ]
+
+
 def _nested(profiles: DataFrame, side: str) -> DataFrame:
     return profiles.select(F.col("profile").alias(f"{side}_profile"), F.struct("pos", "imdb_id", "facts").alias(side))
 
@@ -139,12 +196,73 @@ def _labels(records: DataFrame, entries: DataFrame) -> DataFrame:
     return true_matches(joined).select("wiki_profile", "kaggle_profile").distinct()
 
 
-def candidate_pairs(records: DataFrame, entries: DataFrame) -> DataFrame:
+def candidate_pairs(records: DataFrame, entries: DataFrame, aliased: DataFrame | None = None) -> DataFrame:
+    """Each record's profile with those of all entries that share one of its :data:`KEYS`, and of its near misses.
+
+    ``aliased`` holds the records under the catalog's names, if the caller has them already.
+    """
+    aliased = _under_catalog_names(records, entries) if aliased is None else aliased
+    wanted = _keys(aliased, steps=(-1, 0, 1)).toDF("wiki_profile", "key")
+    offered = _keys(entries.withColumn("name", F.explode_outer("facts.names")), steps=(0,))
+    sharing = _salted_join(wanted, offered.toDF("kaggle_profile", "key")).select("wiki_profile", "kaggle_profile")
+    return sharing.union(_near_misses(records, entries)).distinct()
+
+
+def _under_catalog_names(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each record once for each ``name`` of a namesake, or with a null one if it has none.
+
+    Namesakes have names that are within two edits and have a character in common.
+    """
+
+    def names(profiles: DataFrame, name: str) -> DataFrame:
+        # Two edits leave something of any longer name, so only the shortest and their partners meet by character.
+        characters = F.when(F.length(name) <= 2 * MAX_EDITS, F.regexp_extract_all(name, F.lit("."), 0))
+        shared = F.array_append(F.coalesce(characters, F.array()), F.when(F.length(name) > MAX_EDITS, ""))
+        distinct = profiles.select(F.explode("facts.names").alias(name)).distinct()
+        return distinct.withColumn("shared", F.explode(F.array_distinct(F.array_compact(shared))))
+
+    near = similar_pairs(names(records, "own_name"), names(entries, "name"), "own_name", "name", on=["shared"])
+    named = records.withColumn("own_name", F.get("facts.names", 0))
+    return lookup(named, near.select("own_name", "name").distinct(), "own_name", "left").drop("own_name")
+
+
+def _keys(named: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+    """Each ``profile`` with a hash of each key whose facts it has. ``steps`` reach to neighbouring figures."""
+
+    def around(figure: Column) -> Column:
+        return F.array(*[F.rint(figure) + step for step in steps])
+
+    def extended(keys: Column, values: Column) -> Column:
+        stated = F.array_compact(values)
+        return F.flatten(F.transform(keys, lambda key: F.transform(stated, lambda value: F.xxhash64(key, value))))
+
+    facts = F.col("facts")
+    values = {
+        **{name: around(facts[name]) for name in ("year", "budget", "revenue")},
+        "name": F.array("name"),
+        "minutes": F.array(F.rint(facts["minutes"])),
+        "rough_minutes": around(facts["minutes"] / 5),
+        # A bare year is read as 1 January, so that day singles out no film.
+        "day": F.array(F.when(F.dayofyear(facts["day"]) > 1, facts["day"])),
+        "company": F.coalesce(facts["companies"], F.array()),
+    }
+    keys = [reduce(extended, map(values.get, key), F.array(F.lit(number))) for number, key in enumerate(KEYS)]
+    return named.select("profile", F.explode(F.concat(*keys)))
+
+
+def _salted_join(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """All pairs of rows with the same ``key``. A common key is spread over many tasks."""
+    salts = offered.groupBy("key").agg(F.ceil(F.count("*") / ENTRIES_PER_SALT).alias("n_salts"))
+    dealt = lookup(offered, salts, "key").withColumn("salt", F.pmod(F.xxhash64(*offered.columns), "n_salts"))
+    copied = lookup(wanted, salts, "key").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    # A broadcast would leave all pairs of a record in the task that holds it.
+    return lookup(copied.drop("n_salts").hint("merge"), dealt.drop("n_salts"), ["key", "salt"])
+
+
+def _near_misses(records: DataFrame, entries: DataFrame) -> DataFrame:
     """Each record's profile with those of the catalog entries next to it in any of the :data:`SORT_ORDERS`.
 
-    The entry that shares the most leading facts with a record, and comes closest in the next, is always one of its
-    two neighbours. So the rule is the same for a unique title as for one that a million films have, and the number
-    of pairs grows with the number of records alone. The sort is by ranges, which spreads a common title.
+    Pairs that share a key can all be true matches. From these the model learns what a different film looks like.
     """
     cards = _index_cards(records, is_entry=False).union(_index_cards(entries, is_entry=True))
     n_entries = {"slot": F.col("is_entry").cast("int")}
@@ -152,7 +270,7 @@ def candidate_pairs(records: DataFrame, entries: DataFrame) -> DataFrame:
     either_side = F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
     wanted = placed.where(~F.col("is_entry")).select(F.col("profile").alias("wiki_profile"), either_side)
     offered = placed.where("is_entry").select(F.col("profile").alias("kaggle_profile"), "slot")
-    return lookup(wanted, offered, "slot").select("wiki_profile", "kaggle_profile").distinct()
+    return lookup(wanted, offered, "slot").select("wiki_profile", "kaggle_profile")
 
 
 def _index_cards(profiles: DataFrame, is_entry: bool) -> DataFrame:
@@ -176,7 +294,7 @@ def _index_cards(profiles: DataFrame, is_entry: bool) -> DataFrame:
     return flat.select("profile", F.lit(is_entry).alias("is_entry"), F.explode(cards).alias("card"))
 
 
-def _agreement(wiki: Column, kaggle: Column) -> list[Column]:
+def _agreement(wiki: Column, kaggle: Column) -> dict[str, Column]:
     """How well two sets of facts agree, each from 0 to 1, or null where a side does not say."""
 
     def likeness(one: Column, other: Column) -> Column:
@@ -190,12 +308,15 @@ def _agreement(wiki: Column, kaggle: Column) -> list[Column]:
         shorter = F.least(F.array_size(wiki[name]), F.array_size(kaggle[name]))
         return F.try_divide(F.array_size(F.array_intersect(wiki[name], kaggle[name])), shorter)
 
-    return [
-        F.array_max(F.transform(kaggle["names"], lambda name: likeness(F.get(wiki["names"], 0), name))),
-        closeness(wiki["year"] - kaggle["year"], 2),
-        closeness(F.date_diff(wiki["day"], kaggle["day"]), 15),
-        closeness(wiki["minutes"] - kaggle["minutes"], 3),
-        *[closeness(F.log(wiki[name]) - F.log(kaggle[name]), 0.1) for name in ("budget", "revenue")],
-        *[(F.abs(wiki[name] - kaggle[name]) < 1).cast("double") for name in ("minutes", "budget", "revenue")],
-        *map(overlap, ("companies", "countries", "languages")),
-    ]
+    def same(name: str) -> Column:
+        return (F.abs(wiki[name] - kaggle[name]) < 1).cast("double")
+
+    return {
+        "name": F.array_max(F.transform(kaggle["names"], lambda name: likeness(F.get(wiki["names"], 0), name))),
+        "year": closeness(wiki["year"] - kaggle["year"], 2),
+        "day": closeness(F.date_diff(wiki["day"], kaggle["day"]), 15),
+        "minutes": closeness(wiki["minutes"] - kaggle["minutes"], 3),
+        **{name: closeness(F.log(wiki[name]) - F.log(kaggle[name]), 0.1) for name in ("budget", "revenue")},
+        **{f"same_{name}": same(name) for name in ("minutes", "budget", "revenue")},
+        **{name: overlap(name) for name in ("companies", "countries", "languages")},
+    }

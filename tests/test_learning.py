@@ -153,6 +153,38 @@ def test_films_of_one_title_and_year_are_told_apart_with_few_candidates(spark, n
     assert matching.candidate_pairs(matching._records(opened), matching._entries(catalog)).count() < 4 * len(titles)
 
 
+def listed(*names: str) -> str:
+    return str([{"id": 1, "name": name} for name in names])
+
+
+@pytest.mark.parametrize("title", ["Home", "Hume"])
+def test_every_entry_that_shares_a_name_and_any_company_is_a_candidate(spark, title):
+    record = samples.infobox(0, {"title": title, "Productioncompany ": "Zenith"})
+    entries = [
+        samples.catalog_row(n, title="Home", budget=str(n + 1), production_companies=listed("Acme", "Zenith"))
+        for n in range(300)
+    ]
+    records = matching._records(open_infoboxes(samples.frame(spark, "infoboxes", samples.infobox_rows([record]))))
+    catalog = samples.frame(spark, "film_catalog", samples.catalog_rows(entries))
+    assert matching.candidate_pairs(records, matching._entries(catalog)).count() == 300
+
+
+def test_a_namesake_that_shares_no_key_is_found_under_a_common_title(spark):
+    records, entries = [], []
+    for n in range(200):
+        year, cells = 1980 + n // 40, {"title": "Home", "Country": f"Land {n}"}
+        records.append(samples.infobox(n, cells | ({"Release date": str(year)} if n % 20 != 10 else {})))
+        fields = {"release_date": f"{year}-06-15", "production_countries": listed(f"Land {n}")}
+        entries.append(samples.catalog_row(n, title="Home", **fields))
+    for record in records[10::20]:
+        del record["imdb_link"]
+    links = matching.link_by_content(
+        open_infoboxes(samples.frame(spark, "infoboxes", samples.infobox_rows(records))),
+        samples.frame(spark, "film_catalog", samples.catalog_rows(entries)),
+    )
+    assert [row[2] for row in tuples(links)] == list(map(samples.title_id, range(200)))
+
+
 def test_rating_shapes_are_tight_and_each_film_has_its_nearest_centre(spark, sample_dir):
     counts = {row[0]: np.array(row[1:11]) for row in sql_rows(RATING_COUNT_PIVOT, sample_dir) if sum(row[1:11]) >= 20}
     rows = queries.cluster_rating_shapes(spark, sample_dir).collect()
