@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,10 @@ def rotate_perspectives(
     ``conv_id``, ``part``, ``assistant``, the ``messages`` with their ``train`` flags, the ChatML ``text``, and the
     ``loss_spans``: the half-open ranges of code points that hold the assistant's words and end markers.
 
-    A dialogue of more than ``max_turns`` is continued in further parts, so no turn is lost and no row is unbounded.
-    A part is rendered for everyone who speaks in it. System speakers stay system messages, and a null speaker is
-    a user named "unknown"; neither becomes the assistant, so a part with no one else gives no row. A null text is
+    A dialogue of more than ``max_turns`` is continued in further parts. Each starts with the system messages that
+    open the dialogue, has at most ``max_turns`` other turns, and is rendered for every participant of the dialogue,
+    with no loss span for one who is silent in it. System speakers stay system messages, and a null speaker is a
+    user named "unknown"; neither becomes the assistant, so a dialogue with no one else gives no row. A null text is
     empty, and markers inside a text are defused by a space. Turns are ordered by number, null last, and then by
     speaker and text; repeated rows stay. Null ids form one dialogue. An empty table gives an empty one.
     """
@@ -45,24 +46,47 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         text_or_empty().alias("text"),
     )
-    parts = _in_parts(turns.select(F.struct("conv_id").alias("dialogue"), said.alias("said")), max_turns)
-    dialogues = parts.groupBy("dialogue", "part").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    participants = F.filter(F.array_distinct("said.speaker"), lambda name: F.isnotnull(name) & ~is_system(name))
-    views = dialogues.withColumn("assistant", F.explode(participants))
+    views = _views(turns.select(F.struct("conv_id").alias("dialogue"), said.alias("said")), is_system, max_turns)
     messages = F.transform("said", lambda turn: _message(turn, F.col("assistant"), is_system(turn["speaker"])))
     views = views.select("dialogue.conv_id", "part", "assistant", messages.alias("messages"))
     text = F.array_join(F.transform("messages", _rendered), "")
     return views.withColumns({"text": text, "loss_spans": _loss_spans(F.col("messages"))})
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only the long dialogues need their turns numbered, which is done in ranges."""
+def _views(turns: DataFrame, is_system: Callable[[Column], Column], max_turns: int) -> DataFrame:
+    """What is ``said`` in each ``part``, once per ``assistant``. Only long dialogues need their turns numbered."""
+
+    def whole(short: DataFrame) -> DataFrame:
+        participants = F.filter(F.array_distinct("said.speaker"), lambda name: F.isnotnull(name) & ~is_system(name))
+        dialogues = short.groupBy("dialogue").agg(_in_order().alias("said"))
+        return dialogues.withColumn("part", F.lit(0).cast("bigint")).withColumn("assistant", F.explode(participants))
+
     long = materialize(turns.groupBy("dialogue").count().where(F.col("count") > max_turns).select("dialogue"))
     if long.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("bigint"))
-    numbered = number_rows(lookup(turns, long, "dialogue", "left_semi"), "place", ["said"], ["dialogue"])
-    cut = numbered.select("dialogue", "said", F.floor((F.col("place") - 1) / max_turns).alias("part"))
-    return cut.unionByName(lookup(turns, long, "dialogue", "left_anti").withColumn("part", F.lit(0)))
+        return whole(turns)
+    parts = _in_parts(lookup(turns, long, "dialogue", "left_semi"), is_system, max_turns)
+    return parts.unionByName(whole(lookup(turns, long, "dialogue", "left_anti")))
+
+
+def _in_parts(turns: DataFrame, is_system: Callable[[Column], Column], max_turns: int) -> DataFrame:
+    """The views of long dialogues, whose turns are numbered in ranges."""
+    speaker, place = F.col("said.speaker"), F.col("place")
+    numbered = materialize(number_rows(turns, "place", ["said"], ["dialogue"]))
+    spoken = numbered.where(~is_system(speaker))
+    participants = spoken.where(F.isnotnull(speaker)).select("dialogue", speaker.alias("assistant")).distinct()
+    starts = spoken.groupBy("dialogue").agg(F.min(place).alias("start"))
+    openings = lookup(numbered.where(is_system(speaker)), starts, "dialogue").where(place < F.col("start"))
+    openings = openings.groupBy("dialogue").agg(_in_order().alias("opening"))
+
+    parts = numbered.groupBy("dialogue", F.floor((place - 1) / max_turns).alias("part")).agg(_in_order().alias("said"))
+    n_carried = F.least(F.col("part") * max_turns, F.array_size("opening")).cast("int")
+    said = F.nvl2("opening", F.concat(F.slice("opening", 1, n_carried), "said"), "said")
+    parts = lookup(parts, openings, "dialogue", "left").select("dialogue", "part", said.alias("said"))
+    return lookup(parts, participants, "dialogue")
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list("said"))
 
 
 def _defused(text: Column) -> Column:

@@ -54,6 +54,20 @@ def test_a_long_dialogue_is_continued_in_parts_without_losing_a_turn(spark, as_i
     assert contents == [str(n) for n in range(1_005)]
 
 
+def test_every_part_has_the_opening_and_a_view_for_every_participant(spark):
+    said = [("system", "s1"), ("system", "s2"), ("system", "s3"), ("a", "1")]
+    said += [(None, "2"), ("system", "later"), ("b", "3")]
+    found = views(spark, [(None, turn, *words) for turn, words in enumerate(said)], max_turns=2)
+    assert set(found) == {(None, part, name) for part in range(4) for name in "ab"}
+    for name in "ab":
+        contents = [" ".join(message.content for message in found[None, part, name].messages) for part in range(4)]
+        assert contents == ["s1 s2", "s1 s2 s3 1", "s1 s2 s3 2 later", "s1 s2 s3 3"]
+    assert {key[1:]: trained(row) for key, row in found.items() if row.loss_spans} == {
+        (1, "a"): ["1<|im_end|>"],
+        (3, "b"): ["3<|im_end|>"],
+    }
+
+
 def test_every_sample_turn_is_trained_on_exactly_once(spark, sample_dir):
     turns = [turn for turn in sample_rows(sample_dir, "conversations") if turn["role"] != "system"]
     rows = queries.chat_perspectives(spark, sample_dir).collect()
