@@ -27,10 +27,13 @@ class Mix:
     """A planned mix, made by :func:`mix_sources`.
 
     ``sources`` has the ``weight``, ``source_size`` and ``target`` of each ``queue``. ``stream`` has a row for each
-    time that a document is taken, with its ``epoch`` and the ``position`` of its first token.
+    time that a document is taken, with its ``epoch`` and the ``position`` of its first token. ``repeated`` has the
+    keys that several rows share.
     """
 
     docs: DataFrame
+    size: Column
+    repeated: DataFrame
     sizes: DataFrame
     sources: DataFrame
     stream: DataFrame
@@ -44,7 +47,8 @@ class Mix:
 
     def documents(self, with_position: bool = False) -> DataFrame:
         """The input rows, each as often as it is taken. Sorted by ``position``, they are the interleaved stream."""
-        rows = self.docs.select(F.struct("*").alias("row"), _key())
+        rows = self.docs.select(F.struct("*").alias("row"), _key(), _queue(), self.size.alias("size"))
+        rows = _number_repeats(rows, self.repeated, F.xxhash64(F.to_json("row"))).select("row", "key")
         taken = lookup(rows, self.stream.select("key", "position"), "key")
         return unpack_row(taken, {"position": F.col("position")} if with_position else {})
 
@@ -65,7 +69,7 @@ def mix_sources(
 
     A null source is a source like any other. A source without a positive weight is never taken, and neither is a
     document without tokens. Ties in finish time go by source. Rows equal in id, source and text, nulls included,
-    are taken or left together. An empty table gives an empty mix.
+    are queued one by one like any others. An empty table gives an empty mix.
     """
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
@@ -74,13 +78,15 @@ def mix_sources(
         weights = docs.sparkSession.createDataFrame(pairs, "source string, weight double")
     size = F.greatest((word_count(text_or_empty()) if size is None else size).cast("bigint"), F.lit(0))
     sizes = materialize(docs.select(_key(), _queue(), size.alias("size")))
+    repeated = materialize(sizes.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    sizes = _number_repeats(sizes, repeated)
     weights = weights.groupBy(_queue()).agg(F.max(finite(F.col("weight").cast("double"))).alias("weight"))
     sources = sizes.groupBy("queue").agg(F.sum("size").alias("source_size"))
     sources = materialize(sources.join(weights.where(F.col("weight") > 0), "queue", "left"))
     if budget is None:
         budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     stream = _fair_queue(sizes, sources, max_epochs, seed).where(F.col("position") + F.col("size") <= budget)
-    return Mix(docs, sizes, _with_targets(sources, budget, max_epochs), materialize(stream))
+    return Mix(docs, size, repeated, sizes, _with_targets(sources, budget, max_epochs), materialize(stream))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -99,8 +105,22 @@ def _queue() -> Column:
     return F.struct("source").alias("queue")
 
 
+def _number_repeats(rows: DataFrame, repeated: DataFrame, *tie_breakers: Column) -> DataFrame:
+    """Make each ``key`` unique by a field ``repeat``, which is null unless the key is ``repeated``."""
+
+    def keyed(df: DataFrame, repeat: Column) -> DataFrame:
+        return df.withColumn("key", F.col("key").withField("repeat", repeat.cast("bigint"))).select(*rows.columns)
+
+    if repeated.isEmpty():
+        return keyed(rows, F.lit(None))
+    # Rows that still tie are interchangeable. Ordering them by input partition spreads a large group over ranges.
+    repeats = lookup(rows.withColumn("origin", F.spark_partition_id()), repeated, "key", "left_semi")
+    numbered = number_rows(repeats, "repeat", ["queue", "size", *tie_breakers, "origin"], ["key"])
+    return keyed(numbered, F.col("repeat")).union(keyed(lookup(rows, repeated, "key", "left_anti"), F.lit(None)))
+
+
 def _fair_queue(sizes: DataFrame, sources: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    items = sizes.where(F.col("size") > 0).groupBy("queue", "key").agg(F.sum("size").alias("size"))
+    items = sizes.where(F.col("size") > 0)
     items = lookup(items, sources.where(F.isnotnull("weight")).select("queue", "weight"), "queue")
     copies = items.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
     shuffled = copies.withColumn("draw", F.xxhash64("key", "epoch", F.lit(seed)))

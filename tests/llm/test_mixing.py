@@ -51,6 +51,17 @@ def test_odd_rows_and_a_budget_beyond_the_supply(spark):
     ]
 
 
+def test_the_cut_can_fall_among_the_repeats_of_a_row(spark):
+    rows = [(None, prose(0, 10), ("aa", "bb")[n % 2], "copied") for n in range(200)]
+    docs = documents(spark, rows + [(n, prose(n, 10), "aa", "varied") for n in range(200)])
+    mix = mix_sources(with_clashes(docs, "repeat", "origin"), {"copied": 1, "varied": 1}, budget=1_000)
+    taken = Counter((row.source, row.taken) for row in mix.report().collect())
+    assert taken == {("copied", 10): 50, ("copied", 0): 150, ("varied", 10): 50, ("varied", 0): 150}
+    stream = mix.documents(with_position=True).collect()
+    assert Counter(row.source for row in stream) == {"copied": 50, "varied": 50}
+    assert sorted(row.position for row in stream) == list(range(0, 1_000, 10))
+
+
 def test_weights_go_round_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "", "aa", source) for source in ("b", None, "B", "😀", "￮", "b")])
     assert dict(cyclic_weights(docs, (5, 2, 1)).collect()) == {"B": 5, "b": 2, "￮": 1, "😀": 5, None: 2}
