@@ -10,7 +10,7 @@ from reelsmith.functions.titles import normalise_name
 from reelsmith.operators.grouping import dedup_keep_first
 from reelsmith.operators.joins import lookup
 from reelsmith.operators.records import Synonyms, field_of, has_any_key
-from reelsmith.operators.similarity import similar_pairs
+from reelsmith.operators.similarity import MAX_EDITS, similar_pairs
 from reelsmith.plans.infoboxes import rules
 from reelsmith.workspace import materialize
 
@@ -60,7 +60,7 @@ def suggest_synonyms(records: DataFrame, known: Synonyms = KNOWN_FIELDS, peers:
     proposals = (
         candidates.join(_meetings(records.where("is_peer"), candidates), ["key_name", "similar_key"], "left")
         .fillna(0, ["n_together"])
-        .withColumn("name_similarity", _name_similarity(key, similar_key))
+        .withColumn("name_similarity", _similarity(_stem(key), _stem(similar_key)))
         .withColumn("exclusivity", F.when(is_significant, shortfall / expected).otherwise(0.0))
         .where(is_respelling | (by_name >= NEARLY_SAME_NAME) | stands_in)
         .withColumn("score", (2 * by_name + by_value + exclusivity) / 4)
@@ -80,10 +80,10 @@ def _stem(key: Column) -> Column:
     return normalise_name(F.regexp_replace(singular, r"s\b|\sby\s*\z", ""))
 
 
-def _name_similarity(one: Column, other: Column) -> Column:
-    """One less the share of edits between the stems of two keys."""
-    longer = F.greatest(F.length(_stem(one)), F.length(_stem(other)))
-    return F.zeroifnull(1 - F.try_divide(F.levenshtein(_stem(one), _stem(other)), longer))
+def _similarity(one: Column, other: Column) -> Column:
+    """One less the share of edits between two stems."""
+    longer = F.greatest(F.length(one), F.length(other))
+    return F.zeroifnull(1 - F.try_divide(F.levenshtein(one, other), longer))
 
 
 def _describe_keys(records: DataFrame, known: Synonyms) -> DataFrame:
@@ -108,19 +108,43 @@ def _describe_keys(records: DataFrame, known: Synonyms) -> DataFrame:
 
 
 def _pairs_by_name(keys: DataFrame) -> DataFrame:
-    """Each key with the best established one of its spelling, of its stem, and of each stem within two edits."""
+    """Each key with the best established one of its spelling, and with every key of nearly the same stem."""
+    spelt, stemmed = (keys.withColumn("name", form(F.col("key_name"))) for form in (normalise_name, _stem))
+    leaders = dedup_keep_first(spelt, ["name"], [F.desc("standing"), "key_name"])
+    by_spelling = lookup(spelt, leaders.select("name", F.col("key_name").alias("similar_key")), "name")
+
+    stemmed = stemmed.where(F.col("name") != "").select("name", "key_name")
+    near = lookup(stemmed, _near_stems(stemmed.select("name").distinct()), "name")
+    by_stem = lookup(near, stemmed.toDF("near_name", "similar_key"), "near_name")
+    return by_stem.select("key_name", "similar_key").union(by_spelling.select("key_name", "similar_key"))
 
-    def leaders(named: DataFrame) -> DataFrame:
-        best = dedup_keep_first(named, ["name"], [F.desc("standing"), "key_name"])
-        return best.select("name", F.col("key_name").alias("similar_key"))
 
-    spelt, stemmed = (keys.withColumn("name", form(F.col("key_name"))) for form in (normalise_name, _stem))
+def _near_stems(stems: DataFrame) -> DataFrame:
+    """Each stem's ``name`` with itself and with every ``near_name`` that is nearly the same. No such pair is missed.
+
+    The longer stem of a pair sets the edits allowed. One that allows more than two is cut into pieces that outnumber
+    its edits, so that one of them is intact in any partner.
+    """
+    name, length = F.col("name"), F.length("name")
     # A shorter stem cannot be nearly the same as any other.
-    stems = stemmed.select("name").where(F.length("name") / (F.length("name") + 1) >= NEARLY_SAME_NAME).distinct()
-    near = stemmed.join(similar_pairs(stems, stems.toDF("near_name"), "name", "near_name"), "name", "left")
-    by_stem = lookup(near.withColumn("name", F.coalesce("near_name", "name")), leaders(stemmed), "name")
-    by_spelling = lookup(spelt, leaders(spelt), "name")
-    return by_stem.select("key_name", "similar_key").union(by_spelling.select("key_name", "similar_key"))
+    editable = stems.where(length / (length + 1) >= NEARLY_SAME_NAME)
+    close = similar_pairs(editable, editable.toDF("near_name"), "name", "near_name").drop("distance")
+
+    # With n edits, a stem has at least n / share characters to fill n + 1 pieces. The fewest edits leave least room.
+    share, fewest_edits = 1 - NEARLY_SAME_NAME + 1e-9, MAX_EDITS + 1
+    width = int(round(fewest_edits / share, 3) / (fewest_edits + 1))
+
+    def pieces(rows: DataFrame, step: int) -> DataFrame:
+        starts = F.sequence(F.lit(1), F.greatest(length - width + 1, F.lit(1)), F.lit(step))
+        cut = F.array_distinct(F.transform(starts, lambda start: F.substr(name, start, F.lit(width))))
+        return rows.select(name, F.explode(cut).alias("piece"))
+
+    longer = pieces(stems.where(length * share >= fewest_edits), width)
+    met = lookup(longer, pieces(editable, 1).toDF("near_name", "piece"), "piece")
+    is_in_reach = (length - F.length("near_name")).between(0, length * share)
+    far = met.where(is_in_reach).select("name", "near_name").distinct()
+    pairs = stems.withColumn("near_name", name).union(close).union(far).union(far.select("near_name", "name"))
+    return pairs.where(_similarity(name, F.col("near_name")) >= NEARLY_SAME_NAME).distinct()
 
 
 def _pairs_by_value(keys: DataFrame, n_peers: int) -> DataFrame:
