@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import lookup
-from reelsmith.workspace import materialize, ship_with_tasks
+from reelsmith.operators.ordering import number_rows
+from reelsmith.workspace import Scratch, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -21,8 +22,21 @@ COMPARISONS_PER_BLOCK = 8_000_000
 ITEMS_PER_PIECE = 2_000
 MAX_GIANTS = 4_096
 
+_EDGES_PER_TASK = 1_000_000
+_MEMBERS_PER_ROW = 100_000
 _COMPARISONS_PER_STEP = 250_000
-_COUNT_COLUMNS = ["item", "other", "n_counted", "n_masked", "size_sum"]
+_COUNT_COLUMNS = ["code", "other_code", "n_shared", "size_sum"]
+_PACKETS = "block int, lengths array<binary>, gaps array<binary>, own_gaps array<binary>"
+
+
+class _Layout(NamedTuple):
+    """How the work is cut. Codes ascend with size, so each of the ``sizes`` holds up to one of the ``last_codes``."""
+
+    n_blocks: int
+    n_shards: int
+    members_per_slice: int
+    sizes: np.ndarray
+    last_codes: np.ndarray
 
 
 def top_overlaps(
@@ -38,165 +52,228 @@ def top_overlaps(
     Both columns hold integer ids. The result has ``item``, ``rank_no``, ``other``, ``n_shared`` and
     ``similarity``; ties go to the lower id.
 
-    This is a sparse matrix product in blocks. Items are hashed into blocks of about ``block_size``
+    This is a sparse matrix product in blocks. Items are dealt into blocks of about ``block_size``
     comparisons, each member's list of items is sent once to every block that needs it, and a task counts one
     block and returns only its best ``k`` per item. An item too large for one block is sliced by member, and
-    Spark adds up its slices. Members with more than ``piece_size`` items are counted by bit masks, which are as
-    wide as their number requires. Any beyond ``MAX_GIANTS`` are counted like the rest, from lists cut in pieces.
+    Spark adds up its slices. A block counts up to ``MAX_GIANTS`` members with more than ``piece_size`` items by
+    bit masks, and any others like the rest.
+
+    Items travel as codes that number them by size and id. A code thus tells the size too, and a sorted list
+    packs into about two bytes an item.
     """
-    edges = materialize(memberships.select(item, member).toDF("item", "member").dropna().distinct())
-    degrees = materialize(edges.groupBy("member").agg(F.count("*").alias("degree")))
-    long_lists = materialize(degrees.where(F.col("degree") > piece_size))
-    giants = [row.member for row in long_lists.orderBy(F.desc("degree"), "member").take(MAX_GIANTS)]
-    n_blocks, members_per_slice = _block_layout(degrees.where(~F.col("member").isin(giants)), block_size)
-
-    n_slices = F.ceil(F.col("size") / members_per_slice)
-    block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("member"), n_slices)), n_blocks).cast("int")
-    placed = _with_item_facts(edges, giants, k).withColumns({"block": block, "is_sliced": n_slices > 1})
-    own_edges, lists = (
-        rows.repartitionById(n_blocks, "block").groupBy("block")
-        for rows in (
-            placed.select("block", "member", "item", "size", "mask", "is_sliced"),
-            _routed_lists(placed, long_lists, piece_size, with_masks=bool(giants)),
+    with Scratch(memberships.sparkSession) as scratch:
+        edges = memberships.select(item, member).toDF("item", "member").dropna()
+        audiences = scratch.table(_audiences(edges, scratch))
+        sizes = audiences.groupBy("item").agg(F.sum("size").alias("size"))
+        items = scratch.table(number_rows(sizes, "code", ["size", "item"]))
+        layout = _layout(audiences, items, block_size, piece_size)
+
+        codes = items.select(F.col("item").cast("bigint"), "code")
+        coded = lookup(audiences, codes, "item").select("code", F.explode("members").alias("member"))
+        shard = F.pmod(F.xxhash64("member"), F.lit(layout.n_shards)).cast("int")
+        shards = coded.withColumn("shard", shard).repartitionById(layout.n_shards, "shard").groupBy("shard")
+        packets = shards.applyInArrow(lambda rows: _send_lists(rows, layout), _PACKETS)
+        blocks = packets.repartitionById(layout.n_blocks, "block").groupBy("block")
+        schema = ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS)
+        counts = blocks.applyInArrow(lambda rows: _count_block(rows, layout, k, piece_size), schema)
+
+        n_shared = F.sum("n_shared")
+        scored = counts.groupBy("code", "other_code").agg(
+            n_shared.alias("n_shared"), (n_shared / (F.max("size_sum") - n_shared)).alias("similarity")
         )
-    )
-    counts = own_edges.cogroup(lists).applyInArrow(
-        lambda left, right: _count_block(left, right, k), ", ".join(f"{name} bigint" for name in _COUNT_COLUMNS)
-    )
-
-    n_shared = F.sum("n_counted") + F.max("n_masked")
-    scored = counts.groupBy("item", "other").agg(
-        n_shared.alias("n_shared"), (n_shared / (F.max("size_sum") - n_shared)).alias("similarity")
-    )
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k, "rank_no")
-    return best.select("item", "rank_no", "other", "n_shared", "similarity")
-
-
-def _block_layout(degrees: DataFrame, block_size: int) -> tuple[int, int]:
-    """The number of blocks, a multiple of the cores, and how many members make an item fill a quarter of one."""
-    n_edges, n_comparisons = (total or 1 for total in degrees.agg(F.sum("degree"), F.sum(F.pow("degree", 2))).first())
-    n_cores = degrees.sparkSession.sparkContext.defaultParallelism
-    n_blocks = n_cores * math.ceil(n_comparisons / block_size / n_cores)
-    return n_blocks, math.ceil(block_size / 4 * n_edges / n_comparisons)
+        named = lookup(_contenders(scored, k), codes.toDF("other", "other_code"), "other_code")
+        best = top_per_group(named.join(codes, "code"), ["code"], [F.desc("similarity"), "other"], k, "rank_no")
+        return materialize(best.select("item", "rank_no", "other", "n_shared", "similarity"))
 
 
-def _with_item_facts(edges: DataFrame, giants: list[int], k: int) -> DataFrame:
-    """Add each item's ``size`` and the means to count the ``giants`` without walking their whole lists.
+def _audiences(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct ``members`` of each ``item`` and their number, in several rows if they are many."""
+    n_rows = F.ceil(F.count("*") / _MEMBERS_PER_ROW).alias("n_rows")
+    large = scratch.table(edges.groupBy("item").agg(n_rows).where(F.col("n_rows") > 1))
+    dealt = lookup(edges, large, "item", "left").withColumn("row", F.pmod(F.xxhash64("member"), "n_rows"))
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK)
+    rows = dealt.drop("n_rows").repartition(n_tasks, "item", "row").groupBy("item", "row")
+    audiences = rows.agg(F.sort_array(F.collect_set("member")).alias("members"))
+    return audiences.select("item", "members", F.size("members").alias("size"))
 
-    A member with n items costs n * n comparisons. For the largest, each item carries a bit ``mask``
-    instead, and two masks tell how many giants two items share. Among items with one mask, only the ``k`` + 1
-    smallest can reach another item's best ``k`` through giants alone. So only those stay listed for the giants,
-    and as they are then counted in full, their ``partner_mask`` is 0.
-    """
-    is_giant, giant_no = F.col("member").isin(giants), F.col("giant_no")
-    numbered = edges.withColumn("giant_no", F.when(is_giant, F.array_position(_numbers(giants), F.col("member")) - 1))
-    bit = F.expr("shiftleft(1L, int(giant_no % 64))")
-    words = [F.zeroifnull(F.bit_or(F.when(F.floor(giant_no / 64) == n, bit))) for n in range(-(-len(giants) // 64))]
-    mask = F.array(*words).cast("array<bigint>").alias("mask")
-    items = materialize(numbered.groupBy("item").agg(F.count("*").alias("size"), mask))
-    is_smallest = F.lit(False)
-    if giants:
-        smallest = top_per_group(items, ["mask"], ["size", "item"], k + 1, "place").select("item", "place")
-        items, is_smallest = items.join(smallest, "item", "left"), F.isnotnull("place")
-    partner_mask = F.when(is_smallest, _numbers([0] * len(words))).otherwise(F.col("mask"))
-    facts = {"is_listed": ~is_giant | is_smallest, "partner_mask": partner_mask}
-    return lookup(edges, items, "item").withColumns(facts)
-
-
-def _numbers(values: list[int]) -> Column:
-    return F.from_json(F.lit(str(values)), "array<bigint>")
-
-
-def _routed_lists(placed: DataFrame, long_lists: DataFrame, piece_size: int, with_masks: bool) -> DataFrame:
-    """Each ``owner``'s listed items, as parallel arrays, once for every block that holds one of its items."""
-    cut = long_lists.select("member", F.ceil(F.col("degree") / piece_size).alias("n_pieces"))
-    facts = ["item", "size", "partner_mask"] if with_masks else ["item", "size"]
-    pieces = (
-        lookup(placed, cut, "member", "left")
-        .withColumn("piece", F.pmod(F.xxhash64("item"), "n_pieces"))
-        .repartition("member", "piece")
-        .groupBy("member", "piece")
-        .agg(
-            F.collect_list(F.when(F.col("is_listed"), F.struct(*facts))).alias("listed"),
-            F.collect_set("block").alias("own_blocks"),
-        )
-    )
-    routes = lookup(placed, cut, "member").groupBy("member").agg(F.collect_set("block").alias("all_blocks"))
-    blocks = F.coalesce("all_blocks", "own_blocks").alias("blocks")
-    return (
-        lookup(pieces, routes, "member", "left")
-        .select("member", blocks, *[f"listed.{name}" for name in facts])
-        .select(F.explode("blocks").alias("block"), F.col("member").alias("owner"), *facts)
-    )
 
+def _layout(audiences: DataFrame, items: DataFrame, block_size: int, piece_size: int) -> _Layout:
+    """Blocks in a multiple of the cores, and slices that fill half of one.
 
-class _Lists(NamedTuple):
-    """One block's lists laid end to end. A code stands for an item, and indexes the last three arrays."""
+    Different sizes add up to no more than the n memberships, so there are fewer than the root of 2 n of them.
+    """
+    degrees, degree = audiences.select(F.explode("members").alias("member")).groupBy("member").count(), F.col("count")
+    totals = degrees.agg(F.sum(degree), F.sum(degree * F.least(degree, F.lit(piece_size)))).first()
+    n_edges, n_comparisons = (total or 1 for total in totals)
+    n_cores = items.sparkSession.sparkContext.defaultParallelism
+    n_blocks = n_cores * math.ceil(n_comparisons / block_size / n_cores)
+    n_shards = n_cores * math.ceil(max(n_edges / _EDGES_PER_TASK, n_blocks / 4) / n_cores)
+    steps = np.array(sorted(items.groupBy("size").agg(F.max("code")).collect()), np.int64).reshape(-1, 2)
+    return _Layout(n_blocks, n_shards, math.ceil(block_size / 2 * n_edges / n_comparisons), *steps.T.copy())
+
+
+def _contenders(scored: DataFrame, k: int) -> DataFrame:
+    """The pairs that can be among the best ``k`` of a ``code``, whichever way the ids break their ties."""
+    place = F.rank().over(Window.partitionBy("code").orderBy(F.desc("similarity")))
+    return scored.withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
+def _sizes(codes: np.ndarray, layout: _Layout) -> np.ndarray:
+    return layout.sizes[np.searchsorted(layout.last_codes, codes)]
+
+
+def _pack(numbers: np.ndarray, codec: pa.Codec) -> list[bytes]:
+    """How many numbers there are, then their lowest bytes, their second lowest and so on, each compressed."""
+    planes = [(numbers >> shift).astype(np.uint8) for shift in range(0, int(numbers.max()).bit_length(), 8)]
+    return [len(numbers).to_bytes(8), *(codec.compress(plane, asbytes=True) for plane in planes)]
+
+
+def _unpack(cells: list[bytes], codec: pa.Codec) -> np.ndarray:
+    numbers = np.zeros(int.from_bytes(cells[0]), np.int64)
+    for place, cell in enumerate(cells[1:]):
+        numbers |= np.frombuffer(codec.decompress(cell, len(numbers)), np.uint8).astype(np.int64) << 8 * place
+    return numbers
+
+
+def _send_lists(edges: pa.Table, layout: _Layout) -> pa.Table:
+    """For each block, one packet of the lists that have an item of its own, and of the places of those items."""
+    edges, codec = edges.sort_by([("member", "ascending"), ("code", "ascending")]), pa.Codec("zstd")
+    codes = edges["code"].to_numpy()
+    starts, lengths = _runs(edges["member"].to_numpy())
+    list_no, gaps = np.repeat(np.arange(len(starts)), lengths), np.diff(codes, prepend=0)
+    gaps[starts] = codes[starts]
+
+    n_slices = np.minimum(-(-_sizes(codes, layout) // layout.members_per_slice), layout.n_blocks)
+    slice_no = (list_no + edges["shard"][0].as_py()) % n_slices
+    blocks = (codes + slice_no * (layout.n_blocks // n_slices)) % layout.n_blocks
+    order, packets = np.argsort(blocks, kind="stable"), []
+    for own in np.split(order, _runs(blocks[order])[0][1:]):
+        firsts, n_own = _runs(list_no[own])
+        sent = list_no[own[firsts]]
+        places = own + np.repeat(np.cumsum(lengths[sent]) - lengths[sent] - starts[sent], n_own)
+        cells = {
+            "lengths": _pack(lengths[sent], codec),
+            "gaps": _pack(gaps[_ranges(starts[sent], lengths[sent])], codec),
+            "own_gaps": _pack(np.diff(places, prepend=0), codec),
+        }
+        packets.append({"block": np.int32(blocks[own[0]]), **cells})
+    return pa.Table.from_pylist(packets)
+
+
+def _receive_lists(packets: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's lists laid end to end: their codes, their lengths, and the places of the block's own items."""
+    codec, parts, n_before = pa.Codec("zstd"), [], 0
+    for packet in packets.to_pylist():
+        lengths, gaps, own_gaps = (_unpack(packet[name], codec) for name in ("lengths", "gaps", "own_gaps"))
+        sums, starts = np.cumsum(gaps), np.cumsum(lengths) - lengths
+        codes = sums - np.repeat(sums[starts] - gaps[starts], lengths)
+        parts.append((codes.astype(np.uint32), lengths, n_before + np.cumsum(own_gaps)))
+        n_before += len(codes)
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+class _Giants(NamedTuple):
+    """The sorted ``codes`` in the longest lists, which of those lists each is in, and whether it stays listed."""
 
-    owners: np.ndarray
-    bounds: np.ndarray
     codes: np.ndarray
-    ids: np.ndarray
-    sizes: np.ndarray
     masks: np.ndarray
+    is_listed: np.ndarray
+
 
+def _mask_giants(lists: list[np.ndarray], k: int) -> _Giants:
+    """The means to count very long lists without walking them.
 
-def _masks(lists: pa.ListArray, n_words: int) -> np.ndarray:
-    return lists.flatten().to_numpy().view(np.uint64).reshape(len(lists), n_words)
+    A member with n items costs n * n comparisons. For the largest, each item gets a bit mask instead, and two masks
+    tell how many giants two items share. Among items with one mask, only the ``k`` + 1 smallest can reach another
+    item's best ``k`` through giants alone. So only those stay listed for the giants, and are then counted in full.
+    """
+    codes = np.unique(np.concatenate(lists))
+    masks = np.zeros((len(codes), -(-len(lists) // 64)), np.uint64)
+    for number, listed in enumerate(lists):
+        masks[np.searchsorted(codes, listed), number // 64] |= np.uint64(1 << number % 64)
+    order, is_listed = np.lexsort(masks.T), np.zeros(len(codes), bool)
+    is_listed[order] = _places_in_runs(*masks[order].T) <= k
+    return _Giants(codes, masks, is_listed)
 
 
-def _concatenate(lists: pa.Table, n_mask_words: int) -> _Lists:
-    lists = lists.sort_by("owner")
-    items = lists["item"].combine_chunks()
-    ids, codes = np.unique(items.flatten().to_numpy(), return_inverse=True)
-    sizes, masks = np.zeros_like(ids), np.zeros((len(ids), n_mask_words), np.uint64)
-    sizes[codes] = lists["size"].combine_chunks().flatten().to_numpy()
-    if n_mask_words:
-        masks[codes] = _masks(lists["partner_mask"].combine_chunks().flatten(), n_mask_words)
-    bounds = np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])
-    return _Lists(lists["owner"].to_numpy(), bounds, codes, ids, sizes, masks)
+def _n_masked(giants: _Giants, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many giants have both items of each pair without listing the ``other``. Some giant has each ``own``."""
+    own_no, other_no = (np.searchsorted(giants.codes[:-1], codes.astype(np.uint32)) for codes in (own, other))
+    n_shared = np.bitwise_count(giants.masks[own_no] & giants.masks[other_no]).sum(axis=1, dtype=np.int64)
+    return n_shared * ((giants.codes[other_no] == other) & ~giants.is_listed[other_no])
 
 
-def _count_block(edges: pa.Table, routed: pa.Table, k: int) -> pa.Table:
+def _count_block(packets: pa.Table, layout: _Layout, k: int, piece_size: int) -> pa.Table:
     """For each item of one block, count how often every other item occurs in its members' lists.
 
     A step counts as many whole items at once as fit in the processor's cache.
     """
-    edges, n_mask_words = edges.sort_by("item"), len(edges["mask"][0])
-    lists, members = _concatenate(routed, n_mask_words), edges["member"].to_numpy()
-    starts = lists.bounds[np.searchsorted(lists.owners, members, "left")]
-    lengths = lists.bounds[np.searchsorted(lists.owners, members, "right")] - starts
-    ids, firsts, item_no = np.unique(edges["item"].to_numpy(), return_index=True, return_inverse=True)
-    sizes, is_sliced = (edges[name].to_numpy()[firsts] for name in ("size", "is_sliced"))
-    masks = _masks(edges["mask"].take(firsts).combine_chunks(), n_mask_words)
+    codes, lengths, places = _receive_lists(packets)
+    starts, places = np.cumsum(lengths) - lengths, places[np.argsort(codes[places], kind="stable")]
+    list_no = np.searchsorted(starts, places, "right") - 1
+    firsts, n_lists = _runs(codes[places])
+    items, item_no = codes[places[firsts]].astype(np.int64), np.repeat(np.arange(len(firsts)), n_lists)
+    sizes = _sizes(items, layout)
+    is_sliced, has_giant = sizes > layout.members_per_slice, np.zeros(len(items), bool)
+
+    # A slice returns all of its counts, so it walks every list in full.
+    n_walks = np.bincount(list_no[~is_sliced[item_no]], minlength=len(lengths))
+    longest = np.flatnonzero((lengths > piece_size) & (n_walks > 1))
+    longest = np.sort(longest[np.argsort(-lengths[longest])[:MAX_GIANTS]])
+    if len(longest):
+        whole = [codes[start : start + length] for start, length in zip(starts[longest], lengths[longest])]
+        giants = _mask_giants(whole, k)
+        short = [listed[giants.is_listed[np.searchsorted(giants.codes, listed)]] for listed in whole]
+        is_masked = np.isin(list_no, longest) & ~is_sliced[item_no]
+        has_giant[item_no[is_masked]] = True
+        list_no[is_masked] = len(lengths) + np.searchsorted(longest, list_no[is_masked])
+        codes, lengths = np.concatenate([codes, *short]), np.append(lengths, [len(listed) for listed in short])
+        starts = np.cumsum(lengths) - lengths
+
+    starts, lengths, found = starts[list_no], lengths[list_no], []
     _, opens_step = np.unique(np.cumsum(lengths)[firsts] // _COMPARISONS_PER_STEP, return_index=True)
-
-    found = []
-    for step in (slice(*ends) for ends in pairwise([*firsts[opens_step], len(edges)])):
-        pairs = np.repeat(item_no[step] << 32, lengths[step]) | lists.codes[_ranges(starts[step], lengths[step])]
-        pairs, n_counted = np.unique(pairs, return_counts=True)
-        own, partner = pairs >> 32, pairs & 0xFFFFFFFF
-        n_masked = np.bitwise_count(masks[own] & lists.masks[partner]).sum(axis=1, dtype=np.int64)
-        item, other, size_sum = ids[own], lists.ids[partner], sizes[own] + lists.sizes[partner]
-        similarity = (n_counted + n_masked) / (size_sum - n_counted - n_masked) * (item != other)
-        keep = (item != other) & (is_sliced[own] | _is_among_greatest(similarity, own, k))
-        found.append(np.stack([column[keep] for column in (item, other, n_counted, n_masked, size_sum)]))
+    for step in (slice(*ends) for ends in pairwise([*firsts[opens_step], len(places)])):
+        pairs = np.repeat(item_no[step] << 32, lengths[step]) | codes[_ranges(starts[step], lengths[step])]
+        pairs, n_shared = np.unique(pairs, return_counts=True)
+        own, other = pairs >> 32, pairs & 0xFFFFFFFF
+        if (masked := has_giant[own]).any():
+            n_shared[masked] += _n_masked(giants, items[own[masked]], other[masked])
+        # With one shared member, a partner loses to every partner of a lower code.
+        keep = (items[own] != other) & (is_sliced[own] | (n_shared > 1) | (_places_in_runs(own) <= k))
+        own, other, n_shared = own[keep], other[keep], n_shared[keep]
+        size_sum = sizes[own] + _sizes(other, layout)
+        keep = _reaches_greatest(n_shared / (size_sum - n_shared), own, size_sum, k) | is_sliced[own]
+        found.append(np.stack([column[keep] for column in (items[own], other, n_shared, size_sum)]))
     return pa.table(list(np.hstack(found)), names=_COUNT_COLUMNS)
 
 
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each stretch of equal rows."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts = np.flatnonzero(opens)
+    return starts, np.diff(starts, append=len(opens))
+
+
+def _places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    return np.arange(len(columns[0])) - np.repeat(*_runs(*columns))
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions in the given ranges, one range after the other."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])
 
 
-def _is_among_greatest(scores: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
-    """Whether each score, from 0 to 1, is one of the ``k`` greatest in its run of ``groups``. Ties go to the first."""
+def _reaches_greatest(scores: np.ndarray, groups: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Whether each score, from 0 to 1, can be one of the ``k`` greatest in its run of ``groups``.
+
+    Only rows of one size are in the order that breaks ties, so the first ``k`` of each size stay in a tie.
+    """
     # One fast sort of rounded scores leaves few contenders for the exact one.
     rounded = groups << 32 | ((1 - scores) * 0xFFFFFFFF).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(groups, prepend=-1))
-    lengths = np.diff(firsts, append=len(groups))
+    firsts, lengths = _runs(groups)
     contenders = np.flatnonzero(rounded <= np.repeat(np.sort(rounded)[firsts + np.minimum(lengths, k) - 1], lengths))
-    contenders = contenders[np.lexsort((-scores[contenders], groups[contenders]))]
-    ranks = np.arange(len(contenders)) - np.searchsorted(groups[contenders], groups[contenders])
+    contenders = contenders[np.lexsort((-scores[contenders], sizes[contenders], groups[contenders]))]
+    ranks = _places_in_runs(groups[contenders], sizes[contenders])
     return np.bincount(contenders[ranks < k], minlength=len(groups)) > 0

@@ -7,14 +7,16 @@ import pytest
 from reelsmith.session import build_session
 from reelsmith.sources.jdbc import JdbcTarget
 from tests.samples import awkward_tables, write_tables
+from tests.traffic import event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
