@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.functions.dates import epoch_day, is_since_epoch
@@ -14,8 +14,13 @@ from reelsmith.plans.ratings.files import RATINGS_TABLE
 from reelsmith.sources.snapshots import BUCKET_BYTES, Buckets
 from reelsmith.sources.targets import Target, append_once
 from reelsmith.streaming.sinks import CurrentTable, batch_name
+from reelsmith.workspace import Scratch
 
 BATCH_LOG_TABLE = "loaded_batches"
+COUNTED_TABLE = "counted_ratings"
+
+# Hours some thirty years apart share a slot. That bounds the broadcast, and only adds rows to an exact comparison.
+_HOUR_SLOTS = 2**18
 
 
 class RatingsLoader:
@@ -62,14 +67,23 @@ class FilmRatingCounts(CurrentTable):
 class DailyRatings(CurrentTable):
     """The number and mean of the distinct valid ratings per UTC day, however late they arrive.
 
-    The ratings seen so far are bucketed by the hour, so a late row costs one bucket and not the time since.
+    Each batch stores its new ratings as one part of ``counted_ratings``, which is never rewritten. ``seen`` says which
+    span of each hour a part covers, so a batch is compared only with the earlier ratings of hours in which they meet.
     """
 
-    KEYS = {"rows": "rating_day", "seen": "epoch_s div 3600"}
+    KEYS = {"rows": "rating_day", "seen": "hour"}
 
     def merge(self, batch: DataFrame, batch_no: int) -> dict[str, Buckets]:
-        rows = valid_ratings(batch).where(is_since_epoch(F.col("epoch_s")))
-        fresh, seen = self.unseen(rows, rows.columns)
+        rows, part = valid_ratings(batch).where(is_since_epoch(F.col("epoch_s"))), batch_name(batch_no)
+        with Scratch(batch.sparkSession) as scratch:
+            marked = rows.withColumn("is_new", F.lit(True))
+            if batch_no:
+                marked = marked.unionByName(self._counted_beside(rows, scratch).withColumn("is_new", F.lit(False)))
+            once = marked.groupBy(*rows.columns).agg(F.every("is_new").alias("is_new"))
+            append_once(once.where("is_new").drop("is_new"), self.side_tables, COUNTED_TABLE, part)
+        fresh = self.side_tables.read_parts(COUNTED_TABLE, [part], rows.schema)
+        spans = _hourly_spans(fresh).withColumn("part", F.lit(part))
+        seen = self.store.touched("seen", spans)
         added = fresh.select(
             epoch_day(F.col("epoch_s")).alias("rating_day"),
             F.lit(1).alias("n_ratings"),
@@ -82,4 +96,24 @@ class DailyRatings(CurrentTable):
             .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
             .withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
         )
-        return {"rows": stored.holding(days), "seen": seen}
+        return {"rows": stored.holding(days), "seen": seen.holding(seen.rows.unionByName(spans))}
+
+    def _counted_beside(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """The earlier ratings of the hours in which one of the ``rows`` could be a repeat."""
+        spans = scratch.table(_hourly_spans(rows).toDF("hour", "from_s", "to_s"))
+        both = self.store.touched("seen", spans).rows.join(spans, "hour")
+        do_meet = (F.col("from_s") <= F.col("last_s")) & (F.col("first_s") <= F.col("to_s"))
+        met = scratch.table(both.where(do_meet).select("hour", "part"))
+        parts = [part for (part,) in met.select("part").distinct().collect()]
+        counted = self.side_tables.read_parts(COUNTED_TABLE, parts, rows.schema)
+        slots = met.select((F.col("hour") % _HOUR_SLOTS).alias("slot")).distinct()
+        return counted.join(F.broadcast(slots), _hour() % _HOUR_SLOTS == F.col("slot"), "left_semi")
+
+
+def _hour() -> Column:
+    return F.expr("epoch_s div 3600")
+
+
+def _hourly_spans(ratings: DataFrame) -> DataFrame:
+    ends = [F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")]
+    return ratings.groupBy(_hour().alias("hour")).agg(*ends)

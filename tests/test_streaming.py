@@ -14,6 +14,7 @@ from reelsmith.streaming.films import CatalogState, CleanInfoboxes
 from reelsmith.streaming.ratings import BATCH_LOG_TABLE, DailyRatings, FilmRatingCounts, RatingsLoader
 from tests import samples
 from tests.support import assert_same_table, run_sql, tuples
+from tests.traffic import traffic
 
 
 @pytest.fixture
@@ -119,3 +120,23 @@ def test_one_new_record_rewrites_one_bucket_of_the_films(spark, tmp_path):
 def test_progress_that_belongs_to_another_table_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError, match="does not follow"):
         DailyRatings(spark, str(tmp_path))(samples.frame(spark, "ratings", []), 5)
+
+
+def test_a_batch_neither_rewrites_nor_shuffles_the_ratings_of_other_hours(spark, tmp_path, as_if_large):
+    history = [(n, n, 4.0, n * 36) for n in range(10_000)]
+    sink = DailyRatings(spark, str(tmp_path))
+    sink(samples.frame(spark, "ratings", history), 0)
+    with traffic(spark) as moved:
+        sink(samples.frame(spark, "ratings", [history[0], (9, 9, 1.0, 5), history[-1]]), 1)
+    assert moved.written_rows + moved.shuffled_rows < 2_000
+    assert sum(row.n_ratings for row in sink.read().collect()) == 10_001
+
+
+def test_a_stop_between_the_counted_ratings_and_the_snapshot_counts_each_once(spark, tmp_path):
+    first, second = [(1, 1, 4.0, 10)], [(2, 1, 2.0, 10)]
+    sink = DailyRatings(spark, str(tmp_path))
+    sink(samples.frame(spark, "ratings", first), 0)
+    sink.merge(samples.frame(spark, "ratings", first + second), 1)
+    sink(samples.frame(spark, "ratings", first + second), 1)
+    sink(samples.frame(spark, "ratings", second), 2)
+    assert tuples(sink.read().select("n_ratings", "mean_rating")) == [(2, 3.0)]
