@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 
 MAX_EDITS = 2
 
-# Which two segments an edit may have touched, and how far the text after each of them has moved.
-Damage = tuple[int, int, int, int]
+# Into how many segments a text is cut, which two an edit may have touched, and how far the text after each has moved.
+Damage = tuple[int, int, int, int, int]
+
+_SEGMENTS_OF_LONG_TEXTS = 4
 
 
 def similar_pairs(
-    left: DataFrame, right: DataFrame, left_text: str, right_text: str, on: Sequence[str] = (), segments: int = 6
+    left: DataFrame,
+    right: DataFrame,
+    left_text: str,
+    right_text: str,
+    on: Sequence[str] = (),
+    segments: int = 6,
+    long_from: int | None = None,
 ) -> DataFrame:
     """The distinct pairs of rows that agree ``on`` some columns and whose texts are within two edits.
 
@@ -23,18 +31,22 @@ def similar_pairs(
     ``segments``, a right text keeps all but two of them intact in any such partner. So the sides are joined on
     what remains when two segments are left out, and no pair can be missed. The left side has to try each way
     in which those remains can have moved, so it should be the smaller one. Group equal texts beforehand.
+
+    Texts of ``long_from`` characters or more are cut into only four segments. That finds the same pairs with about
+    a third of the rows, and suits a length from which half of a text is seldom that of another.
     """
-    left_out = list(combinations(range(segments), 2))
-    unmoved = [(first, second, 0, 0) for first, second in left_out]
+    cuts = {segments} if long_from is None else {segments, _SEGMENTS_OF_LONG_TEXTS}
+    left_out = [(cut, *pair) for cut in sorted(cuts) for pair in combinations(range(cut), 2)]
+    unmoved = [(*choice, 0, 0) for choice in left_out]
     moved = {
-        (first, second, shift if second > first + 1 else 0, shift + further)
-        for (first, second), shift, further in product(left_out, (-1, 0, 1), (-1, 0, 1))
+        (cut, first, second, shift if second > first + 1 else 0, shift + further)
+        for (cut, first, second), shift, further in product(left_out, (-1, 0, 1), (-1, 0, 1))
     }
     # Spark's size estimates do not see rows multiply, so it must not choose a broadcast here.
     return (
-        _with_remains(left, left_text, sorted(moved), segments)
+        _with_remains(left, left_text, sorted(moved), segments, long_from)
         .hint("merge")
-        .join(_with_remains(right, right_text, unmoved, segments), ["_remains", *on])
+        .join(_with_remains(right, right_text, unmoved, segments, long_from), ["_remains", *on])
         .drop("_remains")
         .withColumn("distance", F.levenshtein(left_text, right_text, MAX_EDITS))
         .where(F.col("distance") >= 0)
@@ -42,14 +54,16 @@ def similar_pairs(
     )
 
 
-def _with_remains(df: DataFrame, text: str, damages: Sequence[Damage], segments: int) -> DataFrame:
+def _with_remains(
+    df: DataFrame, text: str, damages: Sequence[Damage], segments: int, long_from: int | None
+) -> DataFrame:
     """One row per damage, with a hash of the parts of the text that this damage would have left intact."""
     cases = ", ".join(f"array{damage}" for damage in damages)
-    first, second, middle_shift, growth = (F.get("_damage", index) for index in range(4))
+    cut, first, second, middle_shift, growth = (F.get("_damage", index) for index in range(5))
     length = F.length(text) - growth
 
     def start(segment):
-        return F.floor(segment.cast("bigint") * length / segments).cast("int")
+        return F.floor(segment.cast("bigint") * length / cut).cast("int")
 
     remains = F.xxhash64(
         length,
@@ -60,4 +74,6 @@ def _with_remains(df: DataFrame, text: str, damages: Sequence[Damage], segments:
         F.right(text, length - start(second + 1)),
     )
     damaged = df.withColumn("_damage", F.explode(F.expr(f"array({cases})")))
+    if long_from is not None:
+        damaged = damaged.where(cut == F.when(length >= long_from, _SEGMENTS_OF_LONG_TEXTS).otherwise(segments))
     return damaged.withColumn("_remains", remains).drop("_damage")

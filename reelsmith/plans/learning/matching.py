@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,7 +22,7 @@ from reelsmith.plans.catalog.cleaning import clean_catalog
 from reelsmith.plans.catalog.lists import entry_names
 from reelsmith.plans.films.reconcile import true_matches
 from reelsmith.plans.infoboxes.cleaning import film_records, raw_cell, type_fields
-from reelsmith.workspace import materialize, run_concurrently, spread
+from reelsmith.workspace import Scratch, materialize, run_concurrently, spread
 
 N_FOLDS = 2
 MIN_CONFIDENCE = 0.5
@@ -59,6 +60,9 @@ SORT_ORDERS = (
 TIE_BREAKERS = ("name", "year", "minutes", "budget", "revenue", "day", "company", "countries", "languages")
 
 _ROUNDING_ERROR = 1e-9
+_LONG_NAME = 16
+# The search for namesakes makes up to some hundred rows of a name, so a task starts with few enough not to spill.
+_NAMES_PER_TASK = 20_000
 
 
 def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -70,17 +74,37 @@ def link_by_content(opened: DataFrame, catalog: DataFrame) -> DataFrame:
     title ids establish serve only as labels, and each record is scored by a model that has not seen its label.
     """
     spark = opened.sparkSession
-    records, entries = run_concurrently(spark, materialize, [_records(opened), _entries(catalog)])
-    distinct = [dedup_keep_first(side, ["profile"], ["pos"]) for side in (records, entries)]
-    wiki, kaggle = run_concurrently(spark, materialize, distinct)
-    aliased = materialize(_under_catalog_names(wiki, kaggle))
+    with Scratch(spark) as scratch:
+        records, entries = run_concurrently(spark, scratch.table, [_records(opened), _entries(catalog)])
+        wiki, kaggle = run_concurrently(spark, scratch.table, [_numbered(records), _numbered(entries)])
+        records, entries = scratch.table(_by_number(records, wiki)), _by_number(entries, kaggle)
+        wiki, kaggle = wiki.drop("digest", "pos", "imdb_id"), kaggle.drop("digest", "fold")
+        steps = [_under_catalog_names(wiki, kaggle), _labels(records, entries)]
+        aliased, truth = run_concurrently(spark, scratch.table, steps)
+
+        examples = scratch.table(_examples(candidate_pairs(wiki, kaggle, aliased), wiki, kaggle, truth))
+        weights = out_of_fold_weights(examples, lambda: LogisticRegression(regParam=0.001, maxIter=20), N_FOLDS)
+        leading = scratch.table(_best(_confident(examples, weights)))
+        namesakes = _namesakes(_unsettled(wiki, aliased, leading, weights), kaggle)
+        best = _best(leading.unionByName(_confident(namesakes, weights)))
+        links = lookup(records.select(F.col("pos").alias("infobox_pos"), "profile"), best, "profile", "left")
+        return materialize(links.drop("profile"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The first row of each ``digest``, with its ``fold``. Its ``profile`` becomes a number, in the same order.
+
+    Every key, card and pair names a profile, and a number takes a fraction of the bytes of a digest.
+    """
+    distinct = dedup_keep_first(rows, ["profile"], ["pos"]).withColumnRenamed("profile", "digest")
+    ordered = distinct.repartitionByRange("digest").sortWithinPartitions("digest")
+    return ordered.select("*", F.monotonically_increasing_id().alias("profile"), fold_of(F.col("digest"), N_FOLDS))
+
 
-    examples = materialize(_examples(candidate_pairs(wiki, kaggle, aliased), wiki, kaggle, _labels(records, entries)))
-    weights = out_of_fold_weights(examples, lambda: LogisticRegression(regParam=0.001, maxIter=20), N_FOLDS)
-    leading = materialize(_best(_confident(examples, weights)))
-    namesakes = _namesakes(_unsettled(aliased, leading, weights), kaggle)
-    best = _best(leading.unionByName(_confident(namesakes, weights)))
-    return lookup(records.select(F.col("pos").alias("infobox_pos"), "profile"), best, "profile", "left").drop("profile")
+def _by_number(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Each row's ``pos``, ``imdb_id`` and ``day``, and the number of its ``profile``."""
+    narrow = rows.select("pos", "imdb_id", "facts.day", F.col("profile").alias("digest"))
+    return lookup(narrow, numbered.select("digest", "profile"), "digest").drop("digest")
 
 
 def _probability(log_odds: Column) -> Column:
@@ -96,21 +120,21 @@ def _best(scored: DataFrame) -> DataFrame:
     return dedup_keep_first(scored, ["profile"], [F.desc("confidence"), "catalog_pos"])
 
 
-def _unsettled(aliased: DataFrame, leading: DataFrame, weights: Column) -> DataFrame:
+def _unsettled(records: DataFrame, aliased: DataFrame, leading: DataFrame, weights: Column) -> DataFrame:
     """The records for which a namesake that shares no key could be confident and as good as the ``leading`` entry."""
     own = _agreement(F.col("facts"), F.col("facts"))
     limits = [value * 0 if name in KEYED_AGREEMENTS else value for name, value in own.items()]
-    rows = lookup(aliased, leading.select("profile", "confidence"), "profile", "left")
-    rows = rows.select("*", fold_of(F.col("profile"), N_FOLDS)).withColumn("weights", weights)
     ceiling = _probability(highest_score(F.col("weights"), limits) + _ROUNDING_ERROR)
-    return rows.where(ceiling >= F.coalesce("confidence", F.lit(MIN_CONFIDENCE))).select(*aliased.columns)
+    rows = records.withColumn("weights", weights).select("profile", ceiling.alias("ceiling"))
+    rows = rows.join(leading.select("profile", "confidence"), "profile", "left")
+    still_open = rows.where(F.col("ceiling") >= F.coalesce("confidence", F.lit(MIN_CONFIDENCE))).select("profile")
+    return lookup(aliased, materialize(still_open), "profile", "left_semi")
 
 
 def _namesakes(aliased: DataFrame, entries: DataFrame) -> DataFrame:
     """Each record compared with every entry of its ``name``. The facts go into the join, so no pair is shuffled."""
-    row = F.struct("pos", "imdb_id", "facts")
-    wanted = aliased.select(F.col("profile").alias("wiki_profile"), row.alias("wiki"), F.col("name").alias("key"))
-    offered = entries.select(row.alias("kaggle"), F.explode("facts.names").alias("key"))
+    wanted = aliased.select(*_nested("wiki", "fold"), F.col("name").alias("key"))
+    offered = entries.select(*_nested("kaggle", "pos", "imdb_id"), F.explode("facts.names").alias("key"))
     return _salted_join(wanted, offered).select(*_comparison())
 
 
@@ -160,15 +184,16 @@ def _entries(catalog: DataFrame) -> DataFrame:
 
 
 def _examples(pairs: DataFrame, records: DataFrame, entries: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each record ``profile`` with each of its candidates: their ``features``, ``fold`` and ``label``."""
-    pairs = lookup(pairs, _nested(entries, "kaggle"), "kaggle_profile")
-    pairs = lookup(pairs, _nested(records, "wiki"), "wiki_profile")
+    """Each record ``profile`` with each of its candidates: their ``features``, ``fold`` and ``label``.
+
+    The facts are joined last, so a pair is shuffled only once with those of its record and never with its entry's.
+    """
     labelled = truth.select("wiki_profile", F.lit(0.0).alias("default_label")).distinct()
-    return (
-        pairs.join(labelled, "wiki_profile", "left")
-        .join(truth.withColumn("label", F.lit(1.0)), ["wiki_profile", "kaggle_profile"], "left")
-        .select(*_comparison(), F.coalesce("label", "default_label").alias("label"))
-    )
+    wiki = records.select(*_nested("wiki", "fold")).join(labelled, "wiki_profile", "left")
+    pairs = pairs.join(truth.withColumn("label", F.lit(1.0)), ["wiki_profile", "kaggle_profile"], "left")
+    pairs = lookup(pairs, wiki, "wiki_profile").withColumn("label", F.coalesce("label", "default_label"))
+    pairs = lookup(pairs, entries.select(*_nested("kaggle", "pos", "imdb_id")), "kaggle_profile")
+    return pairs.select(*_comparison(), "label")
 
 
 def _comparison() -> list[Column]:
@@ -177,19 +202,19 @@ def _comparison() -> list[Column]:
         F.col("kaggle.pos").alias("catalog_pos"),
         F.col("kaggle.imdb_id"),
         feature_array(list(_agreement(F.col("wiki.facts"), F.col("kaggle.facts")).values())),
-        fold_of(F.col("wiki_profile"), N_FOLDS),
+        F.col("wiki.fold"),
     ]
 
 
-def _nested(profiles: DataFrame, side: str) -> DataFrame:
-    return profiles.select(F.col("profile").alias(f"{side}_profile"), F.struct("pos", "imdb_id", "facts").alias(side))
+def _nested(side: str, *columns: str) -> list[Column]:
+    return [F.col("profile").alias(f"{side}_profile"), F.struct(*columns, "facts").alias(side)]
 
 
 def _labels(records: DataFrame, entries: DataFrame) -> DataFrame:
     """The pairs of profiles that the id join and its date check take for one film."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("imdb_id", "profile", "facts.day").toDF("imdb_id", f"{name}_profile", f"release_date_{name}")
+        return rows.select("imdb_id", "profile", "day").toDF("imdb_id", f"{name}_profile", f"release_date_{name}")
 
     kept = dedup_keep_first(records, ["imdb_id"], ["pos"])
     joined = lookup(side(entries, "kaggle"), side(kept, "wiki"), "imdb_id")
@@ -202,10 +227,12 @@ def candidate_pairs(records: DataFrame, entries: DataFrame, aliased: DataFrame |
     ``aliased`` holds the records under the catalog's names, if the caller has them already.
     """
     aliased = _under_catalog_names(records, entries) if aliased is None else aliased
-    wanted = _keys(aliased, steps=(-1, 0, 1)).toDF("wiki_profile", "key")
-    offered = _keys(entries.withColumn("name", F.explode_outer("facts.names")), steps=(0,))
-    sharing = _salted_join(wanted, offered.toDF("kaggle_profile", "key")).select("wiki_profile", "kaggle_profile")
-    return sharing.union(_near_misses(records, entries)).distinct()
+    named, nameless = ([key for key in KEYS if ("name" in key) == has_name] for has_name in (True, False))
+    by_name = entries.withColumn("name", F.explode("facts.names"))
+    wanted = _keys(aliased, named, steps=(-1, 0, 1)).union(_keys(records, nameless, steps=(-1, 0, 1)))
+    offered = _keys(by_name, named, steps=(0,)).union(_keys(entries, nameless, steps=(0,)))
+    sharing = _salted_join(wanted.toDF("wiki_profile", "key"), offered.toDF("kaggle_profile", "key"))
+    return sharing.select("wiki_profile", "kaggle_profile").union(_near_misses(records, entries)).distinct()
 
 
 def _under_catalog_names(records: DataFrame, entries: DataFrame) -> DataFrame:
@@ -218,15 +245,17 @@ def _under_catalog_names(records: DataFrame, entries: DataFrame) -> DataFrame:
         # Two edits leave something of any longer name, so only the shortest and their partners meet by character.
         characters = F.when(F.length(name) <= 2 * MAX_EDITS, F.regexp_extract_all(name, F.lit("."), 0))
         shared = F.array_append(F.coalesce(characters, F.array()), F.when(F.length(name) > MAX_EDITS, ""))
-        distinct = profiles.select(F.explode("facts.names").alias(name)).distinct()
+        n_tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, profiles.count() // _NAMES_PER_TASK)
+        distinct = profiles.select(F.explode("facts.names").alias(name)).distinct().repartition(n_tasks)
         return distinct.withColumn("shared", F.explode(F.array_distinct(F.array_compact(shared))))
 
-    near = similar_pairs(names(records, "own_name"), names(entries, "name"), "own_name", "name", on=["shared"])
+    sides = names(records, "own_name"), names(entries, "name")
+    near = similar_pairs(*sides, "own_name", "name", on=["shared"], long_from=_LONG_NAME)
     named = records.withColumn("own_name", F.get("facts.names", 0))
     return lookup(named, near.select("own_name", "name").distinct(), "own_name", "left").drop("own_name")
 
 
-def _keys(named: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+def _keys(profiles: DataFrame, keys: Sequence[tuple[str, ...]], steps: tuple[int, ...]) -> DataFrame:
     """Each ``profile`` with a hash of each key whose facts it has. ``steps`` reach to neighbouring figures."""
 
     def around(figure: Column) -> Column:
@@ -246,15 +275,16 @@ def _keys(named: DataFrame, steps: tuple[int, ...]) -> DataFrame:
         "day": F.array(F.when(F.dayofyear(facts["day"]) > 1, facts["day"])),
         "company": F.coalesce(facts["companies"], F.array()),
     }
-    keys = [reduce(extended, map(values.get, key), F.array(F.lit(number))) for number, key in enumerate(KEYS)]
-    return named.select("profile", F.explode(F.concat(*keys)))
+    hashes = [reduce(extended, map(values.get, key), F.array(F.lit(KEYS.index(key)))) for key in keys]
+    return profiles.select("profile", F.explode(F.concat(*hashes)))
 
 
 def _salted_join(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """All pairs of rows with the same ``key``. A common key is spread over many tasks."""
     salts = offered.groupBy("key").agg(F.ceil(F.count("*") / ENTRIES_PER_SALT).alias("n_salts"))
-    dealt = lookup(offered, salts, "key").withColumn("salt", F.pmod(F.xxhash64(*offered.columns), "n_salts"))
-    copied = lookup(wanted, salts, "key").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    common, n_salts = materialize(salts.where(F.col("n_salts") > 1)), F.coalesce("n_salts", F.lit(1))
+    dealt = lookup(offered, common, "key", "left").withColumn("salt", F.pmod(F.xxhash64(*offered.columns), n_salts))
+    copied = lookup(wanted, common, "key", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # A broadcast would leave all pairs of a record in the task that holds it.
     return lookup(copied.drop("n_salts").hint("merge"), dealt.drop("n_salts"), ["key", "salt"])
 
