@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.operators.joins import lookup
+from reelsmith.operators.keysets import KeySet
 from reelsmith.operators.reconcile import diff_tables
 from reelsmith.operators.shaping import single_row, union_all
 from reelsmith.plans.catalog.cleaning import clean_catalog
@@ -43,28 +44,36 @@ _TABLE_KEYS = {
 
 @dataclass(frozen=True)
 class _Changes:
-    """A delivery's clean infoboxes and catalog rows, and the film ids whose earlier rows go."""
+    """A delivery's clean infoboxes and catalog rows, and the title ids and film ids whose earlier ones go."""
 
     infoboxes: DataFrame
     catalog: DataFrame
-    replaced_ids: DataFrame
+    replaced_titles: KeySet
+    replaced_ids: KeySet
 
     @classmethod
     def of(cls, records: DataFrame, catalog: DataFrame, on_error: str) -> _Changes:
-        typed = _pairable_rows(catalog, on_error)
-        replaced_ids = catalog.where(is_usable()).select(film_id().alias("id")).distinct()
-        return cls(materialize(_pairable_infoboxes(records, RECORD_ORDER)), typed, replaced_ids)
+        typed, infoboxes = _pairable_rows(catalog, on_error), materialize(_pairable_infoboxes(records, RECORD_ORDER))
+        ids = materialize(catalog.where(is_usable()).select(film_id().alias("id")).distinct())
+        return cls(infoboxes, typed, KeySet(infoboxes.select("imdb_id")), KeySet(ids))
 
-    def touched_titles(self, catalog_ids: DataFrame) -> DataFrame:
+    def touched_titles(self, catalog_ids: DataFrame) -> KeySet:
         """The title ids that gain or lose a row on either side."""
-        sides = (self.infoboxes, self.catalog, lookup(catalog_ids, self.replaced_ids, "id", "left_semi"))
-        return materialize(union_all(side.select("imdb_id") for side in sides).distinct())
+        sides = (self.infoboxes, self.catalog, lookup(catalog_ids, self.replaced_ids.keys, "id", "left_semi"))
+        return KeySet(materialize(union_all(side.select("imdb_id") for side in sides).distinct()))
 
     def applied_to_infoboxes(self, earlier: DataFrame) -> DataFrame:
-        return lookup(earlier, self.infoboxes.select("imdb_id"), "imdb_id", "left_anti").unionByName(self.infoboxes)
+        return self.replaced_titles.others(earlier).unionByName(self.infoboxes)
 
     def applied_to_catalog(self, earlier: DataFrame) -> DataFrame:
-        return lookup(earlier, self.replaced_ids, "id", "left_anti").unionByName(self.catalog.select(*earlier.columns))
+        return self.replaced_ids.others(earlier).unionByName(self.catalog.select(*earlier.columns))
+
+    def new_films(self, titles: KeySet, infoboxes: DataFrame, catalog: DataFrame) -> DataFrame:
+        """The films of the touched ``titles`` after the delivery, given the earlier sources."""
+        infoboxes, catalog = titles.matching(infoboxes), titles.matching(catalog)
+        infoboxes = lookup(infoboxes, self.replaced_titles.keys, "imdb_id", "left_anti").unionByName(self.infoboxes)
+        catalog = lookup(catalog, self.replaced_ids.keys, "id", "left_anti").unionByName(self.catalog)
+        return reconcile_movies(infoboxes, catalog)
 
 
 def _pairable_infoboxes(records: DataFrame, order_by: tuple[str, ...] = ("pos",)) -> DataFrame:
@@ -75,10 +84,6 @@ def _pairable_rows(catalog: DataFrame, on_error: str) -> DataFrame:
     return clean_catalog(catalog.select(*CATALOG_COLUMNS), on_error).dropna(subset="imdb_id")
 
 
-def _films_of(titles: DataFrame, infoboxes: DataFrame, catalog: DataFrame) -> DataFrame:
-    return reconcile_movies(*[lookup(side, titles, "imdb_id", "left_semi") for side in (infoboxes, catalog)])
-
-
 class FilmStore:
     """The loaded films and ratings in a ``folder``, with the clean sources that later deliveries are merged with.
 
@@ -88,7 +93,7 @@ class FilmStore:
 
     def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = BUCKET_BYTES):
         self._spark = spark
-        self._tables = Snapshots(spark, f"{folder}/current", _TABLE_KEYS, bucket_bytes=bucket_bytes)
+        self._tables = Snapshots(spark, f"{folder}/current", _TABLE_KEYS, bucket_bytes=bucket_bytes, codec="zstd")
         self._parts = FolderTarget(spark, folder)
 
     def load(self, infoboxes: DataFrame, catalog: DataFrame, ratings: DataFrame) -> None:
@@ -128,15 +133,15 @@ class FilmStore:
 
         changes = _Changes.of(records, catalog_rows, on_error="raise")
         added_counts = materialize(rating_counts(self._store_ratings(ratings, name)))
-        counts, ids = tables.touched("counts", added_counts), tables.touched("catalog_ids", changes.replaced_ids)
+        counts, ids = tables.touched("counts", added_counts), tables.touched("catalog_ids", changes.replaced_ids.keys)
         titles = changes.touched_titles(ids.rows)
-        infoboxes, catalog, movies = (tables.touched(table, titles) for table in ("infoboxes", "catalog", "movies"))
+        infoboxes, catalog, movies = (tables.touched(part, titles.keys) for part in ("infoboxes", "catalog", "movies"))
+        films = titles.others(movies.rows).unionByName(changes.new_films(titles, infoboxes.rows, catalog.rows))
         infoboxes = infoboxes.holding(changes.applied_to_infoboxes(infoboxes.rows))
         catalog = catalog.holding(changes.applied_to_catalog(catalog.rows))
-        other_films = lookup(movies.rows, titles, "imdb_id", "left_anti")
         tables.publish(
             version + 1,
-            movies=movies.holding(other_films.unionByName(_films_of(titles, infoboxes.rows, catalog.rows))),
+            movies=movies.holding(films),
             counts=counts.holding(add_counts(counts.rows, added_counts)),
             infoboxes=infoboxes,
             catalog=catalog,
@@ -165,7 +170,7 @@ def preview_delivery(infoboxes: DataFrame, catalog: DataFrame, infobox_folder: s
     changes = _Changes.of(*delivered, on_error="null")
     cleaned, typed = materialize(_pairable_infoboxes(infoboxes)), _pairable_rows(catalog, on_error="null")
     titles = changes.touched_titles(typed.select("id", "imdb_id"))
-    old = _films_of(titles, cleaned, typed)
-    new = _films_of(titles, changes.applied_to_infoboxes(cleaned), changes.applied_to_catalog(typed))
+    old = reconcile_movies(titles.matching(cleaned), titles.matching(typed))
+    new = changes.new_films(titles, cleaned, typed)
     whole_dollars = {name: F.round(name) for name in ("budget", "revenue")}
     return diff_tables(old.withColumns(whole_dollars), new.withColumns(whole_dollars), ["imdb_id", "kaggle_id"])

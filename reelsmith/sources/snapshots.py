@@ -46,11 +46,17 @@ class Snapshots:
     by one rename, so a stop leaves the old tables or the new ones and never a mixture. ``keys`` gives the SQL
     expression by which each table is hashed into buckets. A table is dealt into more of them whenever they have
     grown to twice ``bucket_bytes``. Of the buckets that this object writes, those stay that any of its last ``keep``
-    versions uses, for readers that are still at work.
+    versions uses, for readers that are still at work. ``codec`` replaces the session's Parquet compression.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Mapping[str, str], keep: int = 3, bucket_bytes: int = BUCKET_BYTES
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Mapping[str, str],
+        keep: int = 3,
+        bucket_bytes: int = BUCKET_BYTES,
+        codec: str | None = None,
     ):
         if keep < 1:
             raise ValueError("at least the current version must be kept")
@@ -58,6 +64,7 @@ class Snapshots:
         self._root = Folder(spark, root)
         self._keys = keys
         self._bucket_bytes = bucket_bytes
+        self._codec = codec
         self._in_use: deque[set[str]] = deque(maxlen=keep)
         self._written: dict[Folder, set[str]] = {}
 
@@ -126,10 +133,10 @@ class Snapshots:
     def _add_buckets(self, draft: Folder, table: str, rows: DataFrame, layout: _Layout) -> _Layout:
         folder = draft / f"{table}-of-{layout.n_buckets}"
         if layout.n_buckets == 1:
-            rows.write.parquet(f"{folder.path}/bucket=0")
+            rows.write.parquet(f"{folder.path}/bucket=0", compression=self._codec)
         else:
             dealt = rows.withColumn("bucket", self._bucket(table, layout.n_buckets)).hint("rebalance", "bucket")
-            dealt.write.partitionBy("bucket").parquet(folder.path)
+            dealt.write.partitionBy("bucket").parquet(folder.path, compression=self._codec)
         place, names = folder.path.removeprefix(f"{self._root.path}/"), folder.children()
         added = {name.removeprefix("bucket="): (f"{place}/{name}", (folder / name).size()) for name in names}
         if added.keys() & layout.buckets.keys():
