@@ -8,6 +8,7 @@ can follow the last token of what precedes it. A table of those last tokens hold
 from __future__ import annotations
 
 import math
+import weakref
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
@@ -44,6 +45,10 @@ class Vocabulary:
             if pair := next((pair for pair in cuts if all(map(self._arises, pair)) and self._stay_apart(pair)), None):
                 self._halves[rank], self._merges[pair] = pair, rank
 
+    def __getstate__(self) -> dict:
+        """A copy builds a matcher of its own."""
+        return {name: value for name, value in vars(self).items() if name != "start"}
+
     def _arises(self, rank: int | None) -> bool:
         return rank is not None and (rank in self._halves or len(self.tokens[rank]) == 1)
 
@@ -68,21 +73,32 @@ class Vocabulary:
 
         A state is its successors by byte, and the tokens that end there, longest first. Each is given by its rank,
         its length negated, and whether it can follow a given token.
+
+        States refer to each other, so only a rare full garbage collection would free them, and a worker would keep the
+        matchers of many finished tasks. They are therefore taken apart as soon as their vocabulary is dropped.
         """
-        openings = {token[:end] for token in self.ranks for end in range(1, len(token) + 1)}
+        vocabulary, ranks = weakref.proxy(self), self.ranks
+        openings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
 
         def ending(rank: int) -> tuple[int, int, Memo]:
-            return rank, -len(self.tokens[rank]), Memo(lambda before: self._stay_apart((before, rank)))
+            return rank, -len(vocabulary.tokens[rank]), Memo(lambda before: vocabulary._stay_apart((before, rank)))
 
         def state(tail: bytes) -> tuple[Memo, list[tuple[int, int, Memo]]]:
             def successor(byte: int):
                 longer = tail + bytes([byte])
                 return states[next(longer[cut:] for cut in range(len(longer)) if longer[cut:] in openings)]
 
-            ranks = (self.ranks.get(tail[cut:]) for cut in range(len(tail)))
-            return Memo(successor), [endings[rank] for rank in ranks if self._arises(rank)]
+            found = (ranks.get(tail[cut:]) for cut in range(len(tail)))
+            return Memo(successor), [endings[rank] for rank in found if vocabulary._arises(rank)]
+
+        def take_apart() -> None:
+            nonlocal states
+            for successors, _ in states.values():
+                successors.clear()
+            states = None
 
         states, endings = Memo(state), Memo(ending)
+        weakref.finalize(self, take_apart).atexit = False
         return states[b""]
 
 

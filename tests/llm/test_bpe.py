@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import os
 import random
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reelsmith.llm import bpe, queries
-from reelsmith.llm.prefix_bpe import PrefixTable
+from reelsmith.llm.prefix_bpe import Memo, PrefixTable, Vocabulary
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 from tests.support import table, tuples
 
@@ -102,3 +103,19 @@ def test_sample_documents(spark, sample_dir, expected_ids):
     found = queries.token_round_trip(spark, sample_dir)
     assert tuples(found) == expected
     assert found._jdf.queryExecution().executedPlan().toString().count("makeValid") == 1, "a text is encoded twice"
+
+
+def test_a_finished_encoder_frees_its_matcher_without_a_garbage_collection():
+    def n_alive() -> int:
+        return sum(type(found) in (Memo, Vocabulary) for found in gc.get_objects())
+
+    gc.disable()
+    try:
+        before = n_alive()
+        codec = bpe._Codec(Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 256}))
+        assert codec.encode_all(pa.array(["ababa"])).to_pylist() == [[256, 256, 97]]
+        assert n_alive() > before
+        del codec
+        assert n_alive() == before
+    finally:
+        gc.enable()
